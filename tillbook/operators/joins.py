@@ -7,7 +7,7 @@ the hot keys are found first and spread over many tasks.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.session import shuffle_partitions
@@ -49,17 +49,19 @@ def hot_keys(facts: DataFrame, key: str) -> list:
 
     They are judged from a sample and only steer how work is spread, never what a join returns.
     """
-    sampled = Observation()
-    counts = facts.select(key).sample(SAMPLE_FRACTION, seed=0).groupBy(key).count()
-    commonest = (
-        counts.observe(sampled, F.sum("count").alias("rows"))
-        .orderBy(F.desc("count"))
-        .take(MAX_HOT_KEYS)
+    counts = (
+        facts.select(key)
+        .sample(SAMPLE_FRACTION, seed=0)
+        .rollup(key)
+        .agg(F.count("*").alias("_rows"), F.grouping(key).alias("_is_total"))
+        .orderBy(F.desc("_is_total"), F.desc("_rows"))
+        .take(1 + MAX_HOT_KEYS)
     )
-    if not commonest:
+    if not counts:
         return []
-    half_partition = sampled.get["rows"] / (2 * shuffle_partitions(facts.sparkSession))
-    return [value for value, rows in commonest if rows >= max(half_partition, MIN_SAMPLED_ROWS)]
+    sampled, *commonest = counts
+    half_partition = sampled["_rows"] / (2 * shuffle_partitions(facts.sparkSession))
+    return [row[key] for row in commonest if row["_rows"] >= max(half_partition, MIN_SAMPLED_ROWS)]
 
 
 def salted_join(

@@ -43,6 +43,14 @@ class FileLocations(NamedTuple):
     products: str
 
 
+class Sales(NamedTuple):
+    """The three tables that enrichment joins, under their reporting names."""
+
+    lines: DataFrame
+    customers: DataFrame
+    products: DataFrame
+
+
 @dataclass(frozen=True)
 class Shop:
     """A folder that holds each delivered table as a file or folder named ``<table>.parquet``."""
@@ -84,7 +92,16 @@ class Shop:
         chosen = self.raw_customers().select(*schemas.REQUIRED_CUSTOMER_HEADERS, *headers)
         return schemas.with_reporting_names(chosen)
 
+    def customer_updates(self) -> DataFrame:
+        """The customer change log under reporting names."""
+        names = schemas.CUSTOMER_HEADERS | {"update_id": "UpdateID", "changed_at": "ChangedAt"}
+        return schemas.with_reporting_names(self.read("customer_updates").withColumnsRenamed(names))
+
     def products(self, *headers: str) -> DataFrame:
         """The reporting columns of the product rows, and any further ``headers``."""
         chosen = self.raw_products().select(*schemas.REQUIRED_PRODUCT_HEADERS, *headers)
         return schemas.with_reporting_names(chosen)
+
+    def sales(self) -> Sales:
+        """Lines, customers and products together."""
+        return Sales(self.lines(), self.customers(), self.products())

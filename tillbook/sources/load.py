@@ -7,7 +7,7 @@ is done once and stored, and the verdict on each file is drawn from the stored r
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.joins import join_lookups
@@ -50,15 +50,12 @@ def settle(parsed: DataFrame, location: str | None = None) -> Load:
     ``IsRecord`` and the columns of its format. If it stands for a whole ``location``, the files
     there that are missing from it have no content and are refused too.
     """
-    seen = Observation()
-    rows = materialize(parsed.observe(seen, F.count("Problem").alias("problems")), "parsed-files")
+    rows = materialize(parsed, "parsed-files")
     problems = rows.where(F.isnotnull("Problem")).select("FileName", "Problem")
     if location is not None and not is_archive(location):
         read = rows.select("FileName").distinct()
         unread = list_folder(rows.sparkSession, location).join(read, "FileName", "left_anti")
         problems = problems.unionByName(unread.withColumn("Problem", F.lit("the file is empty")))
-    elif not seen.get["problems"]:
-        return Load(rows.drop("Problem"), problems.limit(0).toDF("FileName", "Reason"))
     reasons = problems.groupBy("FileName").agg(F.min("Problem").alias("Reason"))
     refused = materialize(reasons, "refused-files")
     _log_refused(refused)

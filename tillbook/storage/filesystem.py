@@ -44,3 +44,7 @@ class Folder:
         final = self._hadoop_path(self._path, name)
         if self._fs.exists(final) or not self._fs.rename(draft, final):
             raise FileExistsError(final.toString())
+
+    def remove(self) -> None:
+        """Remove the folder with its content. Only for scratch folders that this run created."""
+        self._fs.delete(self._path, True)

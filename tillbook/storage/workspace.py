@@ -6,11 +6,18 @@ What is written there outlives any executor, so a lost executor costs only its r
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillbook.storage.filesystem import Folder
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_made_in_scope: ContextVar[list[Folder]] = ContextVar("made_in_scope")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's shared folder. Only a local session that names none is given a temporary one."""
@@ -38,5 +45,23 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """
     spark = rows.sparkSession
     path = new_folder(spark, purpose)
-    rows.write.parquet(path)
+    rows.write.parquet(path, mode="errorifexists")
+    if (made := _made_in_scope.get(None)) is not None:
+        made.append(Folder(spark, path))
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove, at the end of the block, the folders that ``materialize`` created inside it.
+
+    For work that ends in a stored table and may repeat without end, such as a stream's batches.
+    """
+    made: list[Folder] = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for folder in made:
+            folder.remove()
