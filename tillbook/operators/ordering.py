@@ -1,5 +1,6 @@
 """Work that needs a global order, without sending all rows to one task."""
 
+from collections.abc import Sequence
 from decimal import Decimal
 from itertools import accumulate
 
@@ -24,17 +25,17 @@ def in_ranges(rows: DataFrame, *order: Column | str) -> DataFrame:
     return materialize(ranged.withColumn(RANGE, F.spark_partition_id()), "ranges")
 
 
-def running_sums(rows: DataFrame, order: Column, *names: str) -> DataFrame:
+def running_sums(rows: DataFrame, order: Sequence[Column], *names: str) -> DataFrame:
     """Add ``<name>SoFar``, up to and including each row, and ``<name>InAll`` for non-null columns.
 
     ``order`` must be unique. Each range is summed on its own and then shifted by the totals of the
     ranges before it, of which there is one row per shuffle partition.
     """
-    ranged = in_ranges(rows, order)
+    ranged = in_ranges(rows, *order)
     totals = ranged.groupBy(RANGE).agg(*(F.sum(name).alias(name) for name in names))
     by_range = {row[RANGE]: row for row in totals.collect()}
     ranges = range(max(by_range, default=0) + 1)
-    within = Window.partitionBy(RANGE).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    within = Window.partitionBy(RANGE).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     columns = {}
     for name in names:
         sums = (by_range[index][name] if index in by_range else 0 for index in ranges)
