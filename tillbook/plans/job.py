@@ -3,11 +3,13 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillbook import catalog
+from tillbook.functions.money import as_doubles
 from tillbook.plans import stages
 from tillbook.plans.checks import Check, log_failures, run_checks
-from tillbook.plans.reports import REPORTS, profit_report
+from tillbook.plans.reports import REPORTS, profit_report, stacked_reports
 from tillbook.sources.raw_tables import register_files
 from tillbook.storage.workspace import materialize
 
@@ -29,6 +31,10 @@ class JobResult:
         """The four reports by name, each by descending profit."""
         return {report: profit_report(self.aggregate, report) for report in REPORTS}
 
+    def all_reports(self) -> DataFrame:
+        """The four reports in one table, told apart by ``Report``, each by descending profit."""
+        return as_doubles(stacked_reports(self.aggregate)).orderBy("Report", F.desc("Profit"))
+
 
 def run_job(spark: SparkSession, orders: str, customers: str, products: str) -> JobResult:
     """Drop the tables of an earlier run, load the three locations, build the stages and check them.

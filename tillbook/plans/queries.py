@@ -2,7 +2,6 @@
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillbook import catalog
 from tillbook.functions.money import as_doubles
@@ -22,8 +21,7 @@ LOSSES_BY_COUNTRY = """
 
 def profit_reports_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole job on the archived files; the four reports, each by descending profit."""
-    result = job.run_job(spark, *Shop(spark, data_dir).archives())
-    return as_doubles(reports.stacked_reports(result.aggregate)).orderBy("Report", F.desc("Profit"))
+    return job.run_job(spark, *Shop(spark, data_dir).archives()).all_reports()
 
 
 def enriched_customers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.money import cents, total, total_or_zero
 from tillbook.functions.text import folded
-from tillbook.plans.stages import with_details, with_year
+from tillbook.operators.picks import first_row
+from tillbook.plans.stages import aggregate_profit, with_details, with_year
 
 
 def by_side(lines: DataFrame, *columns: Column | str) -> DataFrame:
@@ -90,6 +91,16 @@ def checked_against_report(bridge: DataFrame, yearly_report: DataFrame) -> DataF
     return both.where(agrees.isNull()).select(*bridge.columns)
 
 
+def lossless_aggregate(lines: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+    """The profit aggregate, with ``Lines``, in which every order line counts exactly once.
+
+    A repeated id stands for its first name or labels in text order, and an unknown one for null.
+    """
+    names = first_row(customers.select("CustomerID", "CustomerName"), "CustomerID")
+    labels = first_row(products.select("ProductID", "Category", "SubCategory"), "ProductID")
+    return aggregate_profit(with_details(lines, names, labels, "left"), F.count("*").alias("Lines"))
+
+
 def _dimension_rows(customers: DataFrame, products: DataFrame) -> DataFrame:
     """``Side``, non-null ``Id`` and the array of further ``Details`` of each row of both tables."""
 

@@ -51,6 +51,11 @@ def profit_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return as_doubles(keys.checked_against_report(keys.profit_bridge(*sales), yearly_report))
 
 
+def profit_aggregate_lossless(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The profit aggregate with each line counted once, despite unknown or repeated ids."""
+    return as_doubles(keys.lossless_aggregate(*Shop(spark, data_dir).sales()))
+
+
 def shared_customer_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """The names under which the reports merge several customers, with the profit split by id."""
     return as_doubles(names.shared_names(with_details(*Shop(spark, data_dir).sales())))
