@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.catalog import query_problem
-from tillbook.plans.reports import REPORTS, profit_report, stacked_reports, table_name
+from tillbook.plans.reports import REPORTS, report_totals, stacked_reports, table_name
 from tillbook.plans.stages import STAGES, aggregate_profit
 
 log = logging.getLogger(__name__)
@@ -47,7 +47,7 @@ def check_not_empty(spark: SparkSession, report: str) -> Check:
     """Whether a report has a row. Spark stops at the first enriched line and adds nothing up."""
     try:
         passed = spark.catalog.tableExists("profit_aggregate") and not (
-            profit_report(spark.table("profit_aggregate"), report).isEmpty()
+            report_totals(spark.table("profit_aggregate"), report).isEmpty()
         )
     except PySparkException as error:
         log.warning("%s cannot be computed: %s", table_name(report), error)

@@ -22,10 +22,14 @@ def table_name(report: str) -> str:
     return f"profit_by_{report}"
 
 
+def report_totals(aggregate: DataFrame, report: str) -> DataFrame:
+    """The rows of one of ``REPORTS``, in no order: its columns and the exact ``Profit``."""
+    return aggregate.groupBy(*REPORTS[report]).agg(total("TotalProfit").alias("Profit"))
+
+
 def profit_report(aggregate: DataFrame, report: str) -> DataFrame:
-    """One of ``REPORTS``: its columns and ``Profit``, highest first and nulls last."""
-    profits = aggregate.groupBy(*REPORTS[report]).agg(total("TotalProfit").alias("Profit"))
-    return as_doubles(profits).orderBy(F.desc("Profit"))
+    """A report as it is delivered: highest profit first, nulls last."""
+    return as_doubles(report_totals(aggregate, report)).orderBy(F.desc("Profit"))
 
 
 def stacked_reports(aggregate: DataFrame, *measures: Column) -> DataFrame:
