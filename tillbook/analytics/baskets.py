@@ -28,7 +28,8 @@ class Baskets:
 
     ``items`` has ``OrderID``, ``ProductID``, the basket's ``Size`` and its ``Bit`` (0 unless bulk;
     the larger the basket, the lower the bit). ``products`` has each product's number of ``Orders``,
-    its ``Mask``, and its ``Companions``: the other items of its baskets, repeats included.
+    the ``SharedOrders`` in which it is not alone, its ``Mask``, and its ``Companions``: the other
+    items of its baskets, repeats included.
     """
 
     items: DataFrame
@@ -39,8 +40,8 @@ class Baskets:
     @classmethod
     def of(cls, lines: DataFrame, bulk_above: int = BLOCK_SIZE) -> "Baskets":
         """Collect the baskets. Large ones for which no bit is left are paired block by block."""
-        items = materialize(lines.select("OrderID", "ProductID").dropna().distinct(), "basket-items")
-        sizes = materialize(items.groupBy("OrderID").agg(F.count("*").alias("Size")), "basket-sizes")
+        items = materialize(lines.select("OrderID", "ProductID").dropna().distinct(), "baskets")
+        sizes = materialize(items.groupBy("OrderID").agg(F.count("*").alias("Size")), "sizes")
         large = sizes.where(F.col("Size") > bulk_above)
         bulk = large.orderBy(F.desc("Size"), "OrderID").take(_MASK_BITS)
         bits = (F.when(F.col("OrderID") == row.OrderID, 1 << i) for i, row in enumerate(bulk))
@@ -48,6 +49,7 @@ class Baskets:
         items = join_lookups(items, {"OrderID": sizes.withColumn("Bit", bit)})
         products = items.groupBy("ProductID").agg(
             F.count("*").alias("Orders"),
+            F.count_if(F.col("Size") > 1).alias("SharedOrders"),
             F.bit_or("Bit").alias("Mask"),
             F.sum(F.col("Size") - 1).alias("Companions"),
         )
@@ -84,7 +86,7 @@ class Baskets:
         return counted.where(F.col("Together") >= min_together).withColumn("Lift", lift)
 
     def neighbour_counts(self) -> DataFrame:
-        """Each product that shares a basket with any other, and its number of such ``Neighbours``."""
+        """Each product that shares a basket with others, and its number of such ``Neighbours``."""
         ordinary = self.items.where((F.col("Size") > 1) & (F.col("Bit") == 0))
         members = join_lookups(ordinary, {"ProductID": self.products}).withColumn(
             "Product", F.struct("ProductID", "Mask")
@@ -102,7 +104,7 @@ class Baskets:
         return found.groupBy("ProductID").agg(F.sum("Found").alias("Neighbours"))
 
     def _bulk_neighbour_counts(self) -> DataFrame:
-        """Products with one mask have the same bulk neighbours, so masks are paired, not products."""
+        """Products with one mask have the same bulk neighbours, so only the masks are paired."""
         in_bulk = self.products.where(F.col("Mask") != 0)
         masks = materialize(in_bulk.groupBy("Mask").agg(F.count("*").alias("Products")), "masks")
         members = (
@@ -141,7 +143,7 @@ def frequent_subcategories(
     if needed > count:
         found = baskets.withColumn("freq", F.lit(0).cast("bigint")).limit(0)
     else:
-        # FP-growth rounds its share times the count up; aiming half a basket low makes that exact.
+        # FP-growth takes the ceiling of share times count; half a basket less makes that exact.
         found = FPGrowth(minSupport=(needed - 0.5) / count).fit(baskets).freqItemsets
     return found.select(
         F.array_sort("items").alias("SubCategories"),

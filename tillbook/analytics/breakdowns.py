@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.functions.money import cents, ratio, total
+from tillbook.functions.money import cents, line_totals, ratio, sums, total
 from tillbook.plans.stages import with_year
 
 # Each band and the greatest discount in it. Anything deeper is 'high'.
@@ -17,13 +17,11 @@ def subtotals(enriched: DataFrame, levels: Sequence[str]) -> DataFrame:
 
     The finest level is summed first, so that groups are copied for each depth and lines are not.
     """
-    finest = enriched.groupBy(*levels).agg(
-        F.count("*").alias("Lines"), total("Profit").alias("Profit")
-    )
+    finest = enriched.groupBy(*levels).agg(*line_totals())
     depth = (len(levels) - F.bit_count(F.grouping_id())).alias("Depth")
     return (
         finest.rollup(*levels)
-        .agg(depth, F.sum("Lines").alias("Lines"), total("Profit").alias("Profit"))
+        .agg(depth, *sums("Lines", "Profit"))
         .select("Depth", *levels, "Lines", "Profit")
     )
 
@@ -37,8 +35,8 @@ def market_cube(enriched: DataFrame, axes: Sequence[str]) -> DataFrame:
     """
     ids = F.stack(
         F.lit(2),
-        *(F.lit(True), F.col("OrderID"), cents(F.lit(None))),
-        *(F.lit(False), F.col("CustomerID"), cents("Profit")),
+        *(F.lit(True), F.col("OrderID"), F.lit(None).cast("double")),
+        *(F.lit(False), F.col("CustomerID"), F.col("Profit")),
     )
     placed = (
         enriched.select(*axes, ids.alias("IsOrder", "Id", "Profit"))
@@ -49,7 +47,7 @@ def market_cube(enriched: DataFrame, axes: Sequence[str]) -> DataFrame:
     )
     alone = F.col("Cells") == 1
     cells = placed.groupBy(*axes, "IsOrder", F.when(~alone, F.col("Id")).alias("SpanningId")).agg(
-        F.count_if(alone).alias("Alone"), total("Profit").alias("Profit")
+        F.count_if(alone).alias("Alone"), *sums("Profit")
     )
 
     def distinct_ids(kind: Column) -> Column:
@@ -63,14 +61,14 @@ def market_cube(enriched: DataFrame, axes: Sequence[str]) -> DataFrame:
             F.when(grouped_by == "", "total").otherwise(grouped_by).alias("GroupedBy"),
             distinct_ids(F.col("IsOrder")).alias("Orders"),
             distinct_ids(~F.col("IsOrder")).alias("Customers"),
-            total("Profit").alias("Profit"),
+            *sums("Profit"),
         )
         .select("GroupedBy", *axes, "Orders", "Customers", "Profit")
     )
 
 
 def year_over_year(enriched: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each group's yearly ``Profit``, its ``PriorProfit`` in the year before, and the ``Growth``."""
+    """Each group's yearly ``Profit``, its ``PriorProfit`` a year before, and the ``Growth``."""
     yearly = with_year(enriched).groupBy("Year", *keys).agg(total("Profit").alias("Profit"))
     year_before = Window.partitionBy(*keys).orderBy("Year").rangeBetween(-1, -1)
     prior = F.col("PriorProfit")

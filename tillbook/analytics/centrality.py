@@ -1,19 +1,21 @@
 """PageRank in the network of products that are ordered together, without building its edges.
 
-Two products are linked once for each basket they share. What a product receives over all its links
-is therefore the sum, over its baskets, of what the whole basket gives, less its own gifts. One
-iteration is two passes over the basket items, however large a basket is.
+Two products are linked once for each basket they share, and a product gives an equal part of its
+score along each link. So if every product puts one such gift into the pot of each of its baskets,
+what it receives is the sum of its pots, less its own gifts. An iteration is then two passes over
+the basket items, however large a basket is.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.analytics.baskets import Baskets
-from tillbook.operators.joins import hot_keys, join_lookups, salted_join
+from tillbook.operators.joins import join_lookups, repeated_join
 from tillbook.storage.workspace import materialize
 
 DAMPING = 0.85
-_ITERATIONS_PER_JOB = 4
+
+_ITERATIONS_PER_CHECKPOINT = 4
 
 
 def copurchase_rank(baskets: Baskets, iterations: int = 20) -> DataFrame:
@@ -22,23 +24,17 @@ def copurchase_rank(baskets: Baskets, iterations: int = 20) -> DataFrame:
     nodes = materialize(linked.withColumn("Node", F.monotonically_increasing_id()), "rank-nodes")
     even_share = 1 / max(nodes.count(), 1)
     members = _memberships(baskets, nodes)
-    hot_nodes, hot_baskets = hot_keys(members, "Node"), hot_keys(members, "Basket")
 
+    pot = F.sum(F.col("Score") / F.col("Companions")).alias("Pot")
+    received = F.sum(F.col("Pot") * F.col("Times"))
+    score = ((1 - DAMPING) * even_share + DAMPING * received).alias("Score")
     scores = nodes.select("Node", F.lit(even_share).alias("Score"))
-    for done in range(1, iterations + 1):
-        pots = (
-            salted_join(members, scores, "Node", hot_nodes)
-            .groupBy("Basket")
-            .agg(F.sum(F.col("Score") / F.col("Companions")).alias("Pot"))
-        )
-        received = F.sum(F.col("Pot") * F.col("Times"))
-        scores = (
-            salted_join(members, pots, "Basket", hot_baskets)
-            .groupBy("Node")
-            .agg(((1 - DAMPING) * even_share + DAMPING * received).alias("Score"))
-        )
-        if done % _ITERATIONS_PER_JOB == 0:
-            scores = materialize(scores, "rank-scores")
+    with repeated_join(members, "Node") as by_node, repeated_join(members, "Basket") as by_basket:
+        for done in range(1, iterations + 1):
+            pots = by_node(scores).groupBy("Basket").agg(pot)
+            scores = by_basket(pots).groupBy("Node").agg(score)
+            if done % _ITERATIONS_PER_CHECKPOINT == 0 or done == iterations:
+                scores = materialize(scores, "rank-scores")
     return (
         nodes.join(scores, "Node")
         .join(baskets.neighbour_counts(), "ProductID")
@@ -47,14 +43,16 @@ def copurchase_rank(baskets: Baskets, iterations: int = 20) -> DataFrame:
 
 
 def _memberships(baskets: Baskets, nodes: DataFrame) -> DataFrame:
-    """Which node is in which basket, by number, and how many ``Times`` it receives that pot.
+    """Which node is in which basket, both by number, and how many ``Times`` it receives that pot.
 
-    Each node also has a private basket, from which it receives minus one for each real one. That
-    takes its own gifts back out without a second reading of the scores.
+    It receives each real pot once. Each node also has a private basket, whose pot is just its own
+    gift, and receives that minus once for each real one. This takes its own gifts back out without
+    joining the scores a second time.
     """
-    numbers = baskets.sizes.select("OrderID", F.monotonically_increasing_id().alias("Basket"))
+    shared = baskets.sizes.where(F.col("Size") > 1)
+    numbers = shared.select("OrderID", F.monotonically_increasing_id().alias("Basket"))
     lookups = {"OrderID": materialize(numbers, "rank-baskets"), "ProductID": nodes}
-    shared = join_lookups(baskets.items, lookups).withColumn("Times", F.lit(1))
-    private = nodes.withColumns({"Basket": -1 - F.col("Node"), "Times": -F.col("Orders")})
+    real = join_lookups(baskets.items, lookups).withColumn("Times", F.lit(1))
+    private = nodes.withColumns({"Basket": -1 - F.col("Node"), "Times": -F.col("SharedOrders")})
     columns = "Basket", "Node", "Companions", "Times"
-    return materialize(shared.select(*columns).union(private.select(*columns)), "rank-members")
+    return materialize(real.select(*columns).union(private.select(*columns)), "rank-members")

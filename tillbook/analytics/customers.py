@@ -7,7 +7,7 @@ at most a calendar's worth of rows, however many lines a customer has.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.functions.money import ratio, total, total_or_zero
+from tillbook.functions.money import or_zero, ratio, sums, total
 from tillbook.operators.joins import join_lookups
 from tillbook.operators.ordering import running_sums
 from tillbook.storage.workspace import materialize
@@ -23,9 +23,9 @@ def pareto(enriched: DataFrame) -> DataFrame:
 
     Customers with equal profit form one step of the curve and share its rank and totals.
     """
-    profits = enriched.groupBy("CustomerID").agg(total_or_zero("Profit").alias("Profit"))
+    profits = enriched.groupBy("CustomerID").agg(or_zero(total("Profit")).alias("Profit"))
     profits = materialize(profits, "customer-profits")
-    steps = profits.groupBy("Profit").agg(F.count("*").alias("Tied"), total("Profit").alias("Sum"))
+    steps = profits.groupBy("Profit").agg(F.count("*").alias("Tied"), F.sum("Profit").alias("Sum"))
     curve = running_sums(steps, [F.desc("Profit")], "Tied", "Sum").select(
         "Profit",
         (F.col("TiedSoFar") - F.col("Tied") + 1).alias("ProfitRank"),
@@ -40,7 +40,7 @@ def trailing_profit(lines: DataFrame, days: int = 90) -> DataFrame:
     daily = (
         attributable(lines)
         .groupBy("CustomerID", "OrderDate")
-        .agg(total_or_zero("Profit").alias("DayProfit"))
+        .agg(or_zero(total("Profit")).alias("DayProfit"))
         .withColumn("Day", F.unix_date("OrderDate"))
     )
     timeline = Window.partitionBy("CustomerID").orderBy("Day")
@@ -66,7 +66,7 @@ def cohorts(lines: DataFrame) -> DataFrame:
         "MONTH", F.col("CohortMonth").cast("timestamp_ntz"), F.col("Month").cast("timestamp_ntz")
     )
     cells = monthly.groupBy("CohortMonth", months_since.cast("int").alias("MonthsSince")).agg(
-        F.count("*").alias("Customers"), total("Profit").alias("Profit")
+        F.count("*").alias("Customers"), *sums("Profit")
     )
     # Everyone in a cohort orders in its first month, so that month has the most customers.
     founders = F.max("Customers").over(Window.partitionBy("CohortMonth"))

@@ -1,28 +1,65 @@
-"""Run the profit job from the command line."""
+"""Run the profit job, or any other job, from the command line."""
 
 import argparse
+import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.catalog import InvalidQuery, run_query
+from tillbook.jobs import all_jobs
 from tillbook.plans.job import run_job
 from tillbook.plans.publish import publish, verified_totals
 from tillbook.plans.reports import PREVIEW_ROWS, table_name
 from tillbook.plans.stages import STAGES
 from tillbook.session import session_builder
+from tillbook.storage.workspace import scratch_scope
 
 log = logging.getLogger(__name__)
 
+CHECK_FAILED = 1
+INVALID_QUERY = 2
+
 
 def parse_arguments(arguments: Sequence[str] | None = None) -> argparse.Namespace:
     """The options of a run."""
-    parser = argparse.ArgumentParser(
-        prog="tillbook",
-        description="Turn order, customer and product files into profit reports.",
-        epilog="A location is a file, a folder of files, or a Parquet archive of files.",
-    )
+    parser = argparse.ArgumentParser(prog="tillbook", description="Retail profit reporting.")
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+    _add_report_options(commands.add_parser("report", help="turn source files into profit reports"))
+    run_parser = commands.add_parser("run", help="run one job over a folder of delivered tables")
+    jobs = run_parser.add_subparsers(required=True, metavar="JOB")
+    for name, job in all_jobs().items():
+        summary = job.__doc__.splitlines()[0].replace("%", "%%")
+        _add_job_options(jobs.add_parser(name, help=summary, description=job.__doc__), job)
+    options = parser.parse_args(arguments)
+    if options.command is _report and options.publish and options.edition is None:
+        parser.error("--publish needs an --edition")
+    return options
+
+
+def run(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Carry out the command, remove its intermediate files and return the exit status."""
+    with scratch_scope():
+        try:
+            return options.command(spark, options)
+        except InvalidQuery as problem:
+            log.error("the query is not valid: %s", problem)
+            return INVALID_QUERY
+
+
+def main(arguments: Sequence[str] | None = None) -> int:
+    """Entry point of the ``tillbook`` command."""
+    options = parse_arguments(arguments)
+    logging.basicConfig(format="%(levelname)s %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
+    with session_builder().getOrCreate() as spark:
+        return run(spark, options)
+
+
+def _add_report_options(parser: argparse.ArgumentParser) -> None:
+    parser.epilog = "A location is a file, a folder of files, or a Parquet archive of files."
     parser.add_argument("--orders", required=True, metavar="LOCATION", help="JSON or JSON Lines")
     parser.add_argument("--customers", required=True, metavar="LOCATION", help="XLSX workbooks")
     parser.add_argument("--products", required=True, metavar="LOCATION", help="CSV with headers")
@@ -33,35 +70,45 @@ def parse_arguments(arguments: Sequence[str] | None = None) -> argparse.Namespac
     parser.add_argument(
         "--edition", type=int, help="number of this publication; repeat it to resume a stopped one"
     )
-    options = parser.parse_args(arguments)
-    if options.publish and options.edition is None:
-        parser.error("--publish needs an --edition")
-    return options
+    parser.set_defaults(command=_report)
 
 
-def run(spark: SparkSession, options: argparse.Namespace) -> int:
-    """Run the job and show its results. Returns 1 if a check fails and 2 if the query is invalid."""
+def _add_job_options(parser: argparse.ArgumentParser, job: Callable[..., DataFrame]) -> None:
+    """The options that all jobs share, and one for each further parameter of this job."""
+    parser.add_argument("--data", required=True, metavar="FOLDER", help="the delivered tables")
+    parser.add_argument("--output", metavar="FOLDER", help="write the result to this new folder")
+    parser.add_argument("--rows", type=int, default=PREVIEW_ROWS, help="rows to show otherwise")
+    own = list(inspect.signature(job).parameters.values())[2:]
+    for parameter in own:
+        flag, default = f"--{parameter.name.replace('_', '-')}", parameter.default
+        if isinstance(default, bool):
+            parser.add_argument(flag, action="store_true")
+        else:
+            parse = {int: int, date: date.fromisoformat}.get(type(default), str)
+            parser.add_argument(flag, type=parse, default=default, help="default: %(default)s")
+    parser.set_defaults(command=_run_job, job=job, own=[parameter.name for parameter in own])
+
+
+def _report(spark: SparkSession, options: argparse.Namespace) -> int:
     result = run_job(spark, options.orders, options.customers, options.products)
     shown = {stage: spark.table(stage) for stage in STAGES} if options.stages else {}
     shown |= {table_name(name): report for name, report in result.reports().items()}
     if options.sql:
-        try:
-            shown["query"] = run_query(spark, options.sql)
-        except InvalidQuery as problem:
-            log.error("the query is not valid: %s", problem)
-            return 2
+        shown["query"] = run_query(spark, options.sql)
     if options.publish and result.passed:
         publish(spark.table("enriched_orders"), options.publish, options.edition)
         shown["published"] = verified_totals(spark, options.publish).orderBy("Year")
     for title, table in shown.items():
         print(title)
         table.show(options.rows)
-    return 0 if result.passed else 1
+    return 0 if result.passed else CHECK_FAILED
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
-    """Entry point of the ``tillbook`` command."""
-    options = parse_arguments(arguments)
-    logging.basicConfig(format="%(levelname)s %(message)s")
-    with session_builder().getOrCreate() as spark:
-        return run(spark, options)
+def _run_job(spark: SparkSession, options: argparse.Namespace) -> int:
+    own = {name: getattr(options, name) for name in options.own}
+    result = options.job(spark, options.data, **own)
+    if options.output:
+        result.write.parquet(options.output, mode="errorifexists")
+    else:
+        result.show(options.rows)
+    return 0

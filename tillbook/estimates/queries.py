@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.estimates import sketches
-from tillbook.functions.money import as_doubles
 from tillbook.plans.stages import with_details
 from tillbook.quality.keys import by_side
 from tillbook.sources.delivered import Shop
@@ -19,7 +18,7 @@ HEAVY_SHARE = 0.0045
 def approx_active_customers(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
-    """Distinct ordering customers per month, year and overall, from summaries stored in ``target``."""
+    """Distinct ordering customers per month, year and overall, from stored monthly summaries."""
     summaries = Table(spark, target or new_folder(spark, "monthly-customers"))
     summaries.replace(sketches.monthly_customers(Shop(spark, data_dir).lines()))
     return sketches.active_customers(summaries.read())
@@ -28,7 +27,7 @@ def approx_active_customers(
 def approx_profit_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spread of line profit in each category, from heavy losses to top earners."""
     enriched = with_details(*Shop(spark, data_dir).sales())
-    return as_doubles(sketches.profit_percentiles(enriched, "Category", PERCENTILES))
+    return sketches.profit_percentiles(enriched, "Category", PERCENTILES)
 
 
 def approx_heavy_join_keys(spark: SparkSession, data_dir: str) -> DataFrame:

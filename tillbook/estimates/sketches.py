@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.money import cents
+from tillbook.functions.money import rounded
 from tillbook.operators.joins import join_lookups
 from tillbook.operators.pairs import pairs_within
 from tillbook.storage.workspace import materialize
@@ -43,12 +43,14 @@ def sketch_groups(
 
 def customer_sketches(lines: DataFrame, key: str) -> DataFrame:
     """Per key, the exact ``Lines`` and a ``Sketch`` of the distinct customers."""
-    return sketch_groups(lines, [key], F.theta_sketch_agg("CustomerID", THETA_LOG_SIZE), _union)
+    # A theta sketch passes over empty text, which is an id like any other.
+    never_empty = F.concat(F.lit("#"), "CustomerID")
+    return sketch_groups(lines, [key], F.theta_sketch_agg(never_empty, THETA_LOG_SIZE), _union)
 
 
 def monthly_customers(lines: DataFrame) -> DataFrame:
     """A summary of at most 128 KB for each ``Month``, from which longer periods can be answered."""
-    dated = lines.where(F.isnotnull("CustomerID")).withColumn("Month", F.trunc("OrderDate", "month"))
+    dated = lines.dropna(subset="CustomerID").withColumn("Month", F.trunc("OrderDate", "month"))
     return customer_sketches(dated, "Month").where(F.isnotnull("Month"))
 
 
@@ -89,7 +91,7 @@ def customer_overlap(enriched: DataFrame, label: str) -> DataFrame:
 
 
 def profit_percentiles(enriched: DataFrame, key: str, percentiles: Sequence[int]) -> DataFrame:
-    """Per key and ``Percentile``, the exact ``Lines`` and a line's ``Profit`` at about that rank."""
+    """Per key and ``Percentile``, the exact ``Lines`` and a line's ``Profit`` near that rank."""
     sketches = sketch_groups(
         enriched.where(F.isnotnull("Profit")),
         [key],
@@ -97,10 +99,11 @@ def profit_percentiles(enriched: DataFrame, key: str, percentiles: Sequence[int]
         lambda sketch: F.kll_merge_agg_double(sketch, KLL_SIZE),
     )
     ranks = F.lit([percentile / 100 for percentile in percentiles])
-    found = F.arrays_zip(F.lit(list(percentiles)), F.kll_sketch_get_quantile_double("Sketch", ranks))
+    quantiles = F.kll_sketch_get_quantile_double("Sketch", ranks)
+    found = F.arrays_zip(F.lit(list(percentiles)), quantiles)
     # Rounding keeps the order, so rounding the few answers equals rounding every line.
     return sketches.select(key, "Lines", F.inline(found).alias("Percentile", "Profit")).select(
-        key, "Percentile", "Lines", cents("Profit").alias("Profit")
+        key, "Percentile", "Lines", rounded("Profit").alias("Profit")
     )
 
 
@@ -116,10 +119,10 @@ def heavy_ids(ids: DataFrame, min_share: float) -> DataFrame:
     # Twice as many as could reach the share, which leaves room for overestimates and for null.
     most = F.lit(int(2 / min_share))
     top = F.call_function("approx_top_k_estimate", F.col("Sketch"), most)
-    return sketches.select(
-        "Side", F.inline(top).alias("Id", "Estimate"), F.col("Lines").alias("TotalLines")
-    ).withColumnRenamed("Estimate", "Lines").where(
-        F.isnotnull("Id") & (F.col("Lines") >= F.col("TotalLines") * min_share)
+    return (
+        sketches.withColumnRenamed("Lines", "TotalLines")
+        .select("Side", F.inline(top).alias("Id", "Lines"), "TotalLines")
+        .where(F.isnotnull("Id") & (F.col("Lines") >= F.col("TotalLines") * min_share))
     )
 
 

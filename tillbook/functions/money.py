@@ -1,38 +1,79 @@
 """Exact money.
 
 Profits arrive as doubles, whose sum depends on the order of addition and so on how Spark splits the
-work. Each line is therefore rounded to cents and added as a decimal. Totals stay decimals in every
-intermediate and stored table, and become doubles only when they are handed to a reader.
+work. Each line is therefore rounded to a whole number of cents, and those are added. A total is a
+decimal in every intermediate and stored table, so that plain ``sum`` adds totals exactly as well,
+and becomes a double only when it is handed to a reader.
+
+Cents are 64-bit integers. An amount or a total beyond 9e16 fails the job with an overflow error.
+An ``amount`` is a column of doubles, as it is written in SQL.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-MONEY = DecimalType(38, 2)
+MONEY = "decimal(38, 2)"
+
+# Below this, a half cent has at most 15 digits, so exactly one double is written like it.
+_HALF_CENTS_DISTINCT_BELOW = 10**12
+
+
+def cents(amount: str) -> Column:
+    """The amount in whole cents, halves away from zero: 1.005 gives 101 and -2.675 gives -268."""
+    return F.expr(_cents(amount))
+
+
+def rounded(amount: str) -> Column:
+    """The amount to the cent, as a double. Equal to Spark's ``round(amount, 2)``."""
+    from_cents = f"{_ordinary_cents(amount)} / 100"
+    return F.expr(f"if({_is_ordinary(amount)}, {from_cents}, round({amount}, 2))")
+
 
+def total(amount: str, where: str | None = None) -> Column:
+    """Aggregate: the exact sum of line amounts, each to the cent; null if there are none."""
+    counted = _cents(amount) if where is None else f"if({where}, {_cents(amount)}, NULL)"
+    return F.expr(f"CAST(sum({counted}) * 0.01BD AS {MONEY})")
 
-def cents(amount: Column | str) -> Column:
-    """The amount to the cent, halves away from zero: 1.005 is 1.01 and -2.675 is -2.68."""
-    return (F.col(amount) if isinstance(amount, str) else amount).cast(MONEY)
 
+def or_zero(amount: Column) -> Column:
+    """A total, or 0 where there was nothing to add."""
+    return F.coalesce(amount, F.lit(0).cast(MONEY))
 
-def total(amount: Column | str) -> Column:
-    """Aggregate: the exact sum of the amounts in cents, null if there are none."""
-    return F.sum(cents(amount))
 
+def line_totals() -> list[Column]:
+    """Aggregates over order lines: the number of ``Lines`` and their exact ``Profit``."""
+    return [F.count("*").alias("Lines"), total("Profit").alias("Profit")]
 
-def total_or_zero(amount: Column | str) -> Column:
-    """Aggregate: like ``total``, but 0 if there are no amounts."""
-    return F.coalesce(total(amount), cents(F.lit(0)))
+
+def sums(*names: str) -> list[Column]:
+    """Aggregates over groups of lines: each named count or total, added up under its own name."""
+    return [F.sum(name).alias(name) for name in names]
 
 
 def ratio(part: Column, whole: Column) -> Column:
-    """``part / whole`` as a double, null if ``whole`` is 0. Decimal division keeps six digits."""
+    """``part / whole`` as a double, null if ``whole`` is 0. Decimals would keep only six digits."""
     return F.try_divide(part.cast("double"), whole.cast("double"))
 
 
 def as_doubles(table: DataFrame) -> DataFrame:
     """Hand exact totals to a reader: every decimal column becomes a double."""
     exact = [field.name for field in table.schema if isinstance(field.dataType, DecimalType)]
-    return table.withColumns({name: table[name].cast("double") for name in exact})
+    doubles = {name: table[name].cast("double") for name in exact}
+    return table.withColumns(doubles) if doubles else table
+
+
+def _cents(amount: str) -> str:
+    through_decimal = f"bigint(CAST({amount} AS {MONEY}) * 100)"
+    return f"if({_is_ordinary(amount)}, {_ordinary_cents(amount)}, {through_decimal})"
+
+
+def _ordinary_cents(amount: str) -> str:
+    # What is rounded is the decimal number that the double is written as. Spark's round and cast
+    # get there by printing it; comparing it with the half cent is the same, and many times faster.
+    below = f"floor(abs({amount}) * 100)"
+    return f"({below} + int(abs({amount}) >= ({below} + 0.5D) / 100)) * if({amount} < 0, -1, 1)"
+
+
+def _is_ordinary(amount: str) -> str:
+    return f"abs({amount}) < {_HALF_CENTS_DISTINCT_BELOW}"

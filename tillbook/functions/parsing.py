@@ -1,4 +1,7 @@
-"""Read dates and numbers from the text in which they are delivered."""
+"""Read dates and numbers from the text in which they are delivered.
+
+Each function takes a column as it is written in SQL, so a name with a space needs backticks.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -6,52 +9,57 @@ from pyspark.sql import functions as F
 _DAY_FIRST_DATE = r"[0-9]{1,2}/[0-9]{1,2}/(?!0000)[0-9]{4}"
 _INTEGER = r"[+-]?[0-9]++"
 _DECIMAL = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)"
-_EXPONENT = r"(?:[eE][+-]?[0-9]++)?"
-
+_PADDED_DECIMAL = rf" *+{_DECIMAL} *+"
+_SCIENTIFIC = rf"{_DECIMAL}(?:[eE][+-]?[0-9]++)?"
+_BOOLEAN = r"(?i)true|false"
 
-def _matches(text: Column | str, pattern: str) -> Column:
-    # "$" would also match before a final line break.
-    return F.regexp_like(text, F.lit(rf"\A(?:{pattern})\z"))
 
-
-def day_first_date(text: Column | str) -> Column:
+def day_first_date(text: str) -> Column:
     """The date that d/m/yyyy text names; null for impossible days and any other format.
 
     Built from the three numbers, so neither the session's time zone nor its parser policy matters.
     """
-    day = F.substring_index(text, "/", 1)
-    month = F.substring_index(F.substring_index(text, "/", 2), "/", -1)
-    year = F.substring_index(text, "/", -1)
-    numbers = [part.try_cast("int") for part in (year, month, day)]
-    midnight = F.try_make_timestamp_ntz(*numbers, F.lit(0), F.lit(0), F.lit(0))
-    return F.when(_matches(text, _DAY_FIRST_DATE), midnight.cast("date"))
+    return F.expr(f"""
+        CASE WHEN {_matches(text, _DAY_FIRST_DATE)} THEN date(try_make_timestamp_ntz(
+            int(substring_index({text}, '/', -1)),
+            int(substring_index(substring_index({text}, '/', 2), '/', -1)),
+            int(substring_index({text}, '/', 1)),
+            0, 0, 0
+        )) END
+    """)
 
 
-def decimal_number(text: Column | str) -> Column:
+def decimal_number(text: str) -> Column:
     """A plain decimal number, spaces around it allowed, as a double; null for other text.
 
     Stricter than a cast, which would also take ``NaN``, ``Infinity``, ``1e3`` and ``12d``.
     """
-    return F.when(_matches(text, f" *+{_DECIMAL} *+"), F.trim(text).try_cast("double"))
+    return F.expr(f"CASE WHEN {_matches(text, _PADDED_DECIMAL)} THEN double({text}) END")
 
 
-def price(text: Column | str) -> Column:
+def price(text: str) -> Column:
     """A price as a double, or null if unreadable. Trailing ``%`` are noise: ``7%`` is 7."""
-    return decimal_number(F.rtrim(text, F.lit("%")))
+    return decimal_number(f"trim(TRAILING '%' FROM {text})")
 
 
-def is_bad_price(text: Column | str) -> Column:
+def is_bad_price(text: str) -> Column:
     """Whether a price is present but unreadable. Never null."""
-    return F.isnotnull(text) & price(text).isNull()
+    return F.expr(f"{text} IS NOT NULL") & price(text).isNull()
 
 
-def narrowest_type(text: Column) -> Column:
+def narrowest_type(text: str) -> Column:
     """Name of the first of int, bigint, double, boolean and string that can hold the text."""
-    whole = _matches(text, _INTEGER)
-    return (
-        F.when(whole & text.try_cast("int").isNotNull(), "int")
-        .when(whole & text.try_cast("bigint").isNotNull(), "bigint")
-        .when(_matches(text, _DECIMAL + _EXPONENT), "double")
-        .when(_matches(text, "(?i)true|false"), "boolean")
-        .when(text.isNotNull(), "string")
-    )
+    return F.expr(f"""
+        CASE
+            WHEN {_matches(text, _INTEGER)} AND try_cast({text} AS int) IS NOT NULL THEN 'int'
+            WHEN {_matches(text, _INTEGER)} AND try_cast({text} AS bigint) IS NOT NULL THEN 'bigint'
+            WHEN {_matches(text, _SCIENTIFIC)} THEN 'double'
+            WHEN {_matches(text, _BOOLEAN)} THEN 'boolean'
+            WHEN {text} IS NOT NULL THEN 'string'
+        END
+    """)
+
+
+def _matches(text: str, pattern: str) -> str:
+    # "$" would also match before a final line break.
+    return rf"{text} RLIKE r'\A(?:{pattern})\z'"

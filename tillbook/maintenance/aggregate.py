@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.functions.money import total, total_or_zero
+from tillbook.functions.money import or_zero, total
 from tillbook.maintenance.orders import given_and_corrected
 from tillbook.plans.stages import AGGREGATE_KEYS, aggregate_profit, with_details, with_year
-from tillbook.sources.delivered import clean_lines
+from tillbook.sources.delivered import Sales, clean_lines
 from tillbook.storage.table import Table
 from tillbook.storage.totals import RunningTotals
 
@@ -20,26 +20,29 @@ class IncrementalAggregate:
 
     def __init__(self, spark: SparkSession, path: str):
         table = Table(spark, path, partition_by="Year")
-        measures = {"TotalProfit": total, "LastBatch": F.max}
+        measures = {"TotalProfit": F.sum, "LastBatch": F.max}
         self._totals = RunningTotals(table, AGGREGATE_KEYS, measures)
 
     def has_batch(self, batch: int) -> bool:
         """Whether the batch has been applied."""
         return self._totals.table.has_batch(batch)
 
-    def apply(self, batch: int, enriched: DataFrame) -> None:
+    def apply(self, batch: int | None, enriched: DataFrame) -> None:
         """Add a batch's enriched lines and record it, in one commit; a second offer is ignored."""
-        self._totals.add(aggregate_profit(enriched).withColumn("LastBatch", F.lit(batch)), batch)
+        totals = aggregate_profit(enriched).withColumn("LastBatch", F.lit(batch).cast("int"))
+        self._totals.add(totals, batch)
 
     def catch_up(self, lines: DataFrame, customers: DataFrame, products: DataFrame) -> None:
-        """Apply, oldest first, each calendar year of arrivals that has not been applied yet."""
+        """Apply, oldest first, each calendar year of arrivals that has not been applied yet.
+
+        A batch is taken once, so offer a year only when it is over.
+        """
         arrivals = lines.select(F.year("ReceivedAt")).distinct()
-        enriched = with_details(lines, customers, products)
         for (year,) in sorted(arrivals.collect()):
             if not self.has_batch(year):
                 self.apply(year, with_details(_arrived_in(lines, year), customers, products))
         if not self._totals.table.exists:
-            self._totals.add(aggregate_profit(enriched).withColumn("LastBatch", F.lit(0)), None)
+            self.apply(None, with_details(lines, customers, products))
         self._totals.fold()
 
     def read(self) -> DataFrame:
@@ -47,10 +50,11 @@ class IncrementalAggregate:
         return self._totals.read()
 
 
-def store_by_year(enriched: DataFrame, path: str) -> Table:
-    """Store the aggregate of the enriched lines, split by year."""
-    table = Table(enriched.sparkSession, path, partition_by="Year")
-    table.replace(aggregate_profit(enriched))
+def open_yearly_aggregate(sales: Sales, path: str) -> Table:
+    """The aggregate at ``path``, split by year; if there is none yet, that of ``sales``."""
+    table = Table(sales.lines.sparkSession, path, partition_by="Year")
+    if not table.exists:
+        table.replace(aggregate_profit(with_details(*sales)))
     return table
 
 
@@ -69,13 +73,12 @@ def restate_profit(
 ) -> DataFrame:
     """Per year and category, the profit before and after the corrections, and the difference."""
     lines = with_year(clean_lines(given_and_corrected(order_lines, corrections)))
-    profit = F.col("Profit")
     return (
         with_details(lines, customers, products)
         .groupBy("Year", "Category")
         .agg(
-            total_or_zero(F.when(F.col("given"), profit)).alias("ProfitBefore"),
-            total_or_zero(F.when(F.col("current"), profit)).alias("ProfitAfter"),
+            or_zero(total("Profit", where="given")).alias("ProfitBefore"),
+            or_zero(total("Profit", where="standing")).alias("ProfitAfter"),
         )
         .withColumn("Difference", F.col("ProfitAfter") - F.col("ProfitBefore"))
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.functions.money import total
+from tillbook.functions.money import line_totals, sums
 from tillbook.operators.ordering import RANGE, in_ranges
 from tillbook.operators.picks import first_row, greatest_row
 from tillbook.storage.table import Table
@@ -78,15 +78,15 @@ def history(customers: DataFrame, updates: DataFrame) -> DataFrame:
     )
 
 
-def profit_by_segment_as_of(lines: DataFrame, customers: DataFrame, updates: DataFrame) -> DataFrame:
+def profit_by_segment_as_of(
+    lines: DataFrame, customers: DataFrame, updates: DataFrame
+) -> DataFrame:
     """``Lines`` and ``Profit`` per year and the segment a customer was in as the order day began.
 
     Orders and updates are first reduced to one row per customer and day, so the timeline that
     carries a segment forward is bounded by the calendar, even for the guest account.
     """
-    orders = lines.groupBy("CustomerID", F.col("OrderDate").alias("Day")).agg(
-        F.count("*").alias("Lines"), total("Profit").alias("Profit")
-    )
+    orders = lines.groupBy("CustomerID", F.col("OrderDate").alias("Day")).agg(*line_totals())
     changed_on = F.col("ChangedAt").cast("date")
     first_day = F.when(F.col("ChangedAt") == changed_on, changed_on).otherwise(changed_on + 1)
     # Inside a struct, a segment cleared to null is still a state to carry forward.
@@ -108,7 +108,7 @@ def profit_by_segment_as_of(lines: DataFrame, customers: DataFrame, updates: Dat
         timeline.withColumn("Segment", F.last("State", ignorenulls=True).over(so_far)["Segment"])
         .where(F.isnotnull("Lines"))
         .groupBy(F.year("Day").alias("Year"), "Segment")
-        .agg(F.sum("Lines").alias("Lines"), total("Profit").alias("Profit"))
+        .agg(*sums("Lines", "Profit"))
     )
 
 

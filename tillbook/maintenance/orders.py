@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillbook.operators.joins import join_lookups
 from tillbook.operators.picks import greatest_row
 from tillbook.schemas import ORDER_COLUMNS
+from tillbook.session import fits_broadcast
 from tillbook.storage.table import Table
 from tillbook.storage.workspace import materialize
 
@@ -37,12 +38,12 @@ def latest_corrections(corrections: DataFrame) -> DataFrame:
 def given_and_corrected(order_lines: DataFrame, corrections: DataFrame) -> DataFrame:
     """Both states of the order lines in one table, so that they can be compared in one pass.
 
-    ``given`` marks the lines as delivered and ``current`` those that stand after the corrections.
+    ``given`` marks the lines as delivered and ``standing`` those that remain after the corrections.
     """
     latest = latest_corrections(corrections)
     replaced = latest.select("row_id", F.lit(True).alias("replaced"))
     delivered = join_lookups(order_lines, {"row_id": replaced}, "left").select(
-        *ORDER_COLUMNS, F.lit(True).alias("given"), F.isnull("replaced").alias("current")
+        *ORDER_COLUMNS, F.lit(True).alias("given"), F.isnull("replaced").alias("standing")
     )
     added = latest.where(~F.col("is_delete")).select(*ORDER_COLUMNS, F.lit(False), F.lit(True))
     return delivered.union(added)
@@ -50,7 +51,7 @@ def given_and_corrected(order_lines: DataFrame, corrections: DataFrame) -> DataF
 
 def corrected_lines(order_lines: DataFrame, corrections: DataFrame) -> DataFrame:
     """The order lines after each id's latest correction has replaced, added or withdrawn it."""
-    return given_and_corrected(order_lines, corrections).where("current").select(*ORDER_COLUMNS)
+    return given_and_corrected(order_lines, corrections).where("standing").select(*ORDER_COLUMNS)
 
 
 class OrderTable:
@@ -108,8 +109,12 @@ class OrderTable:
             rival.isNull() | (version >= rival)
         )
         newer = changes.join(applied, "row_id", "left").where(rival.isNull() | (version > rival))
-        merged = kept.unionByName(newer).drop("rival")
-        self._table.replace(merged.hint("rebalance", "bucket"), buckets)
+        if fits_broadcast(offered):
+            # The stored lines have not left their buckets, so only the new ones are shuffled.
+            merged = kept.unionByName(newer.hint("rebalance", "bucket"))
+        else:
+            merged = kept.unionByName(newer).hint("rebalance", "bucket")
+        self._table.replace(merged.drop("rival"), buckets)
 
     def _in_buckets(self, lines: DataFrame) -> DataFrame:
         layout = self._table.properties

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.functions.money import as_doubles
 from tillbook.maintenance import aggregate, customers, orders
-from tillbook.plans.stages import with_details
 from tillbook.sources.delivered import Shop
 from tillbook.storage.table import Table
 from tillbook.storage.workspace import new_folder
@@ -25,8 +24,8 @@ def merge_order_corrections(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
     """The stored order table after merging the log of updated, added and withdrawn lines."""
-    shop = Shop(spark, data_dir)
-    table = orders.OrderTable.create(shop.read("order_lines"), target or new_folder(spark, "orders"))
+    shop, target = Shop(spark, data_dir), target or new_folder(spark, "orders")
+    table = orders.OrderTable.create(shop.read("order_lines"), target)
     table.merge(shop.read("order_corrections"))
     return table.read()
 
@@ -46,9 +45,7 @@ def backfill_profit_year(
     """The stored profit aggregate after rebuilding one year from the corrected lines."""
     shop = Shop(spark, data_dir)
     sales = shop.sales()
-    table = aggregate.store_by_year(
-        with_details(*sales), target or new_folder(spark, "profit-aggregate")
-    )
+    table = aggregate.open_yearly_aggregate(sales, target or new_folder(spark, "profit-aggregate"))
     corrected = orders.corrected_lines(shop.read("order_lines"), shop.read("order_corrections"))
     aggregate.rebuild_year(table, year, corrected, sales.customers, sales.products)
     return as_doubles(table.read())
@@ -67,8 +64,8 @@ def merge_customer_updates(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
     """The stored customer table, one current row per id, after upserting the change log."""
-    shop = Shop(spark, data_dir)
-    table = customers.open_customer_table(shop.customers(), target or new_folder(spark, "customers"))
+    shop, target = Shop(spark, data_dir), target or new_folder(spark, "customers")
+    table = customers.open_customer_table(shop.customers(), target)
     customers.upsert_customers(table, shop.customer_updates())
     return table.read().drop("UpdateID")
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.analytics.breakdowns import priced_sales
-from tillbook.operators.joins import join_lookups
+from tillbook.operators.joins import join_lists
 
 
 def break_even(lines: DataFrame, products: DataFrame) -> DataFrame:
@@ -17,7 +17,7 @@ def break_even(lines: DataFrame, products: DataFrame) -> DataFrame:
     margin = F.col("Profit") / (F.col("Quantity") * F.col("Price"))
     slope = F.col("Slope")
     return (
-        join_lookups(sales.withColumn("Margin", margin), {"ProductID": products})
+        join_lists(sales.withColumn("Margin", margin), {"ProductID": products})
         .groupBy("Category", "SubCategory")
         .agg(
             F.count("*").alias("Lines"),

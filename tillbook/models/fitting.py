@@ -1,0 +1,26 @@
+"""What the models need in order to learn the same from the same data."""
+
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame
+
+from tillbook.session import shuffle_partitions
+from tillbook.storage.workspace import materialize
+
+_MIN_PARTITION_ROWS = 10_000
+
+
+@contextmanager
+def repeatable_input(rows: DataFrame, key: str) -> Iterator[DataFrame]:
+    """The rows, cached for the block, in an arrangement that depends only on their unique ``key``.
+
+    MLlib draws its starting points by position, so a seed alone does not make a fit repeatable.
+    """
+    rows = materialize(rows, "training-rows")
+    partitions = min(1 + rows.count() // _MIN_PARTITION_ROWS, shuffle_partitions(rows.sparkSession))
+    arranged = rows.repartition(partitions, key).sortWithinPartitions(key).persist()
+    try:
+        yield arranged
+    finally:
+        arranged.unpersist()

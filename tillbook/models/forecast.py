@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.money import cents, total_or_zero
+from tillbook.functions.money import or_zero, total
 from tillbook.storage.workspace import materialize
 
 _SEASON_REFINEMENTS = 10
@@ -24,7 +24,7 @@ def forecast_year(enriched: DataFrame, year: int, training_years: int = 4) -> Da
     monthly = (
         enriched.where(F.isnotnull("Category"))
         .groupBy("Category", index.alias("Month"))
-        .agg(total_or_zero(profit).alias("Profit"))
+        .agg(or_zero(total("Profit")).alias("Profit"))
     )
     monthly = materialize(monthly, "monthly-profit").where(month.between(0, months + 11))
     is_past = month < months
@@ -35,7 +35,8 @@ def forecast_year(enriched: DataFrame, year: int, training_years: int = 4) -> Da
     season = _seasonal_factors(shop)
     # Least squares is linear in the data, so a category's fit is two weighted sums of its months.
     level, growth = (
-        F.sum(F.get(F.lit(weights.tolist()), month) * profit) for weights in _trend_fit(season, months)
+        F.sum(F.get(F.lit(weights.tolist()), month) * profit)
+        for weights in _trend_fit(season, months)
     )
     fitted = monthly.groupBy("Category").agg(
         level.alias("Level"),
@@ -50,7 +51,7 @@ def forecast_year(enriched: DataFrame, year: int, training_years: int = 4) -> Da
         .select(
             "Category",
             F.add_months(F.lit(date(year, 1, 1)), ahead).alias("MonthStart"),
-            F.coalesce(F.col("Seen")[months + ahead], cents(F.lit(0))).alias("ActualProfit"),
+            or_zero(F.col("Seen")[months + ahead]).alias("ActualProfit"),
             (trend * F.col("Season")).alias("ForecastProfit"),
         )
     )

@@ -31,7 +31,7 @@ _MAX_AMOUNT = 1e30
 
 @dataclass(frozen=True)
 class Scored:
-    """Predictions for the later lines, and their mean error where the truth is known, if anywhere."""
+    """Predictions for the later lines, and their mean error where the truth is known."""
 
     lines: DataFrame
     error: float | None
@@ -50,7 +50,9 @@ def predict_losses(lines: DataFrame, products: DataFrame, cutoff: date) -> Score
         later = model.transform(_with_features(later))
         as_sale = vector_to_array("probability")[1]
         probability = F.when(is_return, 1 - as_sale).otherwise(as_sale)
-    scored = later.select(*_LINE_KEYS, is_loss.alias("IsLoss"), probability.alias("LossProbability"))
+    scored = later.select(
+        *_LINE_KEYS, is_loss.alias("IsLoss"), probability.alias("LossProbability")
+    )
     miss = F.col("LossProbability") - F.col("IsLoss").cast("double")
     return _judged(scored, miss * miss, "mean squared error of the loss probability")
 

@@ -21,7 +21,7 @@ def loss_line_classifier(spark: SparkSession, data_dir: str, cutoff: date = CUTO
 
 
 def line_profit_regression(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
-    """The estimated profit of each later order line, to fill in missing ones and question odd ones."""
+    """The estimated profit of each later order line, to fill gaps and question odd profits."""
     shop = Shop(spark, data_dir)
     return line_profit.predict_profits(shop.lines(), shop.products(), cutoff).lines
 

@@ -1,88 +1,95 @@
-"""Recommend products that a customer has not ordered yet, from what similar buyers chose."""
+"""Recommend products that a customer has not ordered yet, from what similar buyers chose.
+
+Customers are clustered into taste groups by what they bought. Each group has a chart of the whole
+catalogue, ordered by its members' purchases, and a customer is offered the top of their group's
+chart, less what they already have. No products or customers are ever paired with each other, so the
+work is linear in the purchases, even for a guest account that has bought everything.
+"""
 
 from datetime import date
 
+from pyspark.ml import Pipeline
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import IDF, HashingTF, VectorAssembler
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillbook.models.fitting import repeatable_input
 from tillbook.operators.joins import join_lookups
-from tillbook.operators.ordering import running_sums
-from tillbook.operators.pairs import pairs_within
-from tillbook.operators.sampling import count_up_to
+from tillbook.operators.ordering import count_up_to, row_numbers
 from tillbook.storage.workspace import materialize
 
-# The model: each product's strongest links, learnt from hands of about this many purchases.
-LINKS_PER_PRODUCT = 20
-HAND_SIZE = 24
+TASTE_GROUPS = 10
+
+# Products are hashed to at most this many features, which bounds a customer's vector and the model.
+MAX_FEATURES = 1 << 18
 
-# Votes are whole millionths, so that their sums do not depend on the order of addition.
-_VOTE = 1_000_000
+_K_MEANS = {"distanceMeasure": "cosine", "initMode": "random", "maxIter": 15}
 
 
-def recommend(lines: DataFrame, cutoff: date, places: int = 10) -> DataFrame:
+def recommend(lines: DataFrame, cutoff: date, places: int = 10, seed: int = 0) -> DataFrame:
     """For each customer with orders before ``cutoff``, the best ``places`` products new to them.
 
-    Each product a customer has bought votes for the products linked to it. Popularity settles ties
-    and fills the list: a customer who has bought n products is sure to find enough new ones among
-    the n + ``places`` most popular, if the catalogue has that many.
+    Returns ``CustomerID``, ``Place`` and ``ProductID``. A list is shorter only if the customer has
+    bought all other products.
     """
     bought = lines.where(F.col("OrderDate") < cutoff).select("CustomerID", "ProductID")
     bought = materialize(bought.dropna().distinct(), "purchases")
-    catalogue = _by_popularity(bought)
-    owned = bought.groupBy("CustomerID").agg(F.count("*").alias("Owned"))
-    history = materialize(
-        join_lookups(bought, {"ProductID": catalogue, "CustomerID": owned}).drop("ProductID"),
-        "purchase-history",
-    )
+    products = bought.select("ProductID").distinct().count()
+    customers = taste_groups(bought, min(4 * products + 1, MAX_FEATURES), seed)
+    history = join_lookups(bought, {"CustomerID": customers})
+    charts = _charts(history)
 
-    voted = join_lookups(history, {"Item": _product_links(history)})
-    popular = count_up_to(owned, F.least(F.col("Owned") + places, F.lit(catalogue.count())), "Item")
-    offers = (
-        voted.select("CustomerID", F.inline("Links").alias("Item", "Votes"))
-        .union(popular.select("CustomerID", "Item", F.lit(0)))
-        .union(history.select("CustomerID", "Item", F.lit(None)))
-        .groupBy("CustomerID", "Item")
-        .agg(F.sum("Votes").alias("Score"), F.bool_or(F.isnull("Votes")).alias("IsOwned"))
+    # Whoever has bought n products is sure to find enough new ones in the first n + places.
+    depth = F.least(F.col("Owned") + places, F.lit(products))
+    offers = count_up_to(customers, depth, "Rank").select(
+        "CustomerID", (F.col("Group").cast("bigint") * products + F.col("Rank")).alias("Entry")
     )
-    ranking = Window.partitionBy("CustomerID").orderBy(F.desc("Score"), "Item")
-    best = (
-        offers.where(~F.col("IsOwned"))
-        .select("CustomerID", F.row_number().over(ranking).alias("Place"), "Item")
+    ranking = Window.partitionBy("CustomerID").orderBy("Entry")
+    return (
+        join_lookups(offers, {"Entry": charts})
+        .join(bought, ["CustomerID", "ProductID"], "left_anti")
+        .select("CustomerID", F.row_number().over(ranking).alias("Place"), "ProductID")
         .where(F.col("Place") <= places)
     )
-    named = join_lookups(materialize(best, "recommendations"), {"Item": catalogue})
-    return named.select("CustomerID", "Place", "ProductID")
 
 
-def _by_popularity(bought: DataFrame) -> DataFrame:
-    """Each product with its ``Buyers`` and its number as an ``Item``, 1 being the most popular."""
-    buyers = bought.groupBy("ProductID").agg(F.count("*").alias("Buyers"), F.lit(1).alias("One"))
-    ranked = running_sums(buyers, [F.desc("Buyers"), F.asc("ProductID")], "One")
-    return materialize(ranked.select("ProductID", "Buyers", F.col("OneSoFar").alias("Item")), "items")
+def taste_groups(bought: DataFrame, features: int, seed: int = 0) -> DataFrame:
+    """Each customer's ``Group`` and number of ``Owned`` products, from their distinct purchases.
+
+    The groups come from k-means on the directions of TF-IDF vectors: a best seller says little
+    about taste, and a large account weighs no more than a small one.
+    """
+    purchases = bought.groupBy("CustomerID").agg(
+        F.count("*").alias("Owned"),
+        F.collect_set(F.pmod(F.hash("ProductID"), F.lit(features))).alias("terms"),
+        # Gives a direction to the vector of one who has bought only what everybody has.
+        F.lit(1e-3).alias("trace"),
+    )
+    with repeatable_input(purchases, "CustomerID") as customers:
+        if customers.isEmpty():
+            grouped = customers.withColumn("Group", F.lit(0))
+        else:
+            steps = [
+                HashingTF(inputCol="terms", outputCol="counts", numFeatures=features),
+                IDF(inputCol="counts", outputCol="weights"),
+                VectorAssembler(inputCols=["weights", "trace"], outputCol="features"),
+                KMeans(k=TASTE_GROUPS, seed=seed, predictionCol="Group", **_K_MEANS),
+            ]
+            grouped = Pipeline(stages=steps).fit(customers).transform(customers)
+        return materialize(grouped.select("CustomerID", "Owned", "Group"), "taste-groups")
 
 
-def _product_links(history: DataFrame) -> DataFrame:
-    """For each item, the items most likely reached by going to one of its buyers and on from there.
+def _charts(history: DataFrame) -> DataFrame:
+    """The groups' charts, one after the other: every ``ProductID`` with its ``Entry`` number.
 
-    A history is dealt at random into small hands, and items meet only within a hand. That estimates
-    the same probabilities at a cost linear in the history, even for an account that bought everything.
+    A chart goes by a product's buyers in the group, and then by its buyers in the whole shop.
     """
-    hands = F.ceil(F.col("Owned") / HAND_SIZE)
-    hand = F.struct(
-        "CustomerID",
-        F.pmod(F.xxhash64("CustomerID", "Item"), hands).alias("Number"),
-        (_VOTE * hands / F.col("Owned")).cast("bigint").alias("Weight"),
-    )
-    met = pairs_within(history.withColumn("Hand", hand), "Hand", "Item", F.lit(HAND_SIZE))
-    both_ways = F.stack(F.lit(2), "A", "B", "B", "A").alias("Item", "Other")
-    strongest = Window.partitionBy("Item").orderBy(F.desc("Weight"), "Other")
-    links = (
-        met.groupBy("A", "B")
-        .agg(F.sum("Hand.Weight").alias("Weight"))
-        .select(both_ways, "Weight")
-        .withColumn("Place", F.row_number().over(strongest))
-        .where(F.col("Place") <= LINKS_PER_PRODUCT)
+    in_groups = F.array(*(F.count_if(F.col("Group") == group) for group in range(TASTE_GROUPS)))
+    entries = (
+        history.groupBy("ProductID")
+        .agg(F.count("*").alias("Buyers"), in_groups.alias("InGroups"))
+        .select("ProductID", "Buyers", F.posexplode("InGroups").alias("Group", "InGroup"))
     )
-    share = F.col("Weight") / F.sum("Weight").over(Window.partitionBy("Item"))
-    links = links.withColumn("Link", F.struct("Other", (share * _VOTE).cast("bigint")))
-    return materialize(links.groupBy("Item").agg(F.collect_list("Link").alias("Links")), "links")
+    order = [F.asc("Group"), F.desc("InGroup"), F.desc("Buyers"), F.asc("ProductID")]
+    return row_numbers(entries, order, "Entry").select("Entry", "ProductID")

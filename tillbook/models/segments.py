@@ -2,6 +2,7 @@
 
 from datetime import date
 
+from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler
 from pyspark.ml.functions import array_to_vector
@@ -9,8 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.analytics.customers import attributable
-from tillbook.functions.money import total_or_zero
-from tillbook.storage.workspace import materialize
+from tillbook.functions.money import or_zero, total
+from tillbook.models.fitting import repeatable_input
 
 _MEASURES = ("RecencyDays", "Orders", "Profit")
 
@@ -23,7 +24,7 @@ def customer_value(lines: DataFrame, as_of: date) -> DataFrame:
         .agg(
             F.date_diff(F.lit(as_of), F.max("OrderDate")).alias("RecencyDays"),
             F.count_distinct("OrderID").alias("Orders"),
-            total_or_zero("Profit").alias("Profit"),
+            or_zero(total("Profit")).alias("Profit"),
         )
     )
 
@@ -34,12 +35,14 @@ def value_clusters(lines: DataFrame, as_of: date, clusters: int = 5, seed: int =
     The measures are heavy-tailed and profit has either sign, so they are compared on a signed
     logarithmic scale, standardised so that each counts the same.
     """
-    values = materialize(customer_value(lines, as_of), "customer-value")
-    if values.isEmpty():
-        return values.withColumn("Cluster", F.lit(0))
     logged = F.array(*(F.signum(name) * F.log1p(F.abs(name)) for name in _MEASURES))
-    points = values.withColumn("logged", array_to_vector(logged))
-    scaler = StandardScaler(inputCol="logged", outputCol="features", withMean=True)
-    points = scaler.fit(points).transform(points)
-    k_means = KMeans(k=clusters, seed=seed, maxIter=100, tol=5e-3, predictionCol="Cluster")
-    return k_means.fit(points).transform(points).select(*values.columns, "Cluster")
+    steps = [
+        StandardScaler(inputCol="logged", outputCol="features", withMean=True),
+        KMeans(k=clusters, seed=seed, maxIter=100, tol=5e-3, predictionCol="Cluster"),
+    ]
+    with repeatable_input(customer_value(lines, as_of), "CustomerID") as values:
+        if values.isEmpty():
+            return values.withColumn("Cluster", F.lit(0))
+        points = values.withColumn("logged", array_to_vector(logged))
+        model = Pipeline(stages=steps).fit(points)
+        return model.transform(points).select(*values.columns, "Cluster")

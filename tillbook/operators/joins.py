@@ -2,55 +2,89 @@
 
 A guest account or a best seller can hold a third of all order lines. That is harmless while the
 lookup table is small enough for Spark to broadcast. Beyond that size the join shuffles by key, so
-the hot keys are found first and spread over many tasks.
+the hot keys are found first and spread over many tasks. Spark's adaptive skew handling is not
+enough: it leaves a join alone if one side is an aggregate or the next step reuses its shuffle.
 """
 
-from collections.abc import Mapping, Sequence
+import math
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.session import shuffle_partitions
+from tillbook.session import fits_broadcast, partitions_for, shuffle_partitions
 
 SAMPLE_FRACTION = 0.01
 MIN_SAMPLED_ROWS = 10
+
+# Any key beyond this many of the commonest holds under a thousandth of the rows.
 MAX_HOT_KEYS = 1000
-MAX_SALTS = 4096
+
+_KEEPS_FACTS_ONLY = ("inner", "left", "left_semi", "left_anti")
 
 
 def join_lookups(
     facts: DataFrame, lookups: Mapping[str, DataFrame], how: str = "inner"
 ) -> DataFrame:
-    """Join ``facts`` to each lookup table on the column that names it.
+    """Join ``facts`` to tables with few rows per key, each on the column that names it.
 
-    The result is that of chained ``DataFrame.join`` calls. ``how`` is ``inner``, ``left``,
-    ``left_semi`` or ``left_anti``. Each lookup that is too large to broadcast costs one immediate
-    pass over its key column in ``facts``.
+    The result is that of chained ``DataFrame.join`` calls. Each lookup that is too large to
+    broadcast costs one immediate pass over its key column in ``facts``.
     """
+    if how not in _KEEPS_FACTS_ONLY:
+        raise ValueError(f"the join must be one of {_KEEPS_FACTS_ONLY}, not {how!r}")
     joined = facts
     for key, lookup in lookups.items():
-        hot = [] if fits_broadcast(lookup) else hot_keys(facts, key)
-        joined = salted_join(joined, lookup, key, hot, how)
+        salt = Salt(key, {} if fits_broadcast(lookup) else hot_keys(facts, key))
+        joined = salt.spread(joined, *lookups).join(salt.copy(lookup), [key, *salt.columns], how)
+        joined = joined.drop(*salt.columns)
     return joined
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``.
+def join_lists(facts: DataFrame, lists: Mapping[str, DataFrame]) -> DataFrame:
+    """Like an inner ``join_lookups``, for tables that may repeat a key any number of times.
 
-    Spark then broadcasts the table of its own accord, so no join needs a hint.
+    A key that is hot on either side is spread there, and one that is hot on both forms a grid.
     """
-    settings = table.sparkSession._jsparkSession.sessionState().conf()
-    estimate = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(estimate)) <= settings.autoBroadcastJoinThreshold()
+    joined = facts
+    for key, listed in lists.items():
+        small = fits_broadcast(listed)
+        ours = Salt(key, {} if small else hot_keys(facts, key), "_fact_salt")
+        theirs = Salt(key, {} if small else hot_keys(listed, key), "_list_salt")
+        salts = [*ours.columns, *theirs.columns]
+        left, right = theirs.copy(ours.spread(joined, *lists)), ours.copy(theirs.spread(listed))
+        joined = left.join(right, [key, *salts]).drop(*salts)
+    return joined
 
 
-def hot_keys(facts: DataFrame, key: str) -> list:
-    """Values of ``key``, null included, that alone would fill half a shuffle partition or more.
+@contextmanager
+def repeated_join(facts: DataFrame, key: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """For loops: a function that joins ``facts`` to a lookup, which may differ on every call.
 
-    They are judged from a sample and only steer how work is spread, never what a join returns.
+    The facts are shuffled and sorted once and cached until the block ends, so each join moves only
+    the lookup. A cached partition that is lost with its executor is computed again.
+    """
+    salt = Salt(key, hot_keys(facts, key))
+    on = [key, *salt.columns]
+    placed = salt.spread(facts).repartition(partitions_for(facts), *on)
+    placed = placed.sortWithinPartitions(*on).persist()
+    try:
+        yield lambda lookup: placed.join(salt.copy(lookup).hint("merge"), on).drop(*salt.columns)
+    finally:
+        placed.unpersist()
+
+
+def hot_keys(rows: DataFrame, key: str) -> dict:
+    """The values of ``key``, null included, that alone would fill half a shuffle partition or more.
+
+    Each comes with the number of parts to split it into, a power of four that leaves each part well
+    below a partition. All this is judged from a sample and only steers how work is spread, never
+    what a join returns.
     """
     counts = (
-        facts.select(key)
+        rows.select(key)
         .sample(SAMPLE_FRACTION, seed=0)
         .rollup(key)
         .agg(F.count("*").alias("_rows"), F.grouping(key).alias("_is_total"))
@@ -58,30 +92,50 @@ def hot_keys(facts: DataFrame, key: str) -> list:
         .take(1 + MAX_HOT_KEYS)
     )
     if not counts:
-        return []
+        return {}
     sampled, *commonest = counts
-    half_partition = sampled["_rows"] / (2 * shuffle_partitions(facts.sparkSession))
-    return [row[key] for row in commonest if row["_rows"] >= max(half_partition, MIN_SAMPLED_ROWS)]
-
-
-def salted_join(
-    facts: DataFrame, lookup: DataFrame, key: str, hot: Sequence, how: str = "inner"
-) -> DataFrame:
-    """Join on ``key``, spreading the facts of each ``hot`` value over many tasks.
-
-    Only the lookup rows of hot values are copied. A fact's salt is its input partition, which
-    separates even identical rows and, unlike a random number, is the same when a task is retried.
-    """
-    if how not in ("inner", "left", "left_semi", "left_anti"):
-        raise ValueError(f"a {how} join would return the copies of the lookup rows")
-    if not hot:
-        return facts.join(lookup, key, how)
-    salts = min(4 * shuffle_partitions(facts.sparkSession), MAX_SALTS)
-    is_hot = F.col(key).isin([value for value in hot if value is not None])
-    fact_salt = F.when(is_hot | F.isnull(key), F.spark_partition_id() % salts).otherwise(0)
-    lookup_salts = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
-    return (
-        facts.withColumn("_salt", fact_salt)
-        .join(lookup.withColumn("_salt", F.explode(lookup_salts)), [key, "_salt"], how)
-        .drop("_salt")
-    )
+    half_partition = sampled["_rows"] / (2 * shuffle_partitions(rows.sparkSession))
+    hot_from = max(half_partition, MIN_SAMPLED_ROWS)
+    return {
+        value: 4 ** math.ceil(math.log(4 * count / hot_from, 4))
+        for value, count, _ in commonest
+        if count >= hot_from
+    }
+
+
+@dataclass(frozen=True)
+class Salt:
+    """A further join column that splits hot values of ``key`` into parts, as ``hot_keys`` says."""
+
+    key: str
+    hot: Mapping
+    name: str = "_salt"
+
+    @property
+    def columns(self) -> list[str]:
+        """What to join on besides the key: nothing, if no value is hot."""
+        return [self.name] if self.hot else []
+
+    def spread(self, rows: DataFrame, *by: str) -> DataFrame:
+        """Put each row into one part of its key.
+
+        The part follows from the columns ``by`` and from the row's input partition, which separates
+        even identical rows. Unlike a random number, it is the same when a task is retried.
+        """
+        if not self.hot:
+            return rows
+        parts = F.when(F.isnull(self.key), self.hot.get(None, 1)).otherwise(self._parts())
+        return rows.withColumn(self.name, F.pmod(F.xxhash64(F.spark_partition_id(), *by), parts))
+
+    def copy(self, rows: DataFrame) -> DataFrame:
+        """For the other side of the join: put each row into every part of its key."""
+        if not self.hot:
+            return rows
+        return rows.withColumn(self.name, F.explode(F.sequence(F.lit(0), self._parts() - 1)))
+
+    def _parts(self) -> Column:
+        alike: dict[int, list] = {}
+        for value, parts in self.hot.items():
+            alike.setdefault(parts, []).append(value)
+        cases = (F.when(F.col(self.key).isin(values), parts) for parts, values in alike.items())
+        return F.coalesce(*cases, F.lit(1))

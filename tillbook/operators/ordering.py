@@ -2,18 +2,21 @@
 
 from collections.abc import Sequence
 from decimal import Decimal
+from functools import reduce
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType
 
-from tillbook.session import shuffle_partitions
+from tillbook.session import partitions_for, shuffle_partitions
 from tillbook.storage.workspace import materialize
 
 RANGE = "_range"
 
-_BITS_PER_LEVEL = 16
+_WORD_BITS = 6
+_BITS_PER_LEVEL = (10, 16, 16, 16)
+_NUMBERS_PER_TASK = 65_536
 
 
 def in_ranges(rows: DataFrame, *order: Column | str) -> DataFrame:
@@ -21,7 +24,7 @@ def in_ranges(rows: DataFrame, *order: Column | str) -> DataFrame:
 
     The cuts come from a sample, so the result is stored: every reader then sees the same ones.
     """
-    ranged = rows.repartitionByRange(shuffle_partitions(rows.sparkSession), *order)
+    ranged = rows.repartitionByRange(partitions_for(rows), *order)
     return materialize(ranged.withColumn(RANGE, F.spark_partition_id()), "ranges")
 
 
@@ -45,32 +48,67 @@ def running_sums(rows: DataFrame, order: Sequence[Column], *names: str) -> DataF
     return ranged.withColumns(columns).drop(RANGE)
 
 
+def row_numbers(rows: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
+    """Number all rows from 1, in column ``name``. ``order`` must be unique."""
+    counted = running_sums(rows.withColumn("_one", F.lit(1)), order, "_one")
+    return counted.select(*rows.columns, F.col("_oneSoFar").alias(name))
+
+
+def count_up_to(rows: DataFrame, count: Column, name: str) -> DataFrame:
+    """Each row ``count`` times (at least 1), numbered from 1 in column ``name``.
+
+    A long count is first cut into stretches, which are handed to different tasks.
+    """
+    short = rows.where(count <= _NUMBERS_PER_TASK).withColumn("_start", F.lit(1))
+    stretches = (
+        rows.where(count > _NUMBERS_PER_TASK)
+        .withColumn("_start", F.explode(F.sequence(F.lit(1), count, F.lit(_NUMBERS_PER_TASK))))
+        .repartition(shuffle_partitions(rows.sparkSession), *rows.columns, "_start")
+    )
+    start = F.col("_start")
+    numbers = F.sequence(start, F.least(start + (_NUMBERS_PER_TASK - 1), count))
+    return short.union(stretches).withColumn(name, F.explode(numbers)).drop("_start")
+
+
 def missing_runs(rows: DataFrame, column: str) -> DataFrame:
     """The runs of integers that a column skips: ``FirstMissing`` and ``LastMissing``.
 
-    Neighbours are compared within blocks of 65,536 consecutive integers. Each block then shrinks to
-    its span, and the spans are compared within blocks of blocks, four levels for 64 bits. However
-    dense or sparse the values, no window holds more than 65,536 rows.
+    Neighbouring spans of present values are compared within blocks of 65,536 consecutive integers.
+    Each block then shrinks to one span, and those are compared within blocks of blocks, four levels
+    for 64 bits. However dense or sparse the values, no window holds more than 65,536 rows.
     """
-    value = F.col(column).cast("bigint")
-    spans = (
-        rows.where(value.isNotNull())
-        .select(column)
-        .distinct()
-        .select(value.alias("Block"), value.alias("Low"), value.alias("High"))
-    )
-    neighbours = None
-    for _ in range(64 // _BITS_PER_LEVEL):
-        spans = spans.withColumn("Block", F.shiftrightunsigned("Block", _BITS_PER_LEVEL))
+    spans, neighbours = _present_spans(rows, column), []
+    for bits in _BITS_PER_LEVEL:
+        spans = spans.withColumn("Block", F.shiftrightunsigned("Block", bits))
         below = F.lag("High").over(Window.partitionBy("Block").orderBy("Low"))
-        level = spans.select(below.alias("Below"), F.col("Low").alias("Above"))
-        neighbours = level if neighbours is None else neighbours.union(level)
+        neighbours.append(spans.select(below.alias("Below"), F.col("Low").alias("Above")))
         spans = spans.groupBy("Block").agg(F.min("Low").alias("Low"), F.max("High").alias("High"))
     first, last = F.col("Below") + 1, F.col("Above") - 1
-    return neighbours.where(first < F.col("Above")).select(
-        first.alias("FirstMissing"), last.alias("LastMissing")
+    return (
+        reduce(DataFrame.union, neighbours)
+        .where(first < F.col("Above"))
+        .select(first.alias("FirstMissing"), last.alias("LastMissing"))
     )
 
 
+def _present_spans(rows: DataFrame, column: str) -> DataFrame:
+    """``Low`` and ``High`` of each unbroken span of values within a ``Block`` of 64 integers.
+
+    A block travels as one word with a bit for each integer, so dense ids shrink 64-fold before the
+    shuffle, and repeats to nothing.
+    """
+    values = rows.select(F.col(column).cast("bigint").alias("Value")).dropna()
+    words = values.groupBy(F.shiftrightunsigned("Value", _WORD_BITS).alias("Block")).agg(
+        F.expr("bit_or(1L << int(Value & 63))").alias("Word")
+    )
+
+    def values_of(bits: str) -> Column:
+        places = F.expr(f"filter(sequence(0, 63), place -> bit_get({bits}, place) = 1)")
+        return F.transform(places, lambda place: F.shiftleft("Block", _WORD_BITS) + place)
+
+    ends = F.arrays_zip(values_of("Word & ~(Word << 1)"), values_of("Word & ~(Word >>> 1)"))
+    return words.select("Block", F.inline(ends).alias("Low", "High"))
+
+
 def _array_literal(numbers: list[int | Decimal], element: DataType) -> Column:
     return F.split(F.lit(",".join(map(str, numbers))), ",").cast(ArrayType(element))

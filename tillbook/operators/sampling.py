@@ -2,11 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillbook.operators.ordering import count_up_to
+from tillbook.storage.workspace import materialize
+
 _BIN_BITS = 16
-_NUMBERS_PER_ARRAY = 65_536
 
 
 def stratified_sample(
@@ -18,7 +20,7 @@ def stratified_sample(
     lowest tickets win. No stratum is sorted: a histogram of the tickets shows in which of 65,536
     bins the quota runs out, and only the rows of the bins up to that one are numbered, bin by bin.
     """
-    copies = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
+    copies = materialize(rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies")), "copies")
     # A hash skips nulls, so their places are hashed too.
     content = [part for name in rows.columns for part in (F.col(name), F.isnull(name))]
     ticket = F.xxhash64(F.lit(seed), *content, "_copy")
@@ -36,7 +38,7 @@ def stratified_sample(
     bins = (
         tickets.groupBy("_stratum", "_bin")
         .count()
-        .select("_stratum", "_bin", (quota - earlier).alias("_open"), (size / quota).alias("Weight"))
+        .withColumns({"_open": quota - earlier, "Weight": size / quota})
         .where(F.col("_open") > 0)
     )
     place = F.row_number().over(Window.partitionBy("_stratum", "_bin").orderBy("_ticket"))
@@ -46,15 +48,3 @@ def stratified_sample(
         .where(F.col("_place") <= F.col("_open"))
         .select(*rows.columns, "Weight")
     )
-
-
-def count_up_to(rows: DataFrame, count: Column, name: str) -> DataFrame:
-    """Each row ``count`` times (at least 1), numbered from 1, without building one long array."""
-    start = F.col("_start")
-    starts = F.sequence(F.lit(1), count, F.lit(_NUMBERS_PER_ARRAY))
-    numbers = F.sequence(start, F.least(start + (_NUMBERS_PER_ARRAY - 1), count))
-    return (
-        rows.withColumn("_start", F.explode(starts))
-        .withColumn(name, F.explode(numbers))
-        .drop("_start")
-    )

@@ -44,7 +44,7 @@ def check_queryable(spark: SparkSession, table: str) -> Check:
 
 
 def check_not_empty(spark: SparkSession, report: str) -> Check:
-    """Whether a report has a row. Spark stops at the first enriched line and adds nothing up."""
+    """Whether a report has a row. Spark stops at the first one and adds nothing up."""
     try:
         passed = spark.catalog.tableExists("profit_aggregate") and not (
             report_totals(spark.table("profit_aggregate"), report).isEmpty()

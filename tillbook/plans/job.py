@@ -9,7 +9,14 @@ from tillbook import catalog
 from tillbook.functions.money import as_doubles
 from tillbook.plans import stages
 from tillbook.plans.checks import Check, log_failures, run_checks
-from tillbook.plans.reports import REPORTS, profit_report, stacked_reports
+from tillbook.plans.reports import (
+    REPORTS,
+    highest_first,
+    profit_report,
+    report_totals,
+    stacked_reports,
+    table_name,
+)
 from tillbook.sources.raw_tables import register_files
 from tillbook.storage.workspace import materialize
 
@@ -64,10 +71,20 @@ def build_stages(spark: SparkSession, *, store_aggregate: bool = False) -> DataF
     catalog.register(customers, "enriched_customers")
     products = stages.enrich_products(spark.table("raw_products"))
     catalog.register(products, "enriched_products")
-    enriched = stages.enrich_orders(spark.table("raw_orders"), customers, products)
-    catalog.register(enriched, "enriched_orders")
-    aggregate = stages.aggregate_profit(enriched)
+    joined = map(spark.table, ["raw_orders", "enriched_customers", "enriched_products"])
+    catalog.register(stages.enrich_orders(*joined), "enriched_orders")
+    aggregate = stages.aggregate_profit(spark.table("enriched_orders"))
     if store_aggregate:
         aggregate = materialize(aggregate, "profit-aggregate")
     catalog.register(aggregate, "profit_aggregate")
     return aggregate
+
+
+def checked_report(aggregate: DataFrame, report: str) -> DataFrame:
+    """One report as it is delivered, with a warning if it is empty.
+
+    Its rows are stored first, so that checking and sorting them do not each run the joins.
+    """
+    totals = materialize(report_totals(aggregate, report), table_name(report))
+    log_failures(Check("not_empty", table_name(report), not totals.isEmpty()))
+    return highest_first(totals)

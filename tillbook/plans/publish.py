@@ -43,7 +43,7 @@ def verified_totals(spark: SparkSession, folder: str) -> DataFrame:
         F.count_if("IsLine").alias("EnrichedRows"),
         F.count_if(~F.col("IsLine")).alias("AggregateRows"),
         total("Profit").alias("Profit"),
-        total("TotalProfit").alias("AggregateProfit"),
+        F.sum("TotalProfit").alias("AggregateProfit"),
     )
     agrees = F.assert_true(
         F.col("Profit").eqNullSafe(F.col("AggregateProfit")),

@@ -57,22 +57,22 @@ def profit_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profit_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profit per year, best year first."""
-    return _report(spark, data_dir, "year")
+    return job.checked_report(_build(spark, data_dir), "year")
 
 
 def profit_by_year_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profit per year and product category, highest first."""
-    return _report(spark, data_dir, "year_category")
+    return job.checked_report(_build(spark, data_dir), "year_category")
 
 
 def profit_by_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profit per customer name, highest first."""
-    return _report(spark, data_dir, "customer")
+    return job.checked_report(_build(spark, data_dir), "customer")
 
 
 def profit_by_customer_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profit per customer name and year, highest first."""
-    return _report(spark, data_dir, "customer_year")
+    return job.checked_report(_build(spark, data_dir), "customer_year")
 
 
 def report_top20(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,7 +90,7 @@ def reset_and_check_stages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Acceptance run: every check after dropping the stages, and again after building them."""
     job.reset(spark)
     outcomes = [("after_reset", *check) for check in checks.run_checks(spark)]
-    _build(spark, data_dir)
+    _build(spark, data_dir, store_aggregate=True)
     outcomes += [("after_build", *check) for check in checks.run_checks(spark)]
     columns = ["Phase", "CheckName", "Subject", "Passed"]
     return spark.createDataFrame(pa.table(list(zip(*outcomes)), names=columns))
@@ -113,12 +113,7 @@ def publish_profit_tables(
     return as_doubles(publish.verified_totals(spark, target))
 
 
-def _build(spark: SparkSession, data_dir: str) -> DataFrame:
+def _build(spark: SparkSession, data_dir: str, *, store_aggregate: bool = False) -> DataFrame:
+    """Register the seven stages and return ``profit_aggregate`` with its exact totals."""
     register_shop(Shop(spark, data_dir))
-    return job.build_stages(spark)
-
-
-def _report(spark: SparkSession, data_dir: str, report: str) -> DataFrame:
-    aggregate = _build(spark, data_dir)
-    checks.log_failures(checks.check_not_empty(spark, report))
-    return reports.profit_report(aggregate, report)
+    return job.build_stages(spark, store_aggregate=store_aggregate)

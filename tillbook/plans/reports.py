@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.functions.money import as_doubles, total
+from tillbook.functions.money import MONEY, as_doubles
 
 # Each report and the columns by which it groups.
 REPORTS = {
@@ -24,12 +24,17 @@ def table_name(report: str) -> str:
 
 def report_totals(aggregate: DataFrame, report: str) -> DataFrame:
     """The rows of one of ``REPORTS``, in no order: its columns and the exact ``Profit``."""
-    return aggregate.groupBy(*REPORTS[report]).agg(total("TotalProfit").alias("Profit"))
+    return aggregate.groupBy(*REPORTS[report]).agg(_profit())
 
 
 def profit_report(aggregate: DataFrame, report: str) -> DataFrame:
-    """A report as it is delivered: highest profit first, nulls last."""
-    return as_doubles(report_totals(aggregate, report)).orderBy(F.desc("Profit"))
+    """One of ``REPORTS`` as it is delivered."""
+    return highest_first(report_totals(aggregate, report))
+
+
+def highest_first(totals: DataFrame) -> DataFrame:
+    """A report's rows for a reader: by descending profit, nulls last."""
+    return as_doubles(totals).orderBy(F.desc("Profit"))
 
 
 def stacked_reports(aggregate: DataFrame, *measures: Column) -> DataFrame:
@@ -41,7 +46,7 @@ def stacked_reports(aggregate: DataFrame, *measures: Column) -> DataFrame:
         *(F.when(F.grouping_id() == _grouping_id(keys), report) for report, keys in REPORTS.items())
     )
     groups = aggregate.groupingSets(list(REPORTS.values()), *_REPORT_COLUMNS)
-    stacked = groups.agg(total("TotalProfit").alias("Profit"), *measures, name.alias("Report"))
+    stacked = groups.agg(_profit(), *measures, name.alias("Report"))
     return stacked.select("Report", *stacked.columns[:-1])
 
 
@@ -59,6 +64,11 @@ def top_rows(aggregate: DataFrame, rows: int = PREVIEW_ROWS) -> DataFrame:
     )
 
 
+def _profit() -> Column:
+    # The cast does nothing to exact totals, and lets the named table with its doubles be used too.
+    return F.sum(F.col("TotalProfit").cast(MONEY)).alias("Profit")
+
+
 def _grouping_id(keys: tuple[str, ...]) -> int:
     """Spark's number for a grouping set: a bit for each column left out, the last one lowest."""
     return sum(1 << bit for bit, name in enumerate(reversed(_REPORT_COLUMNS)) if name not in keys)

@@ -10,8 +10,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.money import total
-from tillbook.operators.joins import join_lookups
+from tillbook.functions.money import rounded, total
+from tillbook.operators.joins import join_lists
 from tillbook.schemas import (
     REQUIRED_CUSTOMER_HEADERS,
     REQUIRED_PRODUCT_HEADERS,
@@ -55,21 +55,19 @@ def enrich_products(raw_products: DataFrame) -> DataFrame:
     return with_reporting_names(raw_products.select(*REQUIRED_PRODUCT_HEADERS))
 
 
-def with_details(
-    lines: DataFrame, customers: DataFrame, products: DataFrame, how: str = "inner"
-) -> DataFrame:
+def with_details(lines: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """Pair each line with every customer row and every product row of its ids.
 
     Lines without a match vanish and repeated ids multiply them. ``tillbook.quality`` measures both.
     """
-    return join_lookups(lines, {"CustomerID": customers, "ProductID": products}, how)
+    return join_lists(lines, {"CustomerID": customers, "ProductID": products})
 
 
 def enrich_orders(
     orders: DataFrame, customers: DataFrame, products: DataFrame, *extra_columns: str
 ) -> DataFrame:
     """Typed order lines with their customer and product details and their profit in cents."""
-    lines = with_reporting_names(orders).withColumn("Profit", F.round("Profit", 2))
+    lines = with_reporting_names(orders).withColumn("Profit", rounded("Profit"))
     return with_details(lines, customers, products).select(*ENRICHED_COLUMNS, *extra_columns)
 
 

@@ -41,7 +41,7 @@ def profit_by_person(customers: DataFrame, lines: DataFrame) -> DataFrame:
     profits = lines.groupBy("CustomerID").agg(total("Profit").alias("Profit"))
     accounts = materialize(link_accounts(customers).join(profits, "CustomerID", "left"), "accounts")
     persons = accounts.groupBy("PersonID").agg(
-        F.count("*").alias("Accounts"), total("Profit").alias("PersonProfit")
+        F.count("*").alias("Accounts"), F.sum("Profit").alias("PersonProfit")
     )
     return join_lookups(accounts, {"PersonID": persons}).select(
         "CustomerID", "PersonID", "Accounts", "PersonProfit"

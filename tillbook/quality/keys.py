@@ -3,10 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.money import cents, total, total_or_zero
+from tillbook.functions.money import line_totals, or_zero
 from tillbook.functions.text import folded
+from tillbook.operators.joins import join_lookups
 from tillbook.operators.picks import first_row
-from tillbook.plans.stages import aggregate_profit, with_details, with_year
+from tillbook.plans.stages import aggregate_profit, with_year
 
 
 def by_side(lines: DataFrame, *columns: Column | str) -> DataFrame:
@@ -23,9 +24,9 @@ def unmatched_keys(lines: DataFrame, customers: DataFrame, products: DataFrame)
     known = _dimension_rows(customers, products).select("Side", "Id")
     near = known.groupBy("Side", folded("Id").alias("Folded")).agg(F.min("Id").alias("NearMatch"))
     return (
-        by_side(lines.withColumn("Profit", cents("Profit")), "Profit")
+        by_side(lines, "Profit")
         .groupBy("Side", "Id")
-        .agg(F.count("*").alias("Lines"), total("Profit").alias("Profit"))
+        .agg(*line_totals())
         .join(known.distinct(), ["Side", "Id"], "left_anti")
         .withColumn("Folded", folded("Id"))
         .join(near, ["Side", "Folded"], "left")
@@ -55,16 +56,13 @@ def profit_bridge(lines: DataFrame, customers: DataFrame, products: DataFrame) -
     Worked out from how often each id is listed, without enriching, so that it is an independent
     account of what the reports should show.
     """
-    listed = with_details(
-        with_year(lines),
-        customers.groupBy("CustomerID").agg(F.count("*").alias("CustomerRows")),
-        products.groupBy("ProductID").agg(F.count("*").alias("ProductRows")),
-        "left",
-    )
+    listings = {
+        "CustomerID": customers.groupBy("CustomerID").agg(F.count("*").alias("CustomerRows")),
+        "ProductID": products.groupBy("ProductID").agg(F.count("*").alias("ProductRows")),
+    }
+    listed = join_lookups(with_year(lines), listings, "left")
     times = F.coalesce(F.col("CustomerRows") * F.col("ProductRows"), F.lit(0)).alias("Times")
-    groups = listed.groupBy("Year", times).agg(
-        F.count("*").alias("Lines"), total("Profit").alias("Profit")
-    )
+    groups = listed.groupBy("Year", times).agg(*line_totals())
     weights = {
         "Source": F.lit(1),
         "Dropped": (F.col("Times") == 0).cast("int"),
@@ -74,7 +72,7 @@ def profit_bridge(lines: DataFrame, customers: DataFrame, products: DataFrame) -
     return groups.groupBy("Year").agg(
         *(F.sum(F.col("Lines") * by).alias(f"{kind}Lines") for kind, by in weights.items()),
         *(
-            total_or_zero(F.col("Profit") * by).alias(f"{kind}Profit")
+            or_zero(F.sum(F.col("Profit") * by)).alias(f"{kind}Profit")
             for kind, by in weights.items()
         ),
     )
@@ -98,7 +96,8 @@ def lossless_aggregate(lines: DataFrame, customers: DataFrame, products: DataFra
     """
     names = first_row(customers.select("CustomerID", "CustomerName"), "CustomerID")
     labels = first_row(products.select("ProductID", "Category", "SubCategory"), "ProductID")
-    return aggregate_profit(with_details(lines, names, labels, "left"), F.count("*").alias("Lines"))
+    described = join_lookups(lines, {"CustomerID": names, "ProductID": labels}, "left")
+    return aggregate_profit(described, F.count("*").alias("Lines"))
 
 
 def _dimension_rows(customers: DataFrame, products: DataFrame) -> DataFrame:

@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.money import total
 from tillbook.functions.text import plain_name
-from tillbook.operators.joins import join_lookups
-from tillbook.session import shuffle_partitions
+from tillbook.operators.joins import join_lists, join_lookups
+from tillbook.session import partitions_for
 from tillbook.storage.workspace import materialize
 
 
 def shared_names(enriched: DataFrame) -> DataFrame:
-    """For each name that several ordering ids carry, the profit of each id and of the whole name."""
+    """For each name that several ordering ids carry, the profit of each id and of them all."""
     accounts = materialize(
         enriched.where(F.isnotnull("CustomerName"))
         .groupBy("CustomerName", "CustomerID")
@@ -20,7 +20,7 @@ def shared_names(enriched: DataFrame) -> DataFrame:
     )
     names = (
         accounts.groupBy("CustomerName")
-        .agg(F.count("*").alias("Customers"), total("Profit").alias("NameProfit"))
+        .agg(F.count("*").alias("Customers"), F.sum("Profit").alias("NameProfit"))
         .where(F.col("Customers") > 1)
     )
     return join_lookups(accounts, {"CustomerName": names}).select(
@@ -44,11 +44,9 @@ def similar_names(customers: DataFrame) -> DataFrame:
     left = spellings.toDF("LeftName", "LeftForm", "LeftId")
     right = spellings.toDF("RightName", "RightForm", "RightId")
     # Spread by name, so that a form with very many spellings is not paired up by a single task.
-    halves = join_lookups(left, {"LeftId": materialize(links, "name-links")}).repartition(
-        shuffle_partitions(customers.sparkSession), "LeftName"
-    )
+    halves = join_lists(left, {"LeftId": materialize(links, "name-links")})
     return (
-        join_lookups(halves, {"RightId": right})
+        join_lists(halves.repartition(partitions_for(left), "LeftName"), {"RightId": right})
         .where((F.col("LeftId") != F.col("RightId")) | (F.col("LeftName") < F.col("RightName")))
         .select(
             F.least("LeftName", "RightName").alias("NameA"),

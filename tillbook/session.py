@@ -3,9 +3,10 @@
 from collections.abc import Callable, Collection, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SETTINGS = {
     # An amount too large to add exactly must fail the job rather than turn into null.
@@ -13,11 +14,12 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
 
+_MIN_PARTITION_BYTES = 256 * 1024
+
 
 def session_builder(app_name: str = "tillbook") -> SparkSession.Builder:
     """A builder with the recommended settings.
@@ -32,6 +34,34 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def estimated_bytes(table: DataFrame) -> int:
+    """The size that Spark's planner assumes: true for stored tables, else on the high side.
+
+    PySpark has no call for it, which is why it is asked of the JVM.
+    """
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether the table is within ``spark.sql.autoBroadcastJoinThreshold``.
+
+    Spark then broadcasts it of its own accord, so no join in this library has a broadcast hint.
+    """
+    settings = table.sparkSession._jsparkSession.sessionState().conf()
+    return estimated_bytes(table) <= settings.autoBroadcastJoinThreshold()
+
+
+def partitions_for(table: DataFrame) -> int:
+    """How many partitions to ask for in a ``repartition``, whose small ones Spark does not merge.
+
+    That is the session's number of shuffle partitions, or fewer for a small table.
+    """
+    spark = table.sparkSession
+    if spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled").lower() == "false":
+        return shuffle_partitions(spark)
+    return min(1 + estimated_bytes(table) // _MIN_PARTITION_BYTES, shuffle_partitions(spark))
+
+
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply, within the block, those of the settings that the session has not chosen itself."""
@@ -51,5 +81,8 @@ def side_by_side[T, R](spark: SparkSession, run: Callable[[T], R], items: Collec
     The jobs keep the caller's job group and tags, and are cancelled with them.
     """
     with ThreadPoolExecutor(len(items)) as pool:
-        runs = [pool.submit(inheritable_thread_target(spark)(run), item) for item in items]
+        runs = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(run), item)
+            for item in items
+        ]
     return [finished.result() for finished in runs]

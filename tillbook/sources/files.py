@@ -13,12 +13,14 @@ from pyspark.sql.readwriter import DataFrameReader
 from pyspark.sql.streaming import DataStreamReader
 
 from tillbook.operators.joins import join_lookups
+from tillbook.session import estimated_bytes, partitions_for
 from tillbook.storage.filesystem import Folder
 from tillbook.storage.workspace import materialize
 
-_BYTE_ORDER_MARK = "﻿"
+_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 _TEXT_ARCHIVE = "file_name string, file_text string"
 _BINARY_ARCHIVE = "file_name string, file_bytes binary"
+_MIN_SPLIT_BYTES = 4 * 1024 * 1024
 
 
 def is_archive(location: str) -> bool:
@@ -35,7 +37,8 @@ def as_stream_path(location: str) -> str:
 def read_bytes(spark: SparkSession, location: str) -> DataFrame:
     """One row per file: ``FileName`` and ``Bytes``."""
     if is_archive(location):
-        return spark.read.schema(_BINARY_ARCHIVE).parquet(location).toDF("FileName", "Bytes")
+        archive = spark.read.schema(_BINARY_ARCHIVE).parquet(location)
+        return _on_all_cores(archive).toDF("FileName", "Bytes")
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(location)
     return files.select(_file_name(spark, location), F.col("content").alias("Bytes"))
 
@@ -56,7 +59,7 @@ def read_texts(
     if is_archive(location):
         by_line = F.col("file_name").endswith(line_suffix)
         texts = F.when(by_line, F.split("file_text", "\n")).otherwise(F.array("file_text"))
-        files = reader().schema(_TEXT_ARCHIVE).parquet(path)
+        files = _on_all_cores(reader().schema(_TEXT_ARCHIVE).parquet(path))
         return files.select(F.col("file_name").alias("FileName"), F.explode(texts).alias("Text"))
     by_line = F.col("_metadata.file_name").endswith(line_suffix)
     columns = _file_name(spark, location), F.col("value").alias("Text")
@@ -93,6 +96,15 @@ def list_folder(spark: SparkSession, location: str) -> DataFrame:
     return urls.select(_file_name(spark, location, "url"))
 
 
+def _on_all_cores(archive: DataFrame) -> DataFrame:
+    """Deal out the files of an archive too small to be split, which may still hold thousands."""
+    cores = archive.sparkSession.sparkContext.defaultParallelism
+    if archive.isStreaming or estimated_bytes(archive) >= cores * _MIN_SPLIT_BYTES:
+        return archive
+    tasks = min(partitions_for(archive), cores)
+    return archive.repartition(tasks, "file_name") if tasks > 1 else archive
+
+
 def _folder_lines_with_first(spark: SparkSession, location: str) -> DataFrame:
     # A large file is read by many tasks, of which one sees its first line. Positions hold only
     # within one scan, so they are stored before being compared.

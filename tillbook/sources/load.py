@@ -7,7 +7,7 @@ is done once and stored, and the verdict on each file is drawn from the stored r
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.joins import join_lookups
@@ -43,25 +43,32 @@ class Load:
         return loaded.unionByName(refused, allowMissingColumns=True)
 
 
-def settle(parsed: DataFrame, location: str | None = None) -> Load:
+def settle(
+    parsed: DataFrame, location: str | None = None, may_be_empty: Column | None = None
+) -> Load:
     """Refuse the files in which any parsed row has a ``Problem``, and report them.
 
     ``parsed`` has at least one row for each file that was read, with ``FileName``, ``Problem``,
     ``IsRecord`` and the columns of its format. If it stands for a whole ``location``, the files
-    there that are missing from it have no content and are refused too.
+    there that are missing from it have no content. They are refused unless they ``may_be_empty``.
     """
     rows = materialize(parsed, "parsed-files")
-    problems = rows.where(F.isnotnull("Problem")).select("FileName", "Problem")
     if location is not None and not is_archive(location):
-        read = rows.select("FileName").distinct()
-        unread = list_folder(rows.sparkSession, location).join(read, "FileName", "left_anti")
-        problems = problems.unionByName(unread.withColumn("Problem", F.lit("the file is empty")))
-    reasons = problems.groupBy("FileName").agg(F.min("Problem").alias("Reason"))
-    refused = materialize(reasons, "refused-files")
+        empty = _empty_files(rows, location, F.lit(False) if may_be_empty is None else may_be_empty)
+        rows = rows.unionByName(empty, allowMissingColumns=True)
+    problems = rows.where(F.isnotnull("Problem")).groupBy("FileName")
+    refused = materialize(problems.agg(F.min("Problem").alias("Reason")), "refused-files")
     _log_refused(refused)
     return Load(join_lookups(rows.drop("Problem"), {"FileName": refused}, "left_anti"), refused)
 
 
+def _empty_files(rows: DataFrame, folder: str, is_sound: Column) -> DataFrame:
+    read = rows.select("FileName").distinct()
+    unread = list_folder(rows.sparkSession, folder).join(read, "FileName", "left_anti")
+    verdict = {"Problem": F.when(~is_sound, "the file is empty"), "IsRecord": F.lit(False)}
+    return materialize(unread, "empty-files").withColumns(verdict)
+
+
 def _log_refused(refused: DataFrame) -> None:
     files = refused.orderBy("FileName").take(MAX_LOGGED_FILES + 1)
     for name, reason in files[:MAX_LOGGED_FILES]:

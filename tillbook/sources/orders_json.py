@@ -3,6 +3,8 @@
 Only JSON Lines can be split over tasks, so it is the format for large deliveries.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +21,7 @@ _RECORD = (
     "`Ship Mode`: string, `Customer ID`: string, `Product ID`: string, Quantity: int, "
     "Price: variant, Discount: double, Profit: double>"
 )
-_DOCUMENT = f"records array<{_RECORD}>, complete boolean, corrupt string"
+_DOCUMENT = f"values array<array<{_RECORD}>>, complete boolean, corrupt string"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -29,30 +31,33 @@ _STRICT_JSON = {
 
 def load_orders(spark: SparkSession, location: str) -> Load:
     """Read order files into the raw order schema, with prices and dates cleaned."""
-    return settle(parse_orders(read_texts(spark, location, JSON_LINES_SUFFIX)), location)
+    parsed = parse_orders(read_texts(spark, location, JSON_LINES_SUFFIX))
+    return settle(parsed, location, may_be_empty=_is_line())
 
 
 def parse_orders(texts: DataFrame) -> DataFrame:
     """Parse the texts of order files, in a batch or a stream, into rows for ``settle``."""
     documents = texts.select("FileName", _document().alias("Document"))
     records = documents.withColumn("Problem", _document_problem()).select(
-        "FileName", "Problem", F.explode_outer("Document.records").alias("Record")
+        "FileName", "Problem", F.explode_outer(_records()).alias("Record")
     )
-    given = F.col("Record.Price")
     kind = F.col("PriceKind")
-    amount = F.when(kind == "STRING", price(given.try_cast("string"))).when(
-        kind.isin("BIGINT", "DOUBLE") | kind.startswith("DECIMAL"), given.try_cast("double")
+    is_number = kind.isin("BIGINT", "DOUBLE") | kind.startswith("DECIMAL")
+    amount = F.when(kind == "STRING", price("string(Record.Price)")).when(
+        is_number, F.col("Record.Price").cast("double")
     )
-    bad_price = F.when((kind != "VOID") & amount.isNull(), "a Price is unreadable")
-    fields = {name: F.col("Record")[name] for name in ORDER_HEADERS.values()}
-    fields |= {
-        "Order Date": day_first_date(fields["Order Date"]),
-        "Ship Date": day_first_date(fields["Ship Date"]),
-        "Price": amount,
+    priced = records.withColumn("PriceKind", F.schema_of_variant("Record.Price"))
+    bad_price = F.when((kind != "VOID") & F.isnull("Amount"), "a Price is unreadable")
+    largest = F.greatest(F.abs("Amount"), F.abs("Record.Discount"), F.abs("Record.Profit"))
+    overflow = F.when(largest == math.inf, "a number is too large for a double")
+    fields = {name: F.col(f"Record.`{name}`") for name in ORDER_HEADERS.values()} | {
+        "Order Date": day_first_date("Record.`Order Date`"),
+        "Ship Date": day_first_date("Record.`Ship Date`"),
+        "Price": F.col("Amount"),
     }
-    return records.withColumn("PriceKind", F.schema_of_variant(given)).select(
+    return priced.withColumn("Amount", amount).select(
         "FileName",
-        F.coalesce("Problem", bad_price).alias("Problem"),
+        F.coalesce("Problem", bad_price, overflow).alias("Problem"),
         F.isnotnull("Record").alias("IsRecord"),
         *(value.alias(name) for name, value in fields.items()),
     )
@@ -63,17 +68,22 @@ def _is_line() -> Column:
 
 
 def _document() -> Column:
-    # from_json stops after the first value and would overlook whatever follows it. A field
-    # placed behind the text is only reached if all of the text was one value.
+    # from_json stops after the first value and would overlook whatever follows it. Inside an array,
+    # and with a field behind that, anything more shows up as a second value or as an error.
     records = F.when(_is_line(), F.concat(F.lit("["), "Text", F.lit("]"))).otherwise(F.col("Text"))
-    wrapped = F.concat(F.lit('{"records":'), records, F.lit(',"complete":true}'))
+    wrapped = F.concat(F.lit('{"values":['), records, F.lit('],"complete":true}'))
     return F.from_json(wrapped, _DOCUMENT, _STRICT_JSON)
 
 
+def _records() -> Column:
+    return F.get("Document.values", 0)
+
+
 def _document_problem() -> Column:
-    records = F.col("Document.records")
+    records = _records()
+    is_invalid = F.isnull("Document.complete") | (F.size("Document.values") > 1)
     return (
-        F.when(F.isnull("Document.complete"), "the JSON is invalid or cut off")
+        F.when(is_invalid, "the JSON is invalid or cut off")
         .when(records.isNull() | F.exists(records, F.isnull), "the JSON does not hold records")
         .when(_is_line() & (F.size(records) > 1), "a line holds several records")
         .when(

@@ -40,9 +40,9 @@ def raw_customers_from_xlsx(spark: SparkSession, data_dir: str) -> DataFrame:
 def raw_products_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of all sound product files, with the list price as a number."""
     load = raw_tables.register_product_files(spark, Shop(spark, data_dir).archives().products)
-    cells = [cell(header).alias(header) for header in PRODUCT_HEADERS.values()]
-    list_price = decimal_number(cell("List Price")).alias("List Price")
-    return with_reporting_names(load.records().select("FileName", *cells, list_price))
+    cells = [cell(header).alias(header) for header in (*PRODUCT_HEADERS.values(), "List Price")]
+    products = with_reporting_names(load.records().select("FileName", *cells))
+    return products.withColumn("ListPrice", decimal_number("ListPrice"))
 
 
 def raw_orders_cleaned(spark: SparkSession, data_dir: str, *, strict: bool = False) -> DataFrame:

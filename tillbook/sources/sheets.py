@@ -46,7 +46,7 @@ def column_types(load: Load) -> DataFrame:
         F.coalesce("Cells", no_values),
         F.coalesce(kinds, no_values),
     )
-    value_type = F.coalesce(F.nullif("Kind", F.lit("number")), narrowest_type(F.col("Text")))
+    value_type = F.coalesce(F.nullif("Kind", F.lit("number")), narrowest_type("Text"))
     return (
         load.sound.select(is_record, F.inline(fields).alias("ColumnName", "Text", "Kind"))
         .where(F.isnotnull("ColumnName"))

@@ -12,8 +12,8 @@ Nothing is overwritten or deleted, so a stopped write leaves the table as it was
 
 import json
 import uuid
-from collections import Counter
 from collections.abc import Collection
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import IntegralType, StructType
@@ -25,6 +25,14 @@ Partition = int | str | None
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
+class Piece(NamedTuple):
+    """What one write added to one partition, and through how many ``merges`` its rows have gone."""
+
+    folder: str
+    partition: Partition
+    merges: int = 0
+
+
 class Table:
     """The table at ``path`` as of the moment it is opened, plus this object's own writes.
 
@@ -43,6 +51,7 @@ class Table:
     ):
         self.spark = spark
         self.path = path.rstrip("/")
+        self._data = f"{self.path}/data"
         self._commits = Folder(spark, f"{self.path}/commits")
         if names := self._commits.names():
             self._state = json.loads(self._commits.read_text(names[-1]))
@@ -51,7 +60,7 @@ class Table:
                 "version": 0,
                 "partition_by": partition_by,
                 "properties": properties or {},
-                "folders": {},
+                "pieces": [],
                 "batch_runs": [],
             }
 
@@ -65,14 +74,10 @@ class Table:
         """What the owner recorded when the table was created."""
         return dict(self._state["properties"])
 
-    @property
-    def folders(self) -> dict[str, Partition]:
-        """The folders under ``<path>/data`` that are in use, each with its partition."""
-        return dict(self._state["folders"])
-
-    def pieces(self) -> Counter[Partition]:
-        """For each partition, the number of writes that it is made of."""
-        return Counter(self.folders.values())
+    def pieces(self, partitions: Collection[Partition] | None = None) -> list[Piece]:
+        """What the given partitions, or the whole table, are made of."""
+        pieces = map(Piece._make, self._state["pieces"])
+        return [piece for piece in pieces if partitions is None or piece.partition in partitions]
 
     def has_batch(self, batch: int | None) -> bool:
         """Whether a write with this batch number has been committed."""
@@ -81,21 +86,20 @@ class Table:
 
     def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
         """The rows of the given partitions, or of the whole table."""
+        return self.read_pieces(self.pieces(partitions))
+
+    def read_pieces(self, pieces: Collection[Piece]) -> DataFrame:
+        """The rows of some of the table's pieces."""
         if not self.exists:
             raise FileNotFoundError(f"no table has been committed at {self.path}")
         schema = StructType.fromJson(self._state["schema"])
-        paths = [
-            f"{self.path}/data/{folder}"
-            for folder, partition in self.folders.items()
-            if partitions is None or partition in partitions
-        ]
-        reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/data")
-        return reader.parquet(*paths).select(*schema.names)
+        reader = self.spark.read.schema(schema).option("basePath", self._data)
+        return reader.parquet(*(f"{self._data}/{p.folder}" for p in pieces)).select(*schema.names)
 
     def append(self, rows: DataFrame, batch: int | None = None) -> None:
         """Add rows."""
         if not self.has_batch(batch):
-            self._commit(self.folders | self._write(rows), rows.schema, batch)
+            self._commit([], self._write(rows), rows.schema, batch)
 
     def replace(
         self,
@@ -106,40 +110,55 @@ class Table:
         """Make ``rows`` the whole content of the given partitions, or of the table."""
         if self.has_batch(batch):
             return
-        written, kept = self._write(rows), {}
-        if partitions is not None:
-            replaced = set(partitions)
-            if strays := set(written.values()) - replaced:
-                raise ValueError(f"rows belong to partitions that are not replaced: {strays}")
-            kept = {folder: part for folder, part in self.folders.items() if part not in replaced}
-        self._commit(kept | written, rows.schema, batch)
-
-    def _write(self, rows: DataFrame) -> dict[str, Partition]:
+        written = self._write(rows)
+        if partitions is not None and (strays := {p.partition for p in written} - set(partitions)):
+            raise ValueError(f"rows belong to partitions that are not replaced: {strays}")
+        self._commit(self.pieces(partitions), written, rows.schema, batch)
+
+    def merge_pieces(self, pieces: Collection[Piece], rows: DataFrame) -> None:
+        """Put ``rows``, which stand for the same data, in the place of several pieces."""
+        merges = 1 + max(piece.merges for piece in pieces)
+        self._commit(pieces, [p._replace(merges=merges) for p in self._write(rows)], rows.schema)
+
+    def unused_folders(self) -> list[str]:
+        """The folders of replaced and stopped writes, for their owner to expire.
+
+        Ask only while no write is running, and let readers of earlier versions finish first.
+        """
+        used = {piece.folder.partition("/")[0] for piece in self.pieces()}
+        names = Folder(self.spark, self._data).names()
+        return [f"{self._data}/{name}" for name in names if name not in used]
+
+    def _write(self, rows: DataFrame) -> list[Piece]:
         folder = f"write=v{self._state['version'] + 1}-{uuid.uuid4().hex}"
-        target = f"{self.path}/data/{folder}"
+        target = f"{self._data}/{folder}"
         column = self._state["partition_by"]
         if column is None:
             rows.write.parquet(target)
-            return {folder: None}
+            return [Piece(folder, None)]
         rows.write.partitionBy(column).parquet(target)
         parse = int if isinstance(rows.schema[column].dataType, IntegralType) else str
-        written = {}
+        written = []
         for name in Folder(self.spark, target).names():
             value = name.removeprefix(f"{column}=")
-            written[f"{folder}/{name}"] = None if value == _NULL_PARTITION else parse(value)
+            partition = None if value == _NULL_PARTITION else parse(value)
+            written.append(Piece(f"{folder}/{name}", partition))
         return written
 
-    def _commit(self, folders: dict[str, Partition], schema: StructType, batch: int | None) -> None:
+    def _commit(
+        self, old: Collection[Piece], new: list[Piece], schema: StructType, batch: int | None = None
+    ) -> None:
         # Consecutive batch numbers are kept as one run, so a stream's record does not grow.
         runs = self._state["batch_runs"]
         if batch is not None and runs and runs[-1][1] == batch - 1:
             runs = [*runs[:-1], [runs[-1][0], batch]]
         elif batch is not None:
             runs = [*runs, [batch, batch]]
+        gone = set(old)
         state = self._state | {
             "version": self._state["version"] + 1,
             "schema": schema.jsonValue(),
-            "folders": folders,
+            "pieces": [piece for piece in self.pieces() if piece not in gone] + new,
             "batch_runs": runs,
         }
         self._commits.create_text(f"{state['version']:010d}.json", json.dumps(state))

@@ -1,11 +1,12 @@
 """Stored totals that are kept current from batches of new rows."""
 
+from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 
-from tillbook.storage.table import Partition, Table
+from tillbook.storage.table import Piece, Table
 
 
 @dataclass(frozen=True)
@@ -13,35 +14,42 @@ class RunningTotals:
     """Grouped totals in a table, where each measure can be combined from partial results.
 
     A batch's totals are appended, so taking it in costs the size of the batch and not that of the
-    table. ``read`` always returns one row per key. A partition is folded back into one piece once
-    it has more than ``max_pieces``, which keeps reads cheap. The table's partition column must
-    be among ``keys``.
+    table. ``read`` always returns one row per key. To keep that cheap, a partition's pieces are
+    merged ``merge_at`` at a time: small ones with small ones, and the results likewise, so that the
+    large old totals are seldom rewritten. The table's partition column must be among ``keys``.
     """
 
     table: Table
     keys: Sequence[str]
     measures: Mapping[str, Callable[[str], Column]]
-    max_pieces: int = 16
+    merge_at: int = 16
 
-    def add(self, totals: DataFrame, batch: int) -> None:
+    def add(self, totals: DataFrame, batch: int | None) -> None:
         """Take in the totals of one batch, one row per key, unless it is already in."""
         self.table.append(totals.select(*self.keys, *self.measures), batch)
-        self.fold(above=self.max_pieces)
+        while due := self._crowded(lambda piece: (piece.partition, piece.merges), self.merge_at):
+            self.table.merge_pieces(due, self._combined(due))
 
-    def fold(self, above: int = 1) -> None:
-        """Rewrite as one piece each partition that has more than ``above``."""
-        if partitions := self._partitions(above):
-            self.table.replace(self._combined(partitions), partitions)
+    def fold(self) -> None:
+        """Rewrite each partition as one piece, which is then read without a shuffle."""
+        if partial := self._partial():
+            self.table.merge_pieces(partial, self._combined(partial))
 
     def read(self) -> DataFrame:
-        """The totals over all batches. Folded partitions are read without a shuffle."""
-        in_pieces = self._partitions(above=1)
-        folded = self.table.read(self._partitions(above=0) - in_pieces)
-        return folded.unionByName(self._combined(in_pieces)) if in_pieces else folded
+        """The totals over all batches."""
+        partial = self._partial()
+        whole = self.table.read_pieces(sorted(set(self.table.pieces()) - set(partial)))
+        return whole.unionByName(self._combined(partial)) if partial else whole
 
-    def _partitions(self, above: int) -> set[Partition]:
-        return {partition for partition, count in self.table.pieces().items() if count > above}
+    def _partial(self) -> list[Piece]:
+        return self._crowded(lambda piece: piece.partition, 2)
 
-    def _combined(self, partitions: set[Partition]) -> DataFrame:
+    def _crowded(self, kind: Callable[[Piece], object], at_least: int) -> list[Piece]:
+        """The pieces of whose kind there are ``at_least`` so many."""
+        pieces = self.table.pieces()
+        counts = Counter(map(kind, pieces))
+        return [piece for piece in pieces if counts[kind(piece)] >= at_least]
+
+    def _combined(self, pieces: list[Piece]) -> DataFrame:
         measures = [combine(name).alias(name) for name, combine in self.measures.items()]
-        return self.table.read(partitions).groupBy(*self.keys).agg(*measures)
+        return self.table.read_pieces(pieces).groupBy(*self.keys).agg(*measures)

@@ -3,7 +3,6 @@
 What is written there outlives any executor, so a lost executor costs only its running tasks.
 """
 
-import re
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -20,12 +19,12 @@ _made_in_scope: ContextVar[list[Folder]] = ContextVar("made_in_scope")
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's shared folder. Only a local session that names none is given a temporary one."""
+    """The session's shared folder. One that runs on a single machine may go without naming one."""
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not context.master.startswith("local"):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="tillbook-"))
     return context.getCheckpointDir()

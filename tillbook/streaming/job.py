@@ -7,7 +7,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillbook.schemas import DELIVERED
 from tillbook.sources.delivered import Shop
-from tillbook.sources.files import as_stream_path
+from tillbook.sources.files import as_stream_path, read_texts
+from tillbook.sources.orders_json import JSON_LINES_SUFFIX
 from tillbook.storage.workspace import scratch_scope
 
 # A backlog is taken in steps, and a file counts however old it is when it turns up.
@@ -20,6 +21,11 @@ def arrivals(shop: Shop, table: str) -> DataFrame:
     return reader.parquet(as_stream_path(shop.location(table)))
 
 
+def order_file_arrivals(spark: SparkSession, location: str) -> DataFrame:
+    """The texts of the order files that are added to a folder or an archive, as a stream."""
+    return read_texts(spark, location, JSON_LINES_SUFFIX, FILE_STREAM_OPTIONS)
+
+
 class StreamJob(ABC):
     """A stream that keeps tables up to date in ``folder``, where its checkpoint lies as well.
 

@@ -10,11 +10,9 @@ from tillbook.functions.money import as_doubles, total
 from tillbook.plans.stages import with_year
 from tillbook.schemas import with_reporting_names
 from tillbook.sources.delivered import Shop, clean_lines
-from tillbook.sources.files import read_texts
-from tillbook.sources.orders_json import JSON_LINES_SUFFIX
 from tillbook.storage.workspace import new_folder
 from tillbook.streaming import tables, totals
-from tillbook.streaming.job import FILE_STREAM_OPTIONS, arrivals
+from tillbook.streaming.job import arrivals, order_file_arrivals
 
 
 def stream_order_file_ingest(
@@ -23,7 +21,7 @@ def stream_order_file_ingest(
     """Load order files as they arrive; per file and year, the records, prices and profit stored."""
     location = Shop(spark, data_dir).archives().orders
     job = tables.OrderFileIngest(spark, target or new_folder(spark, "order-ingest"))
-    stored = job.catch_up(read_texts(spark, location, JSON_LINES_SUFFIX, FILE_STREAM_OPTIONS))
+    stored = job.catch_up(order_file_arrivals(spark, location))
     files = with_year(with_reporting_names(stored)).groupBy("FileName", "Year")
     return as_doubles(
         files.agg(

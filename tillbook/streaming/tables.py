@@ -26,7 +26,7 @@ STATE_ON_DISK = {
 class OrderFileIngest(StreamJob):
     """Append the records of arriving order files to the raw order table; quarantine unsound files.
 
-    Takes a stream from ``tillbook.sources.files.read_texts``.
+    Takes a stream from ``order_file_arrivals``.
     """
 
     def __init__(self, spark: SparkSession, folder: str):

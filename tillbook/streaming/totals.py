@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillbook.catalog import register
-from tillbook.functions.money import total
+from tillbook.functions.money import line_totals, sums, total
 from tillbook.functions.parsing import day_first_date
 from tillbook.maintenance.aggregate import IncrementalAggregate
 from tillbook.plans.stages import with_details
@@ -50,7 +50,7 @@ class DailyProfit(StreamJob):
         self._totals = RunningTotals(
             Table(spark, f"{folder}/daily_profit"),
             ["OrderDate"],
-            {"OnTimeLines": F.sum, "OnTimeProfit": total, "LateLines": F.sum, "LateProfit": total},
+            dict.fromkeys(["OnTimeLines", "OnTimeProfit", "LateLines", "LateProfit"], F.sum),
         )
 
     def prepare(self, arriving: DataFrame) -> DataFrame:
@@ -59,13 +59,13 @@ class DailyProfit(StreamJob):
         return dated.withColumn("Late", F.coalesce(delay > self._days_open, F.lit(False)))
 
     def take(self, rows: DataFrame, batch: int) -> None:
-        late, profit = F.col("Late"), F.col("profit")
+        late = F.col("Late")
         self.late_lines.append(rows.where(late).drop("OrderDate", "Late"), batch)
         daily = rows.groupBy("OrderDate").agg(
             F.count_if(~late).alias("OnTimeLines"),
-            total(F.when(~late, profit)).alias("OnTimeProfit"),
+            total("profit", where="NOT Late").alias("OnTimeProfit"),
             F.count_if(late).alias("LateLines"),
-            total(F.when(late, profit)).alias("LateProfit"),
+            total("profit", where="Late").alias("LateProfit"),
         )
         self._totals.add(daily, batch)
 
@@ -83,7 +83,7 @@ class SlidingProfit(StreamJob):
         self._totals = RunningTotals(
             Table(self.spark, f"{folder}/sliding_profit"),
             ["WindowStart", "Category"],
-            {"Lines": F.sum, "Profit": total},
+            {"Lines": F.sum, "Profit": F.sum},
         )
 
     def prepare(self, arriving: DataFrame) -> DataFrame:
@@ -95,9 +95,9 @@ class SlidingProfit(StreamJob):
         windows = (
             with_details(rows, *self._details)
             .groupBy(day, "Category")
-            .agg(F.count("*").alias("Lines"), total("Profit").alias("Profit"))
+            .agg(*line_totals())
             .groupBy(F.window("Day", f"{self._days} days", "1 day"), "Category")
-            .agg(F.sum("Lines").alias("Lines"), total("Profit").alias("Profit"))
+            .agg(*sums("Lines", "Profit"))
         )
         self._totals.add(windows.withColumn("WindowStart", F.to_date("window.start")), batch)
 
@@ -109,7 +109,7 @@ class CustomerSessions(StreamJob):
     """Each customer's lines in sessions, which end at a pause of more than ``gap_minutes``.
 
     Time is cut into slots as long as the gap. A customer's lines in one slot always belong to one
-    session, so only each slot's span and totals are stored, and a late line simply adds to its slot.
+    session, so only each slot's span and totals are stored, and a late line just adds to its slot.
     Sessions are runs of slots. A customer's slots are bounded by the calendar, even for a guest
     account whose one session never ends.
     """
@@ -120,7 +120,7 @@ class CustomerSessions(StreamJob):
         self._slots = RunningTotals(
             Table(spark, f"{folder}/slots", partition_by="Year"),
             ["Year", "CustomerID", "Slot"],
-            {"First": F.min, "Last": F.max, "Lines": F.sum, "Profit": total},
+            {"First": F.min, "Last": F.max, "Lines": F.sum, "Profit": F.sum},
         )
 
     def prepare(self, arriving: DataFrame) -> DataFrame:
@@ -132,8 +132,7 @@ class CustomerSessions(StreamJob):
         slots = rows.groupBy("CustomerID", slot).agg(
             F.min("ReceivedAt").alias("First"),
             F.max("ReceivedAt").alias("Last"),
-            F.count("*").alias("Lines"),
-            total("Profit").alias("Profit"),
+            *line_totals(),
         )
         self._slots.add(slots.withColumn("Year", F.year("Slot")), batch)
 
@@ -149,8 +148,7 @@ class CustomerSessions(StreamJob):
             .agg(
                 F.min("First").alias("SessionStart"),
                 F.max("Last").alias("SessionEnd"),
-                F.sum("Lines").alias("Lines"),
-                total("Profit").alias("Profit"),
+                *sums("Lines", "Profit"),
             )
             .drop("Session")
         )
