@@ -65,5 +65,5 @@ def assert_same_rows(result: DataFrame, expected: pa.Table) -> None:
                 assert value == wanted, (name, ours, theirs)
 
 
-def assert_matches_sql(query: Callable, spark: SparkSession, data_dir: str) -> None:
-    assert_same_rows(query(spark, data_dir), run_sql(spec_sql(query), data_dir))
+def assert_matches_sql(query: Callable, spark: SparkSession, data_dir: str, **options) -> None:
+    assert_same_rows(query(spark, data_dir, **options), run_sql(spec_sql(query), data_dir))

@@ -40,7 +40,9 @@ def deliver(folder: Path | str, table: str, rows: Sequence[dict]) -> None:
     location = Path(folder, f"{table}.parquet")
     location.mkdir(parents=True, exist_ok=True)
     number = len(list(location.iterdir()))
-    pq.write_table(pa.Table.from_pylist(list(rows), schema), location / f"{number:04d}.parquet")
+    # Written under a hidden name first, so that a running stream never sees half a file.
+    pq.write_table(pa.Table.from_pylist(list(rows), schema), location / "_arriving")
+    (location / "_arriving").rename(location / f"{number:04d}.parquet")
 
 
 def read_table(folder: str, table: str) -> list[dict]:

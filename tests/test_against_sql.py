@@ -16,7 +16,7 @@ def test_on_the_sample_shop(spark, sample_dir, name):
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_on_odd_rows_and_hot_keys_without_broadcasts(spark, no_broadcast, odd_dir, name):
+def test_on_odd_rows_planned_as_if_large(spark, no_broadcast, no_coalescing, odd_dir, name):
     assert_matches_sql(JOBS[name], spark, odd_dir)
 
 
