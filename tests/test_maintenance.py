@@ -51,11 +51,11 @@ def test_a_stopped_refresh_continues_with_the_first_unapplied_batch(
 ):
     offered, apply = [], IncrementalAggregate.apply
 
-    def stop_at_third(self, batch, enriched):
+    def stop_at_third(self, batch, totals):
         offered.append(batch)
         if len(offered) == 3:
             raise InterruptedError
-        apply(self, batch, enriched)
+        apply(self, batch, totals)
 
     monkeypatch.setattr(IncrementalAggregate, "apply", stop_at_third)
     with pytest.raises(InterruptedError):

@@ -39,11 +39,17 @@ def test_join_lookups_equals_a_plain_join(spark, no_broadcast, skewed, how):
 
 def test_hot_keys_are_spread_over_the_tasks(spark, no_broadcast, no_coalescing, skewed):
     lookup = spark.range(1000).select(F.col("id").alias("key"), "id")
-    assert set(joins.hot_keys(skewed, "key")) == {0, None}
+    assert set(joins.hot_keys(skewed, "key")["key"]) == {0, None}
     assert largest_share(skewed.join(lookup, "key", "left")) > 1 / 3
     assert largest_share(joins.join_lookups(skewed, {"key": lookup}, "left")) < 1 / 4
 
 
+def test_one_sample_finds_the_hot_values_of_several_columns(skewed):
+    rows = skewed.withColumns({"same": F.lit("x"), "unique": F.monotonically_increasing_id()})
+    hot = joins.hot_keys(rows, "key", "same", "unique")
+    assert {column: set(hot[column]) for column in hot} == {"key": {0, None}, "same": {"x"}}
+
+
 def test_a_key_that_is_hot_in_the_list_is_spread_too(spark, no_broadcast, no_coalescing, skewed):
     facts = spark.range(1000).toDF("key")
     assert largest_share(facts.join(skewed, "key")) > 1 / 2
@@ -55,7 +61,7 @@ def test_a_key_that_is_hot_on_both_sides_gives_every_pair_once(spark, no_broadca
         key = F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id")).alias("key")
         return spark.range(0, 4000, numPartitions=8).select(key, F.col("id").alias(name))
 
-    assert joins.hot_keys(side("a"), "key")
+    assert joins.hot_keys(side("a"), "key")["key"]
     digest = F.count("*"), F.sum(F.hash("a", "b"))
     joined = joins.join_lists(side("a"), {"key": side("b")})
     assert joined.agg(*digest).first() == side("a").join(side("b"), "key").agg(*digest).first()

@@ -9,6 +9,7 @@ from tillbook.plans.stages import AGGREGATE_KEYS, aggregate_profit, with_details
 from tillbook.sources.delivered import Sales, clean_lines
 from tillbook.storage.table import Table
 from tillbook.storage.totals import RunningTotals
+from tillbook.storage.workspace import materialize
 
 
 class IncrementalAggregate:
@@ -27,22 +28,26 @@ class IncrementalAggregate:
         """Whether the batch has been applied."""
         return self._totals.table.has_batch(batch)
 
-    def apply(self, batch: int | None, enriched: DataFrame) -> None:
-        """Add a batch's enriched lines and record it, in one commit; a second offer is ignored."""
-        totals = aggregate_profit(enriched).withColumn("LastBatch", F.lit(batch).cast("int"))
-        self._totals.add(totals, batch)
+    def apply(self, batch: int, totals: DataFrame) -> None:
+        """Add the aggregate of a batch and record it, in one commit; a second offer is ignored."""
+        self._totals.add(totals.withColumn("LastBatch", F.lit(batch)), batch)
 
     def catch_up(self, lines: DataFrame, customers: DataFrame, products: DataFrame) -> None:
         """Apply, oldest first, each calendar year of arrivals that has not been applied yet.
 
-        A batch is taken once, so offer a year only when it is over.
+        A batch is taken once, so offer a year only when it is over. The waiting batches are summed
+        in one pass, each apart, so that a long backlog does not cost a scan for every one.
         """
-        arrivals = lines.select(F.year("ReceivedAt")).distinct()
-        for (year,) in sorted(arrivals.collect()):
-            if not self.has_batch(year):
-                self.apply(year, with_details(_arrived_in(lines, year), customers, products))
+        lines = lines.withColumn("LastBatch", F.year("ReceivedAt"))
+        arrived = sorted(year for (year,) in lines.select("LastBatch").distinct().collect())
+        waiting = [year for year in arrived if not self.has_batch(year)]
+        enriched = with_details(lines.where(F.col("LastBatch").isin(waiting)), customers, products)
+        batches = materialize(aggregate_profit(enriched, by="LastBatch"), "batches", "LastBatch")
+        for year in waiting:
+            self.apply(year, batches.where(F.col("LastBatch") == year))
         if not self._totals.table.exists:
-            self.apply(None, with_details(lines, customers, products))
+            # Nothing has ever arrived: readers get an empty table rather than none.
+            self._totals.add(batches, None)
         self._totals.fold()
 
     def read(self) -> DataFrame:
@@ -82,10 +87,3 @@ def restate_profit(
         )
         .withColumn("Difference", F.col("ProfitAfter") - F.col("ProfitBefore"))
     )
-
-
-def _arrived_in(lines: DataFrame, year: int) -> DataFrame:
-    # A range, unlike year(...), lets the scan skip the row groups of other years.
-    start, end = (F.make_date(F.lit(y), F.lit(1), F.lit(1)) for y in (year, year + 1))
-    received = F.col("ReceivedAt")
-    return lines.where((received >= start) & (received < end))

@@ -1,15 +1,16 @@
 """Predict an order line's profit, and whether it is a loss, from what is known when it is ordered.
 
 Both models describe a line's margin: a level for its kind of product, less the discount, less a
-shipping cost that weighs more on small lines. Lines that are alike in these terms are summed into
-one weighted row before fitting, so the solvers iterate over a small table and not over the lines.
+shipping cost that weighs more on small lines. Lines that are alike in these traits are summed into
+one weighted *cell* before fitting, so the solvers iterate over a small table, and the lines are
+read just twice: once to learn and once to score.
 """
 
 import logging
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.ml import Model
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
@@ -25,7 +26,11 @@ log = logging.getLogger(__name__)
 
 _LINE_KEYS = ("RowID", "OrderID", "ProductID")
 _TRAITS = ("Category", "SubCategory", "ProductKind", "ShipMode", "Shipping", "Cut", "CutUnknown")
+
+# Hashing the traits bounds the model's size, whatever labels turn up.
 _HASHED_FEATURES = 512
+
+# Amounts are held within this, so that absurd input still leaves the predictions finite.
 _MAX_AMOUNT = 1e30
 
 
@@ -40,14 +45,16 @@ class Scored:
 def predict_losses(lines: DataFrame, products: DataFrame, cutoff: date) -> Scored:
     """``IsLoss`` and ``LossProbability`` of the lines from ``cutoff`` on; the error is squared."""
     training, later = _split(lines, products, cutoff)
-    is_loss, is_return = F.col("Profit") < 0, F.col("Gross") < 0
+    is_loss = F.col("Profit") < 0
     # A return undoes a sale: it loses money just when the sale would have made some.
-    cells = training.groupBy(*_TRAITS, (is_loss != is_return).cast("double").alias("label")).agg(
-        F.count("*").alias("weight")
-    )
-    probability = F.lit(0.5)
-    if model := _fit(LogisticRegression(regParam=1e-4, maxIter=40), cells):
-        later = model.transform(_with_features(later))
+    is_return = F.coalesce(F.col("Quantity") < 0, F.lit(False))
+    loses_as_sale = (is_loss != is_return).cast("double").alias("label")
+    cells = training.groupBy(*_TRAITS, loses_as_sale).agg(F.count("*").alias("weight"))
+    cells = materialize(cells, "training-cells")
+    if cells.isEmpty():
+        probability = F.lit(0.5)
+    else:
+        later = _fit(LogisticRegression(regParam=1e-4, maxIter=40), cells).transform(later)
         as_sale = vector_to_array("probability")[1]
         probability = F.when(is_return, 1 - as_sale).otherwise(as_sale)
     scored = later.select(
@@ -58,20 +65,23 @@ def predict_losses(lines: DataFrame, products: DataFrame, cutoff: date) -> Score
 
 
 def predict_profits(lines: DataFrame, products: DataFrame, cutoff: date) -> Scored:
-    """``Profit`` and ``PredictedProfit`` of the lines from ``cutoff`` on; the error is absolute."""
+    """``Profit`` and ``PredictedProfit`` of the lines from ``cutoff`` on; the error is absolute.
+
+    The prediction is a margin times the line's gross value, or the usual one if that is unknown.
+    """
     training, later = _split(lines, products, cutoff)
-    gross = F.col("Gross")
-    turnover = F.sum(F.abs(gross))
-    margin = F.sum(_bounded(F.col("Profit")) * F.signum(gross)) / turnover
-    cells = (
-        training.groupBy(*_TRAITS)
-        .agg(turnover.alias("weight"), F.when(turnover >= 0.01, margin).alias("label"))
-        .dropna(subset="label")
+    turnover = F.sum(F.abs("Gross"))
+    margin = F.try_divide(F.sum(_bounded("Profit") * F.signum("Gross")), turnover)
+    cells = training.groupBy(*_TRAITS).agg(
+        turnover.alias("weight"), margin.alias("label"), F.count("Gross").alias("Lines")
     )
-    predicted = F.lit(0.0)
-    if model := _fit(LinearRegression(solver="normal", regParam=1e-4), cells):
-        later = model.transform(_with_features(later))
-        predicted = gross * F.col("prediction")
+    cells = materialize(cells.where(F.col("weight") >= 0.01), "training-cells")
+    (usual_gross,) = cells.agg(F.sum("weight") / F.sum("Lines")).first()
+    if usual_gross is None:
+        predicted = F.lit(0.0)
+    else:
+        later = _fit(LinearRegression(solver="normal", regParam=1e-4), cells).transform(later)
+        predicted = F.coalesce("Gross", F.lit(usual_gross)) * F.col("prediction")
     scored = later.select(*_LINE_KEYS, "Profit", predicted.alias("PredictedProfit"))
     miss = F.col("PredictedProfit") - F.col("Profit")
     return _judged(scored, F.abs(miss), "mean absolute error of the predicted profit")
@@ -80,41 +90,29 @@ def predict_profits(lines: DataFrame, products: DataFrame, cutoff: date) -> Scor
 def _split(lines: DataFrame, products: DataFrame, cutoff: date) -> tuple[DataFrame, DataFrame]:
     """The earlier lines with a profit and all later ones, with their traits and ``Gross`` value."""
     labels = first_row(products.select("ProductID", "Category", "SubCategory"), "ProductID")
-    earlier = (F.col("OrderDate") < cutoff) & F.isnotnull("Profit")
-    usual = lines.where(earlier).agg(F.avg("Quantity"), F.avg(_bounded(F.col("Price")))).first()
-    quantity, price = (
-        F.coalesce(name, F.lit(mean or 0.0)) for name, mean in zip(("Quantity", "Price"), usual)
-    )
     size_class = F.floor(F.log2(1 + F.abs("Gross")))
+    traits = {
+        "ProductKind": F.concat_ws("/", "Category", "SubCategory"),
+        "Shipping": F.concat_ws("/", "ShipMode", size_class),
+        "Cut": F.rint(_bounded("Discount", 1.0) * 100) / 100,
+        "CutUnknown": F.isnull("Discount"),
+    }
     described = (
         join_lookups(lines, {"ProductID": labels}, "left")
-        .withColumn("Gross", quantity * _bounded(price))
-        .withColumns(
-            {
-                "ProductKind": F.concat_ws("/", "Category", "SubCategory"),
-                "Shipping": F.concat_ws("/", "ShipMode", size_class),
-                "Cut": F.rint(_bounded(F.col("Discount"), 1.0) * 100) / 100,
-                "CutUnknown": F.isnull("Discount"),
-            }
-        )
+        .withColumn("Gross", F.col("Quantity") * _bounded("Price"))
+        .withColumns(traits)
     )
+    earlier = (F.col("OrderDate") < cutoff) & F.isnotnull("Profit")
     return described.where(earlier), described.where(F.col("OrderDate") >= cutoff)
 
 
-def _bounded(number: Column, limit: float = _MAX_AMOUNT) -> Column:
-    """The number held within a limit either way, so that absurd input leaves predictions finite."""
-    return F.when(F.abs(number) > limit, F.signum(number) * limit).otherwise(number)
+def _bounded(name: str, limit: float = _MAX_AMOUNT) -> Column:
+    return F.when(F.abs(name) > limit, F.signum(name) * limit).otherwise(F.col(name))
 
 
-def _with_features(rows: DataFrame) -> DataFrame:
-    # Hashing bounds the model's size, whatever labels turn up.
+def _fit(estimator: LogisticRegression | LinearRegression, cells: DataFrame) -> PipelineModel:
     hasher = FeatureHasher(numFeatures=_HASHED_FEATURES, inputCols=_TRAITS, outputCol="features")
-    return hasher.transform(rows)
-
-
-def _fit(estimator: LogisticRegression | LinearRegression, cells: DataFrame) -> Model | None:
-    cells = materialize(cells, "training-cells")
-    return None if cells.isEmpty() else estimator.setWeightCol("weight").fit(_with_features(cells))
+    return Pipeline(stages=[hasher, estimator.setWeightCol("weight")]).fit(cells)
 
 
 def _judged(scored: DataFrame, error: Column, measure: str) -> Scored:

@@ -17,35 +17,38 @@ def smallest_connected(edges: DataFrame) -> DataFrame:
     That one is its ``Root``. Roots themselves have no row.
     """
     one, other = edges.columns
+    # Throughout, an edge leads from the higher node to the lower.
     edges = edges.select(F.greatest(one, other).alias("Node"), F.least(one, other).alias("Root"))
     edges = materialize(edges.where(F.col("Node") != F.col("Root")).distinct(), "edges")
-    while True:
-        hanging = _nodes_with_lower_neighbours(edges)
-        # In a star, every node but the root has just the one edge that leads to it.
-        if hanging.where(F.col("Degree") > 1).isEmpty():
-            return edges
-        edges = materialize(_small_star(_large_star(edges, hanging.drop("Degree"))), "edges")
+    while not _are_stars(edges):
+        edges = materialize(_large_star(edges), "edges")
+        edges = materialize(_small_star(edges), "edges")
+    return edges
 
 
-def _nodes_with_lower_neighbours(edges: DataFrame) -> DataFrame:
-    """Each such ``Node`` with the ``Least`` of those neighbours and its ``Degree``."""
+def _are_stars(edges: DataFrame) -> bool:
+    """In a star, every node but the root has just the one edge that leads to it."""
     ends = edges.union(edges.select("Root", F.lit(None)))
-    nodes = ends.groupBy("Node").agg(F.min("Root").alias("Least"), F.count("*").alias("Degree"))
-    return materialize(nodes.where(F.isnotnull("Least")), "least-neighbours")
+    misplaced = (F.count("Root") > 0) & (F.count("*") > 1)
+    return ends.groupBy("Node").agg(misplaced.alias("Misplaced")).where("Misplaced").isEmpty()
 
 
-def _large_star(edges: DataFrame, least: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame) -> DataFrame:
     """Hang each node's higher neighbours on the smallest node around it."""
-    moved = join_lookups(edges, {"Root": least.withColumnRenamed("Node", "Root")}, "left")
-    return materialize(moved.select("Node", F.coalesce("Least", "Root").alias("Root")), "edges")
+    least = _least_neighbours(edges).withColumnRenamed("Node", "Root")
+    moved = join_lookups(edges, {"Root": least}, "left")
+    return moved.select("Node", F.coalesce("Least", "Root").alias("Root"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Hang each node and its lower neighbours on the smallest of them."""
-    least = edges.groupBy("Node").agg(F.min("Root").alias("Least"))
     hung = F.when(F.col("Root") == F.col("Least"), F.col("Node")).otherwise(F.col("Root"))
     return (
-        join_lookups(edges, {"Node": least})
+        join_lookups(edges, {"Node": _least_neighbours(edges)})
         .select(hung.alias("Node"), F.col("Least").alias("Root"))
         .distinct()
     )
+
+
+def _least_neighbours(edges: DataFrame) -> DataFrame:
+    return edges.groupBy("Node").agg(F.min("Root").alias("Least"))

@@ -7,6 +7,7 @@ enough: it leaves a join alone if one side is an aggregate or the next step reus
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -30,17 +31,17 @@ def join_lookups(
 ) -> DataFrame:
     """Join ``facts`` to tables with few rows per key, each on the column that names it.
 
-    The result is that of chained ``DataFrame.join`` calls. Each lookup that is too large to
-    broadcast costs one immediate pass over its key column in ``facts``.
+    The result is that of chained ``DataFrame.join`` calls. If any lookup is too large to broadcast,
+    the key columns of ``facts`` are sampled right away.
     """
     if how not in _KEEPS_FACTS_ONLY:
         raise ValueError(f"the join must be one of {_KEEPS_FACTS_ONLY}, not {how!r}")
-    joined = facts
+    hot = hot_keys(facts, *_shuffled(lookups))
     for key, lookup in lookups.items():
-        salt = Salt(key, {} if fits_broadcast(lookup) else hot_keys(facts, key))
-        joined = salt.spread(joined, *lookups).join(salt.copy(lookup), [key, *salt.columns], how)
-        joined = joined.drop(*salt.columns)
-    return joined
+        salt = Salt(key, hot[key])
+        facts = salt.spread(facts, *lookups).join(salt.copy(lookup), [key, *salt.columns], how)
+        facts = facts.drop(*salt.columns)
+    return facts
 
 
 def join_lists(facts: DataFrame, lists: Mapping[str, DataFrame]) -> DataFrame:
@@ -48,15 +49,15 @@ def join_lists(facts: DataFrame, lists: Mapping[str, DataFrame]) -> DataFrame:
 
     A key that is hot on either side is spread there, and one that is hot on both forms a grid.
     """
-    joined = facts
+    shuffled = _shuffled(lists)
+    hot = hot_keys(facts, *shuffled)
     for key, listed in lists.items():
-        small = fits_broadcast(listed)
-        ours = Salt(key, {} if small else hot_keys(facts, key), "_fact_salt")
-        theirs = Salt(key, {} if small else hot_keys(listed, key), "_list_salt")
+        ours = Salt(key, hot[key], "_fact_salt")
+        theirs = Salt(key, hot_keys(listed, key)[key] if key in shuffled else {}, "_list_salt")
         salts = [*ours.columns, *theirs.columns]
-        left, right = theirs.copy(ours.spread(joined, *lists)), ours.copy(theirs.spread(listed))
-        joined = left.join(right, [key, *salts]).drop(*salts)
-    return joined
+        left, right = theirs.copy(ours.spread(facts, *lists)), ours.copy(theirs.spread(listed))
+        facts = left.join(right, [key, *salts]).drop(*salts)
+    return facts
 
 
 @contextmanager
@@ -66,7 +67,7 @@ def repeated_join(facts: DataFrame, key: str) -> Iterator[Callable[[DataFrame],
     The facts are shuffled and sorted once and cached until the block ends, so each join moves only
     the lookup. A cached partition that is lost with its executor is computed again.
     """
-    salt = Salt(key, hot_keys(facts, key))
+    salt = Salt(key, hot_keys(facts, key)[key])
     on = [key, *salt.columns]
     placed = salt.spread(facts).repartition(partitions_for(facts), *on)
     placed = placed.sortWithinPartitions(*on).persist()
@@ -76,31 +77,32 @@ def repeated_join(facts: DataFrame, key: str) -> Iterator[Callable[[DataFrame],
         placed.unpersist()
 
 
-def hot_keys(rows: DataFrame, key: str) -> dict:
-    """The values of ``key``, null included, that alone would fill half a shuffle partition or more.
+def hot_keys(rows: DataFrame, *keys: str) -> defaultdict[str, dict]:
+    """Per key column, the values (null too) that alone would fill half a shuffle partition or more.
 
     Each comes with the number of parts to split it into, a power of four that leaves each part well
-    below a partition. All this is judged from a sample and only steers how work is spread, never
+    below a partition. All this is judged from one sample and only steers how work is spread, never
     what a join returns.
     """
+    hot = defaultdict(dict)
+    if not keys:
+        return hot
+    column = F.coalesce(*(F.when(F.grouping(key) == 0, key) for key in keys))
     counts = (
-        rows.select(key)
+        rows.select(*keys)
         .sample(SAMPLE_FRACTION, seed=0)
-        .rollup(key)
-        .agg(F.count("*").alias("_rows"), F.grouping(key).alias("_is_total"))
-        .orderBy(F.desc("_is_total"), F.desc("_rows"))
-        .take(1 + MAX_HOT_KEYS)
+        .groupingSets([[], *([key] for key in keys)], *keys)
+        .agg(F.count("*").alias("_rows"), column.alias("_column"))
+        .orderBy(F.desc("_rows"), F.asc_nulls_first("_column"))
+        .take(1 + MAX_HOT_KEYS * len(keys))
     )
-    if not counts:
-        return {}
-    sampled, *commonest = counts
-    half_partition = sampled["_rows"] / (2 * shuffle_partitions(rows.sparkSession))
-    hot_from = max(half_partition, MIN_SAMPLED_ROWS)
-    return {
-        value: 4 ** math.ceil(math.log(4 * count / hot_from, 4))
-        for value, count, _ in commonest
-        if count >= hot_from
-    }
+    sampled = counts[0]["_rows"] if counts else 0
+    hot_from = max(sampled / (2 * shuffle_partitions(rows.sparkSession)), MIN_SAMPLED_ROWS)
+    for row in counts[1:]:
+        key, count = row["_column"], row["_rows"]
+        if count >= hot_from:
+            hot[key][row[key]] = 4 ** math.ceil(math.log(4 * count / hot_from, 4))
+    return hot
 
 
 @dataclass(frozen=True)
@@ -139,3 +141,7 @@ class Salt:
             alike.setdefault(parts, []).append(value)
         cases = (F.when(F.col(self.key).isin(values), parts) for parts, values in alike.items())
         return F.coalesce(*cases, F.lit(1))
+
+
+def _shuffled(lookups: Mapping[str, DataFrame]) -> list[str]:
+    return [key for key, lookup in lookups.items() if not fits_broadcast(lookup)]

@@ -76,10 +76,10 @@ def with_year(lines: DataFrame) -> DataFrame:
     return lines.withColumn("Year", F.year("OrderDate"))
 
 
-def aggregate_profit(enriched: DataFrame, *measures: Column) -> DataFrame:
-    """Exact ``TotalProfit``, and any further measures, by the aggregate's keys.
+def aggregate_profit(enriched: DataFrame, *measures: Column, by: str | None = None) -> DataFrame:
+    """Exact ``TotalProfit``, and any further measures, by the aggregate's keys and ``by``.
 
     Customers are grouped by name, so two who share a name are reported as one.
     """
-    groups = with_year(enriched).groupBy(*AGGREGATE_KEYS)
+    groups = with_year(enriched).groupBy(*AGGREGATE_KEYS, *([by] if by else []))
     return groups.agg(total("Profit").alias("TotalProfit"), *measures)

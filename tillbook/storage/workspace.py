@@ -36,15 +36,15 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/tillbook-{application}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+def materialize(rows: DataFrame, purpose: str, partition_by: str | None = None) -> DataFrame:
     """Compute ``rows`` now, store them in the shared folder and continue from there.
 
     This cuts the lineage and, unlike a cache, gives later steps column pruning and the true size
-    on which to decide about broadcasts.
+    on which to decide about broadcasts. A filter on ``partition_by`` reads only its part.
     """
     spark = rows.sparkSession
     path = new_folder(spark, purpose)
-    rows.write.parquet(path, mode="errorifexists")
+    rows.write.parquet(path, mode="errorifexists", partitionBy=partition_by)
     if (made := _made_in_scope.get(None)) is not None:
         made.append(Folder(spark, path))
     return spark.read.schema(rows.schema).parquet(path)

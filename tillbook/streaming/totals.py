@@ -11,7 +11,7 @@ from tillbook.catalog import register
 from tillbook.functions.money import line_totals, sums, total
 from tillbook.functions.parsing import day_first_date
 from tillbook.maintenance.aggregate import IncrementalAggregate
-from tillbook.plans.stages import with_details
+from tillbook.plans.stages import aggregate_profit, with_details
 from tillbook.sources.delivered import clean_lines
 from tillbook.storage.table import Table
 from tillbook.storage.totals import RunningTotals
@@ -30,7 +30,7 @@ class LiveProfitAggregate(StreamJob):
         return clean_lines(arriving).select("OrderDate", "CustomerID", "ProductID", "Profit")
 
     def take(self, rows: DataFrame, batch: int) -> None:
-        self._aggregate.apply(batch, with_details(rows, *self._details))
+        self._aggregate.apply(batch, aggregate_profit(with_details(rows, *self._details)))
         register(self.read(), "live_profit_aggregate")
 
     def read(self) -> DataFrame:
