@@ -37,7 +37,11 @@ def location(request, tmp_path):
 
 
 @pytest.fixture
-def small_splits(spark):
+def small_splits(spark, monkeypatch):
+    """Makes files of a few kilobytes count as large."""
+    monkeypatch.setattr("tillbook.sources.files.LARGE_FILE_BYTES", 4096)
+    monkeypatch.setattr("tillbook.sources.files.PARTS_PER_DEAL", 100)
+    monkeypatch.setattr("tillbook.sources.files.MIN_SPLIT_BYTES", 0)
     spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
     yield
     spark.conf.unset("spark.sql.files.maxPartitionBytes")
@@ -163,16 +167,19 @@ def test_product_column_types_are_judged_over_all_files(spark, location):
     assert in_order(typed) == [(5, None, 2.0, True), (3_000_000_000, -4, 2.5, None)]
 
 
-def test_large_files_are_split_over_tasks_and_still_judged_whole(spark, tmp_path, small_splits):
+def test_large_files_are_split_over_tasks_and_still_judged_whole(
+    spark, location, small_splits, no_coalescing
+):
     records = "".join(f'{{"Row ID": {n}}}\n' for n in range(2000))
-    files = {"good.jsonl": records, "bad at the end.jsonl": records + "{"}
-    orders = load_orders(spark, as_folder(tmp_path, "orders", files))
-    assert record_counts(orders) == {"good.jsonl": 2000, "bad at the end.jsonl": None}
-    assert len(orders.sound.inputFiles()) > 10
+    files = {"good.jsonl": records, "bad at the end.jsonl": records + "{", "small.json": "[{}]"}
+    orders = load_orders(spark, location("order_files", files))
+    assert record_counts(orders) == dict(zip(files, [2000, None, 1]))
+    assert len(orders.sound.inputFiles()) > 8
 
     text = "Sub-Category,Category,Product ID\n" + "".join(f"s,c,P{n}\n" for n in range(2000))
-    products = product_table(load_products(spark, as_folder(tmp_path, "products", {"a.csv": text})))
+    products = product_table(load_products(spark, location("product_files", {"a.csv": text})))
     assert in_order(products) == sorted(("a.csv", f"P{n}", "c", "s") for n in range(2000))
+    assert len(products.inputFiles()) > 4
 
 
 def test_files_are_named_by_their_path_below_the_location(spark, tmp_path):

@@ -1,5 +1,6 @@
 """Setting up a Spark session and sharing it between jobs."""
 
+import sys
 from collections.abc import Callable, Collection, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -41,8 +42,10 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def estimated_bytes(table: DataFrame) -> int:
     """The size that Spark's planner assumes: true for stored tables, else on the high side.
 
-    PySpark has no call for it, which is why it is asked of the JVM.
+    PySpark has no call for it, which is why it is asked of the JVM. A stream counts as endless.
     """
+    if table.isStreaming:
+        return sys.maxsize
     return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 

@@ -14,7 +14,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tillbook.schemas import REQUIRED_CUSTOMER_HEADERS
 from tillbook.sources import xlsx
-from tillbook.sources.files import is_archive, read_bytes
+from tillbook.sources.files import read_bytes
 from tillbook.sources.load import Load
 from tillbook.sources.sheets import as_table, settle_sheets
 
@@ -35,11 +35,8 @@ _SHEET_ROW = pa.schema(
 
 def load_customers(spark: SparkSession, location: str) -> Load:
     """Read the first sheet of each customer workbook. Empty rows are skipped."""
-    workbooks = read_bytes(spark, location)
-    if is_archive(location):
-        # One row group may hold thousands of workbooks; moving one costs far less than opening it.
-        workbooks = workbooks.repartition("FileName")
-    return settle_sheets(parse_workbooks(workbooks), REQUIRED_CUSTOMER_HEADERS, location)
+    rows = parse_workbooks(read_bytes(spark, location))
+    return settle_sheets(rows, REQUIRED_CUSTOMER_HEADERS, location)
 
 
 def customer_table(load: Load, *, infer_types: bool = False) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Get at the content of source files.
+"""Get at the content of source files, spread over the cluster.
 
 A *location* is a single file, a folder of files, or an *archive*: a Parquet table, named
 ``*.parquet``, that holds one unopened file per row (``file_name`` with ``file_text`` or
@@ -6,6 +6,8 @@ A *location* is a single file, a folder of files, or an *archive*: a Parquet tab
 system. Each reader here returns the same columns for all three kinds.
 """
 
+from collections.abc import Callable
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,10 +19,15 @@ from tillbook.session import estimated_bytes, partitions_for
 from tillbook.storage.filesystem import Folder
 from tillbook.storage.workspace import materialize
 
-_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
+# An archived file above this size is dealt out to other tasks rather than parsed where it lies.
+LARGE_FILE_BYTES = 16 * 1024 * 1024
+PARTS_PER_DEAL = 4096
+
+# Spark does not split a scan finer than this, though so much may be thousands of packed files.
+MIN_SPLIT_BYTES = 4 * 1024 * 1024
+
 _TEXT_ARCHIVE = "file_name string, file_text string"
 _BINARY_ARCHIVE = "file_name string, file_bytes binary"
-_MIN_SPLIT_BYTES = 4 * 1024 * 1024
 
 
 def is_archive(location: str) -> bool:
@@ -36,11 +43,13 @@ def as_stream_path(location: str) -> str:
 
 def read_bytes(spark: SparkSession, location: str) -> DataFrame:
     """One row per file: ``FileName`` and ``Bytes``."""
-    if is_archive(location):
-        archive = spark.read.schema(_BINARY_ARCHIVE).parquet(location)
-        return _on_all_cores(archive).toDF("FileName", "Bytes")
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(location)
-    return files.select(_file_name(spark, location), F.col("content").alias("Bytes"))
+    if not is_archive(location):
+        content = F.col("content").alias("Bytes")
+        return _binary_files(spark, location).select(_file_name(spark, location), content)
+    files = spark.read.schema(_BINARY_ARCHIVE).parquet(location).toDF("FileName", "Bytes")
+    if _leaves_cores_idle(files):
+        return files.repartition(partitions_for(files), "FileName")
+    return files
 
 
 def read_texts(
@@ -48,64 +57,84 @@ def read_texts(
 ) -> DataFrame:
     """``FileName`` and ``Text``: a row per line of files named ``*<line_suffix>``, else per file.
 
-    In a folder, a large file that is read by line is split over many tasks. With
-    ``stream_options`` the result is a stream, in which every file arrives within one batch.
+    A large file that is read by line is split over many tasks. With ``stream_options`` the result
+    is a stream, in which every file arrives within one batch.
     """
 
     def reader() -> DataFrameReader | DataStreamReader:
         return spark.read if stream_options is None else spark.readStream.options(**stream_options)
 
+    def unpack(files: DataFrame) -> DataFrame:
+        by_line = F.col("FileName").endswith(line_suffix)
+        parts = F.when(by_line, F.split("Text", "\n")).otherwise(F.array("Text"))
+        return files.select("FileName", F.posexplode(parts).alias("Position", "Text"))
+
     path = location if stream_options is None else as_stream_path(location)
     if is_archive(location):
-        by_line = F.col("file_name").endswith(line_suffix)
-        texts = F.when(by_line, F.split("file_text", "\n")).otherwise(F.array("file_text"))
-        files = _on_all_cores(reader().schema(_TEXT_ARCHIVE).parquet(path))
-        return files.select(F.col("file_name").alias("FileName"), F.explode(texts).alias("Text"))
+        return _unpacked(_archived_texts(reader(), path), unpack).drop("Position")
     by_line = F.col("_metadata.file_name").endswith(line_suffix)
     columns = _file_name(spark, location), F.col("value").alias("Text")
     lines = reader().text(path, lineSep="\n", recursiveFileLookup=True).where(by_line)
     wholes = reader().text(path, wholetext=True, recursiveFileLookup=True).where(~by_line)
-    return lines.select(*columns).unionByName(wholes.select(*columns))
+    return lines.select(*columns).union(wholes.select(*columns))
+
 
+def read_headed_lines(
+    spark: SparkSession, location: str, parse_header: Callable[[Column], Column]
+) -> DataFrame:
+    """A row per line: ``FileName``, the file's ``Header``, and ``Line`` (null for the first).
+
+    The header is what ``parse_header`` makes of the first line, once for each file.
+    """
+
+    def unpack(files: DataFrame) -> DataFrame:
+        headed = files.withColumn("Header", parse_header(F.substring_index("Text", "\n", 1)))
+        lines = F.posexplode(F.split("Text", "\n")).alias("Position", "Line")
+        return headed.select("FileName", "Header", F.lit(0).alias("FirstPosition"), lines)
 
-def read_headed_lines(spark: SparkSession, location: str) -> DataFrame:
-    """A row per line: ``FileName``, the file's ``FirstLine``, and ``Line`` (null for the first)."""
     if is_archive(location):
-        lines = spark.read.schema(_TEXT_ARCHIVE).parquet(location)
-        lines = lines.withColumn("FirstLine", F.substring_index("file_text", "\n", 1)).select(
-            F.col("file_name").alias("FileName"),
-            "FirstLine",
-            F.lit(0).alias("FirstPosition"),
-            F.posexplode(F.split("file_text", "\n")).alias("Position", "Line"),
-        )
+        lines = _unpacked(_archived_texts(spark.read, location), unpack)
     else:
-        lines = _folder_lines_with_first(spark, location)
-    return lines.select(
-        "FileName",
-        F.regexp_replace("FirstLine", rf"\A{_BYTE_ORDER_MARK}|\r\z", "").alias("FirstLine"),
-        F.when(
-            F.col("Position") != F.col("FirstPosition"), F.regexp_replace("Line", r"\r\z", "")
-        ).alias("Line"),
-    )
+        lines = _headed_folder_lines(spark, location, parse_header)
+    later_line = F.when(F.col("Position") != F.col("FirstPosition"), F.col("Line"))
+    return lines.select("FileName", "Header", later_line.alias("Line"))
 
 
 def list_folder(spark: SparkSession, location: str) -> DataFrame:
     """``FileName`` of every file in Spark's listing, including those of 0 bytes that scans skip."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(location)
-    urls = spark.createDataFrame(pa.table({"url": pa.array(files.inputFiles(), pa.string())}))
+    listing = pa.array(_binary_files(spark, location).inputFiles(), pa.string())
+    urls = spark.createDataFrame(pa.table({"url": listing}))
     return urls.select(_file_name(spark, location, "url"))
 
 
-def _on_all_cores(archive: DataFrame) -> DataFrame:
-    """Deal out the files of an archive too small to be split, which may still hold thousands."""
-    cores = archive.sparkSession.sparkContext.defaultParallelism
-    if archive.isStreaming or estimated_bytes(archive) >= cores * _MIN_SPLIT_BYTES:
-        return archive
-    tasks = min(partitions_for(archive), cores)
-    return archive.repartition(tasks, "file_name") if tasks > 1 else archive
+def _archived_texts(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
+    return reader.schema(_TEXT_ARCHIVE).parquet(path).toDF("FileName", "Text")
 
 
-def _folder_lines_with_first(spark: SparkSession, location: str) -> DataFrame:
+def _unpacked(files: DataFrame, unpack: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The parts, each with its ``Position``, that ``unpack`` makes of whole files, evenly spread.
+
+    Only the parts of large files are shuffled, unless all files together are too few to be split.
+    """
+
+    def dealt_out(parts: DataFrame) -> DataFrame:
+        deal = F.floor(F.col("Position") / PARTS_PER_DEAL)
+        return parts.repartition(partitions_for(files), "FileName", deal)
+
+    if _leaves_cores_idle(files):
+        return dealt_out(unpack(files))
+    is_large = F.octet_length("Text") > LARGE_FILE_BYTES
+    return unpack(files.where(~is_large)).union(dealt_out(unpack(files.where(is_large))))
+
+
+def _leaves_cores_idle(files: DataFrame) -> bool:
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    return estimated_bytes(files) < cores * MIN_SPLIT_BYTES
+
+
+def _headed_folder_lines(
+    spark: SparkSession, location: str, parse_header: Callable[[Column], Column]
+) -> DataFrame:
     # A large file is read by many tasks, of which one sees its first line. Positions hold only
     # within one scan, so they are stored before being compared.
     position = F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("id"))
@@ -113,15 +142,20 @@ def _folder_lines_with_first(spark: SparkSession, location: str) -> DataFrame:
         _file_name(spark, location), position.alias("Position"), F.col("value").alias("Line")
     )
     lines = materialize(scanned, "lines")
-    firsts = (
+    headers = (
         lines.where(F.col("Position.file_block_start") == 0)
         .groupBy("FileName")
         .agg(
             F.min("Position").alias("FirstPosition"),
             F.min_by("Line", "Position").alias("FirstLine"),
         )
+        .select("FileName", "FirstPosition", parse_header(F.col("FirstLine")).alias("Header"))
     )
-    return join_lookups(lines, {"FileName": materialize(firsts, "first-lines")})
+    return join_lookups(lines, {"FileName": materialize(headers, "headers")})
+
+
+def _binary_files(spark: SparkSession, location: str) -> DataFrame:
+    return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(location)
 
 
 def _file_name(spark: SparkSession, location: str, url: str = "_metadata.file_path") -> Column:

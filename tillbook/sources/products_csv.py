@@ -19,12 +19,12 @@ _FIELD = r'("(?:[^"]++|"")*+"|[^,]*+),'
 
 def load_products(spark: SparkSession, location: str) -> Load:
     """Read product files. Blank lines are skipped, and lines may be short or long of fields."""
-    lines = read_headed_lines(spark, location)
+    lines = read_headed_lines(spark, location, _header_fields)
     rows = lines.where(F.isnull("Line") | F.col("Line").rlike(r"\S")).select(
         "FileName",
         F.lit(None).cast("string").alias("Problem"),
-        csv_fields("FirstLine").alias("Header"),
-        csv_fields("Line").alias("Cells"),
+        "Header",
+        csv_fields(F.col("Line")).alias("Cells"),
     )
     return settle_sheets(rows, REQUIRED_PRODUCT_HEADERS, location)
 
@@ -34,12 +34,18 @@ def product_table(load: Load, *, infer_types: bool = False) -> DataFrame:
     return as_table(load, REQUIRED_PRODUCT_HEADERS, infer_types=infer_types)
 
 
-def csv_fields(line: Column | str) -> Column:
-    """The fields of a CSV line, however many: unquoted, untrimmed, and null where empty."""
+def csv_fields(line: Column) -> Column:
+    """The fields of a CSV line, however many, unquoted and untrimmed."""
 
     def unquoted(field: Column) -> Column:
         is_quoted = field.startswith('"') & field.endswith('"') & (field != '"')
         inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-        return F.when(field.isin("", '""'), None).when(is_quoted, inner).otherwise(field)
+        return F.when(is_quoted, inner).otherwise(field)
 
-    return F.transform(F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD)), unquoted)
+    line = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD))
+    return F.when(line.contains('"'), F.transform(fields, unquoted)).otherwise(F.split(line, ","))
+
+
+def _header_fields(first_line: Column) -> Column:
+    return csv_fields(F.ltrim(first_line, F.lit("\N{BYTE ORDER MARK}")))

@@ -1,8 +1,8 @@
 """What CSV files and workbooks share: a header that names the columns, in any order.
 
-Both are parsed into rows of ``FileName``, ``Header`` and ``Cells``, two arrays that line up, with
-null for an empty cell. A file's header has a row of its own, without cells. A format that knows the
-types of its cells adds them as ``Kinds``.
+Both are parsed into rows of ``FileName``, ``Header`` and ``Cells``, two arrays that line up. An
+empty cell is null or empty text. A file's header has a row of its own, without cells. A format that
+knows the types of its cells adds them as ``Kinds``.
 """
 
 from collections.abc import Mapping, Sequence
@@ -28,8 +28,9 @@ def settle_sheets(rows: DataFrame, required: Sequence[str], location: str) -> Lo
 
 
 def cell(header: str) -> Column:
-    """A record's text under a header (the first, if repeated); null if its file has none."""
-    return F.get("Cells", (F.array_position("Header", header) - 1).cast("int"))
+    """A record's text under a header (the first, if repeated); null if empty or absent."""
+    text = F.get("Cells", (F.array_position("Header", header) - 1).cast("int"))
+    return F.nullif(text, F.lit(""))
 
 
 def column_types(load: Load) -> DataFrame:
@@ -49,7 +50,8 @@ def column_types(load: Load) -> DataFrame:
     value_type = F.coalesce(F.nullif("Kind", F.lit("number")), narrowest_type("Text"))
     return (
         load.sound.select(is_record, F.inline(fields).alias("ColumnName", "Text", "Kind"))
-        .where(F.isnotnull("ColumnName"))
+        .where(F.col("ColumnName") != "")
+        .withColumn("Text", F.nullif("Text", F.lit("")))
         .groupBy("ColumnName")
         .agg(
             _common_type(F.collect_set(value_type)).alias("InferredType"),

@@ -28,6 +28,7 @@ UNREADABLE = (
 # Ids of the built-in number formats that show a date.
 _DATE_FORMAT_IDS = {"14", "15", "16", "17", "22"}
 _FORMAT_LITERAL = re.compile(r'"[^"]*"|\[[^\]]*\]|[\\_*].')
+_COLUMN_LETTERS = re.compile("[A-Z]{1,3}")
 _ESCAPED_CHARACTERS = re.compile(r"(?:_x[0-9A-Fa-f]{4}_)+")
 
 Row = tuple[list[str | None], list[str | None]]
@@ -57,8 +58,9 @@ class Workbook:
         """
         for row in self._elements(self._sheet, "row"):
             texts, kinds, column = [], [], -1
-            for cell in row.iterfind("{*}c"):
-                column = _column_index(cell.get("r")) if "r" in cell.attrib else column + 1
+            for cell in row.findall(_tag(row, "c")):
+                address = cell.get("r")
+                column = column + 1 if address is None else _column_index(address)
                 left_out = [None] * (column + 1 - len(texts))
                 texts += left_out
                 kinds += left_out
@@ -68,9 +70,9 @@ class Workbook:
             yield texts, kinds
 
     def _value(self, cell: Element) -> tuple[str | None, str]:
-        stored, value = cell.get("t", "n"), cell.findtext("{*}v")
+        stored, value = cell.get("t", "n"), cell.findtext(_tag(cell, "v"))
         if stored == "inlineStr":
-            return "".join(map(_text, cell.iterfind("{*}is"))), "string"
+            return "".join(map(_text, cell.findall(_tag(cell, "is")))), "string"
         if not value:
             return None, "string"
         if stored == "s":
@@ -92,7 +94,7 @@ class Workbook:
             return
         with self._zip.open(part) as xml:
             for _, element in ElementTree.iterparse(xml):
-                if _local(element.tag) == name:
+                if element.tag.endswith(name) and _local(element.tag) == name:
                     yield element
                     element.clear()
 
@@ -114,9 +116,14 @@ def _local(tag: str) -> str:
     return tag.rpartition("}")[2]
 
 
+def _tag(parent: Element, name: str) -> str:
+    """A child's full tag. Searching by it is many times faster than by the wildcard ``{*}``."""
+    return parent.tag[: parent.tag.find("}") + 1] + name
+
+
 def _column_index(address: str) -> int:
     letters = address.rstrip("0123456789")
-    if not re.fullmatch("[A-Z]{1,3}", letters):
+    if not _COLUMN_LETTERS.fullmatch(letters):
         raise ValueError(f"{address!r} is not a cell address")
     index = 0
     for letter in letters:
@@ -126,8 +133,8 @@ def _column_index(address: str) -> int:
 
 def _text(item: Element) -> str:
     """Plain text or formatted runs, joined; phonetic guides are not part of the text."""
-    runs = [item, *item.iterfind("{*}r")]
-    return "".join(_unescaped(run.findtext("{*}t", "")) for run in runs)
+    runs = [item, *item.findall(_tag(item, "r"))]
+    return "".join([_unescaped(run.findtext(_tag(run, "t"), "")) for run in runs])
 
 
 def _unescaped(text: str) -> str:
@@ -136,7 +143,7 @@ def _unescaped(text: str) -> str:
     def decoded(match: re.Match) -> str:
         return bytes.fromhex(re.sub("[_x]", "", match[0])).decode("utf-16-be", "replace")
 
-    return _ESCAPED_CHARACTERS.sub(decoded, text)
+    return _ESCAPED_CHARACTERS.sub(decoded, text) if "_x" in text else text
 
 
 def _moment(moment: datetime) -> tuple[str, str]:
