@@ -1,9 +1,15 @@
-"""Are the delivered order lines complete, and do they agree with each other?"""
+"""Have the orders arrived completely and only once, and do their lines agree with each other?"""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillbook.functions.money import total
+from tillbook.operators.joins import join_lookups
 from tillbook.operators.ordering import missing_runs
+from tillbook.sources.files import read_texts
+from tillbook.sources.load import settle
+from tillbook.sources.orders_json import JSON_LINES_SUFFIX, parse_orders
+from tillbook.storage.workspace import materialize
 
 # What all lines of one order should share, and the name under which its values are counted.
 _HEADER_FIELDS = {"CustomerID": "Customers", "OrderDate": "OrderDates", "ShipMode": "ShipModes"}
@@ -24,3 +30,31 @@ def missing_row_ids(lines: DataFrame) -> DataFrame:
     """The runs of source line numbers that never arrived, with the number ``Missing`` in each."""
     runs = missing_runs(lines, "RowID")
     return runs.withColumn("Missing", F.col("LastMissing") - F.col("FirstMissing") + 1)
+
+
+def resent_files(spark: SparkSession, archive: str) -> DataFrame:
+    """The order files that repeat an earlier one under a new name, which a load counts again.
+
+    Each comes with the ``FirstFileName`` and with the ``Records`` and ``Profit`` that it adds.
+    Files are compared by their SHA-256 digests, and only the repeats are parsed.
+    """
+    files = spark.read.parquet(archive).select(
+        F.col("file_name").alias("FileName"),
+        F.sha2("file_text", 256).alias("Digest"),
+        "received_at",
+    )
+    files = materialize(files, "digests")
+    first = F.min_by("FileName", F.struct("received_at", "FileName")).alias("FirstFileName")
+    repeats = (
+        join_lookups(files, {"Digest": files.groupBy("Digest").agg(first)})
+        .where(F.col("FileName") != F.col("FirstFileName"))
+        .select("FileName", "FirstFileName")
+    )
+    repeats = materialize(repeats, "resent-files")
+    texts = read_texts(spark, archive, JSON_LINES_SUFFIX)
+    texts = join_lookups(texts, {"FileName": repeats}, "left_semi")
+    records = settle(parse_orders(texts)).records()
+    added = records.groupBy("FileName").agg(
+        F.count("*").alias("Records"), total("Profit").alias("Profit")
+    )
+    return repeats.join(added, "FileName")

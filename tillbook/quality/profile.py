@@ -7,13 +7,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.functions.text import folded
+from tillbook.operators.joins import join_lookups
+from tillbook.storage.workspace import materialize
+
 
 def profile_text_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per string column: rows, null, empty, space-padded and distinct values, and longest length.
 
     One scan per table counts each distinct value; everything else follows from those counts.
     """
-    counts = reduce(DataFrame.union, (_value_counts(*named) for named in tables.items()))
+    counts = _all_value_counts(tables)
     value = F.col("Value")
 
     def rows_where(condition: Column) -> Column:
@@ -29,6 +33,30 @@ def profile_text_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def stray_spellings(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Per string column, the values that differ from a commoner one only in case or padding.
+
+    Each has its number of ``Rows``, and the ``UsualValue`` with its ``UsualRows``. Of equally
+    common spellings, the first in text order counts as the usual one.
+    """
+    label = F.to_json(F.array("TableName", "ColumnName", folded("Value")))
+    counts = _all_value_counts(tables).dropna(subset="Value").withColumn("Label", label)
+    counts = materialize(counts, "spellings")
+    usual = counts.groupBy("Label").agg(
+        F.min_by("Value", F.struct(-F.col("Rows"), "Value")).alias("UsualValue"),
+        F.max("Rows").alias("UsualRows"),
+    )
+    return (
+        join_lookups(counts, {"Label": usual})
+        .where(F.col("Value") != F.col("UsualValue"))
+        .select("TableName", "ColumnName", "Value", "Rows", "UsualValue", "UsualRows")
+    )
+
+
+def _all_value_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
+    return reduce(DataFrame.union, (_value_counts(*named) for named in tables.items()))
+
+
 def _value_counts(name: str, table: DataFrame) -> DataFrame:
     columns = [column for column, data_type in table.dtypes if data_type == "string"]
     counts = (

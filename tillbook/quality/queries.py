@@ -13,6 +13,13 @@ from tillbook.storage.workspace import new_folder
 
 AUDIT_ONE_IN = 100
 
+# The labels by which reports group, and the tables that hold them.
+LABELS = {
+    "order_lines": ["ship_mode"],
+    "customer_rows": ["country", "segment"],
+    "product_rows": ["category", "sub_category"],
+}
+
 
 def order_line_quarantine(
     spark: SparkSession, data_dir: str, target: str | None = None
@@ -34,6 +41,13 @@ def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.profile_text_columns({table: shop.read(table) for table in tables})
 
 
+def stray_label_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labels whose case or padding splits a report's group in two, with their usual spelling."""
+    shop = Shop(spark, data_dir)
+    labels = {table: shop.read(table).select(columns) for table, columns in LABELS.items()}
+    return profile.stray_spellings(labels)
+
+
 def unmatched_order_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customer and product ids that enrichment drops, the profit lost and a likely repair."""
     return as_doubles(keys.unmatched_keys(*Shop(spark, data_dir).sales()))
@@ -82,6 +96,11 @@ def row_id_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.missing_row_ids(Shop(spark, data_dir).lines())
 
 
+def resent_order_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order files that were sent again under a new name, and the profit they count twice."""
+    return as_doubles(deliveries.resent_files(spark, Shop(spark, data_dir).archives().orders))
+
+
 def order_audit_sample(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """A repeatable, weighted 1% sample of order lines that covers every year and ship mode."""
     strata = "Year", "ShipMode"
