@@ -47,6 +47,7 @@ class Baskets:
         bits = (F.when(F.col("OrderID") == row.OrderID, 1 << i) for i, row in enumerate(bulk))
         bit = F.coalesce(*bits, F.lit(0)).cast("bigint")
         items = join_lookups(items, {"OrderID": sizes.withColumn("Bit", bit)})
+        items = materialize(items, "basket-items")
         products = items.groupBy("ProductID").agg(
             F.count("*").alias("Orders"),
             F.count_if(F.col("Size") > 1).alias("SharedOrders"),

@@ -1,6 +1,6 @@
 """Recommend products that a customer has not ordered yet, from what similar buyers chose.
 
-Customers are clustered into taste groups by what they bought. Each group has a chart of the whole
+Customers are sorted into taste groups by what they bought. Each group has a chart of the whole
 catalogue, ordered by its members' purchases, and a customer is offered the top of their group's
 chart, less what they already have. No products or customers are ever paired with each other, so the
 work is linear in the purchases, even for a guest account that has bought everything.
@@ -8,26 +8,24 @@ work is linear in the purchases, even for a guest account that has bought everyt
 
 from datetime import date
 
-from pyspark.ml import Pipeline
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, HashingTF, VectorAssembler
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.models.fitting import repeatable_input
-from tillbook.operators.joins import join_lookups
+from tillbook.operators.joins import join_lookups, repeated_join
 from tillbook.operators.ordering import count_up_to, row_numbers
 from tillbook.storage.workspace import materialize
 
-TASTE_GROUPS = 10
+GROUPS = range(8)
+REGROUPINGS = 3
 
-# Products are hashed to at most this many features, which bounds a customer's vector and the model.
-MAX_FEATURES = 1 << 18
+# A product is treated as if it had this many more average buyers, so that a rare one says little.
+_DOUBT = 10
 
-_K_MEANS = {"distanceMeasure": "cosine", "initMode": "random", "maxIter": 15}
+# Pulls are whole millionths, so that their sums do not depend on the order of addition.
+_PULL_UNIT = 1_000_000
 
 
-def recommend(lines: DataFrame, cutoff: date, places: int = 10, seed: int = 0) -> DataFrame:
+def recommend(lines: DataFrame, cutoff: date, places: int = 10) -> DataFrame:
     """For each customer with orders before ``cutoff``, the best ``places`` products new to them.
 
     Returns ``CustomerID``, ``Place`` and ``ProductID``. A list is shorter only if the customer has
@@ -35,61 +33,79 @@ def recommend(lines: DataFrame, cutoff: date, places: int = 10, seed: int = 0) -
     """
     bought = lines.where(F.col("OrderDate") < cutoff).select("CustomerID", "ProductID")
     bought = materialize(bought.dropna().distinct(), "purchases")
-    products = bought.select("ProductID").distinct().count()
-    customers = taste_groups(bought, min(4 * products + 1, MAX_FEATURES), seed)
-    history = join_lookups(bought, {"CustomerID": customers})
-    charts = _charts(history)
+    customers, products = taste_groups(bought)
+    chart_length = products.count()
 
     # Whoever has bought n products is sure to find enough new ones in the first n + places.
-    depth = F.least(F.col("Owned") + places, F.lit(products))
-    offers = count_up_to(customers, depth, "Rank").select(
-        "CustomerID", (F.col("Group").cast("bigint") * products + F.col("Rank")).alias("Entry")
-    )
+    depth = F.least(F.col("Owned") + places, F.lit(chart_length))
+    entry = (F.col("Group") * chart_length + F.col("Rank")).alias("Entry")
+    offers = count_up_to(customers, depth, "Rank").select("CustomerID", entry)
     ranking = Window.partitionBy("CustomerID").orderBy("Entry")
     return (
-        join_lookups(offers, {"Entry": charts})
+        join_lookups(offers, {"Entry": _charts(products)})
         .join(bought, ["CustomerID", "ProductID"], "left_anti")
         .select("CustomerID", F.row_number().over(ranking).alias("Place"), "ProductID")
         .where(F.col("Place") <= places)
     )
 
 
-def taste_groups(bought: DataFrame, features: int, seed: int = 0) -> DataFrame:
-    """Each customer's ``Group`` and number of ``Owned`` products, from their distinct purchases.
+def taste_groups(bought: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Sort customers into ``GROUPS``, given their distinct purchases.
+
+    The groups begin as the buyers of the best sellers. Then, in turn, each product pulls towards
+    the groups in which it is unusually popular, and each customer follows their products' pull.
 
-    The groups come from k-means on the directions of TF-IDF vectors: a best seller says little
-    about taste, and a large account weighs no more than a small one.
+    Returns the customers, with their ``Group`` and number of ``Owned`` products, and the products,
+    with their number of ``Buyers`` and an array of how many of them are ``InGroups``.
     """
-    purchases = bought.groupBy("CustomerID").agg(
-        F.count("*").alias("Owned"),
-        F.collect_set(F.pmod(F.hash("ProductID"), F.lit(features))).alias("terms"),
-        # Gives a direction to the vector of one who has bought only what everybody has.
-        F.lit(1e-3).alias("trace"),
-    )
-    with repeatable_input(purchases, "CustomerID") as customers:
-        if customers.isEmpty():
-            grouped = customers.withColumn("Group", F.lit(0))
-        else:
-            steps = [
-                HashingTF(inputCol="terms", outputCol="counts", numFeatures=features),
-                IDF(inputCol="counts", outputCol="weights"),
-                VectorAssembler(inputCols=["weights", "trace"], outputCol="features"),
-                KMeans(k=TASTE_GROUPS, seed=seed, predictionCol="Group", **_K_MEANS),
-            ]
-            grouped = Pipeline(stages=steps).fit(customers).transform(customers)
-        return materialize(grouped.select("CustomerID", "Owned", "Group"), "taste-groups")
-
-
-def _charts(history: DataFrame) -> DataFrame:
+    pulls = F.array(*(F.sum(F.col("Pulls")[group]) for group in GROUPS))
+    strongest = (F.array_position(pulls, F.array_max(pulls)) - 1).alias("Group")
+    with (
+        repeated_join(bought, "CustomerID") as by_customer,
+        repeated_join(bought, "ProductID") as by_product,
+    ):
+        products = _count_buyers(by_customer(_first_groups(bought)))
+        for _ in range(REGROUPINGS):
+            pulled = by_product(_pulls(products)).groupBy("CustomerID")
+            customers = materialize(pulled.agg(strongest, F.count("*").alias("Owned")), "tastes")
+            products = _count_buyers(by_customer(customers))
+    return customers, products
+
+
+def _first_groups(bought: DataFrame) -> DataFrame:
+    """Each customer in the ``Group`` of the rarest best seller they bought, or in none."""
+    sellers = bought.groupBy("ProductID").count().orderBy(F.desc("count"), "ProductID")
+    best = F.lit([row.ProductID for row in sellers.take(len(GROUPS))]).cast("array<string>")
+    group = F.max(F.array_position(best, F.col("ProductID"))) - 1
+    return bought.groupBy("CustomerID").agg(group.alias("Group"))
+
+
+def _count_buyers(purchases: DataFrame) -> DataFrame:
+    in_groups = F.array(*(F.count_if(F.col("Group") == group) for group in GROUPS))
+    counts = F.count("*").alias("Buyers"), in_groups.alias("InGroups")
+    return materialize(purchases.groupBy("ProductID").agg(*counts), "buyers")
+
+
+def _pulls(products: DataFrame) -> DataFrame:
+    """Per product and group, how far its buyers there exceed what the group's size suggests."""
+    buyers = [F.col("InGroups")[group] for group in GROUPS]
+    sizes = [1 + (size or 0) for size in products.agg(*map(F.sum, buyers)).first()]
+    grouped = F.col("Grouped")
+    pulls = []
+    for in_group, size in zip(buyers, sizes):
+        share = size / sum(sizes)
+        excess = (in_group - grouped * share) / (grouped + _DOUBT)
+        pulls.append((excess * (_PULL_UNIT / share**0.5)).cast("bigint"))
+    counted = products.withColumn("Grouped", sum(buyers))
+    return counted.select("ProductID", F.array(*pulls).alias("Pulls"))
+
+
+def _charts(products: DataFrame) -> DataFrame:
     """The groups' charts, one after the other: every ``ProductID`` with its ``Entry`` number.
 
     A chart goes by a product's buyers in the group, and then by its buyers in the whole shop.
     """
-    in_groups = F.array(*(F.count_if(F.col("Group") == group) for group in range(TASTE_GROUPS)))
-    entries = (
-        history.groupBy("ProductID")
-        .agg(F.count("*").alias("Buyers"), in_groups.alias("InGroups"))
-        .select("ProductID", "Buyers", F.posexplode("InGroups").alias("Group", "InGroup"))
-    )
+    in_groups = F.posexplode("InGroups").alias("Group", "InGroup")
+    entries = products.select("ProductID", "Buyers", in_groups)
     order = [F.asc("Group"), F.desc("InGroup"), F.desc("Buyers"), F.asc("ProductID")]
     return row_numbers(entries, order, "Entry").select("Entry", "ProductID")

@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 
 from tillbook.analytics.customers import attributable
 from tillbook.functions.money import or_zero, total
-from tillbook.models.fitting import repeatable_input
+from tillbook.session import shuffle_partitions
+from tillbook.storage.workspace import materialize
 
 _MEASURES = ("RecencyDays", "Orders", "Profit")
+_MIN_PARTITION_ROWS = 10_000
 
 
 def customer_value(lines: DataFrame, as_of: date) -> DataFrame:
@@ -35,14 +37,17 @@ def value_clusters(lines: DataFrame, as_of: date, clusters: int = 5, seed: int =
     The measures are heavy-tailed and profit has either sign, so they are compared on a signed
     logarithmic scale, standardised so that each counts the same.
     """
+    values = materialize(customer_value(lines, as_of), "customer-value")
+    customers = values.count()
+    if customers == 0:
+        return values.withColumn("Cluster", F.lit(0))
     logged = F.array(*(F.signum(name) * F.log1p(F.abs(name)) for name in _MEASURES))
     steps = [
         StandardScaler(inputCol="logged", outputCol="features", withMean=True),
         KMeans(k=clusters, seed=seed, maxIter=100, tol=5e-3, predictionCol="Cluster"),
     ]
-    with repeatable_input(customer_value(lines, as_of), "CustomerID") as values:
-        if values.isEmpty():
-            return values.withColumn("Cluster", F.lit(0))
-        points = values.withColumn("logged", array_to_vector(logged))
-        model = Pipeline(stages=steps).fit(points)
-        return model.transform(points).select(*values.columns, "Cluster")
+    points = values.withColumn("logged", array_to_vector(logged))
+    # K-means draws its starting points by position, so the seed alone does not make it repeatable.
+    partitions = min(1 + customers // _MIN_PARTITION_ROWS, shuffle_partitions(lines.sparkSession))
+    arranged = points.repartition(partitions, "CustomerID").sortWithinPartitions("CustomerID")
+    return Pipeline(stages=steps).fit(arranged).transform(points).select(*values.columns, "Cluster")

@@ -14,7 +14,6 @@ from tillbook.storage.workspace import materialize
 
 RANGE = "_range"
 
-_WORD_BITS = 6
 _BITS_PER_LEVEL = (10, 16, 16, 16)
 _NUMBERS_PER_TASK = 65_536
 
@@ -92,22 +91,23 @@ def missing_runs(rows: DataFrame, column: str) -> DataFrame:
 
 
 def _present_spans(rows: DataFrame, column: str) -> DataFrame:
-    """``Low`` and ``High`` of each unbroken span of values within a ``Block`` of 64 integers.
+    """The ends of each unbroken span of values within a ``Block`` of 64 integers.
 
-    A block travels as one word with a bit for each integer, so dense ids shrink 64-fold before the
-    shuffle, and repeats to nothing.
+    Either end is given as ``Low``, and the upper one as ``High`` too. A block travels as one word
+    with a bit for each integer, so dense ids shrink 64-fold before the shuffle.
     """
     values = rows.select(F.col(column).cast("bigint").alias("Value")).dropna()
-    words = values.groupBy(F.shiftrightunsigned("Value", _WORD_BITS).alias("Block")).agg(
+    words = values.groupBy(F.expr("Value >>> 6").alias("Block")).agg(
         F.expr("bit_or(1L << int(Value & 63))").alias("Word")
     )
-
-    def values_of(bits: str) -> Column:
-        places = F.expr(f"filter(sequence(0, 63), place -> bit_get({bits}, place) = 1)")
-        return F.transform(places, lambda place: F.shiftleft("Block", _WORD_BITS) + place)
-
-    ends = F.arrays_zip(values_of("Word & ~(Word << 1)"), values_of("Word & ~(Word >>> 1)"))
-    return words.select("Block", F.inline(ends).alias("Low", "High"))
+    is_lower_end = F.expr("bit_get(Word & ~(Word << 1), Place) = 1")
+    is_upper_end = F.expr("bit_get(Word & ~(Word >>> 1), Place) = 1")
+    value = F.expr("(Block << 6) + Place")
+    return (
+        words.withColumn("Place", F.explode(F.expr("sequence(0, 63)")))
+        .where(is_lower_end | is_upper_end)
+        .select("Block", value.alias("Low"), F.when(is_upper_end, value).alias("High"))
+    )
 
 
 def _array_literal(numbers: list[int | Decimal], element: DataType) -> Column:

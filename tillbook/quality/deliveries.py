@@ -16,13 +16,18 @@ _HEADER_FIELDS = {"CustomerID": "Customers", "OrderDate": "OrderDates", "ShipMod
 
 
 def header_conflicts(lines: DataFrame) -> DataFrame:
-    """The orders whose lines disagree on customer, date or ship mode; null counts as a value."""
-    variants = lines.where(F.isnotnull("OrderID")).groupBy("OrderID", *_HEADER_FIELDS).count()
+    """The orders whose lines disagree on customer, date or ship mode; null counts as a value.
+
+    Nearly every order has a single header, so values are counted only in those that have more.
+    """
+    headers = lines.where(F.isnotnull("OrderID")).groupBy("OrderID", *_HEADER_FIELDS).count()
+    headers = materialize(headers, "order-headers")
+    disputed = headers.groupBy("OrderID").count().where(F.col("count") > 1).select("OrderID")
     values = (F.count_distinct(F.struct(f)).alias(name) for f, name in _HEADER_FIELDS.items())
     return (
-        variants.groupBy("OrderID")
+        join_lookups(headers, {"OrderID": materialize(disputed, "disputed-orders")}, "left_semi")
+        .groupBy("OrderID")
         .agg(F.sum("count").alias("Lines"), *values)
-        .where(F.greatest(*_HEADER_FIELDS.values()) > 1)
     )
 
 
