@@ -30,8 +30,10 @@ _TRAITS = ("Category", "SubCategory", "ProductKind", "ShipMode", "Shipping", "Cu
 # Hashing the traits bounds the model's size, whatever labels turn up.
 _HASHED_FEATURES = 512
 
-# Amounts are held within this, so that absurd input still leaves the predictions finite.
-_MAX_AMOUNT = 1e30
+# Values are held within these, so that an absurd line can neither tip the fit nor make it overflow.
+_MAX_PRICE = 1e30
+_MAX_DISCOUNT = 1.0
+_MAX_MARGIN = 5.0
 
 
 @dataclass(frozen=True)
@@ -70,8 +72,9 @@ def predict_profits(lines: DataFrame, products: DataFrame, cutoff: date) -> Scor
     The prediction is a margin times the line's gross value, or the usual one if that is unknown.
     """
     training, later = _split(lines, products, cutoff)
+    training = training.withColumn("Margin", F.try_divide("Profit", "Gross"))
     turnover = F.sum(F.abs("Gross"))
-    margin = F.try_divide(F.sum(_bounded("Profit") * F.signum("Gross")), turnover)
+    margin = F.try_divide(F.sum(_bounded("Margin", _MAX_MARGIN) * F.abs("Gross")), turnover)
     cells = training.groupBy(*_TRAITS).agg(
         turnover.alias("weight"), margin.alias("label"), F.count("Gross").alias("Lines")
     )
@@ -94,19 +97,19 @@ def _split(lines: DataFrame, products: DataFrame, cutoff: date) -> tuple[DataFra
     traits = {
         "ProductKind": F.concat_ws("/", "Category", "SubCategory"),
         "Shipping": F.concat_ws("/", "ShipMode", size_class),
-        "Cut": F.rint(_bounded("Discount", 1.0) * 100) / 100,
+        "Cut": F.rint(_bounded("Discount", _MAX_DISCOUNT) * 100) / 100,
         "CutUnknown": F.isnull("Discount"),
     }
     described = (
         join_lookups(lines, {"ProductID": labels}, "left")
-        .withColumn("Gross", F.col("Quantity") * _bounded("Price"))
+        .withColumn("Gross", F.col("Quantity") * _bounded("Price", _MAX_PRICE))
         .withColumns(traits)
     )
     earlier = (F.col("OrderDate") < cutoff) & F.isnotnull("Profit")
     return described.where(earlier), described.where(F.col("OrderDate") >= cutoff)
 
 
-def _bounded(name: str, limit: float = _MAX_AMOUNT) -> Column:
+def _bounded(name: str, limit: float) -> Column:
     return F.when(F.abs(name) > limit, F.signum(name) * limit).otherwise(F.col(name))
 
 
