@@ -15,8 +15,6 @@ from tillbook.storage.workspace import materialize
 
 DAMPING = 0.85
 
-_ITERATIONS_PER_CHECKPOINT = 4
-
 
 def copurchase_rank(baskets: Baskets, iterations: int = 20) -> DataFrame:
     """``Neighbours`` and ``Score`` of each linked product. Scores start equal and add up to 1."""
@@ -30,11 +28,9 @@ def copurchase_rank(baskets: Baskets, iterations: int = 20) -> DataFrame:
     score = ((1 - DAMPING) * even_share + DAMPING * received).alias("Score")
     scores = nodes.select("Node", F.lit(even_share).alias("Score"))
     with repeated_join(members, "Node") as by_node, repeated_join(members, "Basket") as by_basket:
-        for done in range(1, iterations + 1):
+        for _ in range(iterations):
             pots = by_node(scores).groupBy("Basket").agg(pot)
-            scores = by_basket(pots).groupBy("Node").agg(score)
-            if done % _ITERATIONS_PER_CHECKPOINT == 0 or done == iterations:
-                scores = materialize(scores, "rank-scores")
+            scores = materialize(by_basket(pots).groupBy("Node").agg(score), "rank-scores")
     return (
         nodes.join(scores, "Node")
         .join(baskets.neighbour_counts(), "ProductID")

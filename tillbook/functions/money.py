@@ -5,7 +5,7 @@ work. Each line is therefore rounded to a whole number of cents, and those are a
 decimal in every intermediate and stored table, so that plain ``sum`` adds totals exactly as well,
 and becomes a double only when it is handed to a reader.
 
-Cents are 64-bit integers. An amount or a total beyond 9e16 fails the job with an overflow error.
+Cents are 64-bit integers. An amount or a total beyond 9e16 fails the job (in Spark's ANSI mode).
 An ``amount`` is a column of doubles, as it is written in SQL.
 """
 

@@ -31,12 +31,12 @@ def join_lookups(
 ) -> DataFrame:
     """Join ``facts`` to tables with few rows per key, each on the column that names it.
 
-    The result is that of chained ``DataFrame.join`` calls. If any lookup is too large to broadcast,
-    the key columns of ``facts`` are sampled right away.
+    The result is that of chained ``DataFrame.join`` calls. If both sides of a join are too large to
+    broadcast, the key columns of ``facts`` are sampled right away.
     """
     if how not in _KEEPS_FACTS_ONLY:
         raise ValueError(f"the join must be one of {_KEEPS_FACTS_ONLY}, not {how!r}")
-    hot = hot_keys(facts, *_shuffled(lookups))
+    hot = hot_keys(facts, *_shuffled(facts, lookups))
     for key, lookup in lookups.items():
         salt = Salt(key, hot[key])
         facts = salt.spread(facts, *lookups).join(salt.copy(lookup), [key, *salt.columns], how)
@@ -49,7 +49,7 @@ def join_lists(facts: DataFrame, lists: Mapping[str, DataFrame]) -> DataFrame:
 
     A key that is hot on either side is spread there, and one that is hot on both forms a grid.
     """
-    shuffled = _shuffled(lists)
+    shuffled = _shuffled(facts, lists)
     hot = hot_keys(facts, *shuffled)
     for key, listed in lists.items():
         ours = Salt(key, hot[key], "_fact_salt")
@@ -143,5 +143,7 @@ class Salt:
         return F.coalesce(*cases, F.lit(1))
 
 
-def _shuffled(lookups: Mapping[str, DataFrame]) -> list[str]:
-    return [key for key, lookup in lookups.items() if not fits_broadcast(lookup)]
+def _shuffled(facts: DataFrame, lookups: Mapping[str, DataFrame]) -> list[str]:
+    """The keys on which skew can matter. It cannot among few facts, such as a stream's batch."""
+    large = [key for key, lookup in lookups.items() if not fits_broadcast(lookup)]
+    return large if large and not fits_broadcast(facts) else []

@@ -105,11 +105,14 @@ def adhoc_sql_over_views(
 
 
 def publish_profit_tables(
-    spark: SparkSession, data_dir: str, target: str | None = None
+    spark: SparkSession, data_dir: str, target: str | None = None, edition: int = 0
 ) -> DataFrame:
-    """Publish tables and reports to ``target``; per year, the stored row counts and profit."""
+    """Publish tables and reports to ``target``; per year, the stored row counts and profit.
+
+    Repeating an ``edition`` only finishes what a stopped run left undone. New data needs a new one.
+    """
     target = target or new_folder(spark, "published")
-    publish.publish(enriched_orders(spark, data_dir), target)
+    publish.publish(enriched_orders(spark, data_dir), target, edition)
     return as_doubles(publish.verified_totals(spark, target))
 
 

@@ -1,6 +1,7 @@
 """The few file operations that DataFrames lack, on any file system Spark is configured for."""
 
 import uuid
+from functools import cached_property
 
 from pyspark.sql import SparkSession
 
@@ -9,10 +10,8 @@ class Folder:
     """A folder on HDFS, an object store or a local disk. It need not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._jvm = spark._jvm
-        self._hadoop_path = self._jvm.org.apache.hadoop.fs.Path
-        self._path = self._hadoop_path(path)
-        self._fs = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._spark = spark
+        self.path = path
 
     def url_path(self) -> str:
         """The absolute path as it is spelt inside a URL, without scheme and host."""
@@ -27,24 +26,31 @@ class Folder:
 
     def read_text(self, name: str) -> str:
         """The content of a small file in the folder."""
-        stream = self._fs.open(self._hadoop_path(self._path, name))
+        stream = self._fs.open(self._entry(name))
         try:
-            return self._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+            return self._spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
         finally:
             stream.close()
 
     def create_text(self, name: str, text: str) -> None:
         """Make a small file appear whole or not at all. Fails if the name is taken."""
-        draft = self._hadoop_path(self._path, f"_draft-{uuid.uuid4().hex}")
+        draft = self._entry(f"_draft-{uuid.uuid4().hex}")
         stream = self._fs.create(draft, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        final = self._hadoop_path(self._path, name)
+        final = self._entry(name)
         if self._fs.exists(final) or not self._fs.rename(draft, final):
             raise FileExistsError(final.toString())
 
-    def remove(self) -> None:
-        """Remove the folder with its content. Only for scratch folders that this run created."""
-        self._fs.delete(self._path, True)
+    @cached_property
+    def _path(self):
+        return self._spark._jvm.org.apache.hadoop.fs.Path(self.path)
+
+    @cached_property
+    def _fs(self):
+        return self._path.getFileSystem(self._spark._jsparkSession.sessionState().newHadoopConf())
+
+    def _entry(self, name: str):
+        return self._path.suffix(f"/{name}")

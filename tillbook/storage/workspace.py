@@ -6,7 +6,7 @@ What is written there outlives any executor, so a lost executor costs only its r
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +15,7 @@ from tillbook.storage.filesystem import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-_made_in_scope: ContextVar[list[Folder]] = ContextVar("made_in_scope")
+_at_end_of_scope: ContextVar[ExitStack | None] = ContextVar("at_end_of_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -42,12 +42,11 @@ def materialize(rows: DataFrame, purpose: str, partition_by: str | None = None)
     This cuts the lineage and, unlike a cache, gives later steps column pruning and the true size
     on which to decide about broadcasts. A filter on ``partition_by`` reads only its part.
     """
-    spark = rows.sparkSession
-    path = new_folder(spark, purpose)
-    rows.write.parquet(path, mode="errorifexists", partitionBy=partition_by)
-    if (made := _made_in_scope.get(None)) is not None:
-        made.append(Folder(spark, path))
-    return spark.read.schema(rows.schema).parquet(path)
+    scratch = _ScratchFolder(rows.sparkSession, purpose)
+    rows.write.parquet(scratch.path, mode="errorifexists", partitionBy=partition_by)
+    if scope := _at_end_of_scope.get():
+        scope.callback(scratch.remove)
+    return rows.sparkSession.read.schema(rows.schema).parquet(scratch.path)
 
 
 @contextmanager
@@ -56,11 +55,16 @@ def scratch_scope() -> Iterator[None]:
 
     For work that ends in a stored table and may repeat without end, such as a stream's batches.
     """
-    made: list[Folder] = []
-    token = _made_in_scope.set(made)
-    try:
+    with ExitStack() as scope:
+        scope.callback(_at_end_of_scope.reset, _at_end_of_scope.set(scope))
         yield
-    finally:
-        _made_in_scope.reset(token)
-        for folder in made:
-            folder.remove()
+
+
+class _ScratchFolder(Folder):
+    """A folder under a fresh name of its own making, the only kind that is ever removed."""
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        super().__init__(spark, new_folder(spark, purpose))
+
+    def remove(self) -> None:
+        self._fs.delete(self._path, True)

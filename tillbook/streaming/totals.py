@@ -25,17 +25,22 @@ class LiveProfitAggregate(StreamJob):
         super().__init__(customers.sparkSession, folder)
         self._details = customers, products
         self._aggregate = IncrementalAggregate(self.spark, f"{folder}/profit_aggregate")
+        if self._aggregate.has_batch(0):
+            self._register()
 
     def prepare(self, arriving: DataFrame) -> DataFrame:
         return clean_lines(arriving).select("OrderDate", "CustomerID", "ProductID", "Profit")
 
     def take(self, rows: DataFrame, batch: int) -> None:
         self._aggregate.apply(batch, aggregate_profit(with_details(rows, *self._details)))
-        register(self.read(), "live_profit_aggregate")
+        self._register()
 
     def read(self) -> DataFrame:
         return self._aggregate.read().drop("LastBatch")
 
+    def _register(self) -> None:
+        register(self.read(), "live_profit_aggregate")
+
 
 class DailyProfit(StreamJob):
     """Lines and profit per order date, apart for the lines that came after the day's books closed.
