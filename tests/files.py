@@ -168,7 +168,7 @@ def _orders(name: str, text: str) -> list[dict] | None:
 
 
 def _products(text: str) -> list[dict] | None:
-    header, *rows = csv.reader(re.split(r"\r?\n", text.removeprefix("﻿")))
+    header, *rows = csv.reader(re.split(r"\r?\n", text.removeprefix("\ufeff")))
     if not set(REQUIRED_PRODUCT_HEADERS) <= set(header):
         return None
     return [{name: field for name, field in zip(header, row) if field} for row in rows if row]

@@ -145,7 +145,7 @@ def odd_shop(seed: int = 7) -> dict[str, list[dict]]:
         }
 
     def state() -> dict:
-        names = "Ann", "Anna", "ann ", "Bob", "Rob", "Zoë", "Zoë", "\U00020000", "Ａ"
+        names = "Ann", "Anna", "ann ", "Bob", "Rob", "Zoë", "Zoe\u0308", "\U00020000", "Ａ"
         return {
             "customer_name": mostly(rng.choice(names), None, "", "4 2"),
             "country": mostly("Norland", "norland", "Sudmark", None),

@@ -1,5 +1,8 @@
 """Every job that has an SQL statement returns what DuckDB makes of that statement."""
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from tests.comparison import assert_matches_sql
@@ -8,21 +11,40 @@ from tillbook.specs import spec_sql
 
 JOBS = all_jobs()
 WITH_SQL = [name for name, job in JOBS.items() if spec_sql(job)]
-
-
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_on_the_sample_shop(spark, sample_dir, name):
-    assert_matches_sql(JOBS[name], spark, sample_dir)
-
-
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_on_odd_rows_planned_as_if_large(spark, no_broadcast, no_coalescing, odd_dir, name):
-    assert_matches_sql(JOBS[name], spark, odd_dir)
-
-
-@pytest.mark.parametrize("name", JOBS)
-def test_on_empty_tables(spark, empty_dir, name):
-    if name in WITH_SQL:
-        assert_matches_sql(JOBS[name], spark, empty_dir)
-    else:
-        assert JOBS[name](spark, empty_dir).collect() == []
+CASES = [(shop, name) for shop in ("sample", "odd") for name in WITH_SQL]
+CASES += [("empty", name) for name in JOBS]
+
+# The odd shop has hot keys, and is planned like one too large for broadcasts and single tasks.
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, sample_dir, odd_dir, empty_dir) -> Iterator[dict[tuple, Future]]:
+    """The selected cases, running a few at a time, since one small job leaves most cores idle."""
+    folders = {"sample": sample_dir, "odd": odd_dir, "empty": empty_dir}
+
+    def compare(shop: str, name: str) -> None:
+        session = spark.newSession()
+        if shop == "odd":
+            for setting in AS_IF_LARGE.items():
+                session.conf.set(*setting)
+        if name in WITH_SQL:
+            assert_matches_sql(JOBS[name], session, folders[shop])
+        else:
+            assert JOBS[name](session, folders[shop]).collect() == []
+
+    # PySpark sets up callbacks on the first foreachBatch, which two threads must not do at once.
+    spark.readStream.format("rate").load().writeStream.foreachBatch(print)
+    tests = [test for test in request.session.items if test.module is request.module]
+    cases = [(test.callspec.params["shop"], test.callspec.params["name"]) for test in tests]
+    pool = ThreadPoolExecutor(4)
+    yield {case: pool.submit(compare, *case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize(("shop", "name"), CASES)
+def test_job_matches_its_statement(comparisons, shop, name):
+    comparisons[shop, name].result()

@@ -95,7 +95,7 @@ def test_a_total_that_is_too_large_fails(spark, amounts):
 
 
 def test_plain_name_keeps_only_letters(spark):
-    forms = {"Zoë O'Neil 3": "zoeoneil", "Zoë": "zoe", "Иван-2": "иван", "42": ""}
+    forms = {"Zoë O'Neil 3": "zoeoneil", "Zoe\u0308": "zoe", "Иван-2": "иван", "42": ""}
     assert_maps(spark, text.plain_name, forms | {None: None})
 
 

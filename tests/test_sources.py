@@ -128,7 +128,7 @@ def test_an_order_file_loads_whole_or_not_at_all(spark, location, caplog):
 def test_each_product_file_is_read_under_its_own_header(spark, location):
     files = {
         "plain.csv": f'{CSV_HEADER},Name\n0012, Home ,"Desk, ""Big""",12" wide\n\nP2,""\n,,,,x\n',
-        "reordered.csv": '﻿Category,"Sub-Category",Product ID\r\nToys,Kites,P3\r\n',
+        "reordered.csv": '\ufeffCategory,"Sub-Category",Product ID\r\nToys,Kites,P3\r\n',
         "header-only.csv": CSV_HEADER,
         "header-again.csv": f"{CSV_HEADER}\n{CSV_HEADER}",
         "misspelt.csv": "Product ID,category,Sub-Category\nP4,Toys,Kites\n",
@@ -192,7 +192,7 @@ def test_files_are_named_by_their_path_below_the_location(spark, tmp_path):
 @pytest.mark.parametrize("shared", [True, False])
 def test_workbook_text_survives_a_round_trip(spark, location, shared):
     rows = [
-        ("007", " Zoë  <&> ", None, "Private"),
+        ("007", " Zoe\u0308  <&> ", None, "Private"),
         ("C2", "two\nlines", "Норланд", None),
         ("C2", "two\nlines", "Норланд", None),
         (None, "x" * 30_000, None, None),

@@ -11,73 +11,123 @@ from tillbook.sources.delivered import Shop
 
 
 def profit_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profit with subtotals down year, category and sub-category, and a grand total."""
+    """Profit with subtotals down year, category and sub-category, and a grand total.
+
+    ``Depth`` is the number of columns grouped by, which tells a subtotal from a null label.
+    """
     enriched = with_year(_enriched(spark, data_dir))
     return as_doubles(breakdowns.subtotals(enriched, ["Year", "Category", "SubCategory"]))
 
 
 def profit_cube_country_segment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profit, orders and customers for every combination of year, country and segment."""
+    """Profit, orders and customers for every combination of year, country and segment.
+
+    ``GroupedBy`` names the columns of a row's combination, or is 'total'. Orders and customers are
+    exact distinct counts, which a reader could not get by adding up finer rows.
+    """
     enriched = with_year(_enriched(spark, data_dir))
     return as_doubles(breakdowns.market_cube(enriched, ["Year", "Country", "Segment"]))
 
 
 def subcategory_year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each sub-category's profit beside that of the year before."""
+    """Each sub-category's profit beside that of the year before.
+
+    ``Growth`` is the change over the size of the prior profit, so a shrinking loss is growth. It is
+    null without a prior profit. Lines without a valid date are left out.
+    """
     enriched = _enriched(spark, data_dir)
     return as_doubles(breakdowns.year_over_year(enriched, ["Category", "SubCategory"]))
 
 
 def margin_by_discount(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Revenue, margin and loss-making lines per category and depth of discount."""
+    """Revenue, margin and loss-making lines per category and depth of discount.
+
+    Shows which discounts stop paying. The bands are 'none', 'low' (up to 20%), 'medium' (up to 40%)
+    and 'high'. Returns and lines that lack a price, discount or profit are left out.
+    """
     return as_doubles(breakdowns.margin_by_band(_enriched(spark, data_dir)))
 
 
 def shipping_lead_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Days from order to shipping per year and ship mode, with exact percentiles."""
+    """Days from order to shipping per year and ship mode, with exact percentiles.
+
+    Lines with an invalid date, or shipped before they were ordered, are left out. A percentile is a
+    lead time that occurred, not an interpolated one.
+    """
     return breakdowns.lead_times(Shop(spark, data_dir).lines())
 
 
 def customer_profit_pareto(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All customers ranked by profit, with the share of the total that the best ones bring."""
+    """All customers ranked by profit, with the share of the total that the best ones bring.
+
+    Shows how much the shop depends on a few accounts. Customers of equal profit share a rank, and
+    the share passes 1 before the loss-making ones bring it back.
+    """
     return as_doubles(customers.pareto(_enriched(spark, data_dir)))
 
 
 def customer_trailing_profit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each customer's daily, trailing 90-day and year-to-date profit."""
+    """Each customer's daily, trailing 90-day and year-to-date profit.
+
+    One row for each day on which a customer ordered, with the days since their previous order, to
+    see who is growing and who is drifting away.
+    """
     return as_doubles(customers.trailing_profit(Shop(spark, data_dir).lines()))
 
 
 def customer_cohort_profit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Retention and profit of customers by the month of their first order."""
+    """Retention and profit of customers by the month of their first order.
+
+    One row per ``CohortMonth`` and number of ``MonthsSince``. ``Retention`` is the share of the
+    cohort that ordered in that month.
+    """
     return as_doubles(customers.cohorts(Shop(spark, data_dir).lines()))
 
 
 def top_products_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten most and ten least profitable products of each category and year."""
+    """The ten most and ten least profitable products of each category and year.
+
+    ``Side`` is 'best' or 'worst', and ``Place`` counts from 1 in each list. These are the products
+    to promote, and those to reprice or drop.
+    """
     return as_doubles(products.best_and_worst(_enriched(spark, data_dir)))
 
 
 def dormant_products(
     spark: SparkSession, data_dir: str, since: date = date(2024, 1, 1)
 ) -> DataFrame:
-    """Catalogue products without a recent order, including those that never sold."""
+    """Catalogue products without a recent order, including those that never sold.
+
+    These are the candidates for delisting. Each comes with all its lines, its last order date and
+    its profit; recent means on or after ``since``.
+    """
     shop = Shop(spark, data_dir)
     return as_doubles(products.dormant(shop.lines(), shop.products(), since))
 
 
 def product_pair_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Products that are ordered together, and how much more often than by chance."""
+    """Products that are ordered together, and how much more often than by chance.
+
+    Lists the pairs that share at least three orders. A ``Lift`` of 1 is what chance would give, and
+    a high one suggests showing the two side by side.
+    """
     return baskets.Baskets.of(Shop(spark, data_dir).lines()).frequent_pairs()
 
 
 def product_copurchase_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How central each product is in the network of products ordered together."""
+    """How central each product is in the network of products ordered together.
+
+    ``Score`` is the PageRank after twenty iterations, with links weighted by shared orders. A
+    central product draws others into the basket. Products only ever ordered alone have no row.
+    """
     return centrality.copurchase_rank(baskets.Baskets.of(Shop(spark, data_dir).lines()))
 
 
 def frequent_subcategory_sets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All combinations of sub-categories that often share an order, as candidates for bundles."""
+    """All combinations of sub-categories that often share an order, as candidates for bundles.
+
+    Often means in at least 0.2% of the orders and in at least five. ``Support`` is that share.
+    """
     shop = Shop(spark, data_dir)
     return baskets.frequent_subcategories(shop.lines(), shop.products())
 

@@ -18,23 +18,39 @@ HEAVY_SHARE = 0.0045
 def approx_active_customers(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
-    """Distinct ordering customers per month, year and overall, from stored monthly summaries."""
+    """Distinct ordering customers per month, year and overall, from stored monthly summaries.
+
+    Distinct counts cannot be added, but the summaries can be merged, so no period needs another
+    look at the lines. ``Lines`` is exact; ``Customers`` is typically within 1%.
+    """
     summaries = Table(spark, target or new_folder(spark, "monthly-customers"))
     summaries.replace(sketches.monthly_customers(Shop(spark, data_dir).lines()))
     return sketches.active_customers(summaries.read())
 
 
 def approx_profit_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The spread of line profit in each category, from heavy losses to top earners."""
+    """The spread of line profit in each category, from heavy losses to top earners.
+
+    For each of ``PERCENTILES``, the profit of an actual line whose rank is within about 0.1
+    percentage points of it. Nothing is sorted.
+    """
     enriched = with_details(*Shop(spark, data_dir).sales())
     return sketches.profit_percentiles(enriched, "Category", PERCENTILES)
 
 
 def approx_heavy_join_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The customers and products that dominate the order lines."""
+    """The customers and products that dominate the order lines.
+
+    Lists every id on 0.5% of the lines or more, and none on less than 0.4%. These are the keys that
+    skew joins and averages. ``Lines`` is off by at most 0.1% of ``TotalLines``.
+    """
     return sketches.heavy_ids(by_side(Shop(spark, data_dir).lines()), HEAVY_SHARE)
 
 
 def approx_customer_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many customers each two sub-categories have in common, for cross-selling."""
+    """How many customers each two sub-categories have in common, for cross-selling.
+
+    ``SharedCustomers`` bought from both and ``EitherCustomers`` from at least one. Each is
+    typically off by less than 1% of the latter.
+    """
     return sketches.customer_overlap(with_details(*Shop(spark, data_dir).sales()), "SubCategory")

@@ -13,7 +13,11 @@ from tillbook.storage.workspace import new_folder
 
 
 def latest_order_lines(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """One current version of each order line that the source has delivered several times."""
+    """One current version of each order line that the source has delivered several times.
+
+    The last delivery of a row id is kept unchanged, with the number of its ``deliveries``. Lines
+    without a row id cannot be matched, and are stored apart.
+    """
     latest, _ = orders.keep_latest_deliveries(
         Shop(spark, data_dir).read("order_lines"), target or new_folder(spark, "latest-lines")
     )
@@ -23,7 +27,11 @@ def latest_order_lines(spark: SparkSession, data_dir: str, target: str | None =
 def merge_order_corrections(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
-    """The stored order table after merging the log of updated, added and withdrawn lines."""
+    """The stored order table after merging the log of updated, added and withdrawn lines.
+
+    Only the latest correction of a row id counts, by time and then by log number. It replaces all
+    lines of that id and is marked ``corrected``. Merging a log again changes nothing.
+    """
     shop, target = Shop(spark, data_dir), target or new_folder(spark, "orders")
     table = orders.OrderTable.create(shop.read("order_lines"), target)
     table.merge(shop.read("order_corrections"))
@@ -33,7 +41,11 @@ def merge_order_corrections(
 def incremental_profit_refresh(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
-    """The stored profit aggregate after taking in each year's arrivals as a batch."""
+    """The stored profit aggregate after taking in each year's arrivals as a batch.
+
+    Late lines add to the earlier years they belong to, so the result equals a full rebuild.
+    ``LastBatch`` is the latest arrival year in a group. Batches that are already in are skipped.
+    """
     stored = aggregate.IncrementalAggregate(spark, target or new_folder(spark, "profit-aggregate"))
     stored.catch_up(*Shop(spark, data_dir).sales())
     return as_doubles(stored.read())
@@ -42,7 +54,11 @@ def incremental_profit_refresh(
 def backfill_profit_year(
     spark: SparkSession, data_dir: str, target: str | None = None, year: int = 2023
 ) -> DataFrame:
-    """The stored profit aggregate after rebuilding one year from the corrected lines."""
+    """The stored profit aggregate after rebuilding one year from the corrected lines.
+
+    A new ``target`` first gets the aggregate of the uncorrected lines. Then ``year`` alone is
+    replaced, so that the years which have been closed stay as they were reported.
+    """
     shop = Shop(spark, data_dir)
     sales = shop.sales()
     table = aggregate.open_yearly_aggregate(sales, target or new_folder(spark, "profit-aggregate"))
@@ -52,7 +68,11 @@ def backfill_profit_year(
 
 
 def profit_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How the order corrections change the profit already reported per year and category."""
+    """How the order corrections change the profit already reported per year and category.
+
+    Gives ``ProfitBefore``, ``ProfitAfter`` and their ``Difference`` for every group, changed or
+    not, to decide which years need a backfill.
+    """
     shop = Shop(spark, data_dir)
     restated = aggregate.restate_profit(
         shop.read("order_lines"), shop.read("order_corrections"), shop.customers(), shop.products()
@@ -63,7 +83,11 @@ def profit_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_customer_updates(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
-    """The stored customer table, one current row per id, after upserting the change log."""
+    """The stored customer table, one current row per id, after upserting the change log.
+
+    A customer's latest update replaces name, country and segment, nulls included. ``Outcome`` is
+    'kept', 'updated' or 'inserted'. Applying a log again changes nothing.
+    """
     shop, target = Shop(spark, data_dir), target or new_folder(spark, "customers")
     table = customers.open_customer_table(shop.customers(), target)
     customers.upsert_customers(table, shop.customer_updates())
@@ -71,7 +95,11 @@ def merge_customer_updates(
 
 
 def customer_history(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Store and return every version of each customer with the period in which it was valid."""
+    """Store and return every version of each customer with the period in which it was valid.
+
+    A version holds from ``ValidFrom`` until just before ``ValidTo``; null means without end on that
+    side. An update that changes nothing opens no version.
+    """
     shop = Shop(spark, data_dir)
     table = Table(spark, target or new_folder(spark, "customer-history"))
     table.replace(customers.history(shop.customers(), shop.customer_updates()))
@@ -79,7 +107,11 @@ def customer_history(spark: SparkSession, data_dir: str, target: str | None = No
 
 
 def profit_by_segment_as_of_order(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Yearly profit by the segment each customer was in when ordering."""
+    """Yearly profit by the segment each customer was in when ordering.
+
+    The segment is the one in force at the midnight that begins the order date, so that a later
+    change does not move old profit. Every order line counts once.
+    """
     shop = Shop(spark, data_dir)
     return as_doubles(
         customers.profit_by_segment_as_of(shop.lines(), shop.customers(), shop.customer_updates())

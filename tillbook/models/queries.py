@@ -15,19 +15,31 @@ CUTOFF = date(2024, 1, 1)
 
 
 def loss_line_classifier(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
-    """The probability that each later order line loses money, beside whether it did."""
+    """The probability that each later order line loses money, beside whether it did.
+
+    Meant for questioning a discount before the order ships. A logistic regression learns from the
+    lines before ``cutoff``, and its error on the others is logged.
+    """
     shop = Shop(spark, data_dir)
     return line_profit.predict_losses(shop.lines(), shop.products(), cutoff).lines
 
 
 def line_profit_regression(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
-    """The estimated profit of each later order line, to fill gaps and question odd profits."""
+    """The estimated profit of each later order line, to fill gaps and question odd profits.
+
+    A linear model of the margin learns from the lines before ``cutoff``, and its error on the
+    others is logged. A line gets an estimate even if its price or product is unknown.
+    """
     shop = Shop(spark, data_dir)
     return line_profit.predict_profits(shop.lines(), shop.products(), cutoff).lines
 
 
 def break_even_discount(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each sub-category, how margin falls with discount and where profit ends."""
+    """For each sub-category, how margin falls with discount and where profit ends.
+
+    ``Intercept`` and ``Slope`` are the least-squares line of margin on discount.
+    ``BreakEvenDiscount``, where it reaches zero, is the most that sales should grant.
+    """
     shop = Shop(spark, data_dir)
     return discounts.break_even(shop.lines(), shop.products())
 
@@ -35,19 +47,30 @@ def break_even_discount(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_profit_forecast(
     spark: SparkSession, data_dir: str, year: int = CUTOFF.year
 ) -> DataFrame:
-    """Each category's monthly profit forecast a year ahead, beside what happened."""
+    """Each category's monthly profit forecast a year ahead, beside what happened.
+
+    The forecast for ``year`` continues the trend and the seasons of the four years before it, and
+    never sees that year's own orders.
+    """
     return as_doubles(forecast.forecast_year(with_details(*Shop(spark, data_dir).sales()), year))
 
 
 def customer_value_clusters(
     spark: SparkSession, data_dir: str, as_of: date = date(2025, 1, 1)
 ) -> DataFrame:
-    """Customers in five segments by recency, frequency and profit."""
+    """Customers in five segments by recency, frequency and profit.
+
+    The segments come from k-means and are meant for addressing customers differently. Their numbers
+    carry no order. Recency is counted back from ``as_of``.
+    """
     return as_doubles(segments.value_clusters(Shop(spark, data_dir).lines(), as_of))
 
 
 def product_recommendations(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
-    """For each customer, ten products that they have not ordered yet, best first."""
+    """For each customer, ten products that they have not ordered yet, best first.
+
+    Only orders before ``cutoff`` are used, so that the later ones can show how good the lists are.
+    """
     return recommendations.recommend(Shop(spark, data_dir).lines(), cutoff)
 
 

@@ -20,26 +20,41 @@ LOSSES_BY_COUNTRY = """
 
 
 def profit_reports_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the whole job on the archived files; the four reports, each by descending profit."""
+    """Run the whole job on the archived files; the four reports, each by descending profit.
+
+    ``Report`` is 'year', 'year_category', 'customer' or 'customer_year', and the columns by which a
+    report does not group are null. Unsound files are logged and add nothing. The seven stage tables
+    stay registered for further questions.
+    """
     return job.run_job(spark, *Shop(spark, data_dir).archives()).all_reports()
 
 
 def enriched_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every customer row, reduced to id, name, country and segment."""
+    """Every customer row, reduced to id, name, country and segment.
+
+    Registered as ``enriched_customers``. Nothing is cleaned, and repeated or null ids stay.
+    """
     catalog.register(Shop(spark, data_dir).raw_customers(), "raw_customers")
     catalog.register(stages.enrich_customers(spark.table("raw_customers")), "enriched_customers")
     return spark.table("enriched_customers")
 
 
 def enriched_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every product row, reduced to id, category and sub-category."""
+    """Every product row, reduced to id, category and sub-category.
+
+    Registered as ``enriched_products``. Nothing is cleaned, and repeated or null ids stay.
+    """
     catalog.register(Shop(spark, data_dir).raw_products(), "raw_products")
     catalog.register(stages.enrich_products(spark.table("raw_products")), "enriched_products")
     return spark.table("enriched_products")
 
 
 def enriched_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Order lines with their customer and product details and their profit in cents."""
+    """Order lines with their customer and product details and their profit in cents.
+
+    Registered as ``enriched_orders``. A line comes once for each customer row and product row of
+    its ids, so not at all if either is unknown. A bad date or price removes no line.
+    """
     _build(spark, data_dir)
     return spark.table("enriched_orders")
 
@@ -50,13 +65,20 @@ def enriched_orders_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def profit_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total profit by year, category, sub-category and customer name."""
+    """Total profit by year, category, sub-category and customer name.
+
+    Registered as ``profit_aggregate``, the table from which all four reports are answered.
+    ``TotalProfit`` is null for a group in which no line has a profit.
+    """
     _build(spark, data_dir)
     return catalog.run_query(spark, "SELECT * FROM profit_aggregate")
 
 
 def profit_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profit per year, best year first."""
+    """Profit per year, best year first.
+
+    Lines without a valid order date form the null year, so that the report has all the profit.
+    """
     return job.checked_report(_build(spark, data_dir), "year")
 
 
@@ -66,7 +88,10 @@ def profit_by_year_category(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def profit_by_customer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profit per customer name, highest first."""
+    """Profit per customer name, highest first.
+
+    Ids that share a name are merged; names that differ in case, spaces or Unicode form are not.
+    """
     return job.checked_report(_build(spark, data_dir), "customer")
 
 
@@ -76,18 +101,30 @@ def profit_by_customer_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def report_top20(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The twenty most profitable rows of each report."""
+    """The twenty most profitable rows of each report.
+
+    This is the page that a reader sees. ``Place`` counts from 1 within each ``Report``, and rows of
+    equal profit go by their grouping columns, nulls last.
+    """
     return as_doubles(reports.top_rows(_build(spark, data_dir)))
 
 
 def stage_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number of rows of every stage and report."""
+    """The number of rows of every stage and report.
+
+    Comparing neighbouring stages shows where a run loses or multiplies data.
+    """
     _build(spark, data_dir)
     return checks.row_counts(spark)
 
 
 def reset_and_check_stages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Acceptance run: every check after dropping the stages, and again after building them."""
+    """Acceptance run: every check after dropping the stages, and again after building them.
+
+    The checks are that each stage exists, that the aggregate can be queried and that no report is
+    empty. All should fail in the first ``Phase``, which proves that a pass in the second is no
+    leftover of an earlier run.
+    """
     job.reset(spark)
     outcomes = [("after_reset", *check) for check in checks.run_checks(spark)]
     _build(spark, data_dir, store_aggregate=True)
@@ -99,7 +136,11 @@ def reset_and_check_stages(spark: SparkSession, data_dir: str) -> DataFrame:
 def adhoc_sql_over_views(
     spark: SparkSession, data_dir: str, statement: str = LOSSES_BY_COUNTRY
 ) -> DataFrame:
-    """Build the seven named tables and answer a SQL query over them, after checking it."""
+    """Build the seven named tables and answer a SQL query over them, after checking it.
+
+    A statement that is not a query, or names something that does not exist, raises ``InvalidQuery``
+    and is not run. The default one asks in which countries and categories losses are made.
+    """
     _build(spark, data_dir)
     return catalog.run_query(spark, statement)
 

@@ -24,7 +24,12 @@ LABELS = {
 def order_line_quarantine(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
-    """Store accepted and quarantined order lines in ``target``; the latter, with their reasons."""
+    """Store accepted and quarantined order lines in ``target``; the latter, with their reasons.
+
+    A line is quarantined for a missing id or profit, an invalid date, shipping before the order, or
+    an unreadable price. Both parts are registered, as ``accepted_order_lines`` and
+    ``quarantined_order_lines``, and together they are exactly the input.
+    """
     accepted, quarantined = quarantine.screen(
         Shop(spark, data_dir).read("order_lines"), target or new_folder(spark, "screened-lines")
     )
@@ -35,74 +40,124 @@ def order_line_quarantine(
 
 
 def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nulls, blanks, padding, distinct values and lengths of each text column of the raw tables."""
+    """Nulls, blanks, padding, distinct values and lengths of each text column of the raw tables.
+
+    Look at it before trusting a column as a key or label. All counts are exact.
+    """
     shop = Shop(spark, data_dir)
     tables = "order_lines", "customer_rows", "product_rows"
     return profile.profile_text_columns({table: shop.read(table) for table in tables})
 
 
 def stray_label_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Labels whose case or padding splits a report's group in two, with their usual spelling."""
+    """Labels whose case or padding splits a report's group in two, with their usual spelling.
+
+    The reports compare text exactly, so 'home' and 'Home ' are listed apart from 'Home'. This is
+    the list from which to correct the source.
+    """
     shop = Shop(spark, data_dir)
     labels = {table: shop.read(table).select(columns) for table, columns in LABELS.items()}
     return profile.stray_spellings(labels)
 
 
 def unmatched_order_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The customer and product ids that enrichment drops, the profit lost and a likely repair."""
+    """The customer and product ids that enrichment drops, the profit lost and a likely repair.
+
+    One row per ``Side`` and ``Id``, the null id included. ``NearMatch`` is a known id that differs
+    only in case or padding. A line with two unknown ids counts on both sides.
+    """
     return as_doubles(keys.unmatched_keys(*Shop(spark, data_dir).sales()))
 
 
 def repeated_dimension_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Repeated customer and product ids, and how many extra order rows each causes."""
+    """Repeated customer and product ids, and how many extra order rows each causes.
+
+    ``Copies`` counts an id's rows and ``Variants`` its different contents. An id with one variant
+    can simply be deduplicated; with more, someone has to choose.
+    """
     return keys.repeated_keys(*Shop(spark, data_dir).sales())
 
 
 def profit_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bridge from source profit to reported profit per year, checked against the report."""
+    """The bridge from source profit to reported profit per year, checked against the report.
+
+    For lines and for profit alike, source minus dropped plus extra equals reported. This explains
+    why the reports differ from the tills. The job fails if the yearly report does not agree.
+    """
     sales = Shop(spark, data_dir).sales()
     yearly_report = profit_report(aggregate_profit(with_details(*sales)), "year")
     return as_doubles(keys.checked_against_report(keys.profit_bridge(*sales), yearly_report))
 
 
 def profit_aggregate_lossless(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The profit aggregate with each line counted once, despite unknown or repeated ids."""
+    """The profit aggregate with each line counted once, despite unknown or repeated ids.
+
+    Unknown ids get null labels and repeated ones their first in text order, so ``Lines`` adds up to
+    the number of order lines.
+    """
     return as_doubles(keys.lossless_aggregate(*Shop(spark, data_dir).sales()))
 
 
 def shared_customer_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The names under which the reports merge several customers, with the profit split by id."""
+    """The names under which the reports merge several customers, with the profit split by id.
+
+    ``Customers`` counts the ordering ids of a name, and ``NameProfit`` is what the report shows for
+    it.
+    """
     return as_doubles(names.shared_names(with_details(*Shop(spark, data_dir).sales())))
 
 
 def similar_customer_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Spellings of one name that the reports would list as different customers."""
+    """Spellings of one name that the reports would list as different customers.
+
+    Names are compared by their letters alone, without case or accents. Every pair with the same
+    letters (``Distance`` 0) or one letter added, dropped or changed (1) is listed.
+    """
     return names.similar_names(Shop(spark, data_dir).customers())
 
 
 def customer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each account with the person behind it and that person's profit."""
+    """Each account with the person behind it and that person's profit.
+
+    Accounts belong to one person if a chain of shared emails or phones connects them; fillers such
+    as 'none' connect nothing. ``PersonID`` is the person's smallest account id.
+    """
     shop = Shop(spark, data_dir)
     return as_doubles(identity.profit_by_person(shop.customers("Email", "Phone"), shop.lines()))
 
 
 def order_header_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Orders whose lines disagree on customer, order date or ship mode."""
+    """Orders whose lines disagree on customer, order date or ship mode.
+
+    Each comes with its number of different values of the three, null counting as one. Such an order
+    is split over several groups of a report.
+    """
     return deliveries.header_conflicts(Shop(spark, data_dir).lines())
 
 
 def row_id_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Runs of source line numbers that never arrived."""
+    """Runs of source line numbers that never arrived.
+
+    Each run lies between two numbers that did arrive, and points to a lost delivery.
+    """
     return deliveries.missing_row_ids(Shop(spark, data_dir).lines())
 
 
 def resent_order_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Order files that were sent again under a new name, and the profit they count twice."""
+    """Order files that were sent again under a new name, and the profit they count twice.
+
+    Of files with the same text, the one received first is the original. Copies that add no records
+    are left out.
+    """
     return as_doubles(deliveries.resent_files(spark, Shop(spark, data_dir).archives().orders))
 
 
 def order_audit_sample(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
-    """A repeatable, weighted 1% sample of order lines that covers every year and ship mode."""
+    """A repeatable, weighted 1% sample of order lines that covers every year and ship mode.
+
+    Each year and ship mode gives a hundredth of its lines, rounded up. ``Weight`` is the number of
+    lines that a sampled one stands for. The same rows and ``seed`` give the same sample.
+    """
     strata = "Year", "ShipMode"
     lines = with_year(Shop(spark, data_dir).lines())
     audited = lines.select(*strata, "RowID", "OrderID", "ReceivedAt", "Profit")

@@ -48,4 +48,4 @@ def csv_fields(line: Column) -> Column:
 
 
 def _header_fields(first_line: Column) -> Column:
-    return csv_fields(F.ltrim(first_line, F.lit("\N{BYTE ORDER MARK}")))
+    return csv_fields(F.regexp_replace(first_line, "^\N{BYTE ORDER MARK}", ""))

@@ -14,7 +14,11 @@ from tillbook.sources.sheets import cell, column_types
 
 
 def raw_tables_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load all three sources; per file, whether it loaded and how many records it added."""
+    """Load all three sources; per file, whether it loaded and how many records it added.
+
+    Registers ``raw_orders``, ``raw_customers`` and ``raw_products``. The ``Records`` of a
+    ``Source`` add up to the rows of its table, so every row can be traced to a delivery.
+    """
     return raw_tables.register_files(spark, *Shop(spark, data_dir).archives()).drop("Reason")
 
 
@@ -25,20 +29,32 @@ def refused_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def raw_orders_from_json(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The records of all sound order files, typed and cleaned."""
+    """The records of all sound order files, typed and cleaned.
+
+    Registered as ``raw_orders``. Missing fields and invalid dates are null, further fields are
+    ignored, and repeated records stay. One unreadable number or price refuses its whole file.
+    """
     load = raw_tables.register_order_files(spark, Shop(spark, data_dir).archives().orders)
     return with_reporting_names(load.records())
 
 
 def raw_customers_from_xlsx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows of all sound customer workbooks, as text."""
+    """The rows of all sound customer workbooks, as text.
+
+    Registered as ``raw_customers``. Only the first tab counts, and its first row names the columns.
+    Empty cells are null, empty rows are skipped, and a whole number is given as its digits.
+    """
     load = raw_tables.register_customer_files(spark, Shop(spark, data_dir).archives().customers)
     cells = [cell(header).alias(header) for header in (*CUSTOMER_HEADERS.values(), "Postal Code")]
     return with_reporting_names(load.records().select("FileName", *cells))
 
 
 def raw_products_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The records of all sound product files, with the list price as a number."""
+    """The records of all sound product files, with the list price as a number.
+
+    Registered as ``raw_products``, which has a column for every header of any file. Empty or
+    missing fields are null and surplus ones are ignored.
+    """
     load = raw_tables.register_product_files(spark, Shop(spark, data_dir).archives().products)
     cells = [cell(header).alias(header) for header in (*PRODUCT_HEADERS.values(), "List Price")]
     products = with_reporting_names(load.records().select("FileName", *cells))
@@ -46,7 +62,11 @@ def raw_products_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def raw_orders_cleaned(spark: SparkSession, data_dir: str, *, strict: bool = False) -> DataFrame:
-    """Delivered order lines in the order schema. An unreadable price is flagged, or fails it."""
+    """Delivered order lines in the order schema. An unreadable price is flagged, or fails it.
+
+    Registered as ``raw_orders``. Dates are read day first and are null unless valid. An unreadable
+    price becomes null and sets ``BadPrice``; with ``strict`` it raises ``ValueError`` instead.
+    """
     orders = conform_orders(Shop(spark, data_dir).read("order_lines"), strict=strict)
     orders = orders.drop("received_at")
     register(orders, "raw_orders")
@@ -54,22 +74,36 @@ def raw_orders_cleaned(spark: SparkSession, data_dir: str, *, strict: bool = Fal
 
 
 def product_csv_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The type of each column of the product files, judged from all of its values."""
+    """The type of each column of the product files, judged from all of its values.
+
+    ``InferredType`` is the first of int, bigint, double, boolean and string that fits every filled
+    field of every sound file, so that one odd value in the last file cannot break a typed load.
+    """
     return column_types(load_products(spark, Shop(spark, data_dir).archives().products))
 
 
 def typed_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The product files as one table, every column under its inferred type."""
+    """The product files as one table, every column under its inferred type.
+
+    The types are those of ``product_csv_type_inference``. Ids that are all digits become numbers.
+    """
     load = load_products(spark, Shop(spark, data_dir).archives().products)
     return product_table(load, infer_types=True)
 
 
 def workbook_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The type of each column of the customer workbooks, judged from all of its cells."""
+    """The type of each column of the customer workbooks, judged from all of its cells.
+
+    A cell's type is the one it is stored with, so digits in a text cell count as text. A column
+    that mixes types with no common one, such as postal codes, is a string.
+    """
     return column_types(load_customers(spark, Shop(spark, data_dir).archives().customers))
 
 
 def workbook_type_inference(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The customer workbooks as one table, every column under its inferred type."""
+    """The customer workbooks as one table, every column under its inferred type.
+
+    The types are those of ``workbook_column_types``, so no value is lost in the conversion.
+    """
     load = load_customers(spark, Shop(spark, data_dir).archives().customers)
     return customer_table(load, infer_types=True)

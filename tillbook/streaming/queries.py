@@ -18,7 +18,11 @@ from tillbook.streaming.job import arrivals, order_file_arrivals
 def stream_order_file_ingest(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
-    """Load order files as they arrive; per file and year, the records, prices and profit stored."""
+    """Load order files as they arrive; per file and year, the records, prices and profit stored.
+
+    Each sound file is appended to the raw order table exactly once. An unsound one goes to a table
+    of refused files and does not stop the stream.
+    """
     location = Shop(spark, data_dir).archives().orders
     job = tables.OrderFileIngest(spark, target or new_folder(spark, "order-ingest"))
     stored = job.catch_up(order_file_arrivals(spark, location))
@@ -35,7 +39,10 @@ def stream_order_file_ingest(
 def stream_enriched_orders(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
-    """Enrich order lines as they arrive; the enriched order table."""
+    """Enrich order lines as they arrive; the enriched order table.
+
+    Has the rows of ``enriched_orders``, each with the time at which it was received.
+    """
     shop, target = Shop(spark, data_dir), target or new_folder(spark, "enriched-feed")
     job = tables.EnrichedOrderFeed(shop.customers(), shop.products(), target)
     return job.catch_up(arrivals(shop, "order_lines"))
@@ -44,7 +51,11 @@ def stream_enriched_orders(
 def stream_dedup_order_lines(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
-    """Drop redelivered order lines from the stream; each distinct line once."""
+    """Drop redelivered order lines from the stream; each distinct line once.
+
+    Two lines are the same if all eleven source columns are, whenever they arrived. Without this, a
+    redelivery would count its profit twice.
+    """
     job = tables.FirstDeliveries(spark, target or new_folder(spark, "first-deliveries"))
     return job.catch_up(arrivals(Shop(spark, data_dir), "order_lines"))
 
@@ -52,7 +63,11 @@ def stream_dedup_order_lines(
 def stream_corrections_upsert(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
-    """Apply arriving corrections to the stored order table; its lines and profit per year."""
+    """Apply arriving corrections to the stored order table; its lines and profit per year.
+
+    The table begins as the order lines. A correction that arrives after a newer one neither
+    overwrites it nor brings a withdrawn line back.
+    """
     shop, target = Shop(spark, data_dir), target or new_folder(spark, "correction-feed")
     job = tables.CorrectionFeed(shop.read("order_lines"), target)
     stored = job.catch_up(arrivals(shop, "order_corrections"))
@@ -69,7 +84,11 @@ def stream_corrections_upsert(
 def stream_profit_aggregate(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
-    """The profit aggregate, kept up to date from a stream of order lines."""
+    """The profit aggregate, kept up to date from a stream of order lines.
+
+    Equals ``profit_aggregate`` of the lines so far, and is registered after every batch as
+    ``live_profit_aggregate``.
+    """
     shop, target = Shop(spark, data_dir), target or new_folder(spark, "live-aggregate")
     job = totals.LiveProfitAggregate(shop.customers(), shop.products(), target)
     return as_doubles(job.catch_up(arrivals(shop, "order_lines")))
@@ -78,7 +97,11 @@ def stream_profit_aggregate(
 def stream_daily_profit_late_lines(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
-    """Live daily profit, apart for the lines that arrive more than a week after their order."""
+    """Live daily profit, apart for the lines that arrive more than a week after their order.
+
+    By then the day's books have closed. Such lines are counted in columns of their own and are
+    stored whole for booking later.
+    """
     job = totals.DailyProfit(spark, target or new_folder(spark, "daily-profit"))
     return as_doubles(job.catch_up(arrivals(Shop(spark, data_dir), "order_lines")))
 
@@ -86,7 +109,11 @@ def stream_daily_profit_late_lines(
 def stream_sliding_profit(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
-    """Each category's incoming profit over seven days, advancing daily."""
+    """Each category's incoming profit over seven days, advancing daily.
+
+    Lines count by their arrival, each in the seven windows that cover it, which evens out the
+    weekly rhythm. Windows that are still open are included.
+    """
     shop, target = Shop(spark, data_dir), target or new_folder(spark, "sliding-profit")
     job = totals.SlidingProfit(shop.customers(), shop.products(), target)
     return as_doubles(job.catch_up(arrivals(shop, "order_lines")))
@@ -95,6 +122,10 @@ def stream_sliding_profit(
 def stream_customer_sessions(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
-    """Each customer's arriving order lines grouped into buying sessions, with their profit."""
+    """Each customer's arriving order lines grouped into buying sessions, with their profit.
+
+    A pause of more than thirty minutes begins a new session. A line that turns up out of order
+    still counts, and may join two sessions into one.
+    """
     job = totals.CustomerSessions(spark, target or new_folder(spark, "sessions"))
     return as_doubles(job.catch_up(arrivals(Shop(spark, data_dir), "order_lines")))
