@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import cents, line_totals, ratio, sums, total
+from tillbook.functions.parsing import day_first_date
 from tillbook.plans.stages import with_year
 
 # Each band and the greatest discount in it. Anything deeper is 'high'.
@@ -101,17 +102,22 @@ def margin_by_band(enriched: DataFrame) -> DataFrame:
     )
 
 
-def lead_times(lines: DataFrame) -> DataFrame:
+def lead_times(order_lines: DataFrame) -> DataFrame:
     """Days from order to shipping per year and ship mode, with exact median and 95th percentile.
 
+    Delivered lines are counted by their date texts, so that each pair of dates is parsed only once.
     Lead times are whole days, so the percentiles are read off a histogram and no lines are sorted.
     """
     keys, days, count = ("Year", "ShipMode"), F.col("Days"), F.col("count")
+    ordered, shipped = day_first_date("order_date"), day_first_date("ship_date")
     histogram = (
-        with_year(lines)
-        .groupBy(*keys, F.date_diff("ShipDate", "OrderDate").alias("Days"))
+        order_lines.groupBy("order_date", "ship_date", F.col("ship_mode").alias("ShipMode"))
         .count()
-        .where(days >= 0)
+        .withColumns({"Year": F.year(ordered), "Days": F.date_diff(shipped, ordered)})
+        .groupBy(*keys, days)
+        # As a plain filter, this would be moved down to the scan and parse every line after all.
+        .agg(F.sum(F.when(days >= 0, count)).alias("count"))
+        .where(count.isNotNull())
     )
     group = Window.partitionBy(*keys)
     shares = {"UpTo": F.sum(count).over(group.orderBy(days)), "All": F.sum(count).over(group)}

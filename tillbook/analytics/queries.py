@@ -54,7 +54,7 @@ def shipping_lead_times(spark: SparkSession, data_dir: str) -> DataFrame:
     Lines with an invalid date, or shipped before they were ordered, are left out. A percentile is a
     lead time that occurred, not an interpolated one.
     """
-    return breakdowns.lead_times(Shop(spark, data_dir).lines())
+    return breakdowns.lead_times(Shop(spark, data_dir).read("order_lines"))
 
 
 def customer_profit_pareto(spark: SparkSession, data_dir: str) -> DataFrame:

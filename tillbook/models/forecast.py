@@ -1,9 +1,13 @@
-"""Forecast each category's monthly profit as a straight trend times the shop's seasonal pattern."""
+"""Forecast each category's monthly profit as a straight trend times the shop's seasonal pattern.
+
+One category's months are too noisy to show a season, so that is taken from the whole shop, whose
+history is one number per month. Level and growth are each category's own and are fitted by Spark.
+"""
 
 from datetime import date
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import or_zero, total
@@ -15,50 +19,50 @@ _SEASON_REFINEMENTS = 10
 def forecast_year(enriched: DataFrame, year: int, training_years: int = 4) -> DataFrame:
     """``ActualProfit`` and ``ForecastProfit`` per category for each ``MonthStart`` of ``year``.
 
-    Only the ``training_years`` before it are learnt from. One category's months are too noisy to
-    show a season, so that is taken from the whole shop; level and growth are each category's own.
+    Only the ``training_years`` before it are learnt from, and only their categories are forecast.
     """
     months = 12 * training_years
-    month, profit = F.col("Month"), F.col("Profit")
-    index = (F.year("OrderDate") - (year - training_years)) * 12 + F.month("OrderDate") - 1
-    monthly = (
-        enriched.where(F.isnotnull("Category"))
-        .groupBy("Category", index.alias("Month"))
-        .agg(or_zero(total("Profit")).alias("Profit"))
-    )
-    monthly = materialize(monthly, "monthly-profit").where(month.between(0, months + 11))
-    is_past = month < months
-
-    shop = np.zeros(months)
-    for position, amount in monthly.where(is_past).groupBy(month).agg(F.sum(profit)).collect():
-        shop[position] = amount
-    season = _seasonal_factors(shop)
-    # Least squares is linear in the data, so a category's fit is two weighted sums of its months.
-    level, growth = (
-        F.sum(F.get(F.lit(weights.tolist()), month) * profit)
-        for weights in _trend_fit(season, months)
-    )
-    fitted = monthly.groupBy("Category").agg(
-        level.alias("Level"),
-        growth.alias("Growth"),
-        F.map_from_entries(F.collect_list(F.when(~is_past, F.struct(month, profit)))).alias("Seen"),
-    )
-    ahead = F.col("Ahead")
-    trend = F.col("Level") + F.col("Growth") * (months + ahead)
-    return (
-        fitted.where(F.isnotnull("Level"))
+    monthly = _monthly_profit(enriched, first_year=year - training_years)
+    past = monthly.where(F.col("Month").between(0, months - 1))
+    season = _seasonal_factors(_shop_series(past, months))
+    level, growth = map(_weighted_profit, _trend_weights(season, months))
+    ahead = (
+        past.groupBy("Category")
+        .agg(level.alias("Level"), growth.alias("Growth"))
         .select("*", F.posexplode(F.lit(season.tolist())).alias("Ahead", "Season"))
-        .select(
-            "Category",
-            F.add_months(F.lit(date(year, 1, 1)), ahead).alias("MonthStart"),
-            or_zero(F.col("Seen")[months + ahead]).alias("ActualProfit"),
-            (trend * F.col("Season")).alias("ForecastProfit"),
-        )
+        .withColumn("Month", months + F.col("Ahead"))
     )
+    trend = F.col("Level") + F.col("Growth") * F.col("Month")
+    return ahead.join(monthly, ["Category", "Month"], "left").select(
+        "Category",
+        F.add_months(F.lit(date(year, 1, 1)), "Ahead").alias("MonthStart"),
+        or_zero(F.col("Profit")).alias("ActualProfit"),
+        (trend * F.col("Season")).alias("ForecastProfit"),
+    )
+
+
+def _monthly_profit(enriched: DataFrame, first_year: int) -> DataFrame:
+    """Each category's ``Profit`` by ``Month``, which is 0 for January of ``first_year``."""
+    month = (F.year("OrderDate") - first_year) * 12 + F.month("OrderDate") - 1
+    groups = enriched.where(F.isnotnull("Category")).groupBy("Category", month.alias("Month"))
+    return materialize(groups.agg(or_zero(total("Profit")).alias("Profit")), "monthly-profit")
 
 
-def _trend_fit(season: np.ndarray, months: int) -> np.ndarray:
-    """Two rows of weights that turn a monthly series into the level and growth of its trend."""
+def _shop_series(past: DataFrame, months: int) -> np.ndarray:
+    profits = dict(past.groupBy("Month").agg(F.sum("Profit")).collect())
+    return np.array([profits.get(month, 0) for month in range(months)], dtype=float)
+
+
+def _weighted_profit(weights: np.ndarray) -> Column:
+    return F.sum(F.lit(weights.tolist())[F.col("Month")] * F.col("Profit"))
+
+
+def _trend_weights(season: np.ndarray, months: int) -> np.ndarray:
+    """Two rows of weights that turn a monthly series into the level and growth of its trend.
+
+    Least squares is linear in the data, so the same weights serve every category, and a month
+    without sales needs no row.
+    """
     factors = np.resize(season, months)
     return np.linalg.pinv(np.column_stack([factors, factors * np.arange(months)]))
 
@@ -67,7 +71,7 @@ def _seasonal_factors(series: np.ndarray) -> np.ndarray:
     """Twelve factors, found by fitting trend and season to each other in turn."""
     season = np.ones(12)
     for _ in range(_SEASON_REFINEMENTS):
-        level, growth = _trend_fit(season, len(series)) @ series
+        level, growth = _trend_weights(season, len(series)) @ series
         trend = (level + growth * np.arange(len(series))).reshape(-1, 12)
         overlap, size = (series.reshape(-1, 12) * trend).sum(axis=0), (trend**2).sum(axis=0)
         season = np.divide(overlap, size, out=np.ones(12), where=size > 0)
