@@ -1 +1,4 @@
-"""Exact analyses of profit, customers, products and baskets beyond the four standard reports."""
+"""Exact analyses of profit, customers, products and baskets beyond the four standard reports.
+
+An ``enriched`` argument holds lines with their ``Copies``, as ``counted_details`` gives them.
+"""

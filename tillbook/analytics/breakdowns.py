@@ -18,7 +18,7 @@ def subtotals(enriched: DataFrame, levels: Sequence[str]) -> DataFrame:
 
     The finest level is summed first, so that groups are copied for each depth and lines are not.
     """
-    finest = enriched.groupBy(*levels).agg(*line_totals())
+    finest = enriched.groupBy(*levels).agg(*line_totals(times="Copies"))
     depth = (len(levels) - F.bit_count(F.grouping_id())).alias("Depth")
     return (
         finest.rollup(*levels)
@@ -40,10 +40,10 @@ def market_cube(enriched: DataFrame, axes: Sequence[str]) -> DataFrame:
         *(F.lit(False), F.col("CustomerID"), F.col("Profit")),
     )
     placed = (
-        enriched.select(*axes, ids.alias("IsOrder", "Id", "Profit"))
+        enriched.select(*axes, "Copies", ids.alias("IsOrder", "Id", "Profit"))
         .where(F.isnotnull("Id"))
         .groupBy(*axes, "IsOrder", "Id")
-        .agg(total("Profit").alias("Profit"))
+        .agg(total("Profit", times="Copies").alias("Profit"))
         .withColumn("Cells", F.count("*").over(Window.partitionBy("IsOrder", "Id")))
     )
     alone = F.col("Cells") == 1
@@ -70,7 +70,8 @@ def market_cube(enriched: DataFrame, axes: Sequence[str]) -> DataFrame:
 
 def year_over_year(enriched: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each group's yearly ``Profit``, its ``PriorProfit`` a year before, and the ``Growth``."""
-    yearly = with_year(enriched).groupBy("Year", *keys).agg(total("Profit").alias("Profit"))
+    profit = total("Profit", times="Copies").alias("Profit")
+    yearly = with_year(enriched).groupBy("Year", *keys).agg(profit)
     year_before = Window.partitionBy(*keys).orderBy("Year").rangeBetween(-1, -1)
     prior = F.col("PriorProfit")
     return (
@@ -87,16 +88,16 @@ def priced_sales(lines: DataFrame) -> DataFrame:
 
 def margin_by_band(enriched: DataFrame) -> DataFrame:
     """Revenue, profit, margin and loss-making lines per category and ``DISCOUNT_BANDS``."""
-    discount = F.col("Discount")
+    discount, copies = F.col("Discount"), F.col("Copies")
     bands = (F.when(discount <= deepest, band) for band, deepest in DISCOUNT_BANDS.items())
     return (
         priced_sales(enriched)
         .groupBy("Category", F.coalesce(*bands, F.lit("high")).alias("Band"))
         .agg(
-            F.count("*").alias("Lines"),
-            F.count_if(cents("Profit") < 0).alias("LossLines"),
-            F.sum(F.col("Quantity") * F.col("Price") * (1 - discount)).alias("Revenue"),
-            total("Profit").alias("Profit"),
+            F.sum(copies).alias("Lines"),
+            F.sum(F.when(cents("Profit") < 0, copies).otherwise(0)).alias("LossLines"),
+            F.sum(F.col("Quantity") * F.col("Price") * (1 - discount) * copies).alias("Revenue"),
+            total("Profit", times="Copies").alias("Profit"),
         )
         .withColumn("Margin", ratio(F.col("Profit"), F.col("Revenue")))
     )

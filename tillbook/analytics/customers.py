@@ -23,8 +23,8 @@ def pareto(enriched: DataFrame) -> DataFrame:
 
     Customers with equal profit form one step of the curve and share its rank and totals.
     """
-    profits = enriched.groupBy("CustomerID").agg(or_zero(total("Profit")).alias("Profit"))
-    profits = materialize(profits, "customer-profits")
+    profit = or_zero(total("Profit", times="Copies")).alias("Profit")
+    profits = materialize(enriched.groupBy("CustomerID").agg(profit), "customer-profits")
     steps = profits.groupBy("Profit").agg(F.count("*").alias("Tied"), F.sum("Profit").alias("Sum"))
     curve = running_sums(steps, [F.desc("Profit")], "Tied", "Sum").select(
         "Profit",

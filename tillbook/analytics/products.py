@@ -18,7 +18,7 @@ def best_and_worst(enriched: DataFrame, places: int = 10) -> DataFrame:
     sides = (
         with_year(enriched)
         .groupBy("Year", "Category", "ProductID")
-        .agg(total("Profit").alias("Profit"))
+        .agg(total("Profit", times="Copies").alias("Profit"))
         .where(profit.isNotNull())
         .withColumn("Side", F.explode(F.lit(["best", "worst"])))
     )

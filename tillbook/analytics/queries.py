@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.analytics import baskets, breakdowns, centrality, customers, products
 from tillbook.functions.money import as_doubles
-from tillbook.plans.stages import with_details, with_year
+from tillbook.plans.counted import counted_details
+from tillbook.plans.stages import with_year
 from tillbook.sources.delivered import Shop
 
 
@@ -15,7 +16,7 @@ def profit_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``Depth`` is the number of columns grouped by, which tells a subtotal from a null label.
     """
-    enriched = with_year(_enriched(spark, data_dir))
+    enriched = with_year(_enriched(spark, data_dir, "Category", "SubCategory"))
     return as_doubles(breakdowns.subtotals(enriched, ["Year", "Category", "SubCategory"]))
 
 
@@ -25,7 +26,7 @@ def profit_cube_country_segment(spark: SparkSession, data_dir: str) -> DataFrame
     ``GroupedBy`` names the columns of a row's combination, or is 'total'. Orders and customers are
     exact distinct counts, which a reader could not get by adding up finer rows.
     """
-    enriched = with_year(_enriched(spark, data_dir))
+    enriched = with_year(_enriched(spark, data_dir, "Country", "Segment"))
     return as_doubles(breakdowns.market_cube(enriched, ["Year", "Country", "Segment"]))
 
 
@@ -35,7 +36,7 @@ def subcategory_year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
     ``Growth`` is the change over the size of the prior profit, so a shrinking loss is growth. It is
     null without a prior profit. Lines without a valid date are left out.
     """
-    enriched = _enriched(spark, data_dir)
+    enriched = _enriched(spark, data_dir, "Category", "SubCategory")
     return as_doubles(breakdowns.year_over_year(enriched, ["Category", "SubCategory"]))
 
 
@@ -45,7 +46,7 @@ def margin_by_discount(spark: SparkSession, data_dir: str) -> DataFrame:
     Shows which discounts stop paying. The bands are 'none', 'low' (up to 20%), 'medium' (up to 40%)
     and 'high'. Returns and lines that lack a price, discount or profit are left out.
     """
-    return as_doubles(breakdowns.margin_by_band(_enriched(spark, data_dir)))
+    return as_doubles(breakdowns.margin_by_band(_enriched(spark, data_dir, "Category")))
 
 
 def shipping_lead_times(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,7 +91,7 @@ def top_products_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
     ``Side`` is 'best' or 'worst', and ``Place`` counts from 1 in each list. These are the products
     to promote, and those to reprice or drop.
     """
-    return as_doubles(products.best_and_worst(_enriched(spark, data_dir)))
+    return as_doubles(products.best_and_worst(_enriched(spark, data_dir, "Category")))
 
 
 def dormant_products(
@@ -132,5 +133,5 @@ def frequent_subcategory_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     return baskets.frequent_subcategories(shop.lines(), shop.products())
 
 
-def _enriched(spark: SparkSession, data_dir: str) -> DataFrame:
-    return with_details(*Shop(spark, data_dir).sales())
+def _enriched(spark: SparkSession, data_dir: str, *details: str) -> DataFrame:
+    return counted_details(*Shop(spark, data_dir).sales(), *details)

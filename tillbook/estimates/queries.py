@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.estimates import sketches
+from tillbook.plans.counted import counted_details
 from tillbook.plans.stages import with_details
 from tillbook.quality.keys import by_side
 from tillbook.sources.delivered import Shop
@@ -53,4 +54,5 @@ def approx_customer_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     ``SharedCustomers`` bought from both and ``EitherCustomers`` from at least one. Each is
     typically off by less than 1% of the latter.
     """
-    return sketches.customer_overlap(with_details(*Shop(spark, data_dir).sales()), "SubCategory")
+    enriched = counted_details(*Shop(spark, data_dir).sales(), "SubCategory")
+    return sketches.customer_overlap(enriched, "SubCategory")

@@ -30,10 +30,12 @@ def rounded(amount: str) -> Column:
     return F.expr(f"if({_is_ordinary(amount)}, {from_cents}, round({amount}, 2))")
 
 
-def total(amount: str, where: str | None = None) -> Column:
-    """Aggregate: the exact sum of line amounts, each to the cent; null if there are none."""
-    counted = _cents(amount) if where is None else f"if({where}, {_cents(amount)}, NULL)"
-    return F.expr(f"CAST(sum({counted}) * 0.01BD AS {MONEY})")
+def total(amount: str, where: str = "true", times: str = "1") -> Column:
+    """Aggregate: the exact sum of line amounts, each to the cent; null if there are none.
+
+    A line counts only ``where`` a condition holds, and so many ``times``.
+    """
+    return F.expr(f"CAST(sum(if({where}, {_cents(amount)} * {times}, NULL)) * 0.01BD AS {MONEY})")
 
 
 def or_zero(amount: Column) -> Column:
@@ -41,9 +43,9 @@ def or_zero(amount: Column) -> Column:
     return F.coalesce(amount, F.lit(0).cast(MONEY))
 
 
-def line_totals() -> list[Column]:
+def line_totals(times: str = "1") -> list[Column]:
     """Aggregates over order lines: the number of ``Lines`` and their exact ``Profit``."""
-    return [F.count("*").alias("Lines"), total("Profit").alias("Profit")]
+    return [F.sum(F.expr(times)).alias("Lines"), total("Profit", times=times).alias("Profit")]
 
 
 def sums(*names: str) -> list[Column]:

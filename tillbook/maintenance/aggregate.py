@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.money import or_zero, total
 from tillbook.maintenance.orders import given_and_corrected
-from tillbook.plans.stages import AGGREGATE_KEYS, aggregate_profit, with_details, with_year
+from tillbook.plans.counted import aggregate_lines, counted_details
+from tillbook.plans.stages import AGGREGATE_KEYS, with_year
 from tillbook.sources.delivered import Sales, clean_lines
 from tillbook.storage.table import Table
 from tillbook.storage.totals import RunningTotals
@@ -41,8 +42,9 @@ class IncrementalAggregate:
         lines = lines.withColumn("LastBatch", F.year("ReceivedAt"))
         arrived = sorted(year for (year,) in lines.select("LastBatch").distinct().collect())
         waiting = [year for year in arrived if not self.has_batch(year)]
-        enriched = with_details(lines.where(F.col("LastBatch").isin(waiting)), customers, products)
-        batches = materialize(aggregate_profit(enriched, by="LastBatch"), "batches", "LastBatch")
+        backlog = lines.where(F.col("LastBatch").isin(waiting))
+        batches = aggregate_lines(backlog, customers, products, "LastBatch")
+        batches = materialize(batches, "batches", partition_by="LastBatch")
         for year in waiting:
             self.apply(year, batches.where(F.col("LastBatch") == year))
         if not self._totals.table.exists:
@@ -59,7 +61,7 @@ def open_yearly_aggregate(sales: Sales, path: str) -> Table:
     """The aggregate at ``path``, split by year; if there is none yet, that of ``sales``."""
     table = Table(sales.lines.sparkSession, path, partition_by="Year")
     if not table.exists:
-        table.replace(aggregate_profit(with_details(*sales)))
+        table.replace(aggregate_lines(*sales).drop("Lines"))
     return table
 
 
@@ -70,7 +72,7 @@ def rebuild_year(
     # The test on the text is cheap and spares parsing the dates of all other years.
     lines = clean_lines(order_lines.where(F.col("order_date").endswith(f"/{year:04d}")))
     in_year = lines.where(F.year("OrderDate") == year)
-    table.replace(aggregate_profit(with_details(in_year, customers, products)), [year])
+    table.replace(aggregate_lines(in_year, customers, products).drop("Lines"), [year])
 
 
 def restate_profit(
@@ -79,11 +81,11 @@ def restate_profit(
     """Per year and category, the profit before and after the corrections, and the difference."""
     lines = with_year(clean_lines(given_and_corrected(order_lines, corrections)))
     return (
-        with_details(lines, customers, products)
+        counted_details(lines, customers, products, "Category")
         .groupBy("Year", "Category")
         .agg(
-            or_zero(total("Profit", where="given")).alias("ProfitBefore"),
-            or_zero(total("Profit", where="standing")).alias("ProfitAfter"),
+            or_zero(total("Profit", where="given", times="Copies")).alias("ProfitBefore"),
+            or_zero(total("Profit", where="standing", times="Copies")).alias("ProfitAfter"),
         )
         .withColumn("Difference", F.col("ProfitAfter") - F.col("ProfitBefore"))
     )

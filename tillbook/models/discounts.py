@@ -4,7 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.analytics.breakdowns import priced_sales
-from tillbook.operators.joins import join_lists
+from tillbook.functions.money import sums
+
+# What is added up for the fit, X being the discount and Y the margin.
+_SUMS = ("Lines", "X", "Y", "XX", "XY")
 
 
 def break_even(lines: DataFrame, products: DataFrame) -> DataFrame:
@@ -12,20 +15,38 @@ def break_even(lines: DataFrame, products: DataFrame) -> DataFrame:
 
     Margin is profit over the undiscounted value of a line. A sub-category needs two different
     discounts to be fitted, and a falling line to have a ``BreakEvenDiscount``.
+
+    The fit needs only a few sums, which are taken per product before the product list is joined.
     """
     sales = priced_sales(lines).where(F.col("Price") > 0)
     margin = F.col("Profit") / (F.col("Quantity") * F.col("Price"))
-    slope = F.col("Slope")
-    return (
-        join_lists(sales.withColumn("Margin", margin), {"ProductID": products})
+    x, y, count = F.col("X"), F.col("Y"), F.col("Lines")
+    points = sales.withColumns({"X": F.col("Discount"), "Y": margin}).withColumns(
+        {"Lines": F.lit(1), "XX": x * x, "XY": x * y, "MinX": x, "MaxX": x, "MinY": y, "MaxY": y}
+    )
+    moments = [
+        *sums(*_SUMS),
+        *(F.min(name).alias(name) for name in ("MinX", "MinY")),
+        *(F.max(name).alias(name) for name in ("MaxX", "MaxY")),
+    ]
+    labels = products.groupBy("ProductID", "Category", "SubCategory").count()
+    groups = (
+        points.groupBy("ProductID")
+        .agg(*moments)
+        .join(labels, "ProductID")
+        .withColumns({name: F.col(name) * F.col("count") for name in _SUMS})
         .groupBy("Category", "SubCategory")
-        .agg(
-            F.count("*").alias("Lines"),
-            F.regr_intercept("Margin", "Discount").alias("Intercept"),
-            F.regr_slope("Margin", "Discount").alias("Slope"),
-            (F.min("Discount") < F.max("Discount")).alias("Varies"),
-        )
-        .where("Varies")
-        .drop("Varies")
-        .withColumn("BreakEvenDiscount", F.when(slope < 0, -F.col("Intercept") / slope))
+        .agg(*moments)
+    )
+    # A constant margin is flat, whatever the last digits of the sums say.
+    fitted = F.try_divide(F.col("XY") - x * y / count, F.col("XX") - x * x / count)
+    slope = F.when(F.col("MinY") == F.col("MaxY"), 0.0).otherwise(fitted)
+    intercept = (y - slope * x) / count
+    return groups.where(F.col("MinX") < F.col("MaxX")).select(
+        "Category",
+        "SubCategory",
+        "Lines",
+        intercept.alias("Intercept"),
+        slope.alias("Slope"),
+        F.when(slope < 0, -intercept / slope).alias("BreakEvenDiscount"),
     )

@@ -20,6 +20,7 @@ def forecast_year(enriched: DataFrame, year: int, training_years: int = 4) -> Da
     """``ActualProfit`` and ``ForecastProfit`` per category for each ``MonthStart`` of ``year``.
 
     Only the ``training_years`` before it are learnt from, and only their categories are forecast.
+    ``enriched`` holds lines with their ``Copies``, as ``counted_details`` gives them.
     """
     months = 12 * training_years
     monthly = _monthly_profit(enriched, first_year=year - training_years)
@@ -45,7 +46,8 @@ def _monthly_profit(enriched: DataFrame, first_year: int) -> DataFrame:
     """Each category's ``Profit`` by ``Month``, which is 0 for January of ``first_year``."""
     month = (F.year("OrderDate") - first_year) * 12 + F.month("OrderDate") - 1
     groups = enriched.where(F.isnotnull("Category")).groupBy("Category", month.alias("Month"))
-    return materialize(groups.agg(or_zero(total("Profit")).alias("Profit")), "monthly-profit")
+    profit = or_zero(total("Profit", times="Copies")).alias("Profit")
+    return materialize(groups.agg(profit), "monthly-profit")
 
 
 def _shop_series(past: DataFrame, months: int) -> np.ndarray:

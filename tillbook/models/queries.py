@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.money import as_doubles
 from tillbook.models import categories, discounts, forecast, line_profit, recommendations, segments
-from tillbook.plans.stages import with_details
+from tillbook.plans.counted import counted_details
 from tillbook.sources.delivered import Shop
 
 # Models learn from the orders before this day and are judged on those from it on.
@@ -52,7 +52,8 @@ def monthly_profit_forecast(
     The forecast for ``year`` continues the trend and the seasons of the four years before it, and
     never sees that year's own orders.
     """
-    return as_doubles(forecast.forecast_year(with_details(*Shop(spark, data_dir).sales()), year))
+    enriched = counted_details(*Shop(spark, data_dir).sales(), "Category")
+    return as_doubles(forecast.forecast_year(enriched, year))
 
 
 def customer_value_clusters(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillbook.catalog import query_problem
 from tillbook.plans.reports import REPORTS, report_totals, stacked_reports, table_name
-from tillbook.plans.stages import STAGES, aggregate_profit
+from tillbook.plans.stages import STAGES
 
 log = logging.getLogger(__name__)
 
@@ -62,13 +62,14 @@ def log_failures(*checks: Check) -> None:
             log.warning("check %s failed for %s", check.name, check.subject)
 
 
-def row_counts(spark: SparkSession) -> DataFrame:
+def row_counts(groups: DataFrame) -> DataFrame:
     """``Stage`` and ``RowCount`` of each stage and report, to see where rows go or multiply.
 
-    Everything from the enriched orders on is counted in a single run of the joins.
+    Everything from the enriched orders on is counted in one pass over ``groups``, the aggregate
+    as ``build_aggregate`` returns it.
     """
     *inputs, enriched, aggregate = STAGES
-    groups = aggregate_profit(spark.table(enriched), F.count("*").alias("Lines"))
+    spark = groups.sparkSession
     reports = stacked_reports(groups, F.sum("Lines").alias("Lines"), F.count("*").alias("Groups"))
     yearly = F.col("Report") == "year"
     derived = reports.agg(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillbook import catalog
 from tillbook.functions.money import as_doubles
-from tillbook.plans import stages
+from tillbook.plans import counted, stages
 from tillbook.plans.checks import Check, log_failures, run_checks
 from tillbook.plans.reports import (
     REPORTS,
@@ -17,6 +17,7 @@ from tillbook.plans.reports import (
     stacked_reports,
     table_name,
 )
+from tillbook.schemas import with_reporting_names
 from tillbook.sources.raw_tables import register_files
 from tillbook.storage.workspace import materialize
 
@@ -50,7 +51,8 @@ def run_job(spark: SparkSession, orders: str, customers: str, products: str) ->
     """
     reset(spark)
     files = register_files(spark, orders, customers, products)
-    aggregate = build_stages(spark, store_aggregate=True)
+    build_enriched(spark)
+    aggregate = build_aggregate(spark, store=True)
     checks = run_checks(spark)
     log_failures(*checks)
     return JobResult(files, aggregate, checks)
@@ -61,22 +63,29 @@ def reset(spark: SparkSession) -> None:
     catalog.drop(spark, stages.STAGES)
 
 
-def build_stages(spark: SparkSession, *, store_aggregate: bool = False) -> DataFrame:
-    """Register the four stages that follow from the session's raw tables.
-
-    Returns the aggregate with exact totals. The stages are views, so every report would run the
-    joins again; ``store_aggregate`` computes the aggregate once for several reports to share.
-    """
-    customers = stages.enrich_customers(spark.table("raw_customers"))
-    catalog.register(customers, "enriched_customers")
-    products = stages.enrich_products(spark.table("raw_products"))
-    catalog.register(products, "enriched_products")
+def build_enriched(spark: SparkSession) -> None:
+    """Register the three enriched stages, which follow from the session's raw tables."""
+    catalog.register(stages.enrich_customers(spark.table("raw_customers")), "enriched_customers")
+    catalog.register(stages.enrich_products(spark.table("raw_products")), "enriched_products")
     joined = map(spark.table, ["raw_orders", "enriched_customers", "enriched_products"])
     catalog.register(stages.enrich_orders(*joined), "enriched_orders")
-    aggregate = stages.aggregate_profit(spark.table("enriched_orders"))
-    if store_aggregate:
+
+
+def build_aggregate(spark: SparkSession, *, store: bool = False) -> DataFrame:
+    """Register ``profit_aggregate``, and return it with exact totals and each group's ``Lines``.
+
+    The stages are views, so every report would run the joins again; ``store`` computes the
+    aggregate once for several reports to share.
+    """
+    lists = spark.table("enriched_customers"), spark.table("enriched_products")
+    if counted.repeats_an_id_often(*lists):
+        # The enriched orders may be too many to go through. This gives the same totals.
+        aggregate = counted.aggregate_lines(with_reporting_names(spark.table("raw_orders")), *lists)
+    else:
+        aggregate = stages.aggregate_profit(spark.table("enriched_orders"))
+    if store:
         aggregate = materialize(aggregate, "profit-aggregate")
-    catalog.register(aggregate, "profit_aggregate")
+    catalog.register(aggregate.drop("Lines"), "profit_aggregate")
     return aggregate
 
 

@@ -21,7 +21,7 @@ def publish(enriched_orders: DataFrame, folder: str, edition: int = 0) -> None:
     lines = Table(spark, f"{folder}/enriched_orders", partition_by="Year")
     lines.replace(with_year(enriched_orders), batch=edition)
     aggregate = Table(spark, f"{folder}/profit_aggregate", partition_by="Year")
-    aggregate.replace(aggregate_profit(lines.read()), batch=edition)
+    aggregate.replace(aggregate_profit(lines.read()).drop("Lines"), batch=edition)
     totals = aggregate.read()
 
     def write_report(report: str) -> None:

@@ -55,7 +55,8 @@ def enriched_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     Registered as ``enriched_orders``. A line comes once for each customer row and product row of
     its ids, so not at all if either is unknown. A bad date or price removes no line.
     """
-    _build(spark, data_dir)
+    register_shop(Shop(spark, data_dir))
+    job.build_enriched(spark)
     return spark.table("enriched_orders")
 
 
@@ -114,8 +115,7 @@ def stage_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Comparing neighbouring stages shows where a run loses or multiplies data.
     """
-    _build(spark, data_dir)
-    return checks.row_counts(spark)
+    return checks.row_counts(_build(spark, data_dir))
 
 
 def reset_and_check_stages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,4 +160,5 @@ def publish_profit_tables(
 def _build(spark: SparkSession, data_dir: str, *, store_aggregate: bool = False) -> DataFrame:
     """Register the seven stages and return ``profit_aggregate`` with its exact totals."""
     register_shop(Shop(spark, data_dir))
-    return job.build_stages(spark, store_aggregate=store_aggregate)
+    job.build_enriched(spark)
+    return job.build_aggregate(spark, store=store_aggregate)

@@ -7,7 +7,7 @@
     raw_products ---> enriched_products ----+
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import rounded, total
@@ -59,6 +59,7 @@ def with_details(lines: DataFrame, customers: DataFrame, products: DataFrame) ->
     """Pair each line with every customer row and every product row of its ids.
 
     Lines without a match vanish and repeated ids multiply them. ``tillbook.quality`` measures both.
+    What needs only totals of these lines is better off with ``tillbook.plans.counted``.
     """
     return join_lists(lines, {"CustomerID": customers, "ProductID": products})
 
@@ -76,10 +77,10 @@ def with_year(lines: DataFrame) -> DataFrame:
     return lines.withColumn("Year", F.year("OrderDate"))
 
 
-def aggregate_profit(enriched: DataFrame, *measures: Column, by: str | None = None) -> DataFrame:
-    """Exact ``TotalProfit``, and any further measures, by the aggregate's keys and ``by``.
+def aggregate_profit(enriched: DataFrame) -> DataFrame:
+    """The exact ``TotalProfit`` and the number of ``Lines`` by the aggregate's keys.
 
     Customers are grouped by name, so two who share a name are reported as one.
     """
-    groups = with_year(enriched).groupBy(*AGGREGATE_KEYS, *([by] if by else []))
-    return groups.agg(total("Profit").alias("TotalProfit"), *measures)
+    groups = with_year(enriched).groupBy(*AGGREGATE_KEYS)
+    return groups.agg(total("Profit").alias("TotalProfit"), F.count("*").alias("Lines"))

@@ -96,8 +96,7 @@ def lossless_aggregate(lines: DataFrame, customers: DataFrame, products: DataFra
     """
     names = first_row(customers.select("CustomerID", "CustomerName"), "CustomerID")
     labels = first_row(products.select("ProductID", "Category", "SubCategory"), "ProductID")
-    described = join_lookups(lines, {"CustomerID": names, "ProductID": labels}, "left")
-    return aggregate_profit(described, F.count("*").alias("Lines"))
+    return aggregate_profit(join_lookups(lines, {"CustomerID": names, "ProductID": labels}, "left"))
 
 
 def _dimension_rows(customers: DataFrame, products: DataFrame) -> DataFrame:

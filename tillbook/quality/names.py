@@ -3,21 +3,17 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.functions.money import total
 from tillbook.functions.text import plain_name
 from tillbook.operators.joins import join_lists, join_lookups
+from tillbook.plans.counted import account_totals
 from tillbook.session import partitions_for
 from tillbook.storage.workspace import materialize
 
 
-def shared_names(enriched: DataFrame) -> DataFrame:
+def shared_names(lines: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """For each name that several ordering ids carry, the profit of each id and of them all."""
-    accounts = materialize(
-        enriched.where(F.isnotnull("CustomerName"))
-        .groupBy("CustomerName", "CustomerID")
-        .agg(total("Profit").alias("Profit")),
-        "name-profits",
-    )
+    named = customers.where(F.isnotnull("CustomerName"))
+    accounts = materialize(account_totals(lines, named, products), "name-profits")
     names = (
         accounts.groupBy("CustomerName")
         .agg(F.count("*").alias("Customers"), F.sum("Profit").alias("NameProfit"))

@@ -5,8 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tillbook.catalog import register
 from tillbook.functions.money import as_doubles
 from tillbook.operators.sampling import stratified_sample
+from tillbook.plans.counted import aggregate_lines
 from tillbook.plans.reports import profit_report
-from tillbook.plans.stages import aggregate_profit, with_details, with_year
+from tillbook.plans.stages import with_year
 from tillbook.quality import deliveries, identity, keys, names, profile, quarantine
 from tillbook.sources.delivered import Shop
 from tillbook.storage.workspace import new_folder
@@ -85,7 +86,7 @@ def profit_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     why the reports differ from the tills. The job fails if the yearly report does not agree.
     """
     sales = Shop(spark, data_dir).sales()
-    yearly_report = profit_report(aggregate_profit(with_details(*sales)), "year")
+    yearly_report = profit_report(aggregate_lines(*sales), "year")
     return as_doubles(keys.checked_against_report(keys.profit_bridge(*sales), yearly_report))
 
 
@@ -104,7 +105,7 @@ def shared_customer_names(spark: SparkSession, data_dir: str) -> DataFrame:
     ``Customers`` counts the ordering ids of a name, and ``NameProfit`` is what the report shows for
     it.
     """
-    return as_doubles(names.shared_names(with_details(*Shop(spark, data_dir).sales())))
+    return as_doubles(names.shared_names(*Shop(spark, data_dir).sales()))
 
 
 def similar_customer_names(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from tillbook.catalog import register
 from tillbook.functions.money import line_totals, sums, total
 from tillbook.functions.parsing import day_first_date
 from tillbook.maintenance.aggregate import IncrementalAggregate
-from tillbook.plans.stages import aggregate_profit, with_details
+from tillbook.plans.counted import aggregate_lines, counted_details
 from tillbook.sources.delivered import clean_lines
 from tillbook.storage.table import Table
 from tillbook.storage.totals import RunningTotals
@@ -32,7 +32,7 @@ class LiveProfitAggregate(StreamJob):
         return clean_lines(arriving).select("OrderDate", "CustomerID", "ProductID", "Profit")
 
     def take(self, rows: DataFrame, batch: int) -> None:
-        self._aggregate.apply(batch, aggregate_profit(with_details(rows, *self._details)))
+        self._aggregate.apply(batch, aggregate_lines(rows, *self._details))
         self._register()
 
     def read(self) -> DataFrame:
@@ -98,9 +98,9 @@ class SlidingProfit(StreamJob):
         # Summed by day first, so that a day's total and not each line is copied into its windows.
         day = F.col("ReceivedAt").cast("date").cast("timestamp_ntz").alias("Day")
         windows = (
-            with_details(rows, *self._details)
+            counted_details(rows, *self._details, "Category")
             .groupBy(day, "Category")
-            .agg(*line_totals())
+            .agg(*line_totals(times="Copies"))
             .groupBy(F.window("Day", f"{self._days} days", "1 day"), "Category")
             .agg(*sums("Lines", "Profit"))
         )
