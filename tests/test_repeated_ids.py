@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.comparison import assert_matches_sql
+from tests.comparison import assert_matches_sql, in_order
 from tests.shops import customer, line, odd_shop, product, write_shop
 from tillbook.jobs import all_jobs
 
@@ -31,6 +31,7 @@ def copied_dir(tmp_path_factory) -> str:
         ("profit_restatement", "ProfitAfter", 1),
         ("profit_rollup", "Lines", 4),
         ("profit_cube_country_segment", "Profit", 8),
+        ("approx_profit_quantiles", "Lines", 7),
         ("stream_sliding_profit", "Profit", 7),
     ],
 )
@@ -39,6 +40,18 @@ def test_totals_do_not_go_through_the_enriched_lines(spark, copied_dir, job, col
     assert found == times_listed * ROWS**3
 
 
+def test_quantiles_weigh_a_line_by_its_copies(spark, tmp_path):
+    shop = write_shop(
+        tmp_path,
+        order_lines=[line(profit=-7.0)] + [line(customer_id="C2", profit=5.0)] * 700,
+        customer_rows=[customer("C1", "Ann")] * 300 + [customer("C2", "Bob")],
+        product_rows=[product("P1", "Home", "Lamps")],
+    )
+    profits = {1: -7.0, 5: -7.0, 25: -7.0, 50: 5.0, 75: 5.0, 95: 5.0, 99: 5.0}
+    expected = [("Home", percentile, 1000, profit) for percentile, profit in profits.items()]
+    assert in_order(all_jobs()["approx_profit_quantiles"](spark, shop)) == expected
+
+
 @pytest.mark.parametrize("job", ["profit_aggregate", "stage_row_counts"])
 def test_the_aggregate_of_odd_rows_is_the_same_when_counted(spark, tmp_path, job):
     shop = odd_shop()

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.estimates import sketches
 from tillbook.plans.counted import counted_details
-from tillbook.plans.stages import with_details
 from tillbook.quality.keys import by_side
 from tillbook.sources.delivered import Shop
 from tillbook.storage.table import Table
@@ -32,10 +31,10 @@ def approx_active_customers(
 def approx_profit_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spread of line profit in each category, from heavy losses to top earners.
 
-    For each of ``PERCENTILES``, the profit of an actual line whose rank is within about 0.1
-    percentage points of it. Nothing is sorted.
+    For each of ``PERCENTILES``, the profit of an actual line whose rank is within about 0.2
+    percentage points of it. No lines are sorted.
     """
-    enriched = with_details(*Shop(spark, data_dir).sales())
+    enriched = counted_details(*Shop(spark, data_dir).sales(), "Category")
     return sketches.profit_percentiles(enriched, "Category", PERCENTILES)
 
 

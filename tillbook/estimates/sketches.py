@@ -2,10 +2,10 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.functions.money import rounded
+from tillbook.functions.money import ratio, rounded
 from tillbook.operators.joins import join_lookups
 from tillbook.operators.pairs import pairs_within
 from tillbook.storage.workspace import materialize
@@ -20,6 +20,8 @@ KLL_SIZE = 3000
 # A frequent-items sketch that tracks this many is off by at most 0.03% of all rows.
 TRACKED_KEYS = 10_000
 
+_READINGS = 1000
+_MAX_REPEATS = 100
 _TASKS_PER_MERGE = 512
 
 
@@ -91,19 +93,25 @@ def customer_overlap(enriched: DataFrame, label: str) -> DataFrame:
 
 
 def profit_percentiles(enriched: DataFrame, key: str, percentiles: Sequence[int]) -> DataFrame:
-    """Per key and ``Percentile``, the exact ``Lines`` and a line's ``Profit`` near that rank."""
-    sketches = sketch_groups(
-        enriched.where(F.isnotnull("Profit")),
-        [key],
-        F.kll_sketch_agg_double("Profit", KLL_SIZE),
-        lambda sketch: F.kll_merge_agg_double(sketch, KLL_SIZE),
-    )
-    ranks = F.lit([percentile / 100 for percentile in percentiles])
-    quantiles = F.kll_sketch_get_quantile_double("Sketch", ranks)
-    found = F.arrays_zip(F.lit(list(percentiles)), quantiles)
-    # Rounding keeps the order, so rounding the few answers equals rounding every line.
-    return sketches.select(key, "Lines", F.inline(found).alias("Percentile", "Profit")).select(
-        key, "Percentile", "Lines", rounded("Profit").alias("Profit")
+    """Per key and ``Percentile``, the exact ``Lines`` and a line's ``Profit`` near that rank.
+
+    ``enriched`` holds lines with their ``Copies``. A key's sketches are each read at evenly spaced
+    ranks, and the percentiles are taken over those readings, weighted by the lines behind them.
+    """
+    ranks = ", ".join(f"{(step + 0.5) / _READINGS}D" for step in range(_READINGS))
+    readings = F.kll_sketch_get_quantile_double("Sketch", F.expr(f"array({ranks})"))
+    group = Window.partitionBy(key)
+    up_to, in_all = F.sum("Lines").over(group.orderBy("Profit")), F.sum("Lines").over(group)
+    return (
+        _profit_sketches(enriched, key)
+        .select(key, "Lines", F.explode(readings).alias("Profit"))
+        .withColumns({"Reached": 100 * ratio(up_to, in_all), "InAll": in_all})
+        .withColumn("Percentile", F.explode(F.lit(list(percentiles))))
+        .where(F.col("Reached") >= F.col("Percentile"))
+        .groupBy(key, "Percentile")
+        .agg(F.expr(f"max(InAll) div {_READINGS}").alias("Lines"), F.min("Profit").alias("Profit"))
+        # Rounding keeps the order, so rounding the few answers equals rounding every line.
+        .withColumn("Profit", rounded("Profit"))
     )
 
 
@@ -126,5 +134,26 @@ def heavy_ids(ids: DataFrame, min_share: float) -> DataFrame:
     )
 
 
+def _profit_sketches(enriched: DataFrame, key: str) -> DataFrame:
+    """Per key, one or more sketches of its profits, each with the ``Lines`` that it stands for.
+
+    A sketch takes no weights. So a line with few copies is put in that many times, and one with
+    many goes once into a further sketch, for the lines with just that many.
+    """
+    copies = F.col("Copies")
+    lines = (
+        enriched.where(F.isnotnull("Profit"))
+        .withColumn("Weight", F.when(copies > _MAX_REPEATS, copies).otherwise(1))
+        .withColumn("Profit", F.explode(F.expr("array_repeat(Profit, int(Copies div Weight))")))
+    )
+    sketches = sketch_groups(
+        lines,
+        [key, "Weight"],
+        F.kll_sketch_agg_double("Profit", KLL_SIZE),
+        lambda sketch: F.kll_merge_agg_double(sketch, KLL_SIZE),
+    )
+    return sketches.withColumn("Lines", F.col("Lines") * F.col("Weight"))
+
+
 def _union(sketch: Column) -> Column:
     return F.theta_union_agg(sketch, THETA_LOG_SIZE)
