@@ -35,15 +35,15 @@ def stop_once(monkeypatch):
     """Makes a job fail at the worst moment: a batch is stored, but Spark has not yet noted that."""
 
     def arrange(job_class: type, at_batch: int) -> None:
-        take, pending = job_class.take, {at_batch}
+        store, pending = job_class.store, {at_batch}
 
-        def take_and_stop(self, rows, batch):
-            take(self, rows, batch)
+        def store_and_stop(self, rows, batch):
+            store(self, rows, batch)
             if batch in pending:
                 pending.clear()
                 raise InterruptedError("stopped by the test")
 
-        monkeypatch.setattr(job_class, "take", take_and_stop)
+        monkeypatch.setattr(job_class, "store", store_and_stop)
 
     return arrange
 

@@ -30,7 +30,7 @@ class StreamJob(ABC):
     """A stream that keeps tables up to date in ``folder``, where its checkpoint lies as well.
 
     A job made for the same folder resumes where the last one stopped. Spark then offers the
-    unfinished batch again, so ``take`` must leave the same tables when it is repeated.
+    unfinished batch again, so ``store`` must leave the same tables when it is repeated.
     """
 
     output_mode = "append"
@@ -44,7 +44,7 @@ class StreamJob(ABC):
         """The streaming part of the job. Only the columns it selects are read from the files."""
 
     @abstractmethod
-    def take(self, rows: DataFrame, batch: int) -> None:
+    def store(self, rows: DataFrame, batch: int) -> None:
         """Store one batch of prepared rows."""
 
     @abstractmethod
@@ -58,7 +58,7 @@ class StreamJob(ABC):
             self.prepare(arriving)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
-            .foreachBatch(self._take_and_tidy)
+            .foreachBatch(self._store_and_tidy)
             .trigger(**trigger)
             .start()
         )
@@ -72,6 +72,6 @@ class StreamJob(ABC):
             query.stop()
         return self.read()
 
-    def _take_and_tidy(self, rows: DataFrame, batch: int) -> None:
+    def _store_and_tidy(self, rows: DataFrame, batch: int) -> None:
         with scratch_scope():
-            self.take(rows, batch)
+            self.store(rows, batch)

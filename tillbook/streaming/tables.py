@@ -39,7 +39,7 @@ class OrderFileIngest(StreamJob):
     def prepare(self, arriving: DataFrame) -> DataFrame:
         return parse_orders(arriving)
 
-    def take(self, rows: DataFrame, batch: int) -> None:
+    def store(self, rows: DataFrame, batch: int) -> None:
         load = settle(rows)
         self.quarantine.append(load.refused, batch)
         self.orders.append(load.records(), batch)
@@ -60,7 +60,7 @@ class EnrichedOrderFeed(StreamJob):
         columns = "OrderID", "OrderDate", "CustomerID", "ProductID", "Profit", "ReceivedAt"
         return clean_lines(arriving).select(*columns)
 
-    def take(self, rows: DataFrame, batch: int) -> None:
+    def store(self, rows: DataFrame, batch: int) -> None:
         self.table.append(enrich_orders(rows, *self._details, "ReceivedAt"), batch)
 
     def read(self) -> DataFrame:
@@ -90,7 +90,7 @@ class FirstDeliveries(StreamJob):
             .drop("is_new")
         )
 
-    def take(self, rows: DataFrame, batch: int) -> None:
+    def store(self, rows: DataFrame, batch: int) -> None:
         if self.table.has_batch(batch):
             # Spark saves a batch's state only when the batch is computed.
             rows.write.format("noop").mode("append").save()
@@ -114,7 +114,7 @@ class CorrectionFeed(StreamJob):
     def prepare(self, arriving: DataFrame) -> DataFrame:
         return arriving
 
-    def take(self, rows: DataFrame, batch: int) -> None:
+    def store(self, rows: DataFrame, batch: int) -> None:
         self.orders.merge(rows)
 
     def read(self) -> DataFrame:

@@ -31,7 +31,7 @@ class LiveProfitAggregate(StreamJob):
     def prepare(self, arriving: DataFrame) -> DataFrame:
         return clean_lines(arriving).select("OrderDate", "CustomerID", "ProductID", "Profit")
 
-    def take(self, rows: DataFrame, batch: int) -> None:
+    def store(self, rows: DataFrame, batch: int) -> None:
         self._aggregate.apply(batch, aggregate_lines(rows, *self._details))
         self._register()
 
@@ -63,7 +63,7 @@ class DailyProfit(StreamJob):
         dated = arriving.withColumn("OrderDate", day_first_date("order_date"))
         return dated.withColumn("Late", F.coalesce(delay > self._days_open, F.lit(False)))
 
-    def take(self, rows: DataFrame, batch: int) -> None:
+    def store(self, rows: DataFrame, batch: int) -> None:
         late = F.col("Late")
         self.late_lines.append(rows.where(late).drop("OrderDate", "Late"), batch)
         daily = rows.groupBy("OrderDate").agg(
@@ -94,7 +94,7 @@ class SlidingProfit(StreamJob):
     def prepare(self, arriving: DataFrame) -> DataFrame:
         return clean_lines(arriving).select("ReceivedAt", "CustomerID", "ProductID", "Profit")
 
-    def take(self, rows: DataFrame, batch: int) -> None:
+    def store(self, rows: DataFrame, batch: int) -> None:
         # Summed by day first, so that a day's total and not each line is copied into its windows.
         day = F.col("ReceivedAt").cast("date").cast("timestamp_ntz").alias("Day")
         windows = (
@@ -132,7 +132,7 @@ class CustomerSessions(StreamJob):
         lines = clean_lines(arriving).select("CustomerID", "ReceivedAt", "Profit")
         return lines.where(F.isnotnull("CustomerID"))
 
-    def take(self, rows: DataFrame, batch: int) -> None:
+    def store(self, rows: DataFrame, batch: int) -> None:
         slot = F.window("ReceivedAt", f"{self._gap_minutes} minutes")["start"].alias("Slot")
         slots = rows.groupBy("CustomerID", slot).agg(
             F.min("ReceivedAt").alias("First"),
