@@ -13,6 +13,10 @@ class Folder:
         self._spark = spark
         self.path = path
 
+    def uri(self) -> str:
+        """The absolute location, with the scheme and host that Spark would assume for it."""
+        return self._fs.makeQualified(self._path).toUri().toASCIIString()
+
     def url_path(self) -> str:
         """The absolute path as it is spelt inside a URL, without scheme and host."""
         return self._fs.makeQualified(self._path).toUri().getRawPath()
