@@ -23,9 +23,20 @@ MIN_SAMPLED_ROWS = 10
 # Any key beyond this many of the commonest holds under a thousandth of the rows.
 MAX_HOT_KEYS = 1000
 
+FILE_POSITION = "_file_position"
+
 _KEEPS_FACTS_ONLY = ("inner", "left", "left_semi", "left_anti")
 
 
+def with_file_position(stored: DataFrame) -> DataFrame:
+    """Add ``FILE_POSITION`` to rows that come straight from Parquet, for the joins here to salt by.
+
+    Without it they salt by input partition, and Spark moves no later filter past that to the scan.
+    """
+    place = stored.metadataColumn("_metadata")
+    return stored.withColumn(FILE_POSITION, F.xxhash64(place["file_name"], place["row_index"]))
+
+
 def join_lookups(
     facts: DataFrame, lookups: Mapping[str, DataFrame], how: str = "inner"
 ) -> DataFrame:
@@ -55,7 +66,8 @@ def join_lists(facts: DataFrame, lists: Mapping[str, DataFrame]) -> DataFrame:
         ours = Salt(key, hot[key], "_fact_salt")
         theirs = Salt(key, hot_keys(listed, key)[key] if key in shuffled else {}, "_list_salt")
         salts = [*ours.columns, *theirs.columns]
-        left, right = theirs.copy(ours.spread(facts, *lists)), ours.copy(theirs.spread(listed))
+        left = theirs.copy(ours.spread(facts, *lists))
+        right = ours.copy(theirs.spread(listed, *listed.columns))
         facts = left.join(right, [key, *salts]).drop(*salts)
     return facts
 
@@ -90,17 +102,18 @@ def hot_keys(rows: DataFrame, *keys: str) -> defaultdict[str, dict]:
     column = F.coalesce(*(F.when(F.grouping(key) == 0, key) for key in keys))
     counts = (
         rows.select(*keys)
-        .sample(SAMPLE_FRACTION, seed=0)
+        # PySpark ignores the seed unless the fraction is named too.
+        .sample(fraction=SAMPLE_FRACTION, seed=0)
         .groupingSets([[], *([key] for key in keys)], *keys)
         .agg(F.count("*").alias("_rows"), column.alias("_column"))
         .orderBy(F.desc("_rows"), F.asc_nulls_first("_column"))
         .take(1 + MAX_HOT_KEYS * len(keys))
     )
     sampled = counts[0]["_rows"] if counts else 0
-    hot_from = max(sampled / (2 * shuffle_partitions(rows.sparkSession)), MIN_SAMPLED_ROWS)
+    hot_from = sampled / (2 * shuffle_partitions(rows.sparkSession))
     for row in counts[1:]:
         key, count = row["_column"], row["_rows"]
-        if count >= hot_from:
+        if count >= max(hot_from, MIN_SAMPLED_ROWS):
             hot[key][row[key]] = 4 ** math.ceil(math.log(4 * count / hot_from, 4))
     return hot
 
@@ -121,13 +134,15 @@ class Salt:
     def spread(self, rows: DataFrame, *by: str) -> DataFrame:
         """Put each row into one part of its key.
 
-        The part follows from the columns ``by`` and from the row's input partition, which separates
-        even identical rows. Unlike a random number, it is the same when a task is retried.
+        The part follows from the columns ``by`` and from the row's ``FILE_POSITION``, or else its
+        input partition, which separates even identical rows. Unlike a random number, it is the same
+        when a task is retried.
         """
         if not self.hot:
             return rows
         parts = F.when(F.isnull(self.key), self.hot.get(None, 1)).otherwise(self._parts())
-        return rows.withColumn(self.name, F.pmod(F.xxhash64(F.spark_partition_id(), *by), parts))
+        origin = F.col(FILE_POSITION) if FILE_POSITION in rows.columns else F.spark_partition_id()
+        return rows.withColumn(self.name, F.pmod(F.xxhash64(origin, *by), parts))
 
     def copy(self, rows: DataFrame) -> DataFrame:
         """For the other side of the join: put each row into every part of its key."""
