@@ -2,11 +2,12 @@
 
 import math
 from decimal import Decimal
+from fractions import Fraction
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.errors import ArithmeticException
+from pyspark.errors import PySparkException
 
 from tests.files import to_cents, to_date
 from tillbook.functions import money, parsing, text
@@ -88,10 +89,24 @@ def test_a_tiny_loss_is_plain_zero(spark):
     assert str(zero) == "0.0"
 
 
-@pytest.mark.parametrize("amounts", [[1e300], [9e16, 9e16]])
-def test_a_total_that_is_too_large_fails(spark, amounts):
-    with pytest.raises(ArithmeticException):
-        apply(spark, money.total, amounts, "double")
+@pytest.fixture(params=["true", "false"], ids=["ansi", "not ansi"])
+def either_mode(spark, request):
+    session = spark.newSession()
+    session.conf.set("spark.sql.ansi.enabled", request.param)
+    return session
+
+
+@pytest.mark.parametrize("amounts", [[1e17, 0.015], [9e16, 9e16], [1e29, 0.01, -1e29]])
+def test_totals_beyond_64_bits_of_cents_are_exact(either_mode, amounts):
+    assert apply(either_mode, money.total, amounts, "double") == [
+        Decimal(sum(round(Fraction(str(amount)) * 100) for amount in amounts)) / 100
+    ]
+
+
+@pytest.mark.parametrize("amounts", [[1e300, 1.0], [9e35, 9e35]])
+def test_a_total_that_is_too_large_fails(either_mode, amounts):
+    with pytest.raises(PySparkException):
+        apply(either_mode, money.total, amounts, "double")
 
 
 def test_plain_name_keeps_only_letters(spark):

@@ -5,8 +5,9 @@ work. Each line is therefore rounded to a whole number of cents, and those are a
 decimal in every intermediate and stored table, so that plain ``sum`` adds totals exactly as well,
 and becomes a double only when it is handed to a reader.
 
-Cents are 64-bit integers. An amount or a total beyond 9e16 fails the job (in Spark's ANSI mode).
-An ``amount`` is a column of doubles, as it is written in SQL.
+Cents are added as decimals of 38 digits, which cannot wrap around. Amounts that come to 1e30 or
+more leave too few digits for adding totals up, and fail the job whether or not Spark is in ANSI
+mode. An ``amount`` is a column of doubles, as it is written in SQL.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +16,8 @@ from pyspark.sql.types import DecimalType
 
 MONEY = "decimal(38, 2)"
 
+_EXACT_BELOW = 1e30
+
 # Below this, a half cent has at most 15 digits, so exactly one double is written like it.
 _HALF_CENTS_DISTINCT_BELOW = 10**12
 
@@ -35,7 +38,11 @@ def total(amount: str, where: str = "true", times: str = "1") -> Column:
 
     A line counts only ``where`` a condition holds, and so many ``times``.
     """
-    return F.expr(f"CAST(sum(if({where}, {_cents(amount)} * {times}, NULL)) * 0.01BD AS {MONEY})")
+    counted = _cents(amount) if times == "1" else f"{_cents(amount)} * {times}"
+    exact = F.expr(f"CAST(sum(if({where}, {counted}, NULL)) * 0.01BD AS {MONEY})")
+    # Outside ANSI mode, a decimal that overflows would turn null and be skipped.
+    too_large = F.expr(f"sum(if({where}, abs({amount}) * {times}, NULL))") >= _EXACT_BELOW
+    return F.when(too_large, F.raise_error("amounts are too large to add exactly")).otherwise(exact)
 
 
 def or_zero(amount: Column) -> Column:
@@ -66,7 +73,7 @@ def as_doubles(table: DataFrame) -> DataFrame:
 
 
 def _cents(amount: str) -> str:
-    through_decimal = f"bigint(CAST({amount} AS {MONEY}) * 100)"
+    through_decimal = f"CAST(CAST({amount} AS {MONEY}) * 100 AS decimal(38, 0))"
     return f"if({_is_ordinary(amount)}, {_ordinary_cents(amount)}, {through_decimal})"
 
 
