@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from tests.comparison import in_order
 from tillbook.session import side_by_side
+from tillbook.storage.filesystem import Folder
+from tillbook.storage.fingerprints import fingerprint
 from tillbook.storage.table import Table
 from tillbook.storage.totals import RunningTotals
 from tillbook.storage.workspace import materialize, scratch_scope, shared_folder
@@ -73,6 +75,25 @@ def test_each_batch_is_taken_once_in_any_order(open_table, rows):
     assert not open_table().has_batch(3)
 
 
+def test_an_appended_table_stays_in_few_pieces_and_opens_without_a_listing(
+    spark, tmp_path, rows, monkeypatch
+):
+    monkeypatch.delattr(Folder, "names")
+    for count in range(1, 8):
+        table = Table(spark, str(tmp_path))
+        table.append(rows((2020, count)))
+        table.compact(at=2)
+        assert len(table.pieces()) == count.bit_count()
+    assert in_order(Table(spark, str(tmp_path)).read()) == [(2020, n) for n in range(1, 8)]
+
+
+def test_a_fingerprint_sees_content_but_not_order(rows):
+    original = fingerprint(rows((1, None), (2, 3)))
+    assert fingerprint(rows((2, 3), (1, None))) == original
+    changed = rows((None, 1), (2, 3)), rows((1, None), (2, 3), (2, 3), (2, 3)), rows()
+    assert original not in map(fingerprint, changed)
+
+
 def test_running_totals_stay_right_and_in_few_pieces(open_table, rows):
     def open_totals() -> RunningTotals:
         return RunningTotals(open_table(), ["year"], {"amount": F.sum}, merge_at=2)

@@ -3,7 +3,7 @@
 import uuid
 from functools import cached_property
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Folder:
@@ -28,6 +28,28 @@ class Folder:
         names = (entry.getPath().getName() for entry in self._fs.listStatus(self._path))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def has(self, name: str) -> bool:
+        """Whether the folder has an entry of this name."""
+        return self._fs.exists(self._entry(name))
+
+    def file_paths(self) -> DataFrame:
+        """The ``path`` of every file at any depth, empty and hidden ones included.
+
+        The listing stays in the JVM, like the one that Spark makes for any scan of the folder.
+        """
+        jvm = self._spark._jvm
+        spark, collections = jvm.org.apache.spark, jvm.org.apache.commons.collections4
+        files = spark.deploy.SparkHadoopUtil.get().listLeafStatuses(self._fs, self._path)
+        listing = jvm.scala.jdk.javaapi.CollectionConverters.asJava(files)
+        for method in map(collections.TransformerUtils.invokerTransformer, ("getPath", "toString")):
+            listing = collections.CollectionUtils.collect(listing, method)
+        paths = self._spark._jsparkSession.createDataset(listing, spark.sql.Encoders.STRING())
+        return DataFrame(paths.toDF(), self._spark).toDF("path")
+
+    def qualified_path(self) -> str:
+        """The folder as it is spelt in ``file_paths``."""
+        return self._fs.makeQualified(self._path).toString()
+
     def read_text(self, name: str) -> str:
         """The content of a small file in the folder."""
         stream = self._fs.open(self._entry(name))
@@ -37,7 +59,10 @@ class Folder:
             stream.close()
 
     def create_text(self, name: str, text: str) -> None:
-        """Make a small file appear whole or not at all. Fails if the name is taken."""
+        """Make a small file appear whole or not at all. Fails if the name is taken.
+
+        Only where a rename never replaces a file, as on HDFS, does that hold for two calls at once.
+        """
         draft = self._entry(f"_draft-{uuid.uuid4().hex}")
         stream = self._fs.create(draft, False)
         try:

@@ -12,7 +12,9 @@ Nothing is overwritten or deleted, so a stopped write leaves the table as it was
 
 import json
 import uuid
-from collections.abc import Collection
+from bisect import bisect_left
+from collections import Counter
+from collections.abc import Callable, Collection
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,10 +38,13 @@ class Piece(NamedTuple):
 class Table:
     """The table at ``path`` as of the moment it is opened, plus this object's own writes.
 
-    A table has one writer at a time: a write fails if another was committed since it was opened.
-    ``partition_by`` names a column of integers or plain words, and ``properties`` are kept for the
-    owner; both are fixed by the first write. A write may carry a ``batch`` number, which is
-    committed with it, so that offering the same batch again does nothing.
+    A table must have one writer at a time. A write fails if another was committed since it was
+    opened, but an object store cannot keep apart two that commit at the same moment.
+
+    ``partition_by`` names a column of integers or plain words, and is fixed by the first write.
+    ``properties`` are kept for the owner, and a write may update them. It may also carry a
+    ``batch`` number, which is committed with it, so that offering the same batch again does
+    nothing.
     """
 
     def __init__(
@@ -53,8 +58,8 @@ class Table:
         self.path = path.rstrip("/")
         self._data = f"{self.path}/data"
         self._commits = Folder(spark, f"{self.path}/commits")
-        if names := self._commits.names():
-            self._state = json.loads(self._commits.read_text(names[-1]))
+        if version := self._latest_version():
+            self._state = json.loads(self._commits.read_text(_commit_name(version)))
         else:
             self._state = {
                 "version": 0,
@@ -71,9 +76,14 @@ class Table:
 
     @property
     def properties(self) -> dict:
-        """What the owner recorded when the table was created."""
+        """What the owner has recorded with the table."""
         return dict(self._state["properties"])
 
+    @property
+    def next_batch(self) -> int:
+        """The number after that of the highest committed batch, or 0."""
+        return max((last + 1 for _, last in self._state["batch_runs"]), default=0)
+
     def pieces(self, partitions: Collection[Partition] | None = None) -> list[Piece]:
         """What the given partitions, or the whole table, are made of."""
         pieces = map(Piece._make, self._state["pieces"])
@@ -96,16 +106,19 @@ class Table:
         reader = self.spark.read.schema(schema).option("basePath", self._data)
         return reader.parquet(*(f"{self._data}/{p.folder}" for p in pieces)).select(*schema.names)
 
-    def append(self, rows: DataFrame, batch: int | None = None) -> None:
+    def append(
+        self, rows: DataFrame, batch: int | None = None, properties: dict | None = None
+    ) -> None:
         """Add rows."""
         if not self.has_batch(batch):
-            self._commit([], self._write(rows), rows.schema, batch)
+            self._commit([], self._write(rows), rows.schema, batch, properties)
 
     def replace(
         self,
         rows: DataFrame,
         partitions: Collection[Partition] | None = None,
         batch: int | None = None,
+        properties: dict | None = None,
     ) -> None:
         """Make ``rows`` the whole content of the given partitions, or of the table."""
         if self.has_batch(batch):
@@ -113,13 +126,30 @@ class Table:
         written = self._write(rows)
         if partitions is not None and (strays := {p.partition for p in written} - set(partitions)):
             raise ValueError(f"rows belong to partitions that are not replaced: {strays}")
-        self._commit(self.pieces(partitions), written, rows.schema, batch)
+        self._commit(self.pieces(partitions), written, rows.schema, batch, properties)
 
     def merge_pieces(self, pieces: Collection[Piece], rows: DataFrame) -> None:
         """Put ``rows``, which stand for the same data, in the place of several pieces."""
         merges = 1 + max(piece.merges for piece in pieces)
         self._commit(pieces, [p._replace(merges=merges) for p in self._write(rows)], rows.schema)
 
+    def compact(
+        self, at: int = 16, combine: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> None:
+        """Keep the pieces few by merging a partition's ``at`` at a time, as ``combine`` says.
+
+        Small pieces are merged with small ones, and the results likewise, so a row is rewritten
+        only as often as the logarithm of the number of writes.
+        """
+        while due := self.crowded(lambda piece: (piece.partition, piece.merges), at):
+            self.merge_pieces(due, combine(self.read_pieces(due)))
+
+    def crowded(self, kind: Callable[[Piece], object], at_least: int) -> list[Piece]:
+        """The pieces of whose kind there are ``at_least`` so many."""
+        pieces = self.pieces()
+        counts = Counter(map(kind, pieces))
+        return [piece for piece in pieces if counts[kind(piece)] >= at_least]
+
     def unused_folders(self) -> list[str]:
         """The folders of replaced and stopped writes, for their owner to expire.
 
@@ -129,6 +159,17 @@ class Table:
         names = Folder(self.spark, self._data).names()
         return [f"{self._data}/{name}" for name in names if name not in used]
 
+    def _latest_version(self) -> int:
+        """Versions have no gaps, so doubling and halving finds the last without listing them."""
+
+        def is_free(version: int) -> bool:
+            return not self._commits.has(_commit_name(version))
+
+        beyond = 1
+        while not is_free(beyond):
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, lo=beyond // 2, key=is_free)
+
     def _write(self, rows: DataFrame) -> list[Piece]:
         folder = f"write=v{self._state['version'] + 1}-{uuid.uuid4().hex}"
         target = f"{self._data}/{folder}"
@@ -146,7 +187,12 @@ class Table:
         return written
 
     def _commit(
-        self, old: Collection[Piece], new: list[Piece], schema: StructType, batch: int | None = None
+        self,
+        old: Collection[Piece],
+        new: list[Piece],
+        schema: StructType,
+        batch: int | None = None,
+        properties: dict | None = None,
     ) -> None:
         # Consecutive batch numbers are kept as one run, so a stream's record does not grow.
         runs = self._state["batch_runs"]
@@ -160,6 +206,11 @@ class Table:
             "schema": schema.jsonValue(),
             "pieces": [piece for piece in self.pieces() if piece not in gone] + new,
             "batch_runs": runs,
+            "properties": self.properties | (properties or {}),
         }
-        self._commits.create_text(f"{state['version']:010d}.json", json.dumps(state))
+        self._commits.create_text(_commit_name(state["version"]), json.dumps(state))
         self._state = state
+
+
+def _commit_name(version: int) -> str:
+    return f"{version:010d}.json"

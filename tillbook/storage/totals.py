@@ -1,6 +1,5 @@
 """Stored totals that are kept current from batches of new rows."""
 
-from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -14,9 +13,8 @@ class RunningTotals:
     """Grouped totals in a table, where each measure can be combined from partial results.
 
     A batch's totals are appended, so taking it in costs the size of the batch and not that of the
-    table. ``read`` always returns one row per key. To keep that cheap, a partition's pieces are
-    merged ``merge_at`` at a time: small ones with small ones, and the results likewise, so that the
-    large old totals are seldom rewritten. The table's partition column must be among ``keys``.
+    table. ``read`` always returns one row per key. To keep that cheap, the table is compacted
+    ``merge_at`` pieces at a time. Its partition column must be among ``keys``.
     """
 
     table: Table
@@ -24,32 +22,31 @@ class RunningTotals:
     measures: Mapping[str, Callable[[str], Column]]
     merge_at: int = 16
 
-    def add(self, totals: DataFrame, batch: int | None) -> None:
+    def add(self, totals: DataFrame, batch: int | None, properties: dict | None = None) -> None:
         """Take in the totals of one batch, one row per key, unless it is already in."""
-        self.table.append(totals.select(*self.keys, *self.measures), batch)
-        while due := self._crowded(lambda piece: (piece.partition, piece.merges), self.merge_at):
-            self.table.merge_pieces(due, self._combined(due))
+        self.table.append(totals.select(*self.keys, *self.measures), batch, properties)
+        self.table.compact(self.merge_at, self._combined)
+
+    def restart(self, totals: DataFrame, properties: dict | None = None) -> None:
+        """Put these totals, which may have several rows per key, in the place of all there are."""
+        self.table.replace(self._combined(totals), properties=properties)
 
     def fold(self) -> None:
         """Rewrite each partition as one piece, which is then read without a shuffle."""
         if partial := self._partial():
-            self.table.merge_pieces(partial, self._combined(partial))
+            self.table.merge_pieces(partial, self._combined(self.table.read_pieces(partial)))
 
     def read(self) -> DataFrame:
         """The totals over all batches."""
         partial = self._partial()
         whole = self.table.read_pieces(sorted(set(self.table.pieces()) - set(partial)))
-        return whole.unionByName(self._combined(partial)) if partial else whole
+        if not partial:
+            return whole
+        return whole.unionByName(self._combined(self.table.read_pieces(partial)))
 
     def _partial(self) -> list[Piece]:
-        return self._crowded(lambda piece: piece.partition, 2)
-
-    def _crowded(self, kind: Callable[[Piece], object], at_least: int) -> list[Piece]:
-        """The pieces of whose kind there are ``at_least`` so many."""
-        pieces = self.table.pieces()
-        counts = Counter(map(kind, pieces))
-        return [piece for piece in pieces if counts[kind(piece)] >= at_least]
+        return self.table.crowded(lambda piece: piece.partition, 2)
 
-    def _combined(self, pieces: list[Piece]) -> DataFrame:
+    def _combined(self, totals: DataFrame) -> DataFrame:
         measures = [combine(name).alias(name) for name, combine in self.measures.items()]
-        return self.table.read_pieces(pieces).groupBy(*self.keys).agg(*measures)
+        return totals.groupBy(*self.keys).agg(*measures)

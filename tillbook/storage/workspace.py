@@ -49,6 +49,13 @@ def materialize(rows: DataFrame, purpose: str, partition_by: str | None = None)
     return rows.sparkSession.read.schema(rows.schema).parquet(scratch.path)
 
 
+def keep(rows: DataFrame, purpose: str) -> tuple[DataFrame, str]:
+    """Like ``materialize``, for rows that must outlast the run. Also returns where they lie."""
+    path = new_folder(rows.sparkSession, purpose)
+    rows.write.parquet(path, mode="errorifexists")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path), path
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Remove, at the end of the block, the folders that ``materialize`` created inside it.
