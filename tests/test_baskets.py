@@ -1,38 +1,40 @@
 """Basket analyses stay exact when baskets are too large to be paired."""
 
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.comparison import assert_same_rows, in_order, run_sql
+from tests.comparison import assert_matches_sql, in_order
 from tests.shops import line, write_shop
 from tillbook.analytics import queries
 from tillbook.analytics.baskets import Baskets
-from tillbook.analytics.centrality import copurchase_rank
 from tillbook.sources.delivered import Shop
-from tillbook.specs import spec_sql
 
 
 @pytest.fixture(scope="module")
 def basket_dir(tmp_path_factory) -> str:
     rng = random.Random(5)
-    sizes = [1, 2, 3] * 40 + [6] * 80 + [40, 50, 60, 70, 80]
+    sizes = [1, 2, 3] * 40 + [6] * 80 + [40, 50, 60, 70, 80] + [260, 270] * 50
     lines = [
         line(order_id=f"O{order}", product_id=f"P{item}")
         for order, size in enumerate(sizes)
-        for item in rng.sample(range(120), size)
+        for item in rng.sample(range(400 if size > 100 else 520), size)
     ]
     return write_shop(tmp_path_factory.mktemp("baskets"), order_lines=lines)
 
 
-@pytest.mark.parametrize("bulk_above", [10, 4], ids=["few bulk baskets", "more than a mask holds"])
-def test_bulk_baskets_change_no_result(spark, basket_dir, bulk_above):
-    baskets = Baskets.of(Shop(spark, basket_dir).lines(), bulk_above)
-    pairs = run_sql(spec_sql(queries.product_pair_affinity), basket_dir)
-    assert_same_rows(baskets.frequent_pairs(), pairs)
-    ranks = run_sql(spec_sql(queries.product_copurchase_rank), basket_dir)
-    assert_same_rows(copurchase_rank(baskets), ranks)
+@pytest.mark.parametrize("job", [queries.product_pair_affinity, queries.product_copurchase_rank])
+def test_a_hundred_large_overlapping_baskets_give_exact_results(spark, basket_dir, job):
+    assert_matches_sql(job, spark, basket_dir)
+
+
+@pytest.mark.parametrize("analysis", [Baskets.frequent_pairs, Baskets.neighbour_counts])
+def test_no_pair_is_shuffled_before_its_baskets_are_counted(spark, basket_dir, capsys, analysis):
+    analysis(Baskets.of(Shop(spark, basket_dir).lines())).explain()
+    from_count_to_pairing = r"Aggregate\(keys=\[_cell#\w+, A#.*?Generate explode\(_as"
+    assert "Exchange" not in re.search(from_count_to_pairing, capsys.readouterr().out, re.DOTALL)[0]
 
 
 def test_an_order_of_the_whole_catalogue_is_never_paired(spark):

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tests.comparison import in_order
 from tillbook.operators import joins, ordering, picks
 from tillbook.operators.components import smallest_connected
-from tillbook.operators.pairs import BLOCK_SIZE, pairs_within
+from tillbook.operators.pairs import BLOCK_SIZE, count_meetings, pairs_within
 from tillbook.operators.sampling import stratified_sample
 
 
@@ -44,6 +44,22 @@ def test_hot_keys_are_spread_over_the_tasks(spark, no_broadcast, no_coalescing,
     assert largest_share(joins.join_lookups(skewed, {"key": lookup}, "left")) < 1 / 4
 
 
+def test_identical_stored_rows_are_spread_by_their_file_position(
+    spark, no_broadcast, no_coalescing, skewed, tmp_path
+):
+    skewed.coalesce(1).write.parquet(f"{tmp_path}/rows")
+    stored = joins.with_file_position(spark.read.parquet(f"{tmp_path}/rows"))
+    lookup = spark.range(1000).select(F.col("id").alias("key"), "id")
+    assert largest_share(joins.join_lookups(stored, {"key": lookup}, "left")) < 1 / 4
+
+
+def test_repeated_samples_agree_on_borderline_keys(spark):
+    rows = spark.range(0, 10_000, numPartitions=4).select((F.col("id") % 10).alias("key"))
+    first, *later = (joins.hot_keys(rows, "key")["key"] for _ in range(5))
+    assert 0 < len(first) < 10
+    assert later == [first] * 4
+
+
 def test_one_sample_finds_the_hot_values_of_several_columns(skewed):
     rows = skewed.withColumns({"same": F.lit("x"), "unique": F.monotonically_increasing_id()})
     hot = joins.hot_keys(rows, "key", "same", "unique")
@@ -136,6 +152,23 @@ def test_pairs_come_once_from_small_and_blocked_groups(spark):
     assert in_order(pairs_within(rows, "size", "item", F.col("size"))) == expected
 
 
+def test_meetings_are_counted_for_hosts_only(spark):
+    rng = random.Random(4)
+    groups = [
+        {item: rng.random() < 0.5 for item in rng.sample(range(60), size)} for size in range(40)
+    ]
+    members = [(number, *member) for number, group in enumerate(groups) for member in group.items()]
+    rows = spark.createDataFrame(members, "group int, item int, hosts boolean")
+    expected = Counter(
+        (host, guest)
+        for group in groups
+        for host, guest in itertools.permutations(group, 2)
+        if group[host]
+    )
+    counted = count_meetings(rows, "group", "item", F.col("hosts"))
+    assert in_order(counted) == sorted((*pair, count) for pair, count in expected.items())
+
+
 def test_picks_settle_ties_and_nulls(spark):
     listed = [(1, 2, None), (1, 2, "b"), (1, 1, "z"), (1, None, "a"), (None, None, None)]
     rows = spark.createDataFrame(listed, "key int, time int, label string")

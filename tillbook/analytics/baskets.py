@@ -1,9 +1,9 @@
 """What is ordered together.
 
 A basket is the set of products on one order. Most hold a handful, but one order id may cover the
-whole catalogue, and listing its pairs would swamp any cluster. So the largest baskets are *bulk
-baskets*: each gets a bit, each product a mask of the bulk baskets it is in, and what two products
-share there is read off their masks. Results stay exact.
+whole catalogue, and listing its pairs would swamp any cluster. So every product stays away from its
+own largest baskets when pairs are formed (prefix filtering), and what it shares there is looked up
+afterwards. The other pairs are counted in the task that forms them. Results are exact.
 """
 
 import math
@@ -11,118 +11,106 @@ from dataclasses import dataclass
 from fractions import Fraction
 
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import ratio
 from tillbook.operators.joins import join_lookups
-from tillbook.operators.pairs import BLOCK_SIZE, pairs_within
+from tillbook.operators.pairs import count_meetings
 from tillbook.storage.workspace import materialize
 
-_MASK_BITS = 63
-
 
 @dataclass(frozen=True)
 class Baskets:
     """The baskets of some order lines.
 
-    ``items`` has ``OrderID``, ``ProductID``, the basket's ``Size`` and its ``Bit`` (0 unless bulk;
-    the larger the basket, the lower the bit). ``products`` has each product's number of ``Orders``,
-    the ``SharedOrders`` in which it is not alone, its ``Mask``, and its ``Companions``: the other
-    items of its baskets, repeats included.
+    ``items`` has ``OrderID``, ``ProductID`` and the basket's ``Size``. ``products`` has each
+    product's number of ``Orders``, the ``SharedOrders`` in which it is not alone, and its
+    ``Companions``: the other items of its baskets, repeats included.
     """
 
     items: DataFrame
     products: DataFrame
     sizes: DataFrame
-    has_bulk: bool
 
     @classmethod
-    def of(cls, lines: DataFrame, bulk_above: int = BLOCK_SIZE) -> "Baskets":
-        """Collect the baskets. Large ones for which no bit is left are paired block by block."""
+    def of(cls, lines: DataFrame) -> "Baskets":
+        """Collect the baskets."""
         items = materialize(lines.select("OrderID", "ProductID").dropna().distinct(), "baskets")
         sizes = materialize(items.groupBy("OrderID").agg(F.count("*").alias("Size")), "sizes")
-        large = sizes.where(F.col("Size") > bulk_above)
-        bulk = large.orderBy(F.desc("Size"), "OrderID").take(_MASK_BITS)
-        bits = (F.when(F.col("OrderID") == row.OrderID, 1 << i) for i, row in enumerate(bulk))
-        bit = F.coalesce(*bits, F.lit(0)).cast("bigint")
-        items = join_lookups(items, {"OrderID": sizes.withColumn("Bit", bit)})
-        items = materialize(items, "basket-items")
+        items = materialize(join_lookups(items, {"OrderID": sizes}), "basket-items")
         products = items.groupBy("ProductID").agg(
             F.count("*").alias("Orders"),
             F.count_if(F.col("Size") > 1).alias("SharedOrders"),
-            F.bit_or("Bit").alias("Mask"),
             F.sum(F.col("Size") - 1).alias("Companions"),
         )
-        return cls(items, materialize(products, "basket-products"), sizes, bool(bulk))
+        return cls(items, materialize(products, "basket-products"), sizes)
 
     def frequent_pairs(self, min_together: int = 3) -> DataFrame:
         """The pairs of products that share at least ``min_together`` baskets, with their lift.
 
-        Such a pair still meets somewhere after each product has left its ``min_together - 1``
-        largest bulk baskets (prefix filtering), so those are never expanded.
+        Such a pair still meets after each product has left its ``min_together - 1`` largest
+        baskets. Any shared basket in which it does not meet was left by the product whose last left
+        basket is the smaller, so only that product's are looked up.
         """
-        frequent = self.products.where(F.col("Orders") >= min_together)
-        bit = F.col("Bit")
-        larger_bulk_baskets = F.bit_count(F.col("Mask").bitwiseAND(bit - 1))
-        members = (
-            join_lookups(self.items.where(F.col("Size") > 1), {"ProductID": frequent})
-            .where((bit == 0) | (larger_bulk_baskets >= min_together - 1))
-            .withColumn("Basket", F.struct("OrderID", "Bit"))
-            .withColumn("Product", F.struct("ProductID", "Orders", "Mask"))
-        )
-        in_bulk = F.bit_count(F.col("A.Mask").bitwiseAND(F.col("B.Mask")))
-        pairs = pairs_within(members, "Basket", "Product", F.col("Size")).groupBy(
-            F.col("A.ProductID").alias("ProductA"), F.col("B.ProductID").alias("ProductB")
-        )
-        counted = pairs.agg(
-            (F.count_if(F.col("Basket.Bit") == 0) + F.max(in_bulk)).alias("Together"),
-            F.max("A.Orders").alias("OrdersA"),
-            F.max("B.Orders").alias("OrdersB"),
-        )
+        left = self._largest_baskets(min_together - 1)
+        frequent = self.products.where(F.col("SharedOrders") >= min_together)
+        frequent = materialize(frequent.join(left, "ProductID", "left"), "frequent-products")
+        stays = ~F.coalesce(F.array_contains("Largest.OrderID", F.col("OrderID")), F.lit(False))
+        members = join_lookups(self._shared(), {"ProductID": frequent}).where(stays)
+        members = materialize(members.select("OrderID", "ProductID"), "basket-members")
+        met = count_meetings(members, "OrderID", "ProductID", F.lit(True)).where("A < B")
+        details = frequent.select("ProductID", "Orders", "Largest")
+        pairs = met.join(details.toDF("A", "OrdersA", "OfA"), "A")
+        pairs = pairs.join(details.toDF("B", "OrdersB", "OfB"), "B")
+        a_left_more = F.array_min("OfA") < F.array_min("OfB")
+        baskets = F.when(a_left_more, F.col("OfA.OrderID")).otherwise(F.col("OfB.OrderID"))
+        other = F.when(a_left_more, F.col("B")).otherwise(F.col("A"))
+        for place in range(min_together - 1):
+            asked = pairs.withColumns({"OrderID": baskets[place], "ProductID": other})
+            answered = asked.join(self._shared(), ["OrderID", "ProductID"], "left")
+            found = F.isnotnull("Size").cast("int")
+            pairs = answered.withColumn("Groups", F.col("Groups") + found).drop("Size")
         lift = ratio(
-            F.col("Together") * float(self.sizes.count()),
+            F.col("Groups") * float(self.sizes.count()),
             F.col("OrdersA").cast("double") * F.col("OrdersB"),
         )
-        return counted.where(F.col("Together") >= min_together).withColumn("Lift", lift)
+        counted = pairs.where(F.col("Groups") >= min_together)
+        counted = counted.select("A", "B", "Groups", "OrdersA", "OrdersB", lift)
+        return counted.toDF("ProductA", "ProductB", "Together", "OrdersA", "OrdersB", "Lift")
 
     def neighbour_counts(self) -> DataFrame:
-        """Each product that shares a basket with others, and its number of such ``Neighbours``."""
-        ordinary = self.items.where((F.col("Size") > 1) & (F.col("Bit") == 0))
-        members = join_lookups(ordinary, {"ProductID": self.products}).withColumn(
-            "Product", F.struct("ProductID", "Mask")
-        )
-        outside_bulk = (
-            pairs_within(members, "OrderID", "Product", F.col("Size"))
-            .where(F.col("A.Mask").bitwiseAND(F.col("B.Mask")) == 0)
-            .select(F.col("A.ProductID").alias("A"), F.col("B.ProductID").alias("B"))
-            .distinct()
-        )
-        found = outside_bulk.select(F.explode(F.array("A", "B")), F.lit(1))
-        if self.has_bulk:
-            found = found.union(self._bulk_neighbour_counts())
-        found = found.toDF("ProductID", "Found")
+        """Each product that shares a basket with others, and its number of such ``Neighbours``.
+
+        They are the rest of its largest basket, and those it meets elsewhere that are not in there.
+        """
+        largest = self._largest_baskets(1).select("ProductID", F.inline("Largest"))
+        largest = materialize(largest.toDF("ProductID", "HomeSize", "Home"), "largest-baskets")
+        members = join_lookups(self._shared(), {"ProductID": largest})
+        members = materialize(members.select("OrderID", "ProductID", "Home"), "basket-members")
+        met = count_meetings(members, "OrderID", "ProductID", F.col("OrderID") != F.col("Home"))
+        at_home = self._shared().select("OrderID", "ProductID").toDF("Home", "B")
+        elsewhere = met.join(largest.withColumnRenamed("ProductID", "A"), "A")
+        elsewhere = elsewhere.join(at_home, ["Home", "B"], "left_anti").select("A", F.lit(1))
+        found = largest.select("ProductID", (F.col("HomeSize") - 1).alias("Found")).union(elsewhere)
         return found.groupBy("ProductID").agg(F.sum("Found").alias("Neighbours"))
 
-    def _bulk_neighbour_counts(self) -> DataFrame:
-        """Products with one mask have the same bulk neighbours, so only the masks are paired."""
-        in_bulk = self.products.where(F.col("Mask") != 0)
-        masks = materialize(in_bulk.groupBy("Mask").agg(F.count("*").alias("Products")), "masks")
-        members = (
-            masks.withColumn("Bit", F.explode(F.sequence(F.lit(0), F.lit(_MASK_BITS - 1))))
-            .where(F.bit_get("Mask", "Bit") == 1)
-            .withColumn("Class", F.struct("Mask", "Products"))
-        )
-        overlapping = pairs_within(members, "Bit", "Class", F.lit(masks.count())).drop("Bit")
-        both_ways = F.stack(F.lit(2), "A.Mask", "B.Products", "B.Mask", "A.Products")
-        reach = (
-            overlapping.distinct()
-            .select(both_ways.alias("Mask", "Products"))
-            .union(masks)
-            .groupBy("Mask")
-            .agg((F.sum("Products") - 1).alias("Found"))
+    def _shared(self) -> DataFrame:
+        return self.items.where(F.col("Size") > 1)
+
+    def _largest_baskets(self, count: int) -> DataFrame:
+        """Per product, the ``Size`` and ``OrderID`` of so many of its ``Largest`` baskets.
+
+        Spark cuts each task's list short before the shuffle, so a best seller weighs on no task.
+        """
+        ranking = Window.partitionBy("ProductID").orderBy(F.desc("Size"), F.desc("OrderID"))
+        return (
+            self._shared()
+            .withColumn("Place", F.row_number().over(ranking))
+            .where(F.col("Place") <= count)
+            .groupBy("ProductID")
+            .agg(F.sort_array(F.collect_list(F.struct("Size", "OrderID"))).alias("Largest"))
         )
-        return join_lookups(in_bulk, {"Mask": reach}).select("ProductID", "Found")
 
 
 def frequent_subcategories(

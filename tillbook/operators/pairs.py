@@ -1,10 +1,17 @@
 """Pair up the members of groups, for results that are themselves pairs."""
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.operators.joins import join_lookups
+from tillbook.session import shuffle_partitions
+
 BLOCK_SIZE = 256
 
+_CELLS_PER_PARTITION = 4
+
 
 def pairs_within(members: DataFrame, group: str, item: str, group_size: Column) -> DataFrame:
     """``group``, ``A`` and ``B`` for each two items of a group, with ``A`` before ``B``.
@@ -36,3 +43,43 @@ def pairs_within(members: DataFrame, group: str, item: str, group_size: Column)
         .where(~one_block | (F.col("_x") < F.col("_y")))
         .select(group, F.least("_x", "_y").alias("A"), F.greatest("_x", "_y").alias("B"))
     )
+
+
+def count_meetings(members: DataFrame, group: str, item: str, hosts: Column) -> DataFrame:
+    """``A``, ``B`` and the number of ``Groups`` in which ``A`` is a host and ``B`` another member.
+
+    Items are hashed into blocks, and each two blocks form a cell of a grid. A member is sent to the
+    cells in which its group has a partner for it, so all meetings of two items happen in one task
+    and are counted there: no pair is ever shuffled. A group without hosts costs nothing.
+    """
+    partitions = shuffle_partitions(members.sparkSession)
+    blocks = math.isqrt(_CELLS_PER_PARTITION * partitions)
+    placed = members.select(
+        group, item, hosts.alias("_hosts"), F.pmod(F.xxhash64(item), blocks).alias("_block")
+    )
+    present = placed.groupBy(group).agg(
+        F.collect_set(F.when(F.col("_hosts"), F.col("_block"))).alias("_rows"),
+        F.collect_set("_block").alias("_columns"),
+    )
+    block, nowhere = F.col("_block"), F.array().cast("array<bigint>")
+    as_host = F.transform("_columns", lambda column: 2 * (block * blocks + column) + 1)
+    as_guest = F.transform("_rows", lambda row: 2 * (row * blocks + block))
+    seats = F.concat(F.when(F.col("_hosts"), as_host).otherwise(nowhere), as_guest)
+    is_host = F.col("_seat") % 2 == 1
+    return (
+        join_lookups(placed, {group: present})
+        .select(group, item, F.explode(seats).alias("_seat"))
+        .withColumn("_cell", F.shiftright("_seat", 1))
+        .repartition(partitions, "_cell")
+        .groupBy("_cell", group)
+        .agg(
+            F.collect_list(F.when(is_host, F.col(item))).alias("_as"),
+            F.collect_list(F.when(~is_host, F.col(item))).alias("_bs"),
+        )
+        .withColumn("A", F.explode("_as"))
+        .withColumn("B", F.explode("_bs"))
+        .where(F.col("A") != F.col("B"))
+        .groupBy("_cell", "A", "B")
+        .agg(F.count("*").alias("Groups"))
+        .drop("_cell")
+    )
