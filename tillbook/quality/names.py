@@ -1,10 +1,11 @@
 """The customer reports group by name: where does that merge people, and where does it split one?"""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.text import plain_name
 from tillbook.operators.joins import join_lists, join_lookups
+from tillbook.operators.pairs import pairs_within
 from tillbook.plans.counted import account_totals
 from tillbook.session import partitions_for
 from tillbook.storage.workspace import materialize
@@ -28,15 +29,13 @@ def similar_names(customers: DataFrame) -> DataFrame:
     """Every two names whose letters are the same (``Distance`` 0) or one edit apart (1).
 
     No name is compared with all others: only forms that share a wildcard pattern meet, and those
-    are matches, so the work is the total length of the names plus the size of the result.
+    are matches. A name costs its length, and a crowded pattern is paired up by many tasks.
     """
     names = customers.select(F.col("CustomerName").alias("Name")).dropna().distinct()
     forms = materialize(names.withColumn("Form", plain_name("Name")), "plain-names")
     spellings = forms.where(F.col("Form") != "").withColumn("Id", F.xxhash64("Form"))
     respelt = spellings.groupBy("Id").count().where(F.col("count") > 1)
-    links = _one_edit_apart(spellings.select("Id", "Form").distinct()).union(
-        respelt.select("Id", "Id")
-    )
+    links = _one_edit_apart(spellings).union(respelt.select("Id", "Id"))
     left = spellings.toDF("LeftName", "LeftForm", "LeftId")
     right = spellings.toDF("RightName", "RightForm", "RightId")
     # Spread by name, so that a form with very many spellings is not paired up by a single task.
@@ -53,22 +52,39 @@ def similar_names(customers: DataFrame) -> DataFrame:
     )
 
 
-def _one_edit_apart(forms: DataFrame) -> DataFrame:
-    """``LeftId`` and ``RightId`` of the forms that share a pattern.
+def _one_edit_apart(spellings: DataFrame) -> DataFrame:
+    """``LeftId`` and ``RightId`` of the forms that share a pattern."""
+    patterns = materialize(_patterns(spellings), "name-patterns")
+    shared = patterns.groupBy("Pattern").count().where(F.col("count") > 1)
+    members = join_lookups(patterns, {"Pattern": shared})
+    pairs = pairs_within(members, "Pattern", "Id", F.col("count"))
+    return pairs.select(F.col("A").alias("LeftId"), F.col("B").alias("RightId")).distinct()
+
+
+def _patterns(spellings: DataFrame) -> DataFrame:
+    """The ``Id`` of each distinct ``Form`` with a hash of each of its patterns.
 
-    A pattern has ``*`` in place of one letter or between two: "ann" and "anna" share "ann*".
-    Patterns and forms travel as hashes, so a long name adds rows but not long rows. A collision can
-    only add a candidate, which the caller's exact distance then rejects.
+    A pattern has ``*`` in place of one letter or between two: "ann" and "anna" share "ann*". Its
+    hash is the XOR of the hashes of its letters with their places, so all of a form's hashes follow
+    from two running XORs, and no pattern is ever spelt out. A collision can only add a candidate,
+    which the caller's exact distance then rejects.
     """
-    step = F.col("Step")
-    pattern = F.overlay("Form", F.lit("*"), F.shiftright(step, 1) + 1, step % 2)
-    patterns = forms.withColumn(
-        "Step", F.explode(F.sequence(F.lit(0), 2 * F.length("Form")))
-    ).select("Id", F.xxhash64(pattern).alias("Pattern"))
+    forms = spellings.select("Id", "Form").repartition("Id").distinct()
+    # A closing mark gives the gap after the last letter a row of its own.
+    letters = F.posexplode(F.split(F.concat("Form", F.lit("$")), "")).alias("At", "Letter")
+    form = Window.partitionBy("Id", "Check").orderBy("At")
+    whole = form.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    moves = F.expr("xxhash64(Letter, At) ^ xxhash64(Letter, At + 1)")
+    hashes = {
+        "InPlace": F.bit_xor(F.xxhash64("Letter", "At")).over(whole),
+        "AllMoved": F.bit_xor(F.xxhash64("Letter", F.col("At") + 1)).over(whole),
+        "MovedBack": F.bit_xor(moves).over(form).bitwiseXOR(moves),
+    }
+    replaced = F.expr("InPlace ^ xxhash64(Letter, At) ^ xxhash64('*', At)")
+    inserted = F.expr("AllMoved ^ MovedBack ^ xxhash64('*', At)")
     return (
-        patterns.toDF("LeftId", "Pattern")
-        .join(patterns.toDF("RightId", "Pattern").hint("merge"), "Pattern")
-        .where(F.col("LeftId") < F.col("RightId"))
-        .select("LeftId", "RightId")
-        .distinct()
+        forms.withColumn("Check", F.hash("Form"))
+        .select("Id", "Check", letters)
+        .withColumns(hashes)
+        .select("Id", F.explode(F.array(replaced, inserted)).alias("Pattern"))
     )
