@@ -84,6 +84,21 @@ def test_lines_are_scored_with_little_or_nothing_to_learn_from(spark, tmp_path,
     assert math.isfinite(scored[-1])
 
 
+@pytest.mark.parametrize(("price", "margin"), [("10", 0.2), ("10", 12.0), ("0.00001", 0.2)])
+def test_any_usual_margin_is_learned_despite_absurd_lines(spark, tmp_path, price, margin):
+    usual = [line(price=price, profit=float(price) * margin)] * 200
+    absurd = [
+        line(profit=1e300),
+        line(price="9" * 308, quantity=5),
+        line(discount=1e300, profit=-1e9),
+    ]
+    shop = write_shop(
+        tmp_path, order_lines=[*usual, *absurd, line(price=price, order_date="1/1/2024")]
+    )
+    (scored,) = queries.line_profit_regression(spark, shop).collect()
+    assert scored.PredictedProfit == pytest.approx(float(price) * margin, rel=0.01)
+
+
 @pytest.mark.parametrize(("shop", "allowed"), [("sample_dir", 1.0), ("large_dir", 0.5)])
 def test_the_forecast_beats_the_monthly_mean(spark, request, shop, allowed):
     data_dir = request.getfixturevalue(shop)

@@ -7,6 +7,7 @@ read just twice: once to learn and once to score.
 """
 
 import logging
+import math
 from dataclasses import dataclass
 from datetime import date
 
@@ -25,15 +26,14 @@ from tillbook.storage.workspace import materialize
 log = logging.getLogger(__name__)
 
 _LINE_KEYS = ("RowID", "OrderID", "ProductID")
-_TRAITS = ("Category", "SubCategory", "ProductKind", "ShipMode", "Shipping", "Cut", "CutUnknown")
+_TRAITS = ("Category", "SubCategory", "ProductKind", "ShipMode", "Shipping", "Cut", "CutLevel")
 
 # Hashing the traits bounds the model's size, whatever labels turn up.
 _HASHED_FEATURES = 512
 
-# Values are held within these, so that an absurd line can neither tip the fit nor make it overflow.
-_MAX_PRICE = 1e30
-_MAX_DISCOUNT = 1.0
-_MAX_MARGIN = 5.0
+# Under the Cauchy loss, a margin that is this far off counts half, and an absurd one not at all.
+_MARGIN_SCALE = 0.5
+_REWEIGHTINGS = 3
 
 
 @dataclass(frozen=True)
@@ -70,21 +70,22 @@ def predict_profits(lines: DataFrame, products: DataFrame, cutoff: date) -> Scor
     """``Profit`` and ``PredictedProfit`` of the lines from ``cutoff`` on; the error is absolute.
 
     The prediction is a margin times the line's gross value, or the usual one if that is unknown.
+    Margins are fitted under a robust loss, and a line counts by the logarithm of its gross value.
     """
     training, later = _split(lines, products, cutoff)
-    training = training.withColumn("Margin", F.try_divide("Profit", "Gross"))
-    turnover = F.sum(F.abs("Gross"))
-    margin = F.try_divide(F.sum(_bounded("Margin", _MAX_MARGIN) * F.abs("Gross")), turnover)
-    cells = training.groupBy(*_TRAITS).agg(
-        turnover.alias("weight"), margin.alias("label"), F.count("Gross").alias("Lines")
+    margin = _finite(F.rint(F.try_divide("Profit", "Gross") * 100) / 100).alias("label")
+    cells = training.groupBy(*_TRAITS, margin).agg(
+        F.sum(F.log1p(F.abs("Gross"))).alias("Importance"), F.count("*").alias("Lines")
     )
-    cells = materialize(cells.where(F.col("weight") >= 0.01), "training-cells")
-    (usual_gross,) = cells.agg(F.sum("weight") / F.sum("Lines")).first()
-    if usual_gross is None:
+    cells = materialize(cells.dropna(subset="label"), "training-cells")
+    model = _fit_margins(cells)
+    if model is None:
         predicted = F.lit(0.0)
     else:
-        later = _fit(LinearRegression(solver="normal", regParam=1e-4), cells).transform(later)
-        predicted = F.coalesce("Gross", F.lit(usual_gross)) * F.col("prediction")
+        (usual_gross,) = cells.agg(F.expm1(F.sum("Importance") / F.sum("Lines"))).first()
+        later = model.transform(later)
+        own, usual = (gross * F.col("prediction") for gross in (F.col("Gross"), usual_gross))
+        predicted = F.coalesce(_finite(own), _finite(usual), F.lit(0.0))
     scored = later.select(*_LINE_KEYS, "Profit", predicted.alias("PredictedProfit"))
     miss = F.col("PredictedProfit") - F.col("Profit")
     return _judged(scored, F.abs(miss), "mean absolute error of the predicted profit")
@@ -94,23 +95,40 @@ def _split(lines: DataFrame, products: DataFrame, cutoff: date) -> tuple[DataFra
     """The earlier lines with a profit and all later ones, with their traits and ``Gross`` value."""
     labels = first_row(products.select("ProductID", "Category", "SubCategory"), "ProductID")
     size_class = F.floor(F.log2(1 + F.abs("Gross")))
+    # Close to the discount itself for any real one, and never far enough off to lever the fit.
+    cut = F.rint(F.atan("Discount") * 100) / 100
     traits = {
         "ProductKind": F.concat_ws("/", "Category", "SubCategory"),
         "Shipping": F.concat_ws("/", "ShipMode", size_class),
-        "Cut": F.rint(_bounded("Discount", _MAX_DISCOUNT) * 100) / 100,
-        "CutUnknown": F.isnull("Discount"),
+        "Cut": cut,
+        "CutLevel": F.coalesce(cut.cast("string"), F.lit("unknown")),
     }
     described = (
         join_lookups(lines, {"ProductID": labels}, "left")
-        .withColumn("Gross", F.col("Quantity") * _bounded("Price", _MAX_PRICE))
+        .withColumn("Gross", _finite(F.col("Quantity") * F.col("Price")))
         .withColumns(traits)
     )
     earlier = (F.col("OrderDate") < cutoff) & F.isnotnull("Profit")
     return described.where(earlier), described.where(F.col("OrderDate") >= cutoff)
 
 
-def _bounded(name: str, limit: float) -> Column:
-    return F.when(F.abs(name) > limit, F.signum(name) * limit).otherwise(F.col(name))
+def _finite(value: Column) -> Column:
+    """The value, or unknown where its computation overflowed."""
+    return F.when(F.abs(value) < math.inf, value)
+
+
+def _fit_margins(cells: DataFrame) -> PipelineModel | None:
+    """Minimise the Cauchy loss by reweighted least squares. None if no cell has any weight."""
+    model, scored = None, cells.withColumn("prediction", F.lit(0.0))
+    miss = (F.col("label") - F.col("prediction")) / _MARGIN_SCALE
+    weight = (F.col("Importance") / (1 + miss * miss)).alias("weight")
+    for _ in range(_REWEIGHTINGS):
+        weighted = scored.select(*cells.columns, weight).where(F.col("weight") > 0)
+        if weighted.isEmpty():
+            break
+        model = _fit(LinearRegression(solver="normal", regParam=1e-4), weighted)
+        scored = model.transform(cells)
+    return model
 
 
 def _fit(estimator: LogisticRegression | LinearRegression, cells: DataFrame) -> PipelineModel:
