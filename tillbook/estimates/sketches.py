@@ -21,7 +21,6 @@ KLL_SIZE = 3000
 TRACKED_KEYS = 10_000
 
 _READINGS = 1000
-_MAX_REPEATS = 100
 _TASKS_PER_MERGE = 512
 
 
@@ -137,22 +136,15 @@ def heavy_ids(ids: DataFrame, min_share: float) -> DataFrame:
 def _profit_sketches(enriched: DataFrame, key: str) -> DataFrame:
     """Per key, one or more sketches of its profits, each with the ``Lines`` that it stands for.
 
-    A sketch takes no weights. So a line with few copies is put in that many times, and one with
-    many goes once into a further sketch, for the lines with just that many.
+    A sketch takes no weights, so there is one for the lines of each number of ``Copies``.
     """
-    copies = F.col("Copies")
-    lines = (
-        enriched.where(F.isnotnull("Profit"))
-        .withColumn("Weight", F.when(copies > _MAX_REPEATS, copies).otherwise(1))
-        .withColumn("Profit", F.explode(F.expr("array_repeat(Profit, int(Copies div Weight))")))
-    )
     sketches = sketch_groups(
-        lines,
-        [key, "Weight"],
+        enriched.where(F.isnotnull("Profit")),
+        [key, "Copies"],
         F.kll_sketch_agg_double("Profit", KLL_SIZE),
         lambda sketch: F.kll_merge_agg_double(sketch, KLL_SIZE),
     )
-    return sketches.withColumn("Lines", F.col("Lines") * F.col("Weight"))
+    return sketches.withColumn("Lines", F.col("Lines") * F.col("Copies"))
 
 
 def _union(sketch: Column) -> Column:
