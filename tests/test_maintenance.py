@@ -46,16 +46,61 @@ def test_a_merge_rewrites_only_the_buckets_it_touches(spark, tmp_path):
     assert [piece.partition for piece in before & set(Table(spark, target).pieces())] == [1]
 
 
+def test_recorded_corrections_rewrite_no_stored_line_until_there_are_many(
+    spark, tmp_path, monkeypatch
+):
+    ids = range(0, 8 * OrderTable.IDS_PER_RUN, OrderTable.IDS_PER_RUN)
+    shop = Shop(spark, write_shop(tmp_path, order_lines=list(map(line, ids))))
+    target = str(tmp_path / "orders")
+    orders = OrderTable.create(shop.read("order_lines"), target)
+    stored = Table(spark, target).pieces()
+
+    def record(changes: list[dict]) -> list[float]:
+        deliver(shop.folder, "order_corrections", changes)
+        orders.record(shop.read("order_corrections"))
+        return [
+            profit for _, profit in in_order(OrderTable(spark, target).read()["row_id", "profit"])
+        ]
+
+    assert record([correction(n, n, day=2, profit=9.0) for n in ids]) == [9.0] * 8
+    assert Table(spark, target).pieces() == stored
+    monkeypatch.setattr(OrderTable, "PENDING_PER_BUCKET", 2)
+    assert record([correction(1, 0, day=3, is_delete=True)]) == [9.0] * 7
+    assert Table(spark, f"{target}/pending").read().isEmpty()
+    assert record([correction(2, 0, day=1)]) == [9.0] * 7
+
+
+@pytest.mark.parametrize(
+    ("table", "row", "is_rebuilt"),
+    [
+        ("order_lines", line(2, profit=100.0, received_at=datetime(2023, 9, 1)), False),
+        ("order_lines", line(2, profit=100.0, received_at=datetime(2024, 1, 1)), False),
+        ("order_lines", line(2, profit=100.0, received_at=datetime(2023, 1, 1)), True),
+        ("customer_rows", customer("C1", "Eve"), True),
+    ],
+    ids=["later in the year", "in a new year", "in a covered period", "another customer row"],
+)
+def test_a_refresh_after_a_further_delivery_equals_a_rebuild(
+    spark, tmp_path, caplog, table, row, is_rebuilt
+):
+    details = {"customer_rows": [customer("C1", "Ann")], "product_rows": [product("P1", "A", "a")]}
+    shop, target = write_shop(tmp_path, order_lines=[line()], **details), f"{tmp_path}/target"
+    queries.incremental_profit_refresh(spark, shop, target)
+    deliver(shop, table, [row])
+    assert_matches_sql(queries.incremental_profit_refresh, spark, shop, target=target)
+    assert ("rebuilding" in caplog.text) == is_rebuilt
+
+
 def test_a_stopped_refresh_continues_with_the_first_unapplied_batch(
     spark, odd_dir, tmp_path, monkeypatch
 ):
     offered, apply = [], IncrementalAggregate.apply
 
-    def stop_at_third(self, batch, totals):
+    def stop_at_third(self, batch, *content):
         offered.append(batch)
         if len(offered) == 3:
             raise InterruptedError
-        apply(self, batch, totals)
+        apply(self, batch, *content)
 
     monkeypatch.setattr(IncrementalAggregate, "apply", stop_at_third)
     with pytest.raises(InterruptedError):

@@ -1,6 +1,8 @@
 """Keep the stored profit aggregate current, and show what corrections do to reported profit."""
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import or_zero, total
@@ -8,10 +10,13 @@ from tillbook.maintenance.orders import given_and_corrected
 from tillbook.plans.counted import aggregate_lines, counted_details
 from tillbook.plans.stages import AGGREGATE_KEYS, with_year
 from tillbook.sources.delivered import Sales, clean_lines
+from tillbook.storage.fingerprints import fingerprint
 from tillbook.storage.table import Table
 from tillbook.storage.totals import RunningTotals
 from tillbook.storage.workspace import materialize
 
+log = logging.getLogger(__name__)
+
 
 class IncrementalAggregate:
     """The profit aggregate, fed with numbered batches of new order lines.
@@ -29,27 +34,45 @@ class IncrementalAggregate:
         """Whether the batch has been applied."""
         return self._totals.table.has_batch(batch)
 
-    def apply(self, batch: int, totals: DataFrame) -> None:
-        """Add the aggregate of a batch and record it, in one commit; a second offer is ignored."""
-        self._totals.add(totals.withColumn("LastBatch", F.lit(batch)), batch)
+    def apply(self, batch: int, totals: DataFrame, covered: dict | None = None) -> None:
+        """Add the aggregate of a batch and record it, in one commit; a second offer is ignored.
+
+        A batch that comes in instalments records instead what is ``covered`` after each of them.
+        """
+        totals = totals.withColumn("LastBatch", F.lit(batch))
+        self._totals.add(totals, None if covered else batch, covered)
 
     def catch_up(self, lines: DataFrame, customers: DataFrame, products: DataFrame) -> None:
-        """Apply, oldest first, each calendar year of arrivals that has not been applied yet.
+        """Apply, oldest first, what has not been applied yet of each calendar year of arrivals.
 
-        A batch is taken once, so offer a year only when it is over. The waiting batches are summed
+        The table records, for each year, the last arrival and the number of lines that it covers,
+        so a year that was not over is continued. If lines have since appeared in or vanished from
+        a covered period, or the lists have changed, it is rebuilt. The waiting batches are summed
         in one pass, each apart, so that a long backlog does not cost a scan for every one.
         """
+        table, lists = self._totals.table, fingerprint(customers, products)
+        covered = table.properties.get("years", {})
         lines = lines.withColumn("LastBatch", F.year("ReceivedAt"))
-        arrived = sorted(year for (year,) in lines.select("LastBatch").distinct().collect())
-        waiting = [year for year in arrived if not self.has_batch(year)]
-        backlog = lines.where(F.col("LastBatch").isin(waiting))
-        batches = aggregate_lines(backlog, customers, products, "LastBatch")
+        is_new = _arrived_after(covered)
+        arrived = _arrivals(lines, is_new)
+        everything = {str(it.LastBatch): {"until": it.Until, "lines": it.Lines} for it in arrived}
+        seen_before = {str(it.LastBatch): it.Lines - it.New for it in arrived if it.Lines > it.New}
+        lines_agree = seen_before == {year: part["lines"] for year, part in covered.items()}
+        if table.exists and not (lines_agree and table.properties.get("lists") == lists):
+            log.warning("the input of batches in %s has changed; rebuilding it", table.path)
+            rebuilt = aggregate_lines(lines, customers, products, "LastBatch")
+            self._totals.restart(rebuilt, {"years": everything, "lists": lists})
+            return
+
+        batches = aggregate_lines(lines.where(is_new), customers, products, "LastBatch")
         batches = materialize(batches, "batches", partition_by="LastBatch")
-        for year in waiting:
-            self.apply(year, batches.where(F.col("LastBatch") == year))
-        if not self._totals.table.exists:
+        for year in (it.LastBatch for it in arrived if it.New):
+            covered = covered | {str(year): everything[str(year)]}
+            totals = batches.where(F.col("LastBatch") == year)
+            self.apply(year, totals, {"years": covered, "lists": lists})
+        if not table.exists:
             # Nothing has ever arrived: readers get an empty table rather than none.
-            self._totals.add(batches, None)
+            self._totals.add(batches, None, {"lists": lists})
         self._totals.fold()
 
     def read(self) -> DataFrame:
@@ -57,6 +80,25 @@ class IncrementalAggregate:
         return self._totals.read()
 
 
+def _arrived_after(covered: dict) -> Column:
+    """Whether a line came after the last covered arrival of its year."""
+    ends = (
+        F.when(F.col("LastBatch") == int(year), F.lit(part["until"]).cast("timestamp_ntz"))
+        for year, part in covered.items()
+    )
+    return F.coalesce(*(F.col("ReceivedAt") > end for end in ends), F.lit(True))
+
+
+def _arrivals(lines: DataFrame, is_new: Column) -> list[Row]:
+    """Per year of arrival, oldest first: its ``Lines``, the ``New`` ones and the last arrival."""
+    years = lines.groupBy("LastBatch").agg(
+        F.count("*").alias("Lines"),
+        F.count_if(is_new).alias("New"),
+        F.max("ReceivedAt").cast("string").alias("Until"),
+    )
+    return sorted(years.collect())
+
+
 def open_yearly_aggregate(sales: Sales, path: str) -> Table:
     """The aggregate at ``path``, split by year; if there is none yet, that of ``sales``."""
     table = Table(sales.lines.sparkSession, path, partition_by="Year")

@@ -32,7 +32,7 @@ def keep_latest_deliveries(order_lines: DataFrame, folder: str) -> tuple[DataFra
 
 def latest_corrections(corrections: DataFrame) -> DataFrame:
     """The one correction that counts for each row id, stored because every use reads it twice."""
-    return materialize(greatest_row(corrections, ["row_id"], CORRECTION_ORDER), "corrections")
+    return materialize(_latest(corrections), "corrections")
 
 
 def given_and_corrected(order_lines: DataFrame, corrections: DataFrame) -> DataFrame:
@@ -59,14 +59,19 @@ class OrderTable:
 
     A line remembers the correction it came from, and a withdrawn line stays as a hidden marker, so
     an older correction that arrives later changes nothing. Lines lie in buckets by runs of row ids,
-    and a merge rewrites only the buckets that its corrections fall into.
+    and a merge rewrites only the buckets that its corrections fall into. Small batches are instead
+    recorded beside the lines, applied by every reader, and merged once there are enough of them.
     """
 
     ROWS_PER_BUCKET = 20_000_000
     IDS_PER_RUN = 50_000
     MIN_BUCKETS, MAX_BUCKETS = 8, 16_384
+    # Recorded corrections are merged when there are this many for each bucket.
+    PENDING_PER_BUCKET = ROWS_PER_BUCKET // 20
 
     def __init__(self, spark: SparkSession, path: str):
+        # In this order, corrections that are merged just now are seen twice rather than missed.
+        self._pending = Table(spark, f"{path}/pending")
         self._table = Table(spark, path)
 
     @classmethod
@@ -88,35 +93,59 @@ class OrderTable:
 
     def read(self) -> DataFrame:
         """The lines that stand; ``corrected`` marks those that come from a correction."""
-        lines = self._table.read().where(~F.col("is_delete"))
-        return lines.select(*ORDER_COLUMNS, F.isnotnull("version").alias("corrected"))
+        lines = self._table.read()
+        if self._pending.pieces():
+            lines = DataFrame.unionByName(*_resolve(lines, self._changes(self._pending.read())))
+        standing = lines.where(~F.col("is_delete"))
+        return standing.select(*ORDER_COLUMNS, F.isnotnull("version").alias("corrected"))
+
+    def record(self, corrections: DataFrame) -> None:
+        """Like ``merge``, but at the cost of the corrections rather than of their buckets."""
+        self._pending.append(_latest(corrections))
+        self._pending.compact(combine=_latest)
+        pending = self._pending.read()
+        if pending.count() >= self.PENDING_PER_BUCKET * self._table.properties["buckets"]:
+            # After a stop between these two steps, the corrections are harmlessly merged again.
+            self.merge(pending)
+            self._pending.replace(pending.limit(0))
 
     def merge(self, corrections: DataFrame) -> None:
         """Apply updates, inserts and deletes, all or none of them."""
-        changes = self._in_buckets(
-            latest_corrections(corrections).select(
-                *ORDER_COLUMNS, "is_delete", F.struct(*CORRECTION_ORDER).alias("version")
-            )
-        )
+        changes = self._changes(corrections)
         buckets = {row.bucket for row in changes.select("bucket").distinct().collect()}
         if not buckets:
             return
-        stored = self._table.read(buckets)
-        version, rival = F.col("version"), F.col("rival")
-        offered = changes.select("row_id", version.alias("rival"))
-        applied = stored.where(version.isNotNull()).select("row_id", version.alias("rival"))
-        kept = join_lookups(stored, {"row_id": offered}, "left").where(
-            rival.isNull() | (version >= rival)
-        )
-        newer = changes.join(applied, "row_id", "left").where(rival.isNull() | (version > rival))
-        if fits_broadcast(offered):
+        kept, newer = _resolve(self._table.read(buckets), changes)
+        if fits_broadcast(changes.select("row_id", "version")):
             # The stored lines have not left their buckets, so only the new ones are shuffled.
             merged = kept.unionByName(newer.hint("rebalance", "bucket"))
         else:
             merged = kept.unionByName(newer).hint("rebalance", "bucket")
-        self._table.replace(merged.drop("rival"), buckets)
+        self._table.replace(merged, buckets)
+
+    def _changes(self, corrections: DataFrame) -> DataFrame:
+        version = F.struct(*CORRECTION_ORDER).alias("version")
+        latest = latest_corrections(corrections)
+        return self._in_buckets(latest.select(*ORDER_COLUMNS, "is_delete", version))
 
     def _in_buckets(self, lines: DataFrame) -> DataFrame:
         layout = self._table.properties
         run = F.call_function("div", F.col("row_id"), F.lit(layout["ids_per_run"]))
         return lines.withColumn("bucket", F.pmod(run, F.lit(layout["buckets"])))
+
+
+def _latest(corrections: DataFrame) -> DataFrame:
+    return greatest_row(corrections, ["row_id"], CORRECTION_ORDER)
+
+
+def _resolve(stored: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The stored lines that no change supersedes, and the changes newer than their line."""
+    version, rival = F.col("version"), F.col("rival")
+    offered = changes.select("row_id", version.alias("rival"))
+    applied = stored.where(version.isNotNull()).select("row_id", version.alias("rival"))
+    kept = join_lookups(stored, {"row_id": offered}, "left")
+    newer = changes.join(applied, "row_id", "left")
+    return (
+        kept.where(rival.isNull() | (version >= rival)).drop("rival"),
+        newer.where(rival.isNull() | (version > rival)).drop("rival"),
+    )

@@ -44,7 +44,7 @@ def incremental_profit_refresh(
     """The stored profit aggregate after taking in each year's arrivals as a batch.
 
     Late lines add to the earlier years they belong to, so the result equals a full rebuild.
-    ``LastBatch`` is the latest arrival year in a group. Batches that are already in are skipped.
+    ``LastBatch`` is the latest arrival year in a group. A later run adds only what is new.
     """
     stored = aggregate.IncrementalAggregate(spark, target or new_folder(spark, "profit-aggregate"))
     stored.catch_up(*Shop(spark, data_dir).sales())

@@ -41,8 +41,9 @@ class OrderFileIngest(StreamJob):
 
     def store(self, rows: DataFrame, batch: int) -> None:
         load = settle(rows)
-        self.quarantine.append(load.refused, batch)
-        self.orders.append(load.records(), batch)
+        for table, added in (self.quarantine, load.refused), (self.orders, load.records()):
+            table.append(added, batch)
+            table.compact()
 
     def read(self) -> DataFrame:
         return self.orders.read()
@@ -62,6 +63,7 @@ class EnrichedOrderFeed(StreamJob):
 
     def store(self, rows: DataFrame, batch: int) -> None:
         self.table.append(enrich_orders(rows, *self._details, "ReceivedAt"), batch)
+        self.table.compact()
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -95,6 +97,7 @@ class FirstDeliveries(StreamJob):
             # Spark saves a batch's state only when the batch is computed.
             rows.write.format("noop").mode("append").save()
         self.table.append(rows, batch)
+        self.table.compact()
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -105,7 +108,7 @@ class FirstDeliveries(StreamJob):
 
 
 class CorrectionFeed(StreamJob):
-    """Merge arriving corrections into an order table that begins as ``order_lines``."""
+    """Apply arriving corrections to an order table that begins as ``order_lines``."""
 
     def __init__(self, order_lines: DataFrame, folder: str):
         super().__init__(order_lines.sparkSession, folder)
@@ -115,7 +118,7 @@ class CorrectionFeed(StreamJob):
         return arriving
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        self.orders.merge(rows)
+        self.orders.record(rows)
 
     def read(self) -> DataFrame:
         return self.orders.read()

@@ -66,6 +66,7 @@ class DailyProfit(StreamJob):
     def store(self, rows: DataFrame, batch: int) -> None:
         late = F.col("Late")
         self.late_lines.append(rows.where(late).drop("OrderDate", "Late"), batch)
+        self.late_lines.compact()
         daily = rows.groupBy("OrderDate").agg(
             F.count_if(~late).alias("OnTimeLines"),
             total("profit", where="NOT Late").alias("OnTimeProfit"),
