@@ -44,16 +44,23 @@ def no_coalescing(spark) -> Iterator[None]:
     spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
 
 
+def generated_dir(size: str) -> str:
+    """The folder of generated tables of one size."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], size))
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """A generated shop with 30,000 order lines."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return generated_dir("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_dir() -> str:
     """A generated shop with 300,000 order lines."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
+    return generated_dir("sf0.1")
 
 
 @pytest.fixture(scope="session")

@@ -4,13 +4,23 @@ import re
 
 import pytest
 
+from tests.shops import odd_shop, write_shop
 from tillbook.jobs import all_jobs
+from tillbook.plans import queries
+
+
+@pytest.fixture(scope="module")
+def skewed_dir(tmp_path_factory) -> str:
+    """The odd shop with enough lines that no sample can miss its hot customer and product."""
+    shop = odd_shop()
+    shop["order_lines"] *= 6
+    return write_shop(tmp_path_factory.mktemp("skewed-shop"), **shop)
 
 
 @pytest.fixture
-def plan_of(spark, odd_dir, capsys):
+def plan_of(spark, skewed_dir, capsys):
     def explain(job: str) -> str:
-        all_jobs()[job](spark, odd_dir).explain("formatted")
+        all_jobs()[job](spark, skewed_dir).explain("formatted")
         return capsys.readouterr().out
 
     return explain
@@ -42,6 +52,32 @@ def test_lookups_beyond_the_threshold_are_shuffled_with_a_salt(plan_of, no_broad
     assert "ship_date" not in plan
 
 
+def test_a_filter_reaches_the_scans_through_the_salted_joins(
+    spark, skewed_dir, no_broadcast, capsys
+):
+    statement = "SELECT * FROM enriched_orders WHERE OrderID = 'O7' AND Country = 'Norland'"
+    queries.adhoc_sql_over_views(spark, skewed_dir, statement).explain("formatted")
+    plan = capsys.readouterr().out
+    assert "_fact_salt" in plan
+    for pushed in "EqualTo(order_id,O7)", "EqualTo(country,Norland)":
+        assert re.search(rf"PushedFilters: .*{re.escape(pushed)}", plan)
+
+
+def test_the_preview_shuffles_no_whole_table(spark, sample_dir, no_broadcast):
+    def shuffled_bytes(job) -> int:
+        def so_far() -> int:
+            context = spark.sparkContext._jsc.sc()
+            context.listenerBus().waitUntilEmpty()
+            return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+        before = so_far()
+        job(spark, sample_dir).toArrow()
+        return so_far() - before
+
+    preview = shuffled_bytes(queries.enriched_orders_preview)
+    assert preview < shuffled_bytes(queries.enriched_orders) / 10
+
+
 @pytest.mark.parametrize("job", ["report_top20", "top_products_per_category"])
 def test_top_lists_are_cut_short_before_their_shuffle(plan_of, job):
     assert re.search(r"row_number\(\), \d+, Partial", plan_of(job))

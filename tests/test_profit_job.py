@@ -1,6 +1,7 @@
 """The whole job, from files to reports, and its checks, named tables and publication."""
 
 import json
+import re
 from collections import Counter, defaultdict
 from pathlib import Path
 
@@ -10,12 +11,13 @@ from pyspark.sql import functions as F
 
 from tests.comparison import in_order
 from tests.files import as_folder, order_record, profit_sum, read_records, workbook
-from tests.shops import small_shop
+from tests.shops import deliver, small_shop, write_shop
 from tillbook import catalog, cli
-from tillbook.plans import publish, queries
-from tillbook.plans.job import run_job
+from tillbook.plans import publish, queries, stages
+from tillbook.plans.job import reset, run_job
 from tillbook.plans.reports import REPORTS, table_name
 from tillbook.plans.stages import STAGES
+from tillbook.quality.queries import profit_reconciliation
 from tillbook.schemas import REQUIRED_CUSTOMER_HEADERS
 from tillbook.sources.delivered import FileLocations
 from tillbook.storage.table import Table
@@ -106,6 +108,64 @@ def test_an_empty_report_is_warned_of(spark, empty_dir, caplog):
     assert "not_empty failed for profit_by_year" in caplog.text
 
 
+def test_an_empty_report_fails_the_run_command(spark, empty_dir, small_dir):
+    assert command(spark, "run", "profit_by_year", "--data", empty_dir) == cli.CHECK_FAILED
+    assert command(spark, "run", "profit_by_year", "--data", small_dir, "--counted") == 0
+
+
+@pytest.mark.parametrize("name", REPORTS)
+def test_the_reports_can_be_queried_in_sql(spark, small_dir, name):
+    assert_is_report(
+        queries.adhoc_sql_over_views(spark, small_dir, f"TABLE {table_name(name)}"), name
+    )
+
+
+def test_the_reconciliation_notices_a_broken_enrichment(spark, small_dir, monkeypatch):
+    enrich = stages.enrich_orders
+    monkeypatch.setattr(
+        stages, "enrich_orders", lambda *tables: enrich(*tables).where("Profit > 0")
+    )
+    with pytest.raises(PySparkException, match="the report for 2016 does not reconcile"):
+        profit_reconciliation(spark, small_dir).collect()
+
+
+def test_the_whole_job_can_infer_types_without_changing_a_report(spark, small_files, tmp_path):
+    priced = "Product ID,Category,Sub-Category,List Price\n0012,1,2,2.5\n"
+    as_folder(tmp_path, "products", {"c.csv": priced})
+    for infer_types, price in (False, "2.5"), (True, 2.5):
+        result = run_job(spark, *small_files, infer_types=infer_types)
+        added = spark.sql("SELECT `Product ID`, `List Price` FROM raw_products").dropna()
+        assert in_order(added) == [("0012", price)]
+        assert_is_report(result.reports()["year"], "year")
+
+
+def test_all_refused_files_can_be_read_after_the_command(spark, small_files, tmp_path, caplog):
+    as_folder(tmp_path, "orders", {f"cut-off-{n}.json": "[" for n in range(149)})
+    assert command(spark, *report_arguments(small_files), "--refused", tmp_path / "refused") == 0
+    kept = re.search(rf"refused from {small_files.orders} are listed in (.*)", caplog.text)[1]
+    assert spark.read.parquet(kept).count() == spark.table("refused_orders").count() == 150
+    assert Table(spark, f"{tmp_path}/refused").read().count() == 152
+
+
+def test_stored_tables_with_the_names_of_stages_are_spared_unless_asked(spark, small_dir, tmp_path):
+    session = spark.newSession()
+    session.sql("CREATE DATABASE stored_stages")
+    session.catalog.setCurrentDatabase("stored_stages")
+    session.range(3).write.option("path", f"{tmp_path}/own").saveAsTable("profit_aggregate")
+    session.sql("CREATE VIEW raw_orders AS SELECT 1 AS one")
+    outcomes = queries.reset_and_check_stages(session, small_dir).select("Phase", "Passed")
+    assert set(in_order(outcomes)) == {("after_reset", False), ("after_build", True)}
+    reset(session)
+    assert session.table("profit_aggregate").count() == 3
+
+    reset(session, stored=True)
+    assert session.catalog.listTables() == []
+    assert session.read.parquet(f"{tmp_path}/own").count() == 3
+    session.range(3).write.saveAsTable("raw_products")
+    with pytest.raises(ValueError, match="raw_products is a managed table"):
+        reset(session, stored=True)
+
+
 def test_reports_from_the_sample_files_match_nested_loops(spark, sample_dir):
     customers = read_records(sample_dir, "customer_workbooks")
     products = read_records(sample_dir, "product_files")
@@ -133,6 +193,16 @@ def test_the_preview_is_twenty_of_the_enriched_orders(spark, odd_dir):
     assert preview <= Counter(queries.enriched_orders(spark, odd_dir).collect())
 
 
+@pytest.mark.parametrize("slices", [(2, 100), (1, 2)], ids=["table ends", "slices end"])
+def test_the_preview_has_all_enriched_orders_if_there_are_few(
+    spark, small_dir, monkeypatch, slices
+):
+    monkeypatch.setattr(stages, "_PREVIEW_SLICES", slices)
+    preview = queries.enriched_orders_preview(spark, small_dir)
+    whole = queries.enriched_orders(spark, small_dir)
+    assert (preview.dtypes, in_order(preview)) == (whole.dtypes, in_order(whole))
+
+
 def test_a_query_may_use_all_stages_and_parameters(spark, small_dir):
     statement = "SELECT count(*) FROM raw_orders ANTI JOIN raw_customers USING (`Customer ID`)"
     assert in_order(queries.adhoc_sql_over_views(spark, small_dir, statement)) == [(2,)]
@@ -179,6 +249,20 @@ def test_a_stopped_publication_resumes_after_its_finished_tables(
         assert in_order(stored) == in_order(EXPECTED[name])
 
 
+def test_changed_data_is_published_anew_and_cannot_reuse_an_edition(spark, small_dir, tmp_path):
+    grown, target = write_shop(tmp_path / "shop", **small_shop()), f"{tmp_path}/target"
+
+    def published_profit(shop: str, **options) -> float:
+        years = queries.publish_profit_tables(spark, shop, target, **options)
+        return years.where("Year = 2016").first().Profit
+
+    assert published_profit(grown) == 61.01
+    deliver(grown, "order_lines", small_shop()["order_lines"])
+    with pytest.raises(ValueError, match="edition 0"):
+        published_profit(grown, edition=0)
+    assert [published_profit(grown), published_profit(small_dir)] == [122.02, 61.01]
+
+
 def test_published_tables_that_disagree_are_noticed(spark, small_dir, tmp_path):
     queries.publish_profit_tables(spark, small_dir, str(tmp_path))
     aggregate = Table(spark, f"{tmp_path}/profit_aggregate")
@@ -197,7 +281,8 @@ def test_the_report_command_shows_answers_publishes_and_tidies_up(
     shown = capsys.readouterr().out
     assert all(text in shown for text in (*STAGES, "profit_by_customer_year", "71.01", "Answer"))
     assert Table(spark, f"{tmp_path}/profit_by_year").has_batch(1)
-    assert set(shared.glob("*/*")) == before
+    left = set(shared.glob("*/*")) ^ before
+    assert [folder.name.rpartition("-")[0] for folder in left] == ["refused-files"] * 3
 
 
 def test_the_report_command_fails_if_the_reports_are_empty(spark, small_files):

@@ -5,10 +5,16 @@ from pyspark.sql import functions as F
 
 from tests.comparison import assert_matches_sql, in_order
 from tests.shops import customer, line, odd_shop, product, write_shop
+from tests.test_operators import largest_share
 from tillbook.jobs import all_jobs
+from tillbook.plans import queries, stages
+from tillbook.plans.counted import account_totals
 
 ROWS = 10_000
 
+# These go through the enriched orders unless they are asked to count.
+COUNTED_ON_REQUEST = ("profit_aggregate", "profit_by_year", "profit_reconciliation")
+
 
 @pytest.fixture(scope="module")
 def copied_dir(tmp_path_factory) -> str:
@@ -36,7 +42,8 @@ def copied_dir(tmp_path_factory) -> str:
     ],
 )
 def test_totals_do_not_go_through_the_enriched_lines(spark, copied_dir, job, column, times_listed):
-    (found,) = all_jobs()[job](spark, copied_dir).agg(F.sum(column)).first()
+    options = {"counted": True} if job in COUNTED_ON_REQUEST else {}
+    (found,) = all_jobs()[job](spark, copied_dir, **options).agg(F.sum(column)).first()
     assert found == times_listed * ROWS**3
 
 
@@ -56,4 +63,33 @@ def test_quantiles_weigh_a_line_by_its_copies(spark, tmp_path):
 def test_the_aggregate_of_odd_rows_is_the_same_when_counted(spark, tmp_path, job):
     shop = odd_shop()
     shop["customer_rows"] += [customer("C0", name) for name in ("Ann", "Eve", None)] * 5
-    assert_matches_sql(all_jobs()[job], spark, write_shop(tmp_path, **shop))
+    assert_matches_sql(all_jobs()[job], spark, write_shop(tmp_path, **shop), counted=True)
+
+
+def test_the_aggregate_is_built_from_the_enriched_orders_however_often_an_id_repeats(
+    spark, tmp_path, monkeypatch
+):
+    shop = write_shop(
+        tmp_path,
+        order_lines=[line()],
+        customer_rows=[customer("C1", "Ann")] * 11,
+        product_rows=[product("P1", "Home", "Lamps")],
+    )
+    enrich = stages.enrich_orders
+    monkeypatch.setattr(
+        stages, "enrich_orders", lambda *tables: enrich(*tables).withColumn("Profit", F.lit(2.0))
+    )
+    assert queries.profit_aggregate(spark, shop).first().TotalProfit == 22.0
+
+
+def test_an_id_on_a_third_of_both_tables_is_spread(spark, no_broadcast, no_coalescing):
+    def with_guest(size: int):
+        account = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 6000)
+        return spark.range(size).withColumn("CustomerID", account)
+
+    lines = with_guest(30_000).withColumns(
+        {"ProductID": F.lit(0), "Profit": F.lit(1.0), "Kind": F.col("id") % 200}
+    )
+    customers = with_guest(6000).withColumnRenamed("id", "CustomerName")
+    totals = account_totals(lines, customers, spark.range(1).toDF("ProductID"), "Kind")
+    assert largest_share(totals) < 1 / 4

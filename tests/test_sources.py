@@ -24,7 +24,7 @@ from tillbook.sources.customers_xlsx import customer_table, load_customers
 from tillbook.sources.load import Load
 from tillbook.sources.orders_json import load_orders
 from tillbook.sources.products_csv import load_products, product_table
-from tillbook.sources.sheets import column_types
+from tillbook.sources.sheets import OTHER_COLUMNS, OWN_COLUMNS, column_types
 
 SHEET_HEADER = ["Customer ID", "Customer Name", "Country", "Segment"]
 CSV_HEADER = "Product ID,Category,Sub-Category"
@@ -189,6 +189,33 @@ def test_files_are_named_by_their_path_below_the_location(spark, tmp_path):
     assert record_counts(load_orders(spark, f"{folder}/north/a.json")) == {"a.json": 1}
 
 
+def test_hidden_files_in_a_folder_are_reported(spark, tmp_path):
+    hidden = ["_b.json", ".c.json", "_parts/d.json", "e.json._COPYING_", "_f.jsonl"]
+    visible = ["a.json", "_day=1/g.json"]
+    load = load_orders(
+        spark, as_folder(tmp_path, "orders", dict.fromkeys(hidden + visible, "[{}]"))
+    )
+    assert record_counts(load) == dict.fromkeys(hidden) | dict.fromkeys(visible, 1)
+    assert all("hidden" in reason for _, reason in load.refused.collect())
+
+
+def test_a_very_wide_file_stops_no_other_and_loses_no_cell(spark, tmp_path):
+    extra = {f"h{n}": str(n) for n in range(20_000)}
+    files = {
+        "wide.csv": f"{CSV_HEADER},{','.join(extra)},h9999,zz\nP1,A,a,{','.join(extra.values())},x",
+        "a.csv": f"{CSV_HEADER},weight\nP2,B,b,7",
+        "b.csv": f"{CSV_HEADER},weight\nP3,B,b,8",
+    }
+    archive = [{"file_name": name, "file_text": text} for name, text in files.items()]
+    loaded = queries.raw_products_from_csv(spark, write_shop(tmp_path, product_files=archive))
+    assert loaded.count() == 3
+    wide, narrow, _ = (
+        row.asDict() for row in spark.table("raw_products").sort("Product ID").collect()
+    )
+    assert (narrow["weight"], narrow[OTHER_COLUMNS], len(narrow)) == ("7", {}, OWN_COLUMNS + 4)
+    assert {name: wide[name] for name in extra if name in wide} | wide[OTHER_COLUMNS] == extra
+
+
 @pytest.mark.parametrize("shared", [True, False])
 def test_workbook_text_survives_a_round_trip(spark, location, shared):
     rows = [
@@ -255,6 +282,39 @@ def test_workbook_types_follow_how_the_cells_are_stored(spark, tmp_path):
     ]
 
 
+def test_the_typing_jobs_return_and_report_inferred_types(spark, tmp_path):
+    sheets = {
+        "a.xlsx": [[*SHEET_HEADER, "Visits", "Member"], ["1", "A", "N", "S", 3, True]],
+        "b.xlsx": [[*SHEET_HEADER, "Visits"], ["2", "B", "N", "S", 0.5]],
+    }
+    texts = {
+        "a.csv": f"{CSV_HEADER},Cost,Active\nP,x,y,2,true",
+        "b.csv": f"{CSV_HEADER},Cost\nQ,x,y,",
+    }
+    shop = write_shop(
+        tmp_path,
+        customer_workbooks=[{"file_name": n, "file_bytes": workbook(sheets[n])} for n in sheets],
+        product_files=[{"file_name": name, "file_text": text} for name, text in texts.items()],
+    )
+    assert queries.workbook_type_inference(spark, shop).dtypes[-2:] == [
+        ("Member", "boolean"),
+        ("Visits", "double"),
+    ]
+    assert queries.typed_products(spark, shop).dtypes[-2:] == [
+        ("Active", "boolean"),
+        ("Cost", "int"),
+    ]
+    assert set(in_order(queries.workbook_column_types(spark, shop))) > {
+        ("Customer ID", "string", 2, 2),
+        ("Member", "boolean", 1, 1),
+        ("Visits", "double", 2, 2),
+    }
+    assert set(in_order(queries.product_csv_type_inference(spark, shop))) > {
+        ("Active", "boolean", 1, 1),
+        ("Cost", "int", 2, 1),
+    }
+
+
 def test_strict_cleaning_fails_on_an_unreadable_price(spark, tmp_path, small_dir):
     assert queries.raw_orders_cleaned(spark, small_dir, strict=True).count() == 9
     shop = write_shop(tmp_path, order_lines=[line(1, price=None), line(2, price="")])
@@ -285,8 +345,10 @@ def test_sample_product_files_match_a_plain_reading(spark, sample_dir):
     rows = sample_rows(sample_dir, "product_files", [*PRODUCT_HEADERS.values(), "List Price"])
     expected = in_order((*row[:-1], to_number(row[-1])) for row in rows)
     assert in_order(queries.raw_products_from_csv(spark, sample_dir)) == expected
-    typed = queries.typed_products(spark, sample_dir).select("FileName", *PRODUCT_HEADERS.values())
-    assert in_order(typed) == [row[:-1] for row in expected]
+    typed = queries.typed_products(spark, sample_dir)
+    assert {"int", "boolean"} <= {kind for _, kind in typed.dtypes}
+    texts = typed.select("FileName", *PRODUCT_HEADERS.values())
+    assert in_order(texts) == [row[:-1] for row in expected]
 
 
 @pytest.mark.parametrize(

@@ -20,16 +20,37 @@ def register(table: DataFrame | None, name: str) -> None:
     if table is None:
         return
     as_doubles(table).createOrReplaceTempView(name)
-    if not table.sparkSession.catalog.tableExists(name):
+    if not is_registered(table.sparkSession, name):
         raise RuntimeError(f"{name} is not in the catalog after registering it")
 
 
+def is_registered(spark: SparkSession, name: str) -> bool:
+    """Whether the session itself has a table of this name. A stored table does not count."""
+    return spark.catalog.tableExists(name) and spark.catalog.getTable(name).isTemporary
+
+
 def drop(spark: SparkSession, names: Iterable[str]) -> None:
     """Forget the session's tables of these names, if it has them. Stored data is never touched."""
     for name in names:
         spark.catalog.dropTempView(name)
 
 
+def drop_stored(spark: SparkSession, names: Iterable[str]) -> None:
+    """Like ``drop``, but also take stored views and external tables of these names off the catalog.
+
+    No file is deleted. Dropping a managed table would delete its files, so it raises
+    ``ValueError``.
+    """
+    for name in names:
+        spark.catalog.dropTempView(name)
+        if not spark.catalog.tableExists(name):
+            continue
+        kind = {"VIEW": "VIEW", "EXTERNAL": "TABLE"}.get(spark.catalog.getTable(name).tableType)
+        if kind is None:
+            raise ValueError(f"{name} is a managed table; dropping it is left to its owner")
+        spark.sql(f"DROP {kind} IDENTIFIER(:name)", {"name": name})
+
+
 def query_problem(spark: SparkSession, statement: str, args: dict | None = None) -> str | None:
     """Why Spark would not accept ``statement`` as a query, or None if it would. Runs nothing."""
     try:

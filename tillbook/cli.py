@@ -10,11 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.catalog import InvalidQuery, run_query
 from tillbook.jobs import all_jobs
-from tillbook.plans.job import run_job
+from tillbook.plans.checks import noting_failures
+from tillbook.plans.job import reset, run_job
 from tillbook.plans.publish import publish, verified_totals
 from tillbook.plans.reports import PREVIEW_ROWS, table_name
 from tillbook.plans.stages import STAGES
 from tillbook.session import session_builder
+from tillbook.storage.fingerprints import fingerprint
+from tillbook.storage.table import Table
 from tillbook.storage.workspace import scratch_scope
 
 log = logging.getLogger(__name__)
@@ -22,6 +25,8 @@ log = logging.getLogger(__name__)
 CHECK_FAILED = 1
 INVALID_QUERY = 2
 
+_PARSERS = {int: int, int | None: int, date: date.fromisoformat}
+
 
 def parse_arguments(arguments: Sequence[str] | None = None) -> argparse.Namespace:
     """The options of a run."""
@@ -66,6 +71,12 @@ def _add_report_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--rows", type=int, default=PREVIEW_ROWS, help="rows to show of each table")
     parser.add_argument("--stages", action="store_true", help="also show the seven stage tables")
     parser.add_argument("--sql", metavar="QUERY", help="also answer a query over the stage tables")
+    parser.add_argument("--infer-types", action="store_true", help="type the further raw columns")
+    parser.add_argument("--counted", action="store_true", help="for ids that repeat very often")
+    parser.add_argument(
+        "--drop-stored", action="store_true", help="drop catalog entries that have a stage's name"
+    )
+    parser.add_argument("--refused", metavar="FOLDER", help="store the refused files' table there")
     parser.add_argument("--publish", metavar="FOLDER", help="store the tables and reports there")
     parser.add_argument(
         "--edition", type=int, help="number of this publication; repeat it to resume a stopped one"
@@ -84,19 +95,27 @@ def _add_job_options(parser: argparse.ArgumentParser, job: Callable[..., DataFra
         if isinstance(default, bool):
             parser.add_argument(flag, action="store_true")
         else:
-            parse = {int: int, date: date.fromisoformat}.get(type(default), str)
+            parse = _PARSERS.get(parameter.annotation, str)
             parser.add_argument(flag, type=parse, default=default, help="default: %(default)s")
     parser.set_defaults(command=_run_job, job=job, own=[parameter.name for parameter in own])
 
 
 def _report(spark: SparkSession, options: argparse.Namespace) -> int:
-    result = run_job(spark, options.orders, options.customers, options.products)
+    if options.drop_stored:
+        reset(spark, stored=True)
+    locations = options.orders, options.customers, options.products
+    result = run_job(spark, *locations, infer_types=options.infer_types, counted=options.counted)
+    if options.refused:
+        refused = result.files.where("NOT Loaded").select("Source", "FileName", "Reason")
+        Table(spark, options.refused).replace(refused)
     shown = {stage: spark.table(stage) for stage in STAGES} if options.stages else {}
     shown |= {table_name(name): report for name, report in result.reports().items()}
     if options.sql:
         shown["query"] = run_query(spark, options.sql)
     if options.publish and result.passed:
-        publish(spark.table("enriched_orders"), options.publish, options.edition)
+        inputs = "raw_orders", "enriched_customers", "enriched_products"
+        source = fingerprint(*map(spark.table, inputs))
+        publish(spark.table("enriched_orders"), options.publish, source, options.edition)
         shown["published"] = verified_totals(spark, options.publish).orderBy("Year")
     for title, table in shown.items():
         print(title)
@@ -106,9 +125,10 @@ def _report(spark: SparkSession, options: argparse.Namespace) -> int:
 
 def _run_job(spark: SparkSession, options: argparse.Namespace) -> int:
     own = {name: getattr(options, name) for name in options.own}
-    result = options.job(spark, options.data, **own)
+    with noting_failures() as failed_checks:
+        result = options.job(spark, options.data, **own)
     if options.output:
         result.write.parquet(options.output, mode="errorifexists")
     else:
         result.show(options.rows)
-    return 0
+    return CHECK_FAILED if failed_checks else 0

@@ -1,6 +1,9 @@
 """Acceptance checks and row counts for the session's stage tables."""
 
 import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import reduce
 from typing import NamedTuple
 
@@ -8,7 +11,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillbook.catalog import query_problem
+from tillbook.catalog import is_registered, query_problem
 from tillbook.plans.reports import REPORTS, report_totals, stacked_reports, table_name
 from tillbook.plans.stages import STAGES
 
@@ -23,13 +26,17 @@ class Check(NamedTuple):
     passed: bool
 
 
+_failures: ContextVar[list[Check]] = ContextVar("failures")
+
+
 def run_checks(spark: SparkSession) -> list[Check]:
     """Check that each stage exists, the aggregate can be queried and no report is empty.
 
-    Every check looks at the live catalog, and one that fails does not stop the others.
+    Every check looks at the live catalog, and one that fails does not stop the others. A stored
+    table that happens to have a stage's name is not that stage.
     """
     return [
-        *(Check("exists", stage, spark.catalog.tableExists(stage)) for stage in STAGES),
+        *(Check("exists", stage, is_registered(spark, stage)) for stage in STAGES),
         check_queryable(spark, "profit_aggregate"),
         *(check_not_empty(spark, report) for report in REPORTS),
     ]
@@ -37,7 +44,7 @@ def run_checks(spark: SparkSession) -> list[Check]:
 
 def check_queryable(spark: SparkSession, table: str) -> Check:
     """Whether SQL accepts a query for all columns of the table."""
-    passed = spark.catalog.tableExists(table) and not query_problem(
+    passed = is_registered(spark, table) and not query_problem(
         spark, "SELECT * FROM IDENTIFIER(:table)", {"table": table}
     )
     return Check("queryable", table, passed)
@@ -46,7 +53,7 @@ def check_queryable(spark: SparkSession, table: str) -> Check:
 def check_not_empty(spark: SparkSession, report: str) -> Check:
     """Whether a report has a row. Spark stops at the first one and adds nothing up."""
     try:
-        passed = spark.catalog.tableExists("profit_aggregate") and not (
+        passed = is_registered(spark, "profit_aggregate") and not (
             report_totals(spark.table("profit_aggregate"), report).isEmpty()
         )
     except PySparkException as error:
@@ -60,6 +67,17 @@ def log_failures(*checks: Check) -> None:
     for check in checks:
         if not check.passed:
             log.warning("check %s failed for %s", check.name, check.subject)
+            _failures.get([]).append(check)
+
+
+@contextmanager
+def noting_failures() -> Iterator[list[Check]]:
+    """A list that receives every failed check that is logged inside the block."""
+    token = _failures.set(failures := [])
+    try:
+        yield failures
+    finally:
+        _failures.reset(token)
 
 
 def row_counts(groups: DataFrame) -> DataFrame:

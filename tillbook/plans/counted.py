@@ -11,9 +11,8 @@ from pyspark.sql import functions as F
 from tillbook.functions.money import line_totals
 from tillbook.operators.joins import join_lists
 from tillbook.plans.stages import AGGREGATE_KEYS, with_year
-
-# Up to this many rows of one id, multiplying its lines out does no harm.
-FEW_ROWS = 10
+from tillbook.session import fits_broadcast
+from tillbook.storage.workspace import materialize
 
 
 def counted_details(
@@ -37,15 +36,19 @@ def account_totals(
 ) -> DataFrame:
     """Enriched ``Lines`` and ``Profit`` per account and name, and ``by`` line or product columns.
 
-    An account's lines are summed before they meet its names, so neither the guest account nor an id
-    with very many names weighs on that join.
+    An account's lines are summed before they meet its names. One with many totals or many names is
+    spread over the tasks of that join.
     """
     totals = (
         join_lists(lines, {"ProductID": _different_rows(products, "Product", *by)})
         .groupBy("CustomerID", *by)
         .agg(*line_totals(times="ProductRows"))
     )
-    named = totals.join(_different_rows(customers, "Customer", "CustomerName"), "CustomerID")
+    names = _different_rows(customers, "Customer", "CustomerName")
+    if not fits_broadcast(names):
+        # The join will sample the totals, which must not mean summing the lines twice.
+        totals = materialize(totals, "account-totals")
+    named = join_lists(totals, {"CustomerID": names})
     multiplied = {name: F.col(name) * F.col("CustomerRows") for name in ("Lines", "Profit")}
     return named.withColumns(multiplied).drop("CustomerRows")
 
@@ -62,15 +65,6 @@ def aggregate_lines(
     )
 
 
-def repeats_an_id_often(customers: DataFrame, products: DataFrame) -> bool:
-    """Whether any id is on more than ``FEW_ROWS`` of its list."""
-    ids = customers.select("CustomerID").unionByName(
-        products.select("ProductID"), allowMissingColumns=True
-    )
-    counts = ids.dropna(how="all").groupBy(*ids.columns).count()
-    return not counts.where(F.col("count") > FEW_ROWS).isEmpty()
-
-
 def _different_rows(listed: DataFrame, kind: str, *details: str) -> DataFrame:
     """Each id with each variant of those details that the list has, and their ``<kind>Rows``."""
     columns = [name for name in details if name in listed.columns]

@@ -7,18 +7,20 @@ from pyspark.sql import functions as F
 
 from tillbook import catalog
 from tillbook.functions.money import as_doubles
-from tillbook.plans import counted, stages
+from tillbook.plans import stages
 from tillbook.plans.checks import Check, log_failures, run_checks
+from tillbook.plans.counted import aggregate_lines
 from tillbook.plans.reports import (
     REPORTS,
     highest_first,
     profit_report,
+    report_statement,
     report_totals,
     stacked_reports,
     table_name,
 )
 from tillbook.schemas import with_reporting_names
-from tillbook.sources.raw_tables import register_files
+from tillbook.sources.raw_tables import file_accounts, register_files
 from tillbook.storage.workspace import materialize
 
 
@@ -44,53 +46,74 @@ class JobResult:
         return as_doubles(stacked_reports(self.aggregate)).orderBy("Report", F.desc("Profit"))
 
 
-def run_job(spark: SparkSession, orders: str, customers: str, products: str) -> JobResult:
+def run_job(
+    spark: SparkSession,
+    orders: str,
+    customers: str,
+    products: str,
+    *,
+    infer_types: bool = False,
+    counted: bool = False,
+) -> JobResult:
     """Drop the tables of an earlier run, load the three locations, build the stages and check them.
 
-    An unsound file is reported and left out; it does not stop the run.
+    An unsound file is reported and left out; it does not stop the run. ``infer_types`` types the
+    raw customer and product columns that no report uses. For ``counted``, see ``build_aggregate``.
     """
     reset(spark)
-    files = register_files(spark, orders, customers, products)
-    build_enriched(spark)
-    aggregate = build_aggregate(spark, store=True)
+    loads = register_files(spark, orders, customers, products, infer_types=infer_types)
+    build_enriched(loads["orders"].positioned_records())
+    aggregate = build_aggregate(spark, store=True, counted=counted)
     checks = run_checks(spark)
     log_failures(*checks)
-    return JobResult(files, aggregate, checks)
+    return JobResult(file_accounts(loads), aggregate, checks)
 
 
-def reset(spark: SparkSession) -> None:
-    """Drop those of the seven stage tables that the session has."""
-    catalog.drop(spark, stages.STAGES)
+def reset(spark: SparkSession, *, stored: bool = False) -> None:
+    """Drop the session's stage tables and reports, and if asked ``stored`` ones of their names."""
+    drop = catalog.drop_stored if stored else catalog.drop
+    drop(spark, [*map(table_name, REPORTS), *stages.STAGES])
 
 
-def build_enriched(spark: SparkSession) -> None:
-    """Register the three enriched stages, which follow from the session's raw tables."""
+def build_enriched(raw_orders: DataFrame) -> None:
+    """Register the three enriched stages, from the orders and the session's other raw tables.
+
+    The orders are passed in because they may carry a file position, which the named table hides.
+    """
+    spark = raw_orders.sparkSession
     catalog.register(stages.enrich_customers(spark.table("raw_customers")), "enriched_customers")
     catalog.register(stages.enrich_products(spark.table("raw_products")), "enriched_products")
-    joined = map(spark.table, ["raw_orders", "enriched_customers", "enriched_products"])
-    catalog.register(stages.enrich_orders(*joined), "enriched_orders")
+    lists = map(spark.table, ["enriched_customers", "enriched_products"])
+    catalog.register(stages.enrich_orders(raw_orders, *lists), "enriched_orders")
+
 
+def build_aggregate(
+    spark: SparkSession, *, store: bool = False, counted: bool = False
+) -> DataFrame:
+    """Register ``profit_aggregate`` and the four reports over it.
 
-def build_aggregate(spark: SparkSession, *, store: bool = False) -> DataFrame:
-    """Register ``profit_aggregate``, and return it with exact totals and each group's ``Lines``.
+    Returns the aggregate with exact totals and each group's ``Lines``.
 
     The stages are views, so every report would run the joins again; ``store`` computes the
-    aggregate once for several reports to share.
+    aggregate once for several reports to share. It is built from ``enriched_orders``. Where ids
+    repeat so often that those are too many to go through, ``counted`` gives the same totals by
+    counting the repeats.
     """
-    lists = spark.table("enriched_customers"), spark.table("enriched_products")
-    if counted.repeats_an_id_often(*lists):
-        # The enriched orders may be too many to go through. This gives the same totals.
-        aggregate = counted.aggregate_lines(with_reporting_names(spark.table("raw_orders")), *lists)
+    if counted:
+        lists = map(spark.table, ["enriched_customers", "enriched_products"])
+        aggregate = aggregate_lines(with_reporting_names(spark.table("raw_orders")), *lists)
     else:
         aggregate = stages.aggregate_profit(spark.table("enriched_orders"))
     if store:
         aggregate = materialize(aggregate, "profit-aggregate")
     catalog.register(aggregate.drop("Lines"), "profit_aggregate")
+    for report in REPORTS:
+        spark.sql(f"CREATE OR REPLACE TEMP VIEW {table_name(report)} AS {report_statement(report)}")
     return aggregate
 
 
 def checked_report(aggregate: DataFrame, report: str) -> DataFrame:
-    """One report as it is delivered, with a warning if it is empty.
+    """One report as it is delivered. An empty one is a failed check, which fails the command.
 
     Its rows are stored first, so that checking and sorting them do not each run the joins.
     """

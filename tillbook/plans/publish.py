@@ -10,16 +10,26 @@ from tillbook.session import side_by_side
 from tillbook.storage.table import Table
 
 
-def publish(enriched_orders: DataFrame, folder: str, edition: int = 0) -> None:
+def publish(
+    enriched_orders: DataFrame, folder: str, source: str, edition: int | None = None
+) -> None:
     """Write six tables below ``folder``, each built from the stored one before it.
 
     The enriched orders and the aggregate are split by year. Each table is committed together with
-    ``edition``, so a stopped run that is started again skips the tables it had finished. New data
-    is published under a new edition, for example the date as ``20250331``.
+    an ``edition``, so a stopped run that is started again skips the tables it had finished.
+    ``source`` identifies the input, for example by ``fingerprint``. Without an edition, the last
+    one is resumed if it had this source, and otherwise the next one begun. An edition that is
+    given, such as the date as ``20250331``, must be new or the last one with this source.
     """
     spark = enriched_orders.sparkSession
     lines = Table(spark, f"{folder}/enriched_orders", partition_by="Year")
-    lines.replace(with_year(enriched_orders), batch=edition)
+    resumable = lines.properties["edition"] if lines.properties.get("source") == source else None
+    if edition is None:
+        edition = lines.next_batch if resumable is None else resumable
+    elif lines.has_batch(edition) and edition != resumable:
+        raise ValueError(f"edition {edition} has been published from other data, or superseded")
+    by_year = with_year(enriched_orders).hint("rebalance", "Year")
+    lines.replace(by_year, batch=edition, properties={"edition": edition, "source": source})
     aggregate = Table(spark, f"{folder}/profit_aggregate", partition_by="Year")
     aggregate.replace(aggregate_profit(lines.read()).drop("Lines"), batch=edition)
     totals = aggregate.read()

@@ -1,4 +1,7 @@
-"""The profit job and each of its stages, over a folder of delivered tables."""
+"""The profit job and each of its stages, over a folder of delivered tables.
+
+Where a job takes ``counted``, it chooses how the aggregate is built: see ``job.build_aggregate``.
+"""
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +11,7 @@ from tillbook.functions.money import as_doubles
 from tillbook.plans import checks, job, publish, reports, stages
 from tillbook.sources.delivered import Shop
 from tillbook.sources.raw_tables import register_shop
+from tillbook.storage.fingerprints import fingerprint
 from tillbook.storage.workspace import new_folder
 
 # An analyst's question that the fixed reports do not answer: where are losses made?
@@ -55,67 +59,70 @@ def enriched_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     Registered as ``enriched_orders``. A line comes once for each customer row and product row of
     its ids, so not at all if either is unknown. A bad date or price removes no line.
     """
-    register_shop(Shop(spark, data_dir))
-    job.build_enriched(spark)
+    job.build_enriched(register_shop(Shop(spark, data_dir)))
     return spark.table("enriched_orders")
 
 
 def enriched_orders_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Any twenty enriched orders, for a quick look."""
-    return enriched_orders(spark, data_dir).limit(reports.PREVIEW_ROWS)
+    return stages.preview_enriched(*Shop(spark, data_dir).sales(), reports.PREVIEW_ROWS)
 
 
-def profit_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:
+def profit_aggregate(spark: SparkSession, data_dir: str, *, counted: bool = False) -> DataFrame:
     """Total profit by year, category, sub-category and customer name.
 
     Registered as ``profit_aggregate``, the table from which all four reports are answered.
     ``TotalProfit`` is null for a group in which no line has a profit.
     """
-    _build(spark, data_dir)
+    _build(spark, data_dir, counted=counted)
     return catalog.run_query(spark, "SELECT * FROM profit_aggregate")
 
 
-def profit_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+def profit_by_year(spark: SparkSession, data_dir: str, *, counted: bool = False) -> DataFrame:
     """Profit per year, best year first.
 
     Lines without a valid order date form the null year, so that the report has all the profit.
     """
-    return job.checked_report(_build(spark, data_dir), "year")
+    return job.checked_report(_build(spark, data_dir, counted=counted), "year")
 
 
-def profit_by_year_category(spark: SparkSession, data_dir: str) -> DataFrame:
+def profit_by_year_category(
+    spark: SparkSession, data_dir: str, *, counted: bool = False
+) -> DataFrame:
     """Profit per year and product category, highest first."""
-    return job.checked_report(_build(spark, data_dir), "year_category")
+    return job.checked_report(_build(spark, data_dir, counted=counted), "year_category")
 
 
-def profit_by_customer(spark: SparkSession, data_dir: str) -> DataFrame:
+def profit_by_customer(spark: SparkSession, data_dir: str, *, counted: bool = False) -> DataFrame:
     """Profit per customer name, highest first.
 
     Ids that share a name are merged; names that differ in case, spaces or Unicode form are not.
     """
-    return job.checked_report(_build(spark, data_dir), "customer")
+    return job.checked_report(_build(spark, data_dir, counted=counted), "customer")
 
 
-def profit_by_customer_year(spark: SparkSession, data_dir: str) -> DataFrame:
+def profit_by_customer_year(
+    spark: SparkSession, data_dir: str, *, counted: bool = False
+) -> DataFrame:
     """Profit per customer name and year, highest first."""
-    return job.checked_report(_build(spark, data_dir), "customer_year")
+    return job.checked_report(_build(spark, data_dir, counted=counted), "customer_year")
 
 
-def report_top20(spark: SparkSession, data_dir: str) -> DataFrame:
+def report_top20(spark: SparkSession, data_dir: str, *, counted: bool = False) -> DataFrame:
     """The twenty most profitable rows of each report.
 
     This is the page that a reader sees. ``Place`` counts from 1 within each ``Report``, and rows of
     equal profit go by their grouping columns, nulls last.
     """
-    return as_doubles(reports.top_rows(_build(spark, data_dir)))
+    return as_doubles(reports.top_rows(_build(spark, data_dir, counted=counted)))
 
 
-def stage_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stage_row_counts(spark: SparkSession, data_dir: str, *, counted: bool = False) -> DataFrame:
     """The number of rows of every stage and report.
 
     Comparing neighbouring stages shows where a run loses or multiplies data.
     """
-    return checks.row_counts(_build(spark, data_dir))
+    return checks.row_counts(_build(spark, data_dir, counted=counted))
 
 
 def reset_and_check_stages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,7 +143,7 @@ def reset_and_check_stages(spark: SparkSession, data_dir: str) -> DataFrame:
 def adhoc_sql_over_views(
     spark: SparkSession, data_dir: str, statement: str = LOSSES_BY_COUNTRY
 ) -> DataFrame:
-    """Build the seven named tables and answer a SQL query over them, after checking it.
+    """Build the named tables and reports and answer a SQL query over them, after checking it.
 
     A statement that is not a query, or names something that does not exist, raises ``InvalidQuery``
     and is not run. The default one asks in which countries and categories losses are made.
@@ -146,19 +153,22 @@ def adhoc_sql_over_views(
 
 
 def publish_profit_tables(
-    spark: SparkSession, data_dir: str, target: str | None = None, edition: int = 0
+    spark: SparkSession, data_dir: str, target: str | None = None, edition: int | None = None
 ) -> DataFrame:
     """Publish tables and reports to ``target``; per year, the stored row counts and profit.
 
-    Repeating an ``edition`` only finishes what a stopped run left undone. New data needs a new one.
+    A run on unchanged data only finishes what a stopped one left undone, and changed data is
+    published anew. An ``edition`` may number the publication, and cannot be reused for other data.
     """
+    source = fingerprint(*Shop(spark, data_dir).sales()) if target else data_dir
     target = target or new_folder(spark, "published")
-    publish.publish(enriched_orders(spark, data_dir), target, edition)
+    publish.publish(enriched_orders(spark, data_dir), target, source, edition)
     return as_doubles(publish.verified_totals(spark, target))
 
 
-def _build(spark: SparkSession, data_dir: str, *, store_aggregate: bool = False) -> DataFrame:
-    """Register the seven stages and return ``profit_aggregate`` with its exact totals."""
-    register_shop(Shop(spark, data_dir))
-    job.build_enriched(spark)
-    return job.build_aggregate(spark, store=store_aggregate)
+def _build(
+    spark: SparkSession, data_dir: str, *, store_aggregate: bool = False, counted: bool = False
+) -> DataFrame:
+    """Register the stages and reports, and return ``profit_aggregate`` with its exact totals."""
+    job.build_enriched(register_shop(Shop(spark, data_dir)))
+    return job.build_aggregate(spark, store=store_aggregate, counted=counted)

@@ -22,6 +22,17 @@ def table_name(report: str) -> str:
     return f"profit_by_{report}"
 
 
+def report_statement(report: str) -> str:
+    """One of ``REPORTS`` as SQL over the named table ``profit_aggregate``, adding exactly."""
+    keys = ", ".join(REPORTS[report])
+    return f"""
+        SELECT {keys}, CAST(sum(CAST(TotalProfit AS {MONEY})) AS DOUBLE) AS Profit
+        FROM profit_aggregate
+        GROUP BY {keys}
+        ORDER BY Profit DESC
+    """
+
+
 def report_totals(aggregate: DataFrame, report: str) -> DataFrame:
     """The rows of one of ``REPORTS``, in no order: its columns and the exact ``Profit``."""
     return aggregate.groupBy(*REPORTS[report]).agg(_profit())

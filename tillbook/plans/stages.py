@@ -44,6 +44,9 @@ ENRICHED_COLUMNS = (
 # The columns by which profit_aggregate is grouped.
 AGGREGATE_KEYS = ("Year", "Category", "SubCategory", "CustomerName")
 
+# The numbers of order lines that a preview tries before it turns to the whole table.
+_PREVIEW_SLICES = (1024, 65_536)
+
 
 def enrich_customers(raw_customers: DataFrame) -> DataFrame:
     """The four customer columns that reporting uses. No row is dropped and no value is changed."""
@@ -72,6 +75,27 @@ def enrich_orders(
     return with_details(lines, customers, products).select(*ENRICHED_COLUMNS, *extra_columns)
 
 
+def preview_enriched(
+    orders: DataFrame, customers: DataFrame, products: DataFrame, rows: int
+) -> DataFrame:
+    """Any ``rows`` of the enriched orders, or all if there are fewer.
+
+    Growing slices of the orders are tried first. Their ids are broadcast, so no table is shuffled.
+    """
+    spark = orders.sparkSession
+    for size in _PREVIEW_SLICES:
+        first = orders.limit(size).toArrow()
+        lines = with_reporting_names(spark.createDataFrame(first))
+        lists = (
+            listed.join(F.broadcast(lines.select(key)), key, "left_semi")
+            for key, listed in {"CustomerID": customers, "ProductID": products}.items()
+        )
+        found = enrich_orders(lines, *lists).limit(rows).toArrow()
+        if found.num_rows == rows or first.num_rows < size:
+            return spark.createDataFrame(found)
+    return enrich_orders(orders, customers, products).limit(rows)
+
+
 def with_year(lines: DataFrame) -> DataFrame:
     """Add the ``Year`` under which a line is reported: that of its order date, if it has one."""
     return lines.withColumn("Year", F.year("OrderDate"))

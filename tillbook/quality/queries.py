@@ -5,8 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillbook.catalog import register
 from tillbook.functions.money import as_doubles
 from tillbook.operators.sampling import stratified_sample
-from tillbook.plans.counted import aggregate_lines
-from tillbook.plans.reports import profit_report
+from tillbook.plans.queries import profit_by_year
 from tillbook.plans.stages import with_year
 from tillbook.quality import deliveries, identity, keys, names, profile, quarantine
 from tillbook.sources.delivered import Shop
@@ -79,14 +78,17 @@ def repeated_dimension_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return keys.repeated_keys(*Shop(spark, data_dir).sales())
 
 
-def profit_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def profit_reconciliation(
+    spark: SparkSession, data_dir: str, *, counted: bool = False
+) -> DataFrame:
     """The bridge from source profit to reported profit per year, checked against the report.
 
     For lines and for profit alike, source minus dropped plus extra equals reported. This explains
-    why the reports differ from the tills. The job fails if the yearly report does not agree.
+    why the reports differ from the tills. The job fails if ``profit_by_year``, run with the same
+    ``counted``, does not agree.
     """
     sales = Shop(spark, data_dir).sales()
-    yearly_report = profit_report(aggregate_lines(*sales), "year")
+    yearly_report = profit_by_year(spark, data_dir, counted=counted)
     return as_doubles(keys.checked_against_report(keys.profit_bridge(*sales), yearly_report))
 
 

@@ -8,7 +8,6 @@ system. Each reader here returns the same columns for all three kinds.
 
 from collections.abc import Callable
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.readwriter import DataFrameReader
@@ -101,10 +100,17 @@ def read_headed_lines(
 
 
 def list_folder(spark: SparkSession, location: str) -> DataFrame:
-    """``FileName`` of every file in Spark's listing, including those of 0 bytes that scans skip."""
-    listing = pa.array(_binary_files(spark, location).inputFiles(), pa.string())
-    urls = spark.createDataFrame(pa.table({"url": listing}))
-    return urls.select(_file_name(spark, location, "url"))
+    """``FileName`` of every file, including the empty and the hidden ones that scans skip."""
+    folder, path = Folder(spark, location), F.col("path")
+    root = folder.qualified_path().rstrip("/") + "/"
+    below = F.when(path.startswith(root), F.substr(path, F.lit(len(root) + 1)))
+    name = below.otherwise(F.substring_index(path, "/", -1))
+    return folder.file_paths().select(name.alias("FileName"))
+
+
+def is_hidden(file_name: Column) -> Column:
+    """Whether Spark's scans take a file in a folder for hidden or for one still being copied."""
+    return file_name.rlike(r"(^|/)(\.|_[^/=]*(/|$))|\._COPYING_$")
 
 
 def _archived_texts(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
@@ -158,9 +164,9 @@ def _binary_files(spark: SparkSession, location: str) -> DataFrame:
     return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(location)
 
 
-def _file_name(spark: SparkSession, location: str, url: str = "_metadata.file_path") -> Column:
+def _file_name(spark: SparkSession, location: str) -> Column:
     """A file's path below the location, so that equal names in two subfolders stay apart."""
-    root = Folder(spark, location).url_path().rstrip("/") + "/"
+    url, root = "_metadata.file_path", Folder(spark, location).url_path().rstrip("/") + "/"
     start = F.instr(url, root)
     name = F.when(start > 0, F.substr(url, start + len(root))).otherwise(
         F.substring_index(url, "/", -1)

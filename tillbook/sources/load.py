@@ -10,13 +10,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.operators.joins import join_lookups
-from tillbook.sources.files import is_archive, list_folder
-from tillbook.storage.workspace import materialize
+from tillbook.operators.joins import FILE_POSITION, join_lookups, with_file_position
+from tillbook.sources.files import is_archive, is_hidden, list_folder
+from tillbook.storage.workspace import keep, materialize
 
 log = logging.getLogger(__name__)
 
-MAX_LOGGED_FILES = 100
+# The log names this many refused files, and the table that lists them all.
+_LOGGED_EXAMPLES = 100
 
 
 @dataclass(frozen=True)
@@ -24,19 +25,26 @@ class Load:
     """The outcome of reading a location.
 
     ``sound`` holds all parsed rows of the sound files, of which those with ``IsRecord`` are
-    records. ``refused`` has the ``FileName`` and ``Reason`` of every other file.
+    records, and ``empty`` the ``FileName`` of sound files without any. ``refused`` has the
+    ``FileName`` and ``Reason`` of every other file.
     """
 
     sound: DataFrame
+    empty: DataFrame
     refused: DataFrame
 
     def records(self) -> DataFrame:
         """The records of all sound files, with their ``FileName``."""
+        return self.positioned_records().drop(FILE_POSITION)
+
+    def positioned_records(self) -> DataFrame:
+        """The records with the ``FILE_POSITION`` that joins salt them by."""
         return self.sound.where("IsRecord").drop("IsRecord")
 
     def files(self) -> DataFrame:
         """One row per file: ``FileName``, ``Loaded``, ``Records`` and ``Reason``."""
-        loaded = self.sound.groupBy("FileName").agg(
+        rows = self.sound.unionByName(self.empty, allowMissingColumns=True)
+        loaded = rows.groupBy("FileName").agg(
             F.lit(True).alias("Loaded"), F.count_if("IsRecord").alias("Records")
         )
         refused = self.refused.withColumns({"Loaded": F.lit(False), "Records": F.lit(0)})
@@ -44,35 +52,41 @@ class Load:
 
 
 def settle(
-    parsed: DataFrame, location: str | None = None, may_be_empty: Column | None = None
+    parsed: DataFrame, location: str | None = None, may_be_empty: Column | bool = False
 ) -> Load:
     """Refuse the files in which any parsed row has a ``Problem``, and report them.
 
     ``parsed`` has at least one row for each file that was read, with ``FileName``, ``Problem``,
     ``IsRecord`` and the columns of its format. If it stands for a whole ``location``, the files
-    there that are missing from it have no content. They are refused unless they ``may_be_empty``.
+    there that are missing from it are hidden or have no content. They are refused, unless they
+    ``may_be_empty``, and the list of a location's refused files is kept beyond the run.
     """
     rows = materialize(parsed, "parsed-files")
+    unread = rows.select("FileName", "Problem").limit(0)
     if location is not None and not is_archive(location):
-        empty = _empty_files(rows, location, F.lit(False) if may_be_empty is None else may_be_empty)
-        rows = rows.unionByName(empty, allowMissingColumns=True)
-    problems = rows.where(F.isnotnull("Problem")).groupBy("FileName")
-    refused = materialize(problems.agg(F.min("Problem").alias("Reason")), "refused-files")
-    _log_refused(refused)
-    return Load(join_lookups(rows.drop("Problem"), {"FileName": refused}, "left_anti"), refused)
-
-
-def _empty_files(rows: DataFrame, folder: str, is_sound: Column) -> DataFrame:
+        unread = _unread_files(rows, location, F.lit(may_be_empty))
+    problems = rows.select(unread.columns).union(unread).dropna(subset="Problem")
+    refused = problems.groupBy("FileName").agg(F.min("Problem").alias("Reason"))
+    refused = materialize(refused, "refused-files")
+    if _log_examples(refused) and location is not None:
+        refused, folder = keep(refused, "refused-files")
+        log.warning("all files refused from %s are listed in %s", location, folder)
+    sound = join_lookups(with_file_position(rows), {"FileName": refused}, "left_anti")
+    return Load(sound.drop("Problem"), unread.where("Problem IS NULL").drop("Problem"), refused)
+
+
+def _unread_files(rows: DataFrame, folder: str, may_be_empty: Column) -> DataFrame:
     read = rows.select("FileName").distinct()
     unread = list_folder(rows.sparkSession, folder).join(read, "FileName", "left_anti")
-    verdict = {"Problem": F.when(~is_sound, "the file is empty"), "IsRecord": F.lit(False)}
-    return materialize(unread, "empty-files").withColumns(verdict)
+    problem = F.when(
+        is_hidden(F.col("FileName")), "the name marks the file as hidden or unfinished"
+    ).when(~may_be_empty, "the file is empty")
+    return materialize(unread, "unread-files").withColumn("Problem", problem)
 
 
-def _log_refused(refused: DataFrame) -> None:
-    files = refused.orderBy("FileName").take(MAX_LOGGED_FILES + 1)
-    for name, reason in files[:MAX_LOGGED_FILES]:
+def _log_examples(refused: DataFrame) -> bool:
+    """Name the first refused files in the log, and say whether there are any."""
+    examples = refused.orderBy("FileName").take(_LOGGED_EXAMPLES)
+    for name, reason in examples:
         log.warning("refused %s: %s", name, reason)
-    if len(files) > MAX_LOGGED_FILES:
-        folder = refused.inputFiles()[0].rpartition("/")[0]
-        log.warning("refused %d files in all; they are listed in %s", refused.count(), folder)
+    return bool(examples)

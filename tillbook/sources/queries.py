@@ -19,13 +19,15 @@ def raw_tables_load(spark: SparkSession, data_dir: str) -> DataFrame:
     Registers ``raw_orders``, ``raw_customers`` and ``raw_products``. The ``Records`` of a
     ``Source`` add up to the rows of its table, so every row can be traced to a delivery.
     """
-    return raw_tables.register_files(spark, *Shop(spark, data_dir).archives()).drop("Reason")
+    loads = raw_tables.register_files(spark, *Shop(spark, data_dir).archives())
+    return raw_tables.file_accounts(loads).drop("Reason")
 
 
 def refused_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files that do not load, each with the reason, for sending back to their source."""
-    files = raw_tables.register_files(spark, *Shop(spark, data_dir).archives())
-    return files.where(~F.col("Loaded")).select("Source", "FileName", "Reason")
+    loads = raw_tables.register_files(spark, *Shop(spark, data_dir).archives())
+    refused = raw_tables.file_accounts(loads).where(~F.col("Loaded"))
+    return refused.select("Source", "FileName", "Reason")
 
 
 def raw_orders_from_json(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,55 +6,74 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.catalog import register
-from tillbook.session import side_by_side
-from tillbook.sources.customers_xlsx import customer_table, load_customers
+from tillbook.operators.joins import with_file_position
+from tillbook.schemas import REQUIRED_CUSTOMER_HEADERS, REQUIRED_PRODUCT_HEADERS
+from tillbook.session import fits_broadcast, side_by_side
+from tillbook.sources.customers_xlsx import load_customers
 from tillbook.sources.delivered import Shop
 from tillbook.sources.load import Load
 from tillbook.sources.orders_json import load_orders
-from tillbook.sources.products_csv import load_products, product_table
+from tillbook.sources.products_csv import load_products
+from tillbook.sources.sheets import as_table
 
 
 def register_order_files(spark: SparkSession, location: str) -> Load:
-    """Load JSON order files as ``raw_orders``."""
+    """Load JSON order files as ``raw_orders``, and name the unsound ones ``refused_orders``."""
     load = load_orders(spark, location)
-    register(load.records().drop("FileName"), "raw_orders")
-    return load
+    return _registered(load, load.records(), "orders")
 
 
-def register_customer_files(spark: SparkSession, location: str) -> Load:
-    """Load XLSX customer workbooks as ``raw_customers``."""
+def register_customer_files(
+    spark: SparkSession, location: str, *, infer_types: bool = False
+) -> Load:
+    """Load XLSX workbooks as ``raw_customers``, and name the unsound ones ``refused_customers``."""
     load = load_customers(spark, location)
-    register(customer_table(load).drop("FileName"), "raw_customers")
-    return load
+    table = as_table(load, REQUIRED_CUSTOMER_HEADERS, infer_types=infer_types, leading_as_text=True)
+    return _registered(load, table, "customers")
 
 
-def register_product_files(spark: SparkSession, location: str) -> Load:
-    """Load CSV product files as ``raw_products``."""
+def register_product_files(
+    spark: SparkSession, location: str, *, infer_types: bool = False
+) -> Load:
+    """Load CSV files as ``raw_products``, and name the unsound ones ``refused_products``."""
     load = load_products(spark, location)
-    register(product_table(load).drop("FileName"), "raw_products")
-    return load
+    table = as_table(load, REQUIRED_PRODUCT_HEADERS, infer_types=infer_types, leading_as_text=True)
+    return _registered(load, table, "products")
 
 
-def register_files(spark: SparkSession, orders: str, customers: str, products: str) -> DataFrame:
-    """Load three locations, side by side, as the raw tables, and account for every file.
+def register_files(
+    spark: SparkSession, orders: str, customers: str, products: str, *, infer_types: bool = False
+) -> dict[str, Load]:
+    """Load three locations, side by side, as the raw tables.
 
-    Returns ``Source``, ``FileName``, ``Loaded``, ``Records`` and, if refused, the ``Reason``.
+    With ``infer_types``, the required columns still stay text, so that typing changes no report.
     """
-    sources = {
-        "orders": (register_order_files, orders),
-        "customers": (register_customer_files, customers),
-        "products": (register_product_files, products),
+    loaders = {
+        "orders": lambda: register_order_files(spark, orders),
+        "customers": lambda: register_customer_files(spark, customers, infer_types=infer_types),
+        "products": lambda: register_product_files(spark, products, infer_types=infer_types),
     }
+    return dict(zip(loaders, side_by_side(spark, lambda load: load(), loaders.values())))
+
 
-    def account(source: str) -> DataFrame:
-        load, location = sources[source]
-        return load(spark, location).files().select(F.lit(source).alias("Source"), "*")
+def file_accounts(loads: dict[str, Load]) -> DataFrame:
+    """Every file's ``Source``, ``FileName``, ``Loaded``, ``Records`` and any ``Reason``."""
+    accounts = (loads[name].files().select(F.lit(name).alias("Source"), "*") for name in loads)
+    return reduce(DataFrame.unionByName, accounts)
 
-    return reduce(DataFrame.unionByName, side_by_side(spark, account, sources))
 
+def register_shop(shop: Shop) -> DataFrame:
+    """Take a shop's delivered tables as the raw tables.
 
-def register_shop(shop: Shop) -> None:
-    """Take a shop's delivered tables as the raw tables."""
-    register(shop.raw_orders(), "raw_orders")
-    register(shop.raw_customers(), "raw_customers")
-    register(shop.raw_products(), "raw_products")
+    Returns the orders, with file positions if a list is so large that joining it may need a salt.
+    """
+    orders, lists = shop.raw_orders(), (shop.raw_customers(), shop.raw_products())
+    for table, name in zip((orders, *lists), ("raw_orders", "raw_customers", "raw_products")):
+        register(table, name)
+    return orders if all(map(fits_broadcast, lists)) else with_file_position(orders)
+
+
+def _registered(load: Load, table: DataFrame, source: str) -> Load:
+    register(table.drop("FileName"), f"raw_{source}")
+    register(load.refused, f"refused_{source}")
+    return load

@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from tillbook.functions.parsing import narrowest_type
 from tillbook.sources.load import Load, settle
 
-MAX_COLUMNS = 16_384
+# Spark plans very wide tables slowly, so the rarest headers beyond this many share one map column.
+OWN_COLUMNS = 512
+OTHER_COLUMNS = "OtherColumns"
 
 
 def settle_sheets(rows: DataFrame, required: Sequence[str], location: str) -> Load:
@@ -61,32 +63,56 @@ def column_types(load: Load) -> DataFrame:
     )
 
 
-def as_table(load: Load, leading: Sequence[str], *, infer_types: bool = False) -> DataFrame:
+def as_table(
+    load: Load, leading: Sequence[str], *, infer_types: bool = False, leading_as_text: bool = False
+) -> DataFrame:
     """The records with ``FileName`` and a column for each header of any sound file.
 
     The ``leading`` headers come first and are always there; the others follow by name. Columns are
-    text, which keeps ids such as ``0012`` intact, unless ``infer_types`` is set.
+    text, which keeps ids such as ``0012`` intact, unless ``infer_types`` is set. If there are more
+    than ``OWN_COLUMNS`` others, the cells of the rarest are in the map ``OTHER_COLUMNS``, as text.
     """
     if infer_types:
-        found = column_types(load).select("ColumnName", "InferredType")
+        found = column_types(load)
     else:
-        headers = load.sound.where(~F.col("IsRecord")).select(F.explode("Header"))
-        found = headers.dropna().distinct().withColumn("Type", F.lit("string"))
-    columns = found.orderBy(found.columns[0]).take(MAX_COLUMNS + 1)
-    if len(columns) > MAX_COLUMNS:
-        raise ValueError(f"the files have more than {MAX_COLUMNS} different headers")
-    return _select_columns(load.records(), dict.fromkeys(leading, "string") | dict(columns))
-
-
-def _select_columns(records: DataFrame, types: Mapping[str, str]) -> DataFrame:
+        headers = F.explode(F.array_distinct("Header")).alias("ColumnName")
+        found = load.sound.where(~F.col("IsRecord")).select(headers).where("ColumnName != ''")
+        found = found.groupBy("ColumnName").agg(F.count("*").alias("Files"))
+        found = found.withColumn("InferredType", F.lit("string"))
+    is_leading, room = F.col("ColumnName").isin(*leading), len(leading) + OWN_COLUMNS
+    ranked = found.orderBy(is_leading.desc(), F.desc("Files"), "ColumnName").take(room + 1)
+    as_text = dict.fromkeys(leading, "string")
+    types = as_text | dict(sorted((row.ColumnName, row.InferredType) for row in ranked[:room]))
+    columns = _columns(types | as_text if leading_as_text else types)
+    if len(ranked) > room:
+        columns.append(_other_cells(list(types)).alias(OTHER_COLUMNS))
+    return load.records().select("FileName", *columns)
+
+
+def _columns(types: Mapping[str, str]) -> list[Column]:
     # Headers compare exactly but Spark's column names ignore case, so clashes get a suffix.
-    columns = {"filename": F.col("FileName")}
+    columns, taken = [], {"filename", OTHER_COLUMNS.lower()}
     for header, data_type in types.items():
         name = header
-        while name.lower() in columns:
+        while name.lower() in taken:
             name += "_"
-        columns[name.lower()] = cell(header).cast(data_type).alias(name)
-    return records.select(*columns.values())
+        taken.add(name.lower())
+        columns.append(cell(header).cast(data_type).alias(name))
+    return columns
+
+
+def _other_cells(own: list[str]) -> Column:
+    """A record's filled cells by header (the first, if repeated), but for the ``own`` headers."""
+    placed = F.transform("Header", lambda name, at: F.struct(name.alias("name"), at.alias("at")))
+
+    def entries(ordered: Column) -> Column:
+        firsts = F.filter(ordered, lambda it, n: (n == 0) | (it["name"] != ordered[n - 1]["name"]))
+        others = F.filter(firsts, lambda it: ~it["name"].isin("", *own))
+        return F.transform(others, lambda it: F.struct(it["name"], F.get("Cells", it["at"])))
+
+    # Inside an array of one, the headers are sorted once rather than once for each of them.
+    cells = F.map_from_entries(F.transform(F.array(F.sort_array(placed)), entries)[0])
+    return F.map_filter(cells, lambda _, text: text != "")
 
 
 def _common_type(types: Column) -> Column:
