@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)``, with ``value`` computed once however often ``body`` or its lambdas use it."""
+    """``body(value)``, with ``value`` computed once however often ``body`` uses it."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 

@@ -1,10 +1,10 @@
 """BagMinHash signatures of the multiset of a text's word shingles.
 
-Ertl, "BagMinHash - Minwise Hashing Algorithm for Weighted Sets" (2018). Weights are discretised into
-levels 1, 2, 3, ... Each level of each element owns a Poisson process of rate 1, whose points fall on
-random components of the signature; a component is the earliest point on it from the levels up to
-each element's weight. Two bags agree on a component with probability equal to their weighted Jaccard
-similarity.
+Ertl, "BagMinHash - Minwise Hashing Algorithm for Weighted Sets" (2018). Weights are discretised
+into levels 1, 2, 3, ... Each level of each element owns a Poisson process of rate 1, whose points
+fall on random components of the signature; a component is the earliest point on it from the levels
+up to each element's weight. Two bags agree on a component with probability equal to their weighted
+Jaccard similarity.
 
 The processes form a hierarchy: one for a whole range of levels is split in halves only if its first
 point is early enough to matter, so a weight of a million costs about twenty steps. The paper's heap
@@ -48,7 +48,7 @@ class Bags(NamedTuple):
 
 
 class _Processes(NamedTuple):
-    """Poisson processes, each for the levels above ``low`` up to ``high`` of an element of a bag."""
+    """Poisson processes, each for an element's levels above ``low`` and up to ``high``."""
 
     bag: np.ndarray
     element: np.ndarray
@@ -113,7 +113,8 @@ def _single_levels(
 ) -> _Processes:
     """The processes of single levels within their element's weight that start before the limit.
 
-    The hierarchy is rooted in the ranges 1, 2, 3-4, 5-8, ..., so the usual weight of 1 needs no split.
+    The hierarchy is rooted in the ranges 1, 2, 3-4, 5-8, ..., so the usual weight of 1 needs no
+    split.
     """
     n_roots = np.frexp(weight - 1)[1] + 1
     high = 1 << ranges(0, n_roots)
@@ -121,7 +122,8 @@ def _single_levels(
     processes = _Processes(*owners, high >> 1, high, np.zeros(len(high))).restarted()
     found = []
     while len(processes.bag):
-        matters = (processes.first_point < limit[processes.bag]) & (processes.low < processes.weight)
+        is_early = processes.first_point < limit[processes.bag]
+        matters = is_early & (processes.low < processes.weight)
         is_single = processes.high - processes.low == 1
         found.append(processes.where(matters & is_single))
         processes = _halves(processes.where(matters & ~is_single))
@@ -141,7 +143,7 @@ def _halves(processes: _Processes) -> _Processes:
 
 
 def _offer_points(earliest: np.ndarray, levels: _Processes, limit: np.ndarray) -> None:
-    """Lower ``earliest`` by all points of the levels' processes that come before their bag's limit."""
+    """Lower ``earliest`` by all points of the levels that come before their bag's limit."""
     length = earliest.shape[1]
     row_start, limit = levels.bag * length, limit[levels.bag]
     state, time = levels.seed(), levels.first_point

@@ -6,8 +6,8 @@ The grammar, in which a control string is any ``<|name|>``::
     turn         = "<|im_start|>" role "\n" text "<|im_end|>\n"
 
 No role or text holds a control string. One in the source is written ``<\|name|>``, one that already
-looks so gets a further backslash, and a line break in a role is written ``<|nl|>``. A turn is rendered
-as it is, parsed and compared with its source, and escaped step by step until it comes back
+looks so gets a further backslash, and a line break in a role is written ``<|nl|>``. A turn is
+rendered as it is, parsed and compared with its source, and escaped step by step until it comes back
 identical, so ordinary text is never touched.
 """
 
@@ -75,12 +75,13 @@ def format_conversations(
     """Render rows of ``conv_id``, ``turn``, ``role`` and ``text``.
 
     Returns ``conv_id``, ``stretch``, ``part``, the ``formatted`` text and its ``loss_spans``: the
-    ``start`` and ``end``, in code points, of each text of ``trained_role``. An ordinary conversation
-    is one row. A huge one is spread over tasks in stretches of turn numbers, and a stretch is cut
-    between turns once it reaches ``part_chars``; the rows join up in order of stretch and part.
+    ``start`` and ``end``, in code points, of each text of ``trained_role``. An ordinary
+    conversation is one row. A huge one is spread over tasks in stretches of turn numbers, and a
+    stretch is cut between turns once it reaches ``part_chars``; the rows join up in order of
+    stretch and part.
 
-    A null role or text is empty. Null turns come last, rows of one turn are ordered by role and text,
-    and repeated rows all stay. The rows with a null ``conv_id`` form one conversation.
+    A null role or text is empty. Null turns come last, rows of one turn are ordered by role and
+    text, and repeated rows all stay. The rows with a null ``conv_id`` form one conversation.
     """
 
     def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, int]]:
@@ -108,8 +109,8 @@ def audit_conversations(parts: DataFrame) -> DataFrame:
 
     Per ``conv_id``: ``n_turns``; ``turns_sha256`` over each parsed role and text, both ended by a
     line break; ``loss_chars`` and ``loss_sha256`` of the unescaped text under the loss spans; and
-    ``formatted_chars``. A digest cannot be split, so a conversation's parts pass one by one through a
-    single task, which holds only the running digests.
+    ``formatted_chars``. A digest cannot be split, so a conversation's parts pass one by one through
+    a single task, which holds only the running digests.
     """
 
     def audits(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, int]]:
@@ -133,7 +134,7 @@ def audit_conversations(parts: DataFrame) -> DataFrame:
 
 
 def render(turns: list[Turn], trained_role: str) -> tuple[str, list[tuple[int, int]]]:
-    """A text that parses to exactly ``turns``, and where the texts of ``trained_role`` lie in it."""
+    """A text that parses to exactly ``turns``, and where the texts of ``trained_role`` lie."""
     rendered, spans, length = [], [], 0
     for turn in turns:
         written = _written_form(turn)
@@ -209,7 +210,7 @@ def _runs[T](sized: Iterable[tuple[T, int]], limit: int) -> Iterator[list[T]]:
 
 
 def _map_rows(rows: DataFrame, sized_rows: Callable, schema: pa.Schema) -> DataFrame:
-    """``mapInArrow`` for a function that yields rows with their sizes, in batches of bounded size."""
+    """``mapInArrow`` for a function that yields rows with their sizes, in bounded batches."""
 
     def in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for run in _runs(sized_rows(batches), _BATCH_BYTES):

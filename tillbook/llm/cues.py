@@ -1,7 +1,8 @@
 """Finding the *cues* of a class of texts: words, or their beginnings or endings, that set it apart.
 
-Candidates come from a bounded set of examples, and their rates from the whole corpus. Beginnings and
-endings let a cue cover the inflections and compounds of a word, in any language that uses spaces.
+Candidates come from a bounded set of examples, and their rates from the whole corpus. Beginnings
+and endings let a cue cover the inflections and compounds of a word, in any language that uses
+spaces.
 """
 
 from collections.abc import Iterator
@@ -38,10 +39,10 @@ _TELLING_REPEATS = 4
 class CueSearch:
     """How cues are chosen, and the bounds on the size of a model.
 
-    Candidates are the ``max_candidates`` features that most examples share. A candidate's evidence is
-    the log-likelihood ratio of its rate in the examples against its rate in the corpus. It needs
-    ``min_evidence`` even when each example backs only ``cues_per_example`` cues in full, so that the
-    rare words of a much-copied text do not all become cues.
+    Candidates are the ``max_candidates`` features that most examples share. A candidate's evidence
+    is the log-likelihood ratio of its rate in the examples against its rate in the corpus. It needs
+    ``min_evidence`` even when each example backs only ``cues_per_example`` cues in full, so that
+    the rare words of a much-copied text do not all become cues.
     """
 
     max_candidates: int = 1 << 18
@@ -102,7 +103,8 @@ def cue_counts(texts: DataFrame, cues: np.ndarray) -> DataFrame:
             lists = (pa.ListArray.from_arrays(offsets, values.astype(np.int32)) for values in flat)
             yield pa.record_batch([n_words, *lists], ["n_words", "cues", "counts"])
 
-    return texts.select("text").mapInArrow(count, "n_words long, cues array<int>, counts array<int>")
+    schema = "n_words long, cues array<int>, counts array<int>"
+    return texts.select("text").mapInArrow(count, schema)
 
 
 def count_cues(texts: pa.Array, cues: pd.Index) -> CueCounts:
@@ -134,7 +136,7 @@ def _features(vocabulary: pa.Array) -> np.ndarray:
 
 
 def _candidates(examples: DataFrame, most: int) -> pd.DataFrame:
-    """The ``texts`` and ``uses`` of the features that examples share. ``_NO_FEATURE`` counts words."""
+    """The ``texts`` and ``uses`` of shared features. ``_NO_FEATURE`` counts all words."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", SLICE_BYTES // 4):

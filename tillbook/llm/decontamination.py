@@ -1,9 +1,10 @@
 """Benchmark decontamination that also catches questions with other numbers, names or units.
 
 Texts are reduced to *templates*: lower-case words without punctuation, in which numbers, names and
-units are typed placeholders, the *slots*. Every window of every document is hashed and joined to the
-windows of the benchmark. Windows that line up give an alignment of document and item, whose slots
-are then checked: a re-parameterised question replaces a value by the same new one wherever it occurs.
+units are typed placeholders, the *slots*. Every window of every document is hashed and joined to
+the windows of the benchmark. Windows that line up give an alignment of document and item, whose
+slots are then checked: a re-parameterised question replaces a value by the same new one wherever it
+occurs.
 
 A name is a word with a capital letter. Since that means nothing in a text that was re-cased, each
 text also has a second template in which names stay words. Everything here is built-in Spark SQL.
@@ -45,10 +46,11 @@ _TOKEN = r"[\p{L}\p{M}]++|[0-9]++(?:[.,][0-9]++)*+"
 class LeakRule:
     """When a document counts as holding a benchmark item.
 
-    Matching windows of ``window`` tokens, each with at least half of its tokens unchanged, must cover
-    ``min_tokens`` of the item, or all of a shorter item. Windows with changed slots count only if
-    their alignment has a consistency of ``min_consistency``: the item's distinct slot values over the
-    distinct pairs of value and replacement. Items under ``min_item_tokens`` are too common to tell.
+    Matching windows of ``window`` tokens, each with at least half of its tokens unchanged, must
+    cover ``min_tokens`` of the item, or all of a shorter item. Windows with changed slots count
+    only if their alignment has a consistency of ``min_consistency``: the item's distinct slot
+    values over the distinct pairs of value and replacement. Items under ``min_item_tokens`` are too
+    common to tell.
     """
 
     window: int = 8
@@ -60,9 +62,9 @@ class LeakRule:
 def contamination(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
     """Per row of ``docs``: ``doc_id``, whether it is ``contaminated``, and by how many ``n_items``.
 
-    ``item_id``, ``matched_tokens`` and ``changed_slots`` describe the longest leak, and are null for a
-    clean document. ``benchmark`` has ``item_id`` and ``text``; items with one text count once, under
-    their smallest id, and null or empty ones match nothing.
+    ``item_id``, ``matched_tokens`` and ``changed_slots`` describe the longest leak, and are null
+    for a clean document. ``benchmark`` has ``item_id`` and ``text``; items with one text count
+    once, under their smallest id, and null or empty ones match nothing.
     """
     longest = F.max(F.struct("matched_tokens", "item_id", "changed_slots"))
     found = leaks(docs, benchmark, rule).groupBy("key")
@@ -92,8 +94,8 @@ def drop_contaminated(
 def leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
     """One row for each document and each item that it holds.
 
-    Columns: ``doc_id``, the document's ``key``, ``item_id``, ``item_tokens``, ``matched_tokens`` and
-    ``changed_slots``, which is 0 for a verbatim copy.
+    Columns: ``doc_id``, the document's ``key``, ``item_id``, ``item_tokens``, ``matched_tokens``
+    and ``changed_slots``, which is 0 for a verbatim copy.
     """
     index = materialize(_item_windows(benchmark, rule), "benchmark")
     widths = [width for (width,) in index.select(F.size("item_words")).distinct().collect()]
@@ -125,7 +127,7 @@ def _templates(texts: DataFrame) -> DataFrame:
 
 
 def _windows(templates: DataFrame) -> DataFrame:
-    """Every window of ``width`` tokens: where it is ``at``, its ``shape``, ``hash`` and ``words``."""
+    """Every window of ``width``: where it is ``at``, its ``shape``, ``hash`` and ``words``."""
     at, width = F.col("at"), F.col("width")
     shape = F.slice("template", at, width)
     columns = {

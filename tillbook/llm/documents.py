@@ -24,7 +24,7 @@ def document_key() -> Column:
 
 
 def sieve(rows: DataFrame, wanted: DataFrame, column: str) -> tuple[DataFrame, DataFrame]:
-    """Split ``rows`` into those whose ``column`` may occur in ``wanted``, and those where it cannot.
+    """Split ``rows`` into those whose ``column`` may occur in ``wanted``, and the others.
 
     The test is a Bloom filter of fixed size, so ``rows`` are not shuffled. It lets through a
     needless 1.5% for every million wanted values; an exact join on the first part settles those.

@@ -23,7 +23,7 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 _UNREAD = frozenset(
     "title script style noscript template iframe object svg canvas button select textarea".split()
 )
-# Start tags that end an open element whose end tag may be left out, and the elements that shield it.
+# Start tags that end an open element whose end tag may be left out, and those that shield it.
 _IMPLIED_ENDS = {
     "li": ({"li"}, {"ul", "ol", "menu"}),
     "dt": ({"dt", "dd"}, {"dl"}),
@@ -98,7 +98,7 @@ class Page:
         return bool(node.text) and node.is_article and not node.is_furniture
 
     def tree(self, *, trust_markup: bool = True) -> Forest:
-        """The nodes with their ``FEATURES``; without ``trust_markup``, as if no article were marked."""
+        """The nodes with their ``FEATURES``. Only ``trust_markup`` lets a marked article show."""
         marked = trust_markup and self.marks_article
         features = [
             (

@@ -86,7 +86,7 @@ def _hashed(docs: DataFrame, copies: ExactCopies) -> DataFrame:
 
 
 def _compare_bytes(members: DataFrame, copies: ExactCopies) -> DataFrame:
-    """Reduce each hash to its distinct texts, almost always one, and match every member to its own."""
+    """Reduce each hash to its distinct texts, almost always one, and match the members to them."""
     pick = F.max if copies.keep_largest_id else F.min
     originals = members.groupBy("hash", F.col("content").alias("original")).agg(
         pick("doc_id").alias("keep_id"), F.count("*").alias("group_size")

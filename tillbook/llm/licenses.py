@@ -1,10 +1,10 @@
 """Licence detection by the Dice coefficient over word bigrams.
 
-For sets of bigrams A and B the coefficient is 2|A ∩ B| / (|A| + |B|). It can reach t only if both |A|
-and |A ∩ B| are at least |B| t / (2 - t), and |A| is at most |B| (2 - t) / t. These size bounds rule
-out nearly all templates before any comparison. One that remains is compared with the whole text and
-with every passage of its own length that begins with one of its bigrams, so a one-line notice is
-found in a long document. The scan is one pass of built-in Spark SQL, without a shuffle.
+For sets of bigrams A and B the coefficient is 2|A ∩ B| / (|A| + |B|). It can reach t only if both
+|A| and |A ∩ B| are at least |B| t / (2 - t), and |A| is at most |B| (2 - t) / t. These size bounds
+rule out nearly all templates before any comparison. One that remains is compared with the whole
+text and with every passage of its own length that begins with one of its bigrams, so a one-line
+notice is found in a long document. The scan is one pass of built-in Spark SQL, without a shuffle.
 """
 
 import json

@@ -1,11 +1,12 @@
 """Extracting the main text of web pages with a graphical model over their DOM trees.
 
-Every element and block of text is content or not. Potentials between parents and children let a block
-take after its surroundings: a one-word line within an article stays, and a long teaser among links
-goes. A block is kept if its marginal probability of being content is at least a half.
+Every element and block of text is content or not. Potentials between parents and children let a
+block take after its surroundings: a one-word line within an article stays, and a long teaser among
+links goes. A block is kept if its marginal probability of being content is at least a half.
 
-The model is trained from labelled pages. Pages that mark their own article can supply the labels, and
-since each is also learned with that marking hidden, the model carries over to pages without one.
+The model is trained from labelled pages. Pages that mark their own article can supply the labels,
+and since each is also learned with that marking hidden, the model carries over to pages without
+one.
 """
 
 import math
@@ -17,18 +18,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.llm import tree_model
 from tillbook.llm.batches import slices
 from tillbook.llm.documents import lowest_hashes, whole_text
 from tillbook.llm.dom import FEATURES, Page
-from tillbook.llm.tree_model import Forest, Potentials, marginals
+from tillbook.llm.tree_model import Forest, Potentials, fit, marginals
 from tillbook.session import shuffle_partitions
 from tillbook.storage.workspace import materialize
 
 _SLICE_BYTES = 1 << 20
 
-# Where training starts: log-odds of content per feature, and how much a child gains by agreeing with
-# its parent, for an element and for a block of text.
+# Where training starts: log-odds of content per feature, and how much a child gains by agreeing
+# with its parent, for an element and for a block of text.
 _START_WEIGHTS = {
     "element": -1.0,
     "text": -3.0,
@@ -68,8 +68,8 @@ class PageTraining:
 def main_text(html: Column, model: Potentials) -> Column:
     """The content blocks of a page, in page order, one per line.
 
-    Character references are decoded, white space within a block becomes one space, and ``<br>`` ends
-    a block. A null or empty page, or one without content, gives the empty text.
+    Character references are decoded, white space within a block becomes one space, and ``<br>``
+    ends a block. A null or empty page, or one without content, gives the empty text.
     """
 
     def extract(pages: list[Page]) -> Iterator[str]:
@@ -115,8 +115,9 @@ def train_extractor(labelled: DataFrame, training: PageTraining = PageTraining()
             page = Page(row["html"])
             trees += [page.tree(), page.tree(trust_markup=False)]
             labels += 2 * [node_labels(page, row["text"])]
-        forest, settings = Forest.joined(trees), {"penalty": training.penalty, "steps": training.steps}
-        weights = np.append(*tree_model.fit(forest, np.concatenate(labels), UNTRAINED, **settings))
+        forest, truth = Forest.joined(trees), np.concatenate(labels)
+        fitted = fit(forest, truth, UNTRAINED, penalty=training.penalty, steps=training.steps)
+        weights = np.append(fitted.node, fitted.edge)
         return pa.table({"place": range(len(weights)), "weight": weights})
 
     n_shards = math.ceil(n_bytes / training.shard_bytes)

@@ -38,7 +38,8 @@ class NearCopies:
 
     Words are lower-cased and parted by white space. A pair of similarity s shares no band with
     probability (1 - s ** band_rows) ** bands: by default 3 in a million at 0.8, and 4e-13 at 0.9.
-    ``block_shingles`` is about the most that a task verifies at once; it does not affect the result.
+    ``block_shingles`` is about the most that a task verifies at once; it does not affect the
+    result.
     """
 
     threshold: float = 0.8
@@ -136,9 +137,9 @@ def _sketches(docs: DataFrame, copies: NearCopies) -> DataFrame:
         for batch in slices(batches, "text", _SLICE_BYTES):
             bags = shingle_bags(batch["text"], copies.shingle_words)
             keys = band_keys(signatures(bags, copies.bands * copies.band_rows), copies.bands)
-            buckets = pa.ListArray.from_arrays(np.arange(len(keys) + 1) * copies.bands, keys.ravel())
+            offsets = np.arange(len(keys) + 1) * copies.bands
             sized = batch.drop_columns("text").append_column("size", pa.array(bags.sizes))
-            yield sized.append_column("buckets", buckets)
+            yield sized.append_column("buckets", pa.ListArray.from_arrays(offsets, keys.ravel()))
 
     text = whole_text()
     texts = docs.select("doc_id", document_key(), digest(text).alias("digest"), text.alias("text"))
@@ -176,7 +177,8 @@ def _circles(nodes: DataFrame, copies: NearCopies) -> DataFrame:
     members = join_lookups(sieve(placed, shared, "bucket")[0], {"bucket": shared})
     members = members.withColumn("company", F.sum("count").over(Window.partitionBy("node")))
     members = materialize(members.drop("count"), "members")
-    pivots = members.groupBy("bucket").agg(F.max(F.struct("company", "node"))["node"].alias("pivot"))
+    pivot = F.max(F.struct("company", "node"))["node"]
+    pivots = members.groupBy("bucket").agg(pivot.alias("pivot"))
     circles = join_lookups(members, {"bucket": pivots}).select("pivot", "node", "size").distinct()
     circles = materialize(circles, "circles")
     blocks = circles.groupBy("pivot").agg(_blocks(F.lit(True), copies).alias("blocks"))
@@ -187,7 +189,7 @@ def _texts(docs: DataFrame, nodes: DataFrame) -> DataFrame:
     """``node`` and ``text`` of the given nodes."""
     wanted = nodes.select("node", "digest", "first.doc_id")
     fetched, _ = sieve(docs.select("doc_id", whole_text().alias("text")), wanted, "doc_id")
-    distinct = fetched.select(digest(F.col("text")).alias("digest"), "text").dropDuplicates(["digest"])
+    distinct = fetched.withColumn("digest", digest(F.col("text"))).dropDuplicates(["digest"])
     return distinct.join(wanted, "digest").select("node", "text")
 
 
@@ -212,7 +214,8 @@ def _linkable(crowd: DataFrame, texts: DataFrame, copies: NearCopies) -> DataFra
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", _SLICE_BYTES):
             bags = shingle_bags(batch["text"], copies.shingle_words)
-            sets = pa.ListArray.from_arrays(offsets_of(bags.sizes), bags.occurrences().view(np.int64))
+            elements = bags.occurrences().view(np.int64)
+            sets = pa.ListArray.from_arrays(offsets_of(bags.sizes), elements)
             yield batch.drop_columns("text").append_column("shingles", sets)
 
     crowded = crowd.select("node", "label").distinct().join(texts, "node")
@@ -231,7 +234,8 @@ def _linkable(crowd: DataFrame, texts: DataFrame, copies: NearCopies) -> DataFra
     return (
         join_lookups(able, {"pivot": circles})
         .where(_jaccard(common, size, F.greatest("least", common)) >= copies.threshold)
-        .select("pivot", "node", "label", "size", (F.col("label") != F.col("main")).alias("outside"))
+        .withColumn("outside", F.col("label") != F.col("main"))
+        .select("pivot", "node", "label", "size", "outside")
     )
 
 
@@ -239,7 +243,8 @@ def _seats_across_blocks(members: DataFrame, texts: DataFrame, copies: NearCopie
     """A grid of blocks per circle: outsiders fill its rows, and all members its columns."""
     members = materialize(members, "linkable")
     grids = members.groupBy("pivot").agg(
-        _blocks(F.col("outside"), copies).alias("rows"), _blocks(F.lit(True), copies).alias("columns")
+        _blocks(F.col("outside"), copies).alias("rows"),
+        _blocks(F.lit(True), copies).alias("columns"),
     )
     row, column = (F.pmod(F.xxhash64("node"), count) for count in ("rows", "columns"))
     down = F.transform(_all("rows"), lambda other: other * F.col("columns") + column)

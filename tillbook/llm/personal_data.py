@@ -1,11 +1,12 @@
 """Finding personal data by rules, and by the contexts in which the rules' findings occur.
 
-Rules find e-mail addresses, IP addresses, card numbers and international phone numbers. Their values
-are the seeds of a bootstrap in the manner of Agichtein and Gravano's Snowball (2000). The words around
-anything that looks like an identifier are its *patterns*, which makes a graph of patterns and values.
-A pattern earns confidence from the values it occurs with, and a confident pattern passes it on to
-its other values. So "call me at" is learned from +1 202 555 0143 and then finds 555-0199, which no
-rule knows, and a context of that number can lead further. Everything here is built-in Spark SQL.
+Rules find e-mail addresses, IP addresses, card numbers and international phone numbers. Their
+values are the seeds of a bootstrap in the manner of Agichtein and Gravano's Snowball (2000). The
+words around anything that looks like an identifier are its *patterns*, which makes a graph of
+patterns and values. A pattern earns confidence from the values it occurs with, and a confident
+pattern passes it on to its other values. So "call me at" is learned from +1 202 555 0143 and then
+finds 555-0199, which no rule knows, and a context of that number can lead further. Everything here
+is built-in Spark SQL.
 """
 
 from collections.abc import Callable
@@ -84,11 +85,11 @@ def find_personal_data(
 ) -> DataFrame:
     """Per row: ``doc_id`` and ``spans``, in the order of the text and empty if there are none.
 
-    A span has ``start`` and ``end`` (code points from 0, end exclusive), ``kind``, ``resembles`` and
-    ``confidence``. Each rule gives its leftmost non-overlapping matches that pass its check, whatever
-    the other rules find. Every mention of a discovered value that overlaps none of them is a span of
-    kind ``DISCOVERED``, which resembles the kind whose patterns found it. ``seeds`` may give further
-    examples to learn from, by ``kind`` and ``value``, such as known account numbers.
+    A span has ``start`` and ``end`` (code points from 0, end exclusive), ``kind``, ``resembles``
+    and ``confidence``. Each rule gives its leftmost non-overlapping matches that pass its check,
+    whatever the other rules find. Every mention of a discovered value that overlaps none of them is
+    a span of kind ``DISCOVERED``, which resembles the kind whose patterns found it. ``seeds`` may
+    give further examples to learn from, by ``kind`` and ``value``, such as known account numbers.
     """
     scanned = materialize(_scan(docs), "mentions")
     mentions = scanned.select("number", F.inline("mentions"))
@@ -171,7 +172,7 @@ def _ruled(text: Column, kind: str) -> Column:
 
 
 def _with_patterns(match: Column) -> Column:
-    """A match with its lexical patterns: one to three words before it, two after it, one of each."""
+    """A match with its patterns: one to three words before it, two after it, one of each."""
 
     def patterns(context: Column) -> Column:
         third, second, first = (F.try_element_at(context[0], F.lit(at)) for at in (-3, -2, -1))

@@ -41,7 +41,9 @@ def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_duplicates(read_table(spark, data_dir, "documents"), EXACT_COPIES)
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Where each piece of each document lies in training sequences of 4,096 tokens."""
     return packing_plan(read_table(spark, data_dir, "documents"), tokenizer_dir)
 
@@ -64,7 +66,7 @@ def stored_tokens(
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's toxicity score and verdict, and whether its label was held out of training."""
+    """Each document's toxicity score and verdict, and whether its label is held out."""
     model = toxicity_model(spark, data_dir)
     scored = read_table(spark, data_dir, "documents").select(
         "doc_id", _is_held_out().alias("held_out"), model.score(F.col("text")).alias("score")
@@ -77,8 +79,8 @@ def toxicity_model(
 ) -> ToxicityModel:
     """Train on the documents confirmed toxic, against all documents as unlabelled text.
 
-    A third of the labels is held out for measuring. The others also give the class prior, smoothed by
-    one label of each kind; beyond that, no label of a clean document is used.
+    A third of the labels is held out for measuring. The others also give the class prior, smoothed
+    by one label of each kind; beyond that, no label of a clean document is used.
     """
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     labels = read_table(spark, data_dir, "labels").select("doc_id", "toxic").dropna()
@@ -91,7 +93,7 @@ def toxicity_model(
 
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's personal data as ``kind:start:end``, with counts and a digest of the rules' part."""
+    """Each document's personal data as ``kind:start:end``, and a summary of the rules' part."""
     found = find_personal_data(read_table(spark, data_dir, "documents"))
 
     def listed(kind: str) -> Column:
@@ -120,7 +122,7 @@ def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each document holds a benchmark item, verbatim or with other numbers, names or units."""
+    """Whether each document holds a benchmark item, verbatim or re-parameterised."""
     docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
     return contamination(docs, benchmark)
 

@@ -1,9 +1,9 @@
 """Toxicity scores learned from confirmed toxic examples and unlabelled text.
 
-Kiryo et al., "Positive-Unlabeled Learning with Non-Negative Risk Estimator" (2017). Moderators confirm
-what is toxic, but nobody confirms the rest. With the class prior p, the risk on clean text is the risk
-on unlabelled text less p times that on toxic text. That estimate is kept from going below zero, which
-is how a model would otherwise learn its examples by heart.
+Kiryo et al., "Positive-Unlabeled Learning with Non-Negative Risk Estimator" (2017). Moderators
+confirm what is toxic, but nobody confirms the rest. With the class prior p, the risk on clean text
+is the risk on unlabelled text less p times that on toxic text. That estimate is kept from going
+below zero, which is how a model would otherwise learn its examples by heart.
 
 All unlabelled text is dealt into blocks at random. A task trains one linear classifier per block
 against the examples, on the counts of their cues, and the classifiers are averaged.
@@ -33,8 +33,9 @@ _PURE_CUE_WEIGHT = 4.0
 class Training:
     """The settings of training.
 
-    ``max_examples`` bounds the confirmed toxic texts that are used, chosen by hash if there are more.
-    Unlabelled text is used in full, ``block_rows`` at a time. ``penalty`` ties weights to their start.
+    ``max_examples`` bounds the confirmed toxic texts that are used, chosen by hash if there are
+    more. Unlabelled text is used in full, ``block_rows`` at a time. ``penalty`` ties weights to
+    their start.
     """
 
     max_examples: int = 8192
@@ -47,7 +48,7 @@ class Training:
 
 @dataclass(frozen=True, eq=False)
 class ToxicityModel:
-    """Hashed ``cues`` and their ``weights``, followed by those of a text's length and a constant."""
+    """Hashed ``cues`` and their ``weights``, then those of a text's length and a constant."""
 
     cues: np.ndarray
     weights: np.ndarray
@@ -61,7 +62,8 @@ class ToxicityModel:
             for texts in arrays:
                 parts = slices([pa.record_batch({"text": texts})], "text", SLICE_BYTES)
                 inputs = (_Inputs(count_cues(part["text"], cues)) for part in parts)
-                yield pa.array(np.concatenate([[], *(some.scores(self.weights) for some in inputs)]))
+                scores = [some.scores(self.weights) for some in inputs]
+                yield pa.array(np.concatenate([[], *scores]))
 
         return toxicity(F.coalesce(text, F.lit("")))
 
@@ -72,8 +74,8 @@ def train_toxicity(
     """Learn from the ``text`` of confirmed ``toxic`` rows and of all ``unlabelled`` rows.
 
     ``prior`` is the share of toxic texts among the unlabelled ones, which may include the examples.
-    Repeated examples count once. Where nothing can be learned, for want of examples, unlabelled text
-    or cues, every text scores the prior.
+    Repeated examples count once. Where nothing can be learned, for want of examples, unlabelled
+    text or cues, every text scores the prior.
     """
     if not 0 < prior < 1:
         raise ValueError(f"the prior must lie between 0 and 1, not {prior}")
@@ -88,7 +90,8 @@ def train_toxicity(
 
     def fit_block(block: pa.Table) -> pa.Table:
         counts = map(CueCounts.from_table, (confirmed.value, block.sort_by("number")))
-        return pa.table({"input": range(len(start)), "weight": fit(*counts, prior, start, training)})
+        weights = fit(*counts, prior, start, training)
+        return pa.table({"input": range(len(weights)), "weight": weights})
 
     rows = cue_counts(unlabelled, cues).withColumn("number", F.monotonically_increasing_id())
     rows = materialize(rows, "cue-counts")
@@ -114,8 +117,9 @@ def fit(
 ) -> np.ndarray:
     """The weights that minimise the non-negative risk under the sigmoid loss, found by Adam.
 
-    Whenever the estimated risk on clean text is negative, the step raises it back instead. A cue can
-    only speak for toxicity and length only against it, so a text without cues never scores high.
+    Whenever the estimated risk on clean text is negative, the step raises it back instead. A cue
+    can only speak for toxicity and length only against it, so a text without cues never scores
+    high.
     """
     positive, mixed = _Inputs(toxic), _Inputs(unlabelled)
     weights, momentum, scale = start.copy(), np.zeros_like(start), np.zeros_like(start)
@@ -134,7 +138,7 @@ def fit(
 
 
 class _Inputs:
-    """What a classifier sees of some texts: damped cue counts, the damped length, and a constant."""
+    """What a classifier sees of texts: damped cue counts, the damped length and a constant."""
 
     def __init__(self, counts: CueCounts):
         self._text, self._cue = counts.text, counts.cue.astype(np.int64)
@@ -145,7 +149,7 @@ class _Inputs:
         return 0.5 + 0.5 * np.tanh((from_cues + weights[-2] * self._length + weights[-1]) / 2)
 
     def mean_score(self, weights: np.ndarray) -> tuple[float, np.ndarray]:
-        """The mean score, which is the sigmoid loss of calling the texts clean, and its gradient."""
+        """The mean score, the sigmoid loss of calling the texts clean, and its gradient."""
         scores = self.scores(weights)
         slopes = scores * (1 - scores) / len(scores)
         of_cues = np.bincount(self._cue, self._count * slopes[self._text], len(weights) - 2)

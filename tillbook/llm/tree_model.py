@@ -15,7 +15,7 @@ from tillbook.llm.batches import starts_of
 
 
 class Forest(NamedTuple):
-    """Per node: its ``parent`` (-1 for a root), ``depth``, kind of ``edge`` and row of ``features``."""
+    """Per node: its ``parent`` (-1 for a root), ``depth``, kind of ``edge`` and ``features``."""
 
     parent: np.ndarray
     depth: np.ndarray
@@ -31,7 +31,7 @@ class Forest(NamedTuple):
 
 
 class Potentials(NamedTuple):
-    """A weight per feature, and log-potentials by kind of edge, parent's label and child's label."""
+    """A weight per feature, and log-potentials by kind of edge, parent's and child's label."""
 
     node: np.ndarray
     edge: np.ndarray
@@ -66,8 +66,8 @@ def fit(
 ) -> Potentials:
     """Maximise the mean log-likelihood of the trees' labels, by resilient gradient steps.
 
-    A Gaussian prior of precision ``penalty`` ties the potentials to ``start``, so that features which
-    the labelled trees lack keep their meaning.
+    A Gaussian prior of precision ``penalty`` ties the potentials to ``start``, so that features
+    which the labelled trees lack keep their meaning.
     """
     children = np.flatnonzero(forest.parent >= 0)
     edges, n_trees = forest.edge[children], len(labels) - len(children)
@@ -83,7 +83,8 @@ def fit(
     for _ in range(steps):
         content, joint = marginals(forest, potentials_at(shift))
         expected = [joint[children[edges == kind]].sum(axis=0) for kind in range(len(observed))]
-        slope = np.append(np.einsum("n,nf->f", labels - content, forest.features), observed - expected)
+        of_features = np.einsum("n,nf->f", labels - content, forest.features)
+        slope = np.append(of_features, observed - expected)
         previous, direction = direction, np.sign(slope / n_trees - penalty * shift)
         stride *= np.where(direction * previous < 0, 0.5, 1.2)
         shift += stride * direction
@@ -91,6 +92,6 @@ def fit(
 
 
 def _message(tables: np.ndarray, log_odds: np.ndarray) -> np.ndarray:
-    """What senders with these log-odds tell receivers, by tables of receiver's and sender's label."""
+    """What senders with these log-odds tell receivers, by tables of receiver and sender."""
     summed = np.logaddexp(tables[:, :, 0], tables[:, :, 1] + log_odds[:, None])
     return summed[:, 1] - summed[:, 0]
