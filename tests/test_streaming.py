@@ -80,6 +80,17 @@ def test_order_files_are_loaded_once_as_they_arrive_in_a_folder(spark, tmp_path,
     assert in_order(job.quarantine.read().select("FileName")) == [("b.jsonl",)]
 
 
+def test_empty_and_hidden_order_files_are_quarantined_once(spark, tmp_path):
+    files = {"a.json": "[{}]", "empty.json": "", "empty.jsonl": "", "_hidden.json": "[{}]"}
+    inbox = as_folder(tmp_path, "inbox", files)
+    for _ in range(2):
+        job = tables.OrderFileIngest(spark, f"{tmp_path}/target")
+        assert job.take_in(inbox).count() == 1
+    assert in_order(
+        job.quarantine.read().select("FileName")
+    ) == [("_hidden.json",), ("empty.json",)]
+
+
 def test_the_sample_order_files_match_a_plain_reading(spark, sample_dir):
     groups = defaultdict(list)
     for record in read_records(sample_dir, "order_files"):

@@ -108,6 +108,11 @@ def list_folder(spark: SparkSession, location: str) -> DataFrame:
     return folder.file_paths().select(name.alias("FileName"))
 
 
+def readable_files(spark: SparkSession, location: str) -> DataFrame:
+    """``FileName`` of the files in a folder that a scan would read."""
+    return _binary_files(spark, location).select(_file_name(spark, location))
+
+
 def is_hidden(file_name: Column) -> Column:
     """Whether Spark's scans take a file in a folder for hidden or for one still being copied."""
     return file_name.rlike(r"(^|/)(\.|_[^/=]*(/|$))|\._COPYING_$")

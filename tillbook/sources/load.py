@@ -64,7 +64,7 @@ def settle(
     rows = materialize(parsed, "parsed-files")
     unread = rows.select("FileName", "Problem").limit(0)
     if location is not None and not is_archive(location):
-        unread = _unread_files(rows, location, F.lit(may_be_empty))
+        unread = unread_files(list_folder(rows.sparkSession, location), rows, F.lit(may_be_empty))
     problems = rows.select(unread.columns).union(unread).dropna(subset="Problem")
     refused = problems.groupBy("FileName").agg(F.min("Problem").alias("Reason"))
     refused = materialize(refused, "refused-files")
@@ -75,9 +75,9 @@ def settle(
     return Load(sound.drop("Problem"), unread.where("Problem IS NULL").drop("Problem"), refused)
 
 
-def _unread_files(rows: DataFrame, folder: str, may_be_empty: Column) -> DataFrame:
-    read = rows.select("FileName").distinct()
-    unread = list_folder(rows.sparkSession, folder).join(read, "FileName", "left_anti")
+def unread_files(listed: DataFrame, read: DataFrame, may_be_empty: Column) -> DataFrame:
+    """``FileName`` and any ``Problem`` of the ``listed`` files that a scan has not ``read``."""
+    unread = listed.join(read.select("FileName").distinct(), "FileName", "left_anti")
     problem = F.when(
         is_hidden(F.col("FileName")), "the name marks the file as hidden or unfinished"
     ).when(~may_be_empty, "the file is empty")

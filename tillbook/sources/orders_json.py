@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.parsing import day_first_date, price
 from tillbook.schemas import ORDER_HEADERS
-from tillbook.sources.files import read_texts
-from tillbook.sources.load import Load, settle
+from tillbook.sources.files import list_folder, read_texts, readable_files
+from tillbook.sources.load import Load, settle, unread_files
 
 JSON_LINES_SUFFIX = ".jsonl"
 
@@ -35,6 +35,13 @@ def load_orders(spark: SparkSession, location: str) -> Load:
     return settle(parsed, location, may_be_empty=_is_line())
 
 
+def skipped_order_files(spark: SparkSession, folder: str) -> DataFrame:
+    """``FileName`` and ``Reason`` of the unsound files that a stream over the folder skips."""
+    # Listed first, so that a file which arrives in between is not taken for a skipped one.
+    unread = unread_files(list_folder(spark, folder), readable_files(spark, folder), _is_line())
+    return unread.dropna().withColumnRenamed("Problem", "Reason")
+
+
 def parse_orders(texts: DataFrame) -> DataFrame:
     """Parse the texts of order files, in a batch or a stream, into rows for ``settle``."""
     documents = texts.select("FileName", _document().alias("Document"))

@@ -12,7 +12,7 @@ from tillbook.schemas import with_reporting_names
 from tillbook.sources.delivered import Shop, clean_lines
 from tillbook.storage.workspace import new_folder
 from tillbook.streaming import tables, totals
-from tillbook.streaming.job import arrivals, order_file_arrivals
+from tillbook.streaming.job import arrivals
 
 
 def stream_order_file_ingest(
@@ -25,7 +25,7 @@ def stream_order_file_ingest(
     """
     location = Shop(spark, data_dir).archives().orders
     job = tables.OrderFileIngest(spark, target or new_folder(spark, "order-ingest"))
-    stored = job.catch_up(order_file_arrivals(spark, location))
+    stored = job.take_in(location)
     files = with_year(with_reporting_names(stored)).groupBy("FileName", "Year")
     return as_doubles(
         files.agg(

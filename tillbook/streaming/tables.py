@@ -9,10 +9,11 @@ from tillbook.plans.stages import enrich_orders
 from tillbook.schemas import ORDER_COLUMNS
 from tillbook.session import default_settings
 from tillbook.sources.delivered import clean_lines
+from tillbook.sources.files import is_archive
 from tillbook.sources.load import settle
-from tillbook.sources.orders_json import parse_orders
+from tillbook.sources.orders_json import parse_orders, skipped_order_files
 from tillbook.storage.table import Table
-from tillbook.streaming.job import StreamJob
+from tillbook.streaming.job import StreamJob, order_file_arrivals
 
 # State that grows with the data belongs on the executors' disks, backed by the checkpoint.
 STATE_ON_DISK = {
@@ -36,6 +37,16 @@ class OrderFileIngest(StreamJob):
         self.orders = Table(spark, f"{folder}/raw_orders")
         self.quarantine = Table(spark, f"{folder}/refused_files")
 
+    def take_in(self, location: str) -> DataFrame:
+        """Catch up with a location, and also quarantine the empty and hidden files there."""
+        stored = self.catch_up(order_file_arrivals(self.spark, location))
+        if not is_archive(location):
+            skipped = skipped_order_files(self.spark, location)
+            skipped = skipped.join(self.quarantine.read(), "FileName", "left_anti")
+            if not skipped.isEmpty():
+                self.quarantine.append(skipped)
+        return stored
+
     def prepare(self, arriving: DataFrame) -> DataFrame:
         return parse_orders(arriving)
 
