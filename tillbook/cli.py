@@ -3,7 +3,7 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,16 +34,22 @@ def parse_arguments(arguments: Sequence[str] | None = None) -> argparse.Namespac
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     _add_report_options(commands.add_parser("report", help="turn source files into profit reports"))
     run_parser = commands.add_parser("run", help="run one job over a folder of delivered tables")
-    jobs = run_parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in all_jobs().items():
-        summary = job.__doc__.splitlines()[0].replace("%", "%%")
-        _add_job_options(jobs.add_parser(name, help=summary, description=job.__doc__), job)
+    add_jobs(run_parser, all_jobs().values())
     options = parser.parse_args(arguments)
     if options.command is _report and options.publish and options.edition is None:
         parser.error("--publish needs an --edition")
     return options
 
 
+def add_jobs(parser: argparse.ArgumentParser, jobs: Iterable[Callable[..., DataFrame]]) -> None:
+    """Offer each function of ``(spark, data_dir, ...)`` as a command of its name."""
+    commands = parser.add_subparsers(required=True, metavar="JOB")
+    for job in jobs:
+        summary = job.__doc__.splitlines()[0].replace("%", "%%")
+        command = commands.add_parser(job.__name__, help=summary, description=job.__doc__)
+        _add_job_options(command, job)
+
+
 def run(spark: SparkSession, options: argparse.Namespace) -> int:
     """Carry out the command, remove its intermediate files and return the exit status."""
     with scratch_scope():
@@ -56,7 +62,11 @@ def run(spark: SparkSession, options: argparse.Namespace) -> int:
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Entry point of the ``tillbook`` command."""
-    options = parse_arguments(arguments)
+    return run_in_new_session(parse_arguments(arguments))
+
+
+def run_in_new_session(options: argparse.Namespace) -> int:
+    """Set up logging and Spark, and ``run`` the command."""
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
     with session_builder().getOrCreate() as spark:
@@ -86,7 +96,7 @@ def _add_report_options(parser: argparse.ArgumentParser) -> None:
 
 def _add_job_options(parser: argparse.ArgumentParser, job: Callable[..., DataFrame]) -> None:
     """The options that all jobs share, and one for each further parameter of this job."""
-    parser.add_argument("--data", required=True, metavar="FOLDER", help="the delivered tables")
+    parser.add_argument("--data", required=True, metavar="FOLDER", help="the input tables")
     parser.add_argument("--output", metavar="FOLDER", help="write the result to this new folder")
     parser.add_argument("--rows", type=int, default=PREVIEW_ROWS, help="rows to show otherwise")
     own = list(inspect.signature(job).parameters.values())[2:]
