@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.comparison import in_order
+from tests.comparison import in_order, largest_share
 from tillbook.operators import joins, ordering, picks
 from tillbook.operators.components import smallest_connected
 from tillbook.operators.pairs import BLOCK_SIZE, count_meetings, pairs_within
@@ -23,12 +23,6 @@ def skewed(spark) -> DataFrame:
     return spark.range(0, 30_000, numPartitions=32).select(key.alias("key"))
 
 
-def largest_share(rows: DataFrame) -> float:
-    """The share of all rows that the busiest task produces."""
-    tasks = Counter(task for (task,) in rows.select(F.spark_partition_id()).collect())
-    return max(tasks.values()) / tasks.total()
-
-
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_join_lookups_equals_a_plain_join(spark, no_broadcast, skewed, how):
     listed = [(0, "a"), (0, "b"), (None, "c"), (1, "d"), (5000, "e")]

@@ -6,7 +6,8 @@ import pytest
 
 from tests.shops import odd_shop, write_shop
 from tillbook.jobs import all_jobs
-from tillbook.plans import queries
+from tillbook.plans import queries, stages
+from tillbook.sources.delivered import Shop
 
 
 @pytest.fixture(scope="module")
@@ -63,19 +64,13 @@ def test_a_filter_reaches_the_scans_through_the_salted_joins(
         assert re.search(rf"PushedFilters: .*{re.escape(pushed)}", plan)
 
 
-def test_the_preview_shuffles_no_whole_table(spark, sample_dir, no_broadcast):
-    def shuffled_bytes(job) -> int:
-        def so_far() -> int:
-            context = spark.sparkContext._jsc.sc()
-            context.listenerBus().waitUntilEmpty()
-            return context.statusStore().executorSummary("driver").totalShuffleWrite()
-
-        before = so_far()
-        job(spark, sample_dir).toArrow()
-        return so_far() - before
-
-    preview = shuffled_bytes(queries.enriched_orders_preview)
-    assert preview < shuffled_bytes(queries.enriched_orders) / 10
+def test_the_preview_joins_only_a_slice_of_each_table(spark, large_dir, no_broadcast, monkeypatch):
+    enrich, joined = stages.enrich_orders, []
+    monkeypatch.setattr(stages, "enrich_orders", lambda *some: joined.extend(some) or enrich(*some))
+    assert queries.enriched_orders_preview(spark, large_dir).count() == 20
+    for part, whole in zip(joined, Shop(spark, large_dir).sales(), strict=True):
+        assert part.count() < whole.count() / 5
+        assert "Exchange hash" not in part._jdf.queryExecution().executedPlan().toString()
 
 
 @pytest.mark.parametrize("job", ["report_top20", "top_products_per_category"])

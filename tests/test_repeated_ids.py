@@ -3,9 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.comparison import assert_matches_sql, in_order
+from tests.comparison import assert_matches_sql, in_order, largest_share
 from tests.shops import customer, line, odd_shop, product, write_shop
-from tests.test_operators import largest_share
 from tillbook.jobs import all_jobs
 from tillbook.plans import queries, stages
 from tillbook.plans.counted import account_totals
