@@ -37,6 +37,9 @@ LAYOUTS = {
         <div class="x4"><h1>{title}</h1>{body}</div><div class="x5"><h3>{short}</h3>{links}</div>
         </div><div class="x6"><div><p>{long}</p></div><div><p>{short}</p></div></div>
         <div class="x7"><p>{short}</p></div>""",
+    "teasers": """<main><div>{long}</div><article><h1>{title}</h1>{body}{links}</article>
+        <div><article><h2>{short}</h2><p>{long}</p></article>
+        <article>{long}</article></div></main>""",
     "table": """<form><table><tr><td>{links}<td><h1>{title}</h1>{lines}
         <tr><td>{short} <a href="/">{short}</a></table></form>""",
 }
@@ -126,6 +129,7 @@ def test_odd_and_broken_pages(spark, sample_model):
         "<nav><a href='/'>Home</a></nav><script>'<p>no</p>'</script>": "",
         "Just text.": "Just text.",
         "<article><p>a&amp;b &lt;i&gt;\n &#233;&nbsp; <b>bo</b>ld": "a&b <i> é bold",
+        "<article><h1><a href=/>T</a></h1><p>See<p><a href=/>this</a></article>": "T\nSee\nthis",
         "<article><p>again<p>again": "again\nagain",
         "<article>a<span hidden>b<i>c</i></span><!-- d --><![e]></i></div>f<p hidden>g": "af",
         f"<article><p>{long}</p></article>": long,

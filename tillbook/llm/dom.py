@@ -3,6 +3,7 @@
 import math
 import re
 from collections import Counter
+from collections.abc import Callable
 from dataclasses import dataclass
 from html.parser import HTMLParser
 
@@ -47,6 +48,9 @@ _ARTICLE_WORDS = frozenset("article content main post entry story body text".spl
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
+# An element is a list of links if it has so many blocks and so much of its text is in links.
+_LIST_BLOCKS, _LIST_SHARE = 3, 0.8
+
 ELEMENT_EDGE, TEXT_EDGE = 0, 1
 FEATURES = (
     "element",
@@ -54,6 +58,7 @@ FEATURES = (
     "in_furniture",
     "in_article",
     "beside_article",
+    "in_link_list",
     "in_named_content",
     "in_densest",
     "title",
@@ -74,7 +79,10 @@ class Node:
     text: str = ""
     chars: int = 0
     link_chars: int = 0
+    blocks: int = 0
     is_furniture: bool = False
+    is_link_list: bool = False
+    is_main: bool = False
     is_article: bool = False
     is_named_content: bool = False
     holds_title: bool = False
@@ -90,12 +98,13 @@ class Page:
         self.nodes = _TreeBuilder().build(html)
         self._sum_upward()
         self._inherit_roles()
+        self._choose_article()
         self.marks_article = any(map(self.is_marked_content, self.nodes))
 
     @staticmethod
     def is_marked_content(node: Node) -> bool:
         """Whether this is text that the page's own markup places in its article."""
-        return bool(node.text) and node.is_article and not node.is_furniture
+        return bool(node.text) and node.is_article and not (node.is_furniture or node.is_link_list)
 
     def tree(self, *, trust_markup: bool = True) -> Forest:
         """The nodes with their ``FEATURES``. Only ``trust_markup`` lets a marked article show."""
@@ -107,6 +116,7 @@ class Page:
                 node.is_furniture,
                 marked and node.is_article,
                 marked and bool(node.text) and not node.is_article,
+                node.is_link_list,
                 node.is_named_content,
                 in_densest,
                 node.tag == "h1",
@@ -120,11 +130,19 @@ class Page:
         shape = [(it.parent, it.depth, TEXT_EDGE if it.text else ELEMENT_EDGE) for it in self.nodes]
         return Forest(*np.array(shape).T, np.array(features, np.float32))
 
+    def summed(self, amount: Callable[[Node], int]) -> list[int]:
+        """For each node, the total ``amount`` of the blocks of text in its subtree."""
+        totals = [amount(node) if node.text else 0 for node in self.nodes]
+        for number in range(len(self.nodes) - 1, 0, -1):
+            totals[self.nodes[number].parent] += totals[number]
+        return totals
+
     def _sum_upward(self) -> None:
         for node in reversed(self.nodes[1:]):
             parent = self.nodes[node.parent]
             parent.chars += node.chars
             parent.link_chars += node.link_chars
+            parent.blocks += node.blocks
             parent.holds_title |= node.holds_title
 
     def _inherit_roles(self) -> None:
@@ -135,12 +153,38 @@ class Page:
             is_wrapper = chars == page_chars or (node.holds_title and 2 * chars > page_chars)
             if is_wrapper and chars and (node.tag in _CONTAINERS or node.tag == "form"):
                 node.is_furniture = False
-            if node.tag == "header" and parent.is_article and node.holds_title:
+            if node.tag == "header" and (parent.is_article or parent.is_main) and node.holds_title:
                 node.is_furniture = False
             node.is_furniture |= parent.is_furniture
+            is_links = node.blocks >= _LIST_BLOCKS and node.link_chars > _LIST_SHARE * node.chars
+            node.is_link_list = parent.is_link_list or (is_links and not node.holds_title)
+            node.is_main |= parent.is_main
             node.is_article |= parent.is_article
             node.is_named_content |= parent.is_named_content
 
+    def _choose_article(self) -> None:
+        """Leave ``is_article`` on one subtree, since teasers and comments are articles too.
+
+        It is the largest article with a title, else with a third of the text, else the main part.
+        """
+        chars = self.summed(lambda node: 0 if node.is_furniture else node.chars - node.link_chars)
+        articles = [
+            (node.holds_title, chars[number], -number)
+            for number, node in enumerate(self.nodes)
+            if node.is_article
+            and not (node.is_furniture or self.nodes[node.parent].is_article)
+            and (node.holds_title or 3 * chars[number] >= chars[0])
+        ]
+        inside = self._subtree(-max(articles)[2]) if articles else [it.is_main for it in self.nodes]
+        for node, is_inside in zip(self.nodes, inside):
+            node.is_article = is_inside
+
+    def _subtree(self, top: int) -> list[bool]:
+        inside = []
+        for number, node in enumerate(self.nodes):
+            inside.append(number == top or (number > top and inside[node.parent]))
+        return inside
+
     def _in_densest(self) -> list[bool]:
         """Which nodes lie in the container with the most plain text near it.
 
@@ -153,10 +197,7 @@ class Page:
             if node.text and not node.is_furniture:
                 density[container[number]] += node.chars - node.link_chars
                 density[container[container[number]]] += 0.6 * (node.chars - node.link_chars)
-        densest, inside = density.index(max(density)), []
-        for number, node in enumerate(self.nodes):
-            inside.append(number == densest or (number > densest and inside[node.parent]))
-        return inside
+        return self._subtree(density.index(max(density)))
 
 
 class _TreeBuilder(HTMLParser):
@@ -186,7 +227,7 @@ class _TreeBuilder(HTMLParser):
         elif tag in _UNREAD or (attrs and _is_hidden(dict(attrs))):
             self._unread_tag, self._unread_open = tag, Counter([tag])
         elif tag == "a":
-            self._in_link = True
+            self._in_link = any(name == "href" for name, _ in attrs)
 
     def handle_endtag(self, tag: str) -> None:
         if self._unread_tag and self._unread_open[tag]:
@@ -212,14 +253,15 @@ class _TreeBuilder(HTMLParser):
             self._close_through("p")
         if tag in _IMPLIED_ENDS:
             self._close_implied(*_IMPLIED_ENDS[tag])
-        node = Node(self._open[-1], len(self._open), tag, holds_title=tag in ("h1", "main"))
-        node.is_furniture, node.is_article = tag in _FURNITURE, tag in ("article", "main")
+        node = Node(self._open[-1], len(self._open), tag, is_furniture=tag in _FURNITURE)
+        roles = tag, attributes.get("role")
+        node.is_article, node.is_main = "article" in roles, "main" in roles
+        node.holds_title = tag == "h1" or node.is_main
         if attributes and tag not in ("html", "body"):
             names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role"))
             words = set(map(str.lower, _NAME_WORD.findall(names)))
             node.is_furniture |= bool(words & _FURNITURE_WORDS) or _is_hidden(attributes)
             node.is_named_content = bool(words & _ARTICLE_WORDS)
-            node.is_article |= attributes.get("role") in ("main", "article")
         self._open.append(len(self._nodes))
         self._open_tags[tag] += 1
         self._nodes.append(node)
@@ -243,7 +285,7 @@ class _TreeBuilder(HTMLParser):
         if text := " ".join("".join(self._pieces).split()):
             parent, link_chars = self._open[-1], min(self._link_chars, len(text))
             tag = self._nodes[parent].tag
-            self._nodes.append(Node(parent, len(self._open), tag, text, len(text), link_chars))
+            self._nodes.append(Node(parent, len(self._open), tag, text, len(text), link_chars, 1))
         self._pieces, self._link_chars = [], 0
 
 

@@ -33,13 +33,14 @@ _START_WEIGHTS = {
     "element": -1.0,
     "text": -3.0,
     "in_furniture": -20.0,
-    "in_article": 3.0,
+    "in_article": 5.0,
     "beside_article": -5.0,
+    "in_link_list": -6.0,
     "in_named_content": 1.0,
     "in_densest": 4.5,
     "title": 3.0,
     "prose": 0.0,
-    "link_share": -6.0,
+    "link_share": -4.0,
     "length": 0.5,
     "sentence": 0.25,
 }
@@ -136,9 +137,7 @@ def train_extractor(labelled: DataFrame, training: PageTraining = PageTraining()
 def node_labels(page: Page, text: str) -> np.ndarray:
     """1 for each block that is a line of ``text``, and for each element made up mostly of such."""
     lines = {" ".join(line.split()) for line in text.split("\n")}
-    content_chars = [node.chars if node.text and node.text in lines else 0 for node in page.nodes]
-    for number in range(len(page.nodes) - 1, 0, -1):
-        content_chars[page.nodes[number].parent] += content_chars[number]
+    content_chars = page.summed(lambda block: block.chars if block.text in lines else 0)
     return np.array([2 * chars > node.chars for chars, node in zip(content_chars, page.nodes)], int)
 
 
