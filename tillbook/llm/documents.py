@@ -1,5 +1,7 @@
 """Applying decisions about a few documents to a corpus, without shuffling the other texts."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,14 +28,17 @@ def document_key() -> Column:
 def sieve(rows: DataFrame, wanted: DataFrame, column: str) -> tuple[DataFrame, DataFrame]:
     """Split ``rows`` into those whose ``column`` may occur in ``wanted``, and the others.
 
-    The test is a Bloom filter of fixed size, so ``rows`` are not shuffled. It lets through a
-    needless 1.5% for every million wanted values; an exact join on the first part settles those.
+    The test is a Bloom filter of fixed size, so ``rows`` are not shuffled. Of the rows that are not
+    wanted, the first part holds 0.1% at a million wanted values, 6% at ten million and nearly all
+    from a hundred million on. An exact join on that part settles them.
     """
     hashed = F.xxhash64(column)
     word = F.shiftrightunsigned(hashed, 64 - _SIEVE_WORD_BITS)
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), hashed.bitwiseAND(63).cast("int"))
-    bitmap = F.broadcast(wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits")))
-    is_set = (bitmap["_word"] == word) & (bitmap["_bits"].bitwiseAND(bit) != 0)
+    places = (F.shiftright(hashed, shift).bitwiseAND(63).cast("int") for shift in (0, 6, 12))
+    bits = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
+    mask = reduce(lambda one, other: one.bitwiseOR(other), bits)
+    bitmap = F.broadcast(wanted.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits")))
+    is_set = (bitmap["_word"] == word) & (F.bitwise_not(bitmap["_bits"]).bitwiseAND(mask) == 0)
     return rows.join(bitmap, is_set, "left_semi"), rows.join(bitmap, is_set, "left_anti")
 
 

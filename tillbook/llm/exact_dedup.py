@@ -64,9 +64,12 @@ def _groups(docs: DataFrame, copies: ExactCopies) -> tuple[DataFrame, DataFrame]
     """The verdicts on the rows that their hash proves unique, and on all others."""
     hashes = materialize(_hashed(docs, copies).drop("key", "content"), "hashes")
     repeated = materialize(hashes.groupBy("hash").count().where("count > 1"), "repeated-hashes")
-    member_ids = materialize(sieve(hashes, repeated, "hash")[0].select("doc_id"), "member-ids")
-    members, _ = sieve(docs, member_ids, "doc_id")
-    _, unique = sieve(hashes, member_ids, "doc_id")
+    ids = join_lookups(hashes, {"hash": repeated}, "left_semi").select("doc_id").distinct()
+    ids = materialize(ids, "member-ids")
+    is_member = F.col("doc_id").eqNullSafe(F.col("member"))
+    likely, _ = sieve(docs.select("doc_id", "text"), ids, "doc_id")
+    members = likely.join(ids.toDF("member"), is_member, "left_semi")
+    unique = hashes.join(ids.toDF("member"), is_member, "left_anti")
     alone = unique.select(
         "doc_id",
         F.col("doc_id").alias("keep_id"),
