@@ -24,17 +24,16 @@ from tillbook.storage.workspace import materialize
 
 
 def cut_pieces(docs: DataFrame, tokenizer: str, *, end_id: int, capacity: int) -> DataFrame:
-    """Encode each document with the ``tokenizer`` definition, and cut it if it exceeds ``capacity``.
+    """Encode each document by the ``tokenizer`` definition, and cut it if it exceeds ``capacity``.
 
     Per piece: ``doc_id``, ``piece`` (from 0), ``start`` (the document's ids before it), ``length``
     and ``ids`` (little-endian unsigned 32-bit). A null or empty text is the end id alone.
     """
-    definition = docs.sparkSession.sparkContext.broadcast(tokenizer)
+    encoder = Encoder(tokenizer, end_id).on_workers(docs.sparkSession)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(definition.value, end_id)
         for batch in slices(batches, "text", SLICE_BYTES):
-            ids, counts = encoder.encode(batch["text"])
+            ids, counts = encoder.value.encode(batch["text"])
             n_pieces = -(-counts // capacity)
             row, piece = np.repeat(np.arange(len(batch)), n_pieces), ranges(0, n_pieces)
             length = np.minimum(counts[row] - piece * capacity, capacity)
@@ -55,9 +54,9 @@ def cut_pieces(docs: DataFrame, tokenizer: str, *, end_id: int, capacity: int) -
 def pack(pieces: DataFrame, *, capacity: int, pieces_per_shard: int = 65_536) -> DataFrame:
     """Add to each row a ``sequence_id``, and the ``offset`` at which it lies in that sequence.
 
-    Offsets run from 0 without gaps; sequence ids are not consecutive. Repeated rows are each placed,
-    and rows of one length are taken in their stored order. Columns of those two names are replaced.
-    A ``length`` that is null or not from 1 to ``capacity`` fails the job.
+    Offsets run from 0 without gaps; sequence ids are not consecutive. Repeated rows are each
+    placed, and rows of one length are taken in their stored order. Columns of those two names are
+    replaced. A ``length`` that is null or not from 1 to ``capacity`` fails the job.
     """
     pieces = pieces.drop("sequence_id", "offset")
     numbered = pieces.select(
@@ -110,7 +109,7 @@ def place(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def fill_bins(stock: Counter[int], capacity: int) -> Iterator[list[int]]:
-    """Use up ``stock``, bin by bin: the longest item left, and the fullest combination beside it."""
+    """Use up ``stock``, bin by bin: the longest item and the fullest combination beside it."""
     lengths = sorted(stock)
     while lengths:
         seed = lengths[-1]

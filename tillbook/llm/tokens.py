@@ -1,29 +1,36 @@
 """Turning texts into token ids with a tokenizer of the ``tokenizers`` library.
 
-Most words of a corpus are repeats. Where the tokenizer never looks across a space, texts are cut
-into words, each distinct word is encoded once per task, and the ids are put together with numpy.
+Most words of a corpus are repeats. Where the tokenizer never looks beyond a word, texts are cut
+into words, each distinct word is encoded once per worker, and the ids are put together with numpy.
 The ids are those of encoding the whole text, at a fraction of the time and memory.
 """
 
 import os
-from itertools import batched, chain
+from itertools import batched, chain, pairwise
 from pathlib import Path
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from tillbook.llm.batches import binary_array, offsets_of, ranges, string_bytes
+from tillbook.llm.batches import binary_array, offsets_of, ranges, starts_of, string_bytes
 
 ID_TYPE = np.dtype("<u4")
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 2 << 20
 
-_MAX_REMEMBERED_BYTES = 16 << 20
+# What a worker may spend on remembered words, and what each costs besides its bytes and ids.
+_MAX_REMEMBERED_BYTES, _ENTRY_BYTES = 96 << 20, 120
 _WORDS_PER_CALL = 256
 # In UTF-8, every white space character starts with one of these bytes.
 _WHITE_SPACE_STARTS = (*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3)
+_STOPS = b"!,.:;?"
+_IS_STOP = np.isin(np.arange(256), list(_STOPS))
+_IS_LETTER = np.isin(np.arange(256), list(ascii_letters.encode()))
 # Tells whether a tokenizer gives the same ids word by word as for the whole text.
-_PROBE = "It's  a Test ,\n\n of 12 345 cafe\u0301 \u0301s 's \t end . 中文 (in the U.S.) "
+_PROBE = "It's  a Test ,\n\n of 12 345 cafe\u0301 \u0301s 's \t end . 中文 (in the U.S.) Yes.\nNo?! "
 
 
 def tokenizer_definition(name: str, folder: str | None = None) -> str:
@@ -35,19 +42,29 @@ class Encoder:
     """Encodes texts without added special tokens and ends each with ``end_id``."""
 
     def __init__(self, definition: str, end_id: int):
+        # A task has one core, on which the library's own threads would only wait for each other.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self._definition, self._end_id = definition, end_id
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._end_id = end_id
         added = self._tokenizer.get_added_tokens_decoder()
         self._separator = next(((token.content, id_) for id_, token in added.items()), None)
         self._starts_word = np.ones(256, bool)
         self._starts_word[list(_WHITE_SPACE_STARTS)] = False
         self._starts_word[[token.content.encode()[0] for token in added.values()]] = False
-        self._forget()
+        self._known: dict[bytes, bytes] = {}
+        self._known_bytes = 0
         by_words, _ = self._encode_by_words(pa.array([_PROBE]))
         self._is_wordwise = np.array_equal(by_words, self._encode_each([_PROBE])[0])
 
+    def __reduce__(self) -> tuple:
+        return Encoder, (self._definition, self._end_id)
+
+    def on_workers(self, spark: SparkSession) -> Broadcast:
+        """A copy for each Python worker, which remembers its words from one task to the next."""
+        return spark.sparkContext.broadcast(_WithItsCode(self))
+
     @property
     def largest_id(self) -> int:
         """The largest id that ``encode`` can return."""
@@ -63,34 +80,48 @@ class Encoder:
 
     def _encode_by_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         content, text_offsets = string_bytes(texts)
-        is_cut = np.zeros(len(content) + 1, bool)
-        spaces = np.flatnonzero(content[:-1] == ord(" "))
-        is_cut[spaces] = self._starts_word[content[spaces + 1]]
+        is_cut = self._word_boundaries(content)
         is_cut[text_offsets] = True
         cuts = np.flatnonzero(is_cut)
-        places = self._remember(binary_array(content, cuts))
-        lengths = self._lengths[places]
-        ids = self._ids[ranges(offsets_of(self._lengths)[places], lengths)]
+        words = binary_array(content, cuts).dictionary_encode()
+        encoded = self._look_up(words.dictionary.to_numpy(zero_copy_only=False))
+        lengths = np.fromiter(map(len, encoded), np.int64, len(encoded)) // ID_TYPE.itemsize
+        places = words.indices.to_numpy()
+        starts, lengths = starts_of(lengths)[places], lengths[places]
+        ids = np.frombuffer(b"".join(encoded), ID_TYPE)[ranges(starts, lengths)]
         return ids, np.diff(offsets_of(lengths)[np.searchsorted(cuts, text_offsets)])
 
-    def _remember(self, words: pa.Array) -> np.ndarray:
-        """The place of each word among the remembered ones, after encoding those that are new."""
-        if self._words.nbytes > _MAX_REMEMBERED_BYTES:
-            self._forget()
-        known = len(self._words)
-        numbered = pa.concat_arrays([self._words, words]).dictionary_encode()
-        self._words = numbered.dictionary
-        new = self._words[known:].cast(pa.string()).to_numpy(zero_copy_only=False)
-        encoded = [self._encode_together(some) for some in batched(new, _WORDS_PER_CALL)]
-        self._ids = np.concatenate([self._ids, *(ids for ids, _ in encoded)])
-        self._lengths = np.concatenate([self._lengths, *(lengths for _, lengths in encoded)])
-        return numbered.indices.to_numpy()[known:]
-
-    def _forget(self) -> None:
-        self._words = pa.array([], pa.binary())
-        self._ids, self._lengths = np.empty(0, ID_TYPE), np.empty(0, np.int64)
-
-    def _encode_together(self, words: tuple[str, ...]) -> tuple[np.ndarray, np.ndarray]:
+    def _word_boundaries(self, content: np.ndarray) -> np.ndarray:
+        """Cuts lie before a word's space, before its stop, and after a line that ends in one."""
+        is_cut = np.zeros(len(content) + 1, bool)
+        at = np.flatnonzero(content[1:-1] <= max(_STOPS)) + 1
+        before, here, starts_word = content[at - 1], content[at], self._starts_word[content[at + 1]]
+        is_cut[at] = (here == ord(" ")) & starts_word | _IS_STOP[here] & _IS_LETTER[before]
+        is_cut[at[(here == ord("\n")) & starts_word & _IS_STOP[before]] + 1] = True
+        return is_cut
+
+    def _look_up(self, words: np.ndarray) -> list[bytes]:
+        """The serialized ids of each of some distinct words, encoding those that are new."""
+        encoded = list(map(self._known.get, words))
+        unknown = [at for at, ids in enumerate(encoded) if ids is None]
+        for places in batched(unknown, _WORDS_PER_CALL):
+            new = words[list(places)]
+            ids, lengths = self._encode_together(list(map(bytes.decode, new)))
+            serialized, offsets = ids.tobytes(), (offsets_of(lengths) * ID_TYPE.itemsize).tolist()
+            for at, word, (start, end) in zip(places, new, pairwise(offsets)):
+                encoded[at] = self._known[word] = serialized[start:end]
+            self._known_bytes += sum(map(len, new)) + len(serialized) + len(new) * _ENTRY_BYTES
+        if self._known_bytes > _MAX_REMEMBERED_BYTES:
+            self._forget_newest()
+        return encoded
+
+    def _forget_newest(self) -> None:
+        """Make room. The words that came last are the rarest, since common ones come early."""
+        while self._known_bytes > _MAX_REMEMBERED_BYTES * 0.75:
+            word, ids = self._known.popitem()
+            self._known_bytes -= len(word) + len(ids) + _ENTRY_BYTES
+
+    def _encode_together(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """``_encode_each`` in one call, with a special token between the words to part them."""
         if self._separator:
             text, separator_id = self._separator
@@ -98,9 +129,19 @@ class Encoder:
             ends = np.flatnonzero(ids == separator_id)
             if len(ends) == len(words):
                 return ids[ids != separator_id], np.diff(ends, prepend=-1) - 1
-        return self._encode_each(list(words))
+        return self._encode_each(words)
 
     def _encode_each(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         ids = [encoding.ids for encoding in encodings]
         return np.fromiter(chain(*ids), ID_TYPE), np.fromiter(map(len, ids), np.int64)
+
+
+class _WithItsCode:
+    """Unpickles as the wrapped object. A broadcast would send only the name of that one's class."""
+
+    def __init__(self, wrapped: object):
+        self._wrapped = wrapped
+
+    def __reduce__(self) -> tuple:
+        return cloudpickle.loads, (cloudpickle.dumps(self._wrapped),)
