@@ -8,8 +8,8 @@ read one. A trained dictionary gives each document the common context instead. A
 * ``index/``: a Parquet table with each document's place among the ids and in the shards;
 * ``manifest.json``: the id type and the dictionary's SHA-256. It is written last.
 
-Every attempt at a shard writes under a new name, and only the attempt whose index rows Spark commits
-is ever read, so a lost executor leaves at most an unused file behind.
+Every attempt at a shard writes under a new name, and only the attempt whose index rows Spark
+commits is ever read, so a lost executor leaves at most an unused file behind.
 """
 
 import hashlib
@@ -77,8 +77,8 @@ def write_token_store(
     files.create_dir(f"{root}/shards")
     with files.open_output_stream(f"{root}/{_DICTIONARY}") as out:
         out.write(dictionary)
-    frames = _compress(texts, tokenizer, end_id, id_type, dictionary, compression.level)
-    entries = materialize(_write_shards(_in_shards(frames, texts), folder.uri()), "token-index")
+    frames = _sorted_frames(texts, encoder, id_type, dictionary, compression.level)
+    entries = materialize(_write_shards(frames, folder.uri()), "token-index")
     _count_from_first_shard(entries).write.parquet(f"{path}/index")
     manifest = {
         "id_type": id_type,
@@ -156,45 +156,35 @@ def _train_dictionary(samples: list[bytes], compression: Compression) -> bytes:
     return trained.as_bytes()
 
 
-def _compress(
-    texts: DataFrame, tokenizer: str, end_id: int, id_type: str, dictionary: bytes, level: int
+def _sorted_frames(
+    texts: DataFrame, encoder: Encoder, id_type: str, dictionary: bytes, level: int
 ) -> DataFrame:
-    definition = texts.sparkSession.sparkContext.broadcast(tokenizer)
+    """Compress each text where it lies, then sort the frames into one partition per shard.
+
+    The shards' bounds are quantiles of the id column alone. ``repartitionByRange`` would sample the
+    frames instead, and so encode the whole corpus twice.
+    """
+    on_worker, n_shards = encoder.on_workers(texts.sparkSession), partitions_for(texts)
+    shares = [(number + 1) / n_shards for number in range(n_shards)]
+    bounds = np.array(texts.approxQuantile("doc_id", shares, 0.1 / n_shards)[:-1])
 
     def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(definition.value, end_id)
         shared = zstandard.ZstdCompressionDict(dictionary)
         compressor = zstandard.ZstdCompressor(level, shared, write_checksum=True)
         for batch in slices(batches, "text", SLICE_BYTES):
-            documents = _serialized(encoder, batch["text"], id_type)
+            documents = _serialized(on_worker.value, batch["text"], id_type)
+            ids = batch["doc_id"].cast(pa.float64(), safe=False).fill_null(-np.inf).to_numpy()
             yield pa.record_batch(
                 {
                     "doc_id": batch["doc_id"],
                     "n_tokens": pa.array(map(len, documents), pa.int64()),
                     "frame": pa.array(map(compressor.compress, documents), pa.binary()),
+                    "number": pa.array(np.searchsorted(bounds, ids), pa.int32()),
                 }
             )
 
-    return texts.mapInArrow(compress, "doc_id long, n_tokens long, frame binary")
-
-
-def _in_shards(frames: DataFrame, texts: DataFrame) -> DataFrame:
-    """Sort the frames into one partition per shard.
-
-    The bounds are quantiles of the id column alone. ``repartitionByRange`` would sample the frames
-    instead, and so encode the whole corpus twice.
-    """
-    n_shards = partitions_for(texts)
-    shares = [number / n_shards for number in range(1, n_shards)]
-    bounds = np.array(texts.approxQuantile("doc_id", shares, 0.1 / n_shards))
-
-    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = batch["doc_id"].cast(pa.float64(), safe=False).fill_null(-np.inf).to_numpy()
-            yield batch.append_column("number", pa.array(np.searchsorted(bounds, ids), pa.int32()))
-
     return (
-        frames.mapInArrow(number, "doc_id long, n_tokens long, frame binary, number int")
+        texts.mapInArrow(compress, "doc_id long, n_tokens long, frame binary, number int")
         .repartitionById(n_shards, F.col("number"))
         .sortWithinPartitions("doc_id", "frame")
     )
