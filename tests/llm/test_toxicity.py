@@ -86,7 +86,7 @@ def test_the_estimated_risk_on_clean_text_is_not_driven_below_zero():
         return CueCounts.from_table(pa.table({"n_words": [0] * len(cues)} | lists))
 
     toxic, unlabelled = counts([[n] for n in range(20)]), counts([[]] * 200)
-    weights = fit(toxic, unlabelled, 0.3, np.zeros(22), Training())
+    weights = fit(toxic, unlabelled, 0.3, np.ones(20), Training())
     on_toxic = np.mean(1 / (1 + np.exp(-weights[:20] * np.log(4) - weights[-1])))
     assert 1 / (1 + np.exp(-weights[-1])) - 0.3 * on_toxic == pytest.approx(0, abs=0.02)
 

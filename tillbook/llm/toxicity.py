@@ -26,7 +26,7 @@ from tillbook.session import shuffle_partitions
 from tillbook.storage.workspace import materialize
 
 # Before training, a cue that only toxic texts use has this weight.
-_PURE_CUE_WEIGHT = 4.0
+_FIRST_STRENGTH = 4.0
 
 
 @dataclass(frozen=True)
@@ -34,8 +34,8 @@ class Training:
     """The settings of training.
 
     ``max_examples`` bounds the confirmed toxic texts that are used, chosen by hash if there are
-    more. Unlabelled text is used in full, ``block_rows`` at a time. ``penalty`` ties weights to
-    their start.
+    more. Unlabelled text is used in full, ``block_rows`` at a time. The rest are settings of
+    ``fit``.
     """
 
     max_examples: int = 8192
@@ -43,7 +43,7 @@ class Training:
     block_rows: int = 16_384
     steps: int = 300
     learning_rate: float = 0.1
-    penalty: float = 0.003
+    penalty: float = 5e-5
 
 
 @dataclass(frozen=True, eq=False)
@@ -83,14 +83,13 @@ def train_toxicity(
     toxic, unlabelled = (rows.select(whole_text().alias("text")) for rows in (toxic, unlabelled))
     examples = materialize(lowest_hashes(toxic, "text", training.max_examples), "toxic-examples")
     cues, purity = find_cues(examples, unlabelled, prior, training.cues)
-    start = np.append(_PURE_CUE_WEIGHT * purity**2, [0, math.log(prior / (1 - prior))])
     if not len(cues):
-        return ToxicityModel(cues, start)
+        return ToxicityModel(cues, np.array([0, _logit(prior)]))
     confirmed = spark.sparkContext.broadcast(cue_counts(examples, cues).toArrow())
 
     def fit_block(block: pa.Table) -> pa.Table:
         counts = map(CueCounts.from_table, (confirmed.value, block.sort_by("number")))
-        weights = fit(*counts, prior, start, training)
+        weights = fit(*counts, prior, purity, training)
         return pa.table({"input": range(len(weights)), "weight": weights})
 
     rows = cue_counts(unlabelled, cues).withColumn("number", F.monotonically_increasing_id())
@@ -113,28 +112,35 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float) -> DataF
 
 
 def fit(
-    toxic: CueCounts, unlabelled: CueCounts, prior: float, start: np.ndarray, training: Training
+    toxic: CueCounts, unlabelled: CueCounts, prior: float, purity: np.ndarray, training: Training
 ) -> np.ndarray:
     """The weights that minimise the non-negative risk under the sigmoid loss, found by Adam.
 
-    Whenever the estimated risk on clean text is negative, the step raises it back instead. A cue
-    can only speak for toxicity and length only against it, so a text without cues never scores
-    high.
+    Whenever the estimated risk on clean text is negative, the step raises it back instead. A cue's
+    weight is its squared ``purity`` times a strength that all cues learn together, plus a penalised
+    part of its own. A cue can only speak for toxicity, and length only against it.
     """
-    positive, mixed = _Inputs(toxic), _Inputs(unlabelled)
-    weights, momentum, scale = start.copy(), np.zeros_like(start), np.zeros_like(start)
+    positive, mixed, share = _Inputs(toxic), _Inputs(unlabelled), np.append(purity**2, [0, 0])
+    learned = np.append(np.zeros(len(purity) + 1), [_logit(prior), _FIRST_STRENGTH])
+    own, strength = learned[:-1], learned[-1:]
+    momentum, scale = np.zeros_like(learned), np.zeros_like(learned)
     for step in range(1, training.steps + 1):
-        on_toxic, toxic_slope = positive.mean_score(weights)
-        on_mixed, mixed_slope = mixed.mean_score(weights)
+        on_toxic, toxic_slope = positive.mean_score(own + strength * share)
+        on_mixed, mixed_slope = mixed.mean_score(own + strength * share)
         clean_risk, clean_slope = on_mixed - prior * on_toxic, mixed_slope - prior * toxic_slope
-        gradient = clean_slope - prior * toxic_slope if clean_risk >= 0 else -clean_slope
-        gradient[:-2] += training.penalty / len(toxic.n_words) * (weights - start)[:-2]
+        slope = clean_slope - prior * toxic_slope if clean_risk >= 0 else -clean_slope
+        gradient = np.append(slope, slope @ share)
+        gradient[: len(purity)] += training.penalty * own[:-2]
         momentum += 0.1 * (gradient - momentum)
         scale += (gradient**2 - scale) / min(step, 100)
         rate = training.learning_rate * (1 - step / training.steps)
-        weights -= rate * momentum / (np.sqrt(scale) + 1e-8)
-        weights[:-2], weights[-2] = np.maximum(weights[:-2], 0), min(weights[-2], 0)
-    return weights
+        learned -= rate * momentum / (np.sqrt(scale) + 1e-8)
+        own[:-2], own[-2] = np.maximum(own, -strength * share)[:-2], min(own[-2], 0)
+    return own + strength * share
+
+
+def _logit(probability: float) -> float:
+    return math.log(probability / (1 - probability))
 
 
 class _Inputs:
