@@ -3,19 +3,23 @@
 What is written there outlives any executor, so a lost executor costs only its running tasks.
 """
 
+import atexit
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import ExitStack, contextmanager
+from contextlib import ExitStack, contextmanager, suppress
 from contextvars import ContextVar
 
+from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.storage.filesystem import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-_at_end_of_scope: ContextVar[ExitStack | None] = ContextVar("at_end_of_scope", default=None)
+_at_exit = ExitStack()
+atexit.register(_at_exit.close)
+_at_end_of_scope: ContextVar[ExitStack] = ContextVar("at_end_of_scope", default=_at_exit)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -40,12 +44,12 @@ def materialize(rows: DataFrame, purpose: str, partition_by: str | None = None)
     """Compute ``rows`` now, store them in the shared folder and continue from there.
 
     This cuts the lineage and, unlike a cache, gives later steps column pruning and the true size
-    on which to decide about broadcasts. A filter on ``partition_by`` reads only its part.
+    on which to decide about broadcasts. A filter on ``partition_by`` reads only its part. The
+    files are removed at the end of the ``scratch_scope``, or else when the program ends.
     """
     scratch = _ScratchFolder(rows.sparkSession, purpose)
     rows.write.parquet(scratch.path, mode="errorifexists", partitionBy=partition_by)
-    if scope := _at_end_of_scope.get():
-        scope.callback(scratch.remove)
+    _at_end_of_scope.get().callback(scratch.remove)
     return rows.sparkSession.read.schema(rows.schema).parquet(scratch.path)
 
 
@@ -74,4 +78,6 @@ class _ScratchFolder(Folder):
         super().__init__(spark, new_folder(spark, purpose))
 
     def remove(self) -> None:
-        self._fs.delete(self._path, True)
+        # Finished work must not fail over tidying up, for instance because the JVM has gone.
+        with suppress(Py4JError, ConnectionError):
+            self._fs.delete(self._path, True)
