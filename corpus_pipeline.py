@@ -2,7 +2,11 @@
 
 The stages drop toxic documents, exact copies, near copies and documents that hold benchmark items,
 and pack the rest. Each works on all that the one before it kept, and all but the last return the
-columns they were given. Null texts count as empty; see ``tillbook.llm`` for the other odd cases.
+columns they were given.
+
+In every stage a null text is the empty text, a long text counts in full, other columns have no
+effect whatever their names, and an empty table gives an empty one. Ids may be null or repeat:
+repeated rows share their fate in the filters, and the deduplicating stages leave one of them.
 """
 
 from collections.abc import Callable
