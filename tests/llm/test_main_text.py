@@ -29,7 +29,8 @@ LAYOUTS = {
         <form><label>{short}</label><input><button>{short}</button></form>
         <footer>{long}</footer>""",
     "named": """<div class="page with-sidebar"><div id="top-menu">{links}</div>
-        <div class="cookieNotice"><p>{long}</p></div><div class="post"><h1>{title}</h1>
+        <div class="cookieNotice"><p>{long}</p></div><div class="post">
+        <div class="post-header"><h1>{title}</h1></div>
         <div class="entry-content">{body}<div class="ad-slot">{long}</div></div></div>
         <div class="sidebar"><p>{long}</p></div></div>
         <div class="comment-list"><p>{long}</p></div>""",
@@ -37,7 +38,8 @@ LAYOUTS = {
         <div class="x4"><h1>{title}</h1>{body}</div><div class="x5"><h3>{short}</h3>{links}</div>
         </div><div class="x6"><div><p>{long}</p></div><div><p>{short}</p></div></div>
         <div class="x7"><p>{short}</p></div>""",
-    "teasers": """<main><div>{long}</div><article><h1>{title}</h1>{body}{links}</article>
+    "teasers": """<main><div>{long}</div>
+        <article class="tag-social"><h1>{title}</h1>{body}{links}</article>
         <div><article><h2>{short}</h2><p>{long}</p></article>
         <article>{long}</article></div></main>""",
     "table": """<form><table><tr><td>{links}<td><h1>{title}</h1>{lines}

@@ -153,7 +153,9 @@ class Page:
             is_wrapper = chars == page_chars or (node.holds_title and 2 * chars > page_chars)
             if is_wrapper and chars and (node.tag in _CONTAINERS or node.tag == "form"):
                 node.is_furniture = False
-            if node.tag == "header" and (parent.is_article or parent.is_main) and node.holds_title:
+            # Nor is the article's own heading, or an article that is filed under "social".
+            is_content = parent.is_article or parent.is_main or parent.is_named_content
+            if node.holds_title and (is_content or node.is_article or node.is_main):
                 node.is_furniture = False
             node.is_furniture |= parent.is_furniture
             is_links = node.blocks >= _LIST_BLOCKS and node.link_chars > _LIST_SHARE * node.chars
