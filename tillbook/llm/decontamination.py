@@ -65,6 +65,10 @@ def contamination(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRu
     ``item_id``, ``matched_tokens`` and ``changed_slots`` describe the longest leak, and are null
     for a clean document. ``benchmark`` has ``item_id`` and ``text``; items with one text count
     once, under their smallest id, and null or empty ones match nothing.
+
+    A null or empty document is clean, and a long one is searched whole. Every row is answered,
+    whether its id is null or repeats. Of equally long leaks, that of the largest item id is given.
+    Other columns are ignored, and an empty benchmark leaves every document clean.
     """
     longest = F.max(F.struct("matched_tokens", "item_id", "changed_slots"))
     found = leaks(docs, benchmark, rule).groupBy("key")

@@ -47,7 +47,8 @@ def exact_duplicates(docs: DataFrame, copies: ExactCopies = ExactCopies()) -> Da
     """Per row: ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and ``text_sha256``.
 
     Null and empty texts form one group. Repeated rows each count towards ``group_size``, and are
-    all marked ``kept`` if theirs is the id that stays. The digest is that of the compared text.
+    all marked ``kept`` if theirs is the id that stays. The digest is that of the compared text,
+    which is always the whole one. Other columns are ignored, and an empty table gives no rows.
     """
     alone, compared = _groups(docs, copies)
     return alone.unionByName(compared.drop("key"))

@@ -34,7 +34,8 @@ def scan_licenses(
     A match has ``license``, ``family``, ``dice``, and the ``first_word`` and ``last_word`` of its
     passage, counted from 1. Its strength is the number of shared bigrams times the coefficient. Of
     matches that overlap only the strongest stays, and of equally strong ones the last by name. A
-    text without a licence, null and empty ones included, has no matches.
+    text without a licence, null and empty ones included, has no matches. Long texts are searched
+    whole, every row is answered whatever its id, and other columns are ignored.
     """
     compiled = _compile(docs.sparkSession, templates, threshold)
 

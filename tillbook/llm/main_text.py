@@ -70,7 +70,8 @@ def main_text(html: Column, model: Potentials) -> Column:
     """The content blocks of a page, in page order, one per line.
 
     Character references are decoded, white space within a block becomes one space, and ``<br>``
-    ends a block. A null or empty page, or one without content, gives the empty text.
+    ends a block. A null or empty page, or one without content, gives the empty text. Repeated
+    blocks stay, and a page of any length or depth is read whole.
     """
 
     def extract(pages: list[Page]) -> Iterator[str]:

@@ -54,7 +54,8 @@ def near_duplicates(docs: DataFrame, copies: NearCopies = NearCopies()) -> DataF
 
     A text with fewer words than a shingle matches only texts of the same words, so null, empty and
     blank texts form one class. Repeated rows each count towards ``class_size`` and share their
-    verdict. A null id is kept, and names its class, only if the class has no other.
+    verdict. A null id is kept, and names its class, only if the class has no other. Long texts
+    count in full, other columns are ignored, and an empty table gives no rows.
     """
     return _classified(docs, copies).drop("key")
 

@@ -27,7 +27,8 @@ def cut_pieces(docs: DataFrame, tokenizer: str, *, end_id: int, capacity: int) -
     """Encode each document by the ``tokenizer`` definition, and cut it if it exceeds ``capacity``.
 
     Per piece: ``doc_id``, ``piece`` (from 0), ``start`` (the document's ids before it), ``length``
-    and ``ids`` (little-endian unsigned 32-bit). A null or empty text is the end id alone.
+    and ``ids`` (little-endian unsigned 32-bit). A null or empty text is the end id alone. Every
+    row is cut, whether its id is null or repeats, and other columns are ignored.
     """
     encoder = Encoder(tokenizer, end_id).on_workers(docs.sparkSession)
 
@@ -56,7 +57,8 @@ def pack(pieces: DataFrame, *, capacity: int, pieces_per_shard: int = 65_536) ->
 
     Offsets run from 0 without gaps; sequence ids are not consecutive. Repeated rows are each
     placed, and rows of one length are taken in their stored order. Columns of those two names are
-    replaced. A ``length`` that is null or not from 1 to ``capacity`` fails the job.
+    replaced. A ``length`` that is null or not from 1 to ``capacity`` fails the job. No pieces give
+    no rows.
     """
     pieces = pieces.drop("sequence_id", "offset")
     numbered = pieces.select(

@@ -90,6 +90,9 @@ def find_personal_data(
     whatever the other rules find. Every mention of a discovered value that overlaps none of them is
     a span of kind ``DISCOVERED``, which resembles the kind whose patterns found it. ``seeds`` may
     give further examples to learn from, by ``kind`` and ``value``, such as known account numbers.
+
+    A null text has no spans, and a long one is searched whole. Every row is answered, whether its
+    id is null or repeats, but repeats teach nothing more. Other columns are ignored.
     """
     scanned = materialize(_scan(docs), "mentions")
     mentions = scanned.select("number", F.inline("mentions"))

@@ -62,7 +62,8 @@ def write_token_store(
     """Encode ``docs`` with the ``tokenizer`` definition into a new store at ``path``.
 
     A null or empty text is the end id alone. Null ids come first; rows that share an id are all
-    stored, in the order of their compressed bytes. A folder that is not empty is refused.
+    stored, in the order of their compressed bytes. Long texts are stored whole, other columns
+    are ignored, and an empty table gives an empty store. A folder that is not empty is refused.
     """
     folder = Folder(docs.sparkSession, path)
     if folder.names():

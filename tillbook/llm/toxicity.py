@@ -107,7 +107,11 @@ def train_toxicity(
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float) -> DataFrame:
-    """``docs`` less those that score ``threshold`` or more."""
+    """``docs`` less those that score ``threshold`` or more.
+
+    A row is judged by its whole text alone, so repeated rows share their fate and any other column,
+    null or not, is passed on.
+    """
     return docs.where(model.score(F.col("text")) < threshold)
 
 
