@@ -15,6 +15,7 @@ from tillbook.llm.chat import (
     GrammarError,
     Turn,
     audit_conversations,
+    format_and_audit,
     format_conversations,
     parse,
     render,
@@ -106,6 +107,7 @@ def test_odd_rows_and_a_huge_conversation_in_bounded_parts(spark):
     turns = with_clashing_columns(spark.createDataFrame(rows, TURNS))
     parts = format_conversations(turns, turns_per_stretch=100, part_chars=2000)
     assert in_order(audit_conversations(parts).drop("formatted_chars")) == digests_of_source(rows)
+    assert in_order(format_and_audit(turns)) == in_order(audit_conversations(parts))
     huge = parts.where("conv_id = 1").collect()
     assert len({part.stretch for part in huge}) > 8
     assert max(len(part.formatted) for part in huge) < 2200

@@ -19,19 +19,20 @@ from operator import itemgetter
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tillbook.llm.batches import slices
-from tillbook.llm.documents import whole_text
+from tillbook.llm.documents import sieve, whole_text
 
 START, END, LINE_BREAK = "<|im_start|>", "<|im_end|>\n", "<|nl|>"
+TURNS_PER_STRETCH = 1024
 
 _CONTROL = re.compile(r"<(?=\|\w+\|>)")
 _CONTROL_OR_ESCAPED = re.compile(r"<(?=\\*\|\w+\|>)")
 _ESCAPED = re.compile(r"<\\(?=\\*\|\w+\|>)")
-_BATCH_BYTES = 4 << 20
+_BATCH_BYTES, _AUDIT_BYTES = 4 << 20, 256
 
 _PARTS = pa.schema(
     {
@@ -69,7 +70,7 @@ def format_conversations(
     turns: DataFrame,
     *,
     trained_role: str = "assistant",
-    turns_per_stretch: int = 1024,
+    turns_per_stretch: int = TURNS_PER_STRETCH,
     part_chars: int = 1 << 20,
 ) -> DataFrame:
     """Render rows of ``conv_id``, ``turn``, ``role`` and ``text``.
@@ -81,7 +82,8 @@ def format_conversations(
     stretch and part.
 
     A null role or text is empty. Null turns come last, rows of one turn are ordered by role and
-    text, and repeated rows all stay. The rows with a null ``conv_id`` form one conversation.
+    text, and repeated rows all stay. The rows with a null ``conv_id`` form one conversation. A long
+    turn is never cut, other columns are ignored, and an empty table gives no rows.
     """
 
     def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, int]]:
@@ -94,7 +96,7 @@ def format_conversations(
                 row = conv_id, stretch, part, formatted, spans
                 yield dict(zip(_PARTS.names, row)), len(formatted)
 
-    stretch = F.expr(f"turn div {turns_per_stretch:d}").alias("stretch")
+    stretch = _stretch(turns_per_stretch).alias("stretch")
     texts = (whole_text(name).alias(name) for name in ("role", "text"))
     in_order = (
         turns.select(F.col("conv_id").cast("long"), stretch, "turn", *texts)
@@ -112,25 +114,19 @@ def audit_conversations(parts: DataFrame) -> DataFrame:
     ``formatted_chars``. A digest cannot be split, so a conversation's parts pass one by one through
     a single task, which holds only the running digests.
     """
-
-    def audits(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, int]]:
-        for conv_id, rows in groupby(_rows(batches, "formatted"), itemgetter("conv_id")):
-            all_turns, loss = hashlib.sha256(), hashlib.sha256()
-            n_turns = loss_chars = n_chars = 0
-            for formatted, spans in map(itemgetter("formatted", "loss_spans"), rows):
-                parsed = parse(formatted)
-                trained = "".join(unescape(formatted[it["start"] : it["end"]]) for it in spans)
-                all_turns.update("".join(f"{role}\n{text}\n" for role, text in parsed).encode())
-                loss.update(trained.encode())
-                n_turns += len(parsed)
-                loss_chars += len(trained)
-                n_chars += len(formatted)
-            row = conv_id, n_turns, all_turns.hexdigest(), loss_chars, loss.hexdigest(), n_chars
-            yield dict(zip(_AUDITS.names, row)), 256
-
     in_order = parts.select(_PARTS.names).repartition("conv_id")
     in_order = in_order.sortWithinPartitions("conv_id", F.asc_nulls_last("stretch"), "part")
-    return _map_rows(in_order, audits, _AUDITS)
+    return _map_rows(in_order, _audits, _AUDITS)
+
+
+def format_and_audit(turns: DataFrame) -> DataFrame:
+    """``audit_conversations`` of ``format_conversations``, for parts that are not stored between.
+
+    A conversation of one stretch leaves its task whole and in order, and is not shuffled again.
+    """
+    later_turns = turns.where(~_stretch(TURNS_PER_STRETCH).eqNullSafe(0))
+    spread, whole = map(format_conversations, sieve(turns, later_turns, "conv_id"))
+    return audit_conversations(spread).union(_map_rows(whole, _audits, _AUDITS))
 
 
 def render(turns: list[Turn], trained_role: str) -> tuple[str, list[tuple[int, int]]]:
@@ -169,6 +165,27 @@ def unescape(written: str) -> str:
     return _ESCAPED.sub("<", written)
 
 
+def _stretch(turns_per_stretch: int) -> Column:
+    return F.call_function("div", F.col("turn"), F.lit(turns_per_stretch))
+
+
+def _audits(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, int]]:
+    """The audit of each conversation, from parts that come in order."""
+    for conv_id, rows in groupby(_rows(batches, "formatted"), itemgetter("conv_id")):
+        all_turns, loss = hashlib.sha256(), hashlib.sha256()
+        n_turns = loss_chars = n_chars = 0
+        for formatted, spans in map(itemgetter("formatted", "loss_spans"), rows):
+            parsed = parse(formatted)
+            trained = "".join(unescape(formatted[it["start"] : it["end"]]) for it in spans)
+            all_turns.update("".join(f"{role}\n{text}\n" for role, text in parsed).encode())
+            loss.update(trained.encode())
+            n_turns += len(parsed)
+            loss_chars += len(trained)
+            n_chars += len(formatted)
+        row = conv_id, n_turns, all_turns.hexdigest(), loss_chars, loss.hexdigest(), n_chars
+        yield dict(zip(_AUDITS.names, row)), _AUDIT_BYTES
+
+
 def _written_form(turn: Turn) -> Turn:
     """The least escaped form of a turn that the parser reads back as that turn."""
     for written in _escalations(turn):
