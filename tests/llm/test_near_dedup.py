@@ -11,9 +11,10 @@ import pytest
 from tests.comparison import in_order
 from tests.llm.corpus import documents, edited, odd_rows, prose, with_clashing_columns
 from tests.shops import read_table
-from tillbook.llm import bag_minhash, near_dedup
+from tillbook.llm import bag_minhash, crowded_circles, near_dedup
 from tillbook.llm.bag_minhash import Bags, shingle_bags, signatures
-from tillbook.llm.near_dedup import NearCopies, drop_near_duplicates, near_duplicates
+from tillbook.llm.near_copies import NearCopies, verify
+from tillbook.llm.near_dedup import drop_near_duplicates, near_duplicates
 from tillbook.llm.queries import near_duplicate_classes
 
 
@@ -104,13 +105,14 @@ def test_crowded_buckets_lose_no_link_however_they_are_cut(spark, no_broadcast,
 
 def test_a_hot_group_and_a_common_passage_cost_linear_work_in_small_blocks(spark, monkeypatch):
     original, passage = prose("original", 200), prose("passage", 80)
-    verify, loads = near_dedup._verify, []
+    loads = []
 
     def count_and_verify(seats, copies):
         loads.extend(row["count"] for row in seats.groupBy("pivot", "block").count().collect())
         return verify(seats, copies)
 
-    monkeypatch.setattr(near_dedup, "_verify", count_and_verify)
+    for module in near_dedup, crowded_circles:
+        monkeypatch.setattr(module, "verify", count_and_verify)
     texts = [edited(original, [n % 200], n) for n in range(2000)]
     texts += [f"{passage} {prose(n, 40)}" for n in range(2000)]
     found = near_duplicates(

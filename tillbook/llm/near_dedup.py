@@ -8,46 +8,25 @@ a class is a connected component of such links. No step lists the pairs of a buc
    about once rather than once per band, and any two candidates share a circle.
 3. A circle is cut into blocks of bounded size. A task verifies one block with the pivot and returns
    only the links that span its classes. This joins a large group of near copies in linear time.
-4. In a circle of several blocks, whatever is still outside the main class meets every block, unless
-   counting its shingles proves that it can reach the threshold with no other class.
+4. In a circle of several blocks, ``crowded_circles`` finds the links that this has left open.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.llm.bag_minhash import Bags, band_keys, shingle_bags, signatures
-from tillbook.llm.batches import offsets_of, ranges, slices, starts_of
+from tillbook.llm.bag_minhash import band_keys, shingle_bags, signatures
+from tillbook.llm.batches import slices
+from tillbook.llm.crowded_circles import links_across_blocks
 from tillbook.llm.documents import digest, document_key, keepers_only, sieve, whole_text
+from tillbook.llm.near_copies import SLICE_BYTES, NearCopies, blocks_needed, verify
 from tillbook.operators.components import smallest_connected
 from tillbook.operators.joins import join_lookups
 from tillbook.storage.workspace import materialize
 
-_SLICE_BYTES = 1 << 20
-# A text counts as at least this many shingles towards a block, which bounds a block's texts too.
-_MIN_LOAD = 128
-
-
-@dataclass(frozen=True)
-class NearCopies:
-    """When two texts are near copies, and how they are searched for.
-
-    Words are lower-cased and parted by white space. A pair of similarity s shares no band with
-    probability (1 - s ** band_rows) ** bands: by default 3 in a million at 0.8, and 4e-13 at 0.9.
-    ``block_shingles`` is about the most that a task verifies at once; it does not affect the
-    result.
-    """
-
-    threshold: float = 0.8
-    shingle_words: int = 5
-    bands: int = 32
-    band_rows: int = 5
-    block_shingles: int = 1 << 19
-
 
 def near_duplicates(docs: DataFrame, copies: NearCopies = NearCopies()) -> DataFrame:
     """Per row: ``doc_id``, ``class_id`` (the class's smallest id), ``class_size`` and ``kept``.
@@ -66,47 +45,6 @@ def drop_near_duplicates(docs: DataFrame, copies: NearCopies = NearCopies()) ->
     return keepers_only(docs, materialize(grouped, "near-copies"))
 
 
-def spanning_links(bags: Bags, labels: np.ndarray, threshold: float) -> Iterator[tuple[int, int]]:
-    """Pairs of labels that connect all bags which a chain of similar bags connects.
-
-    Bags of one label count as connected already. The search spreads from bag to bag, and compares
-    each with those not yet reached that have enough shingles in common with any other label.
-    """
-    sizes, starts = bags.sizes, starts_of(bags.sizes)
-    distinct, elements = np.unique(bags.occurrences(), return_inverse=True)
-    owners, some_owner = np.repeat(labels, sizes), np.empty(len(distinct), labels.dtype)
-    some_owner[elements] = owners
-    is_common = np.bincount(elements, some_owner[elements] != owners) > 0
-    common = np.add.reduceat(is_common[elements], starts, dtype=np.int64)
-    unreached, is_held = common / sizes >= threshold, np.zeros(len(distinct), bool)
-
-    def reach(label: int) -> list[int]:
-        reached = np.flatnonzero(unreached & (labels == label))
-        unreached[reached] = False
-        return reached.tolist()
-
-    def similar_to(bag: int) -> np.ndarray:
-        at_most = np.minimum(common, common[bag])
-        others = np.flatnonzero(unreached & (_jaccard(at_most, sizes, sizes[bag]) >= threshold))
-        own = elements[starts[bag] : starts[bag] + sizes[bag]]
-        is_held[own] = True
-        shared = is_held[elements[ranges(starts[others], sizes[others])]]
-        is_held[own] = False
-        overlap = np.add.reduceat(shared, starts_of(sizes[others]), dtype=np.int64)
-        return others[_jaccard(overlap, sizes[others], sizes[bag]) >= threshold]
-
-    for root in np.unique(labels[unreached]).tolist():
-        frontier = reach(root)
-        while frontier and unreached.any():
-            for label in np.unique(labels[similar_to(frontier.pop())]).tolist():
-                frontier += reach(label)
-                yield label, root
-
-
-def _jaccard[T: (np.ndarray, Column)](overlap: T, size: T, other_size: T) -> T:
-    return overlap / (size + other_size - overlap)
-
-
 def _classified(docs: DataFrame, copies: NearCopies) -> DataFrame:
     rows = materialize(_sketches(docs, copies), "sketches")
     precedence = F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "key")
@@ -135,7 +73,7 @@ def _classified(docs: DataFrame, copies: NearCopies) -> DataFrame:
 
 def _sketches(docs: DataFrame, copies: NearCopies) -> DataFrame:
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text", _SLICE_BYTES):
+        for batch in slices(batches, "text", SLICE_BYTES):
             bags = shingle_bags(batch["text"], copies.shingle_words)
             keys = band_keys(signatures(bags, copies.bands * copies.band_rows), copies.bands)
             offsets = np.arange(len(keys) + 1) * copies.bands
@@ -153,17 +91,17 @@ def _components(docs: DataFrame, nodes: DataFrame, copies: NearCopies) -> DataFr
     circles = materialize(_circles(nodes, copies), "circles")
     texts = materialize(_texts(docs, nodes.join(circles, "node", "left_semi")), "candidates")
     own_block = F.array(F.pmod(F.xxhash64("node"), "blocks"))
-    blocks = F.when(F.col("node") == F.col("pivot"), _all("blocks")).otherwise(own_block)
+    every_block = F.sequence(F.lit(0), F.col("blocks") - 1)
+    blocks = F.when(F.col("node") == F.col("pivot"), every_block).otherwise(own_block)
     seats = circles.join(texts, "node").select(
         "pivot", F.explode(blocks).alias("block"), F.col("node").alias("label"), "text"
     )
-    roots = smallest_connected(_verify(seats, copies))
+    roots = smallest_connected(verify(seats, copies))
     crowd = circles.where("blocks > 1")
     if crowd.isEmpty():
         return roots
     crowd = materialize(_labelled(crowd.drop("blocks"), roots), "crowd")
-    seats = _seats_across_blocks(_linkable(crowd, texts, copies), texts, copies)
-    links = materialize(_verify(seats, copies), "links")
+    links = links_across_blocks(crowd, texts, copies)
     return roots if links.isEmpty() else smallest_connected(roots.union(links))
 
 
@@ -182,7 +120,7 @@ def _circles(nodes: DataFrame, copies: NearCopies) -> DataFrame:
     pivots = members.groupBy("bucket").agg(pivot.alias("pivot"))
     circles = join_lookups(members, {"bucket": pivots}).select("pivot", "node", "size").distinct()
     circles = materialize(circles, "circles")
-    blocks = circles.groupBy("pivot").agg(_blocks(F.lit(True), copies).alias("blocks"))
+    blocks = circles.groupBy("pivot").agg(blocks_needed(copies).alias("blocks"))
     return join_lookups(circles, {"pivot": blocks})
 
 
@@ -194,80 +132,6 @@ def _texts(docs: DataFrame, nodes: DataFrame) -> DataFrame:
     return distinct.join(wanted, "digest").select("node", "text")
 
 
-def _verify(seats: DataFrame, copies: NearCopies) -> DataFrame:
-    """The links between the labels that meet in each ``block`` of each ``pivot``."""
-
-    def link(block: pa.Table) -> pa.Table:
-        bags = shingle_bags(block["text"].combine_chunks(), copies.shingle_words)
-        links = list(spanning_links(bags, block["label"].to_numpy(), copies.threshold))
-        return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), ["Node", "Root"])
-
-    return seats.groupBy("pivot", "block").applyInArrow(link, "Node long, Root long")
-
-
-def _linkable(crowd: DataFrame, texts: DataFrame, copies: NearCopies) -> DataFrame:
-    """The members that may yet link to another class, and whether each is ``outside`` the main one.
-
-    A text can share with another class only those of its shingles that occur in several classes.
-    At best it shares all of them with the smallest possible partner of its circle.
-    """
-
-    def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text", _SLICE_BYTES):
-            bags = shingle_bags(batch["text"], copies.shingle_words)
-            elements = bags.occurrences().view(np.int64)
-            sets = pa.ListArray.from_arrays(offsets_of(bags.sizes), elements)
-            yield batch.drop_columns("text").append_column("shingles", sets)
-
-    crowded = crowd.select("node", "label").distinct().join(texts, "node")
-    bags = crowded.mapInArrow(shingle, "node long, label long, shingles array<long>")
-    held = materialize(bags, "bags").select("node", "label", F.explode("shingles").alias("shingle"))
-    owners = held.groupBy("shingle").agg((F.min("label") < F.max("label")).alias("several"))
-    counts = join_lookups(held, {"shingle": owners.where("several")}).groupBy("node").count()
-    size, common = F.col("size"), F.col("count")
-    able = materialize(crowd.join(counts, "node").where(common / size >= copies.threshold), "able")
-    circles = (
-        able.groupBy("pivot", "label")
-        .agg(F.sum("size").alias("total"), F.min("size").alias("size"))
-        .groupBy("pivot")
-        .agg(F.max(F.struct("total", "label"))["label"].alias("main"), F.min("size").alias("least"))
-    )
-    return (
-        join_lookups(able, {"pivot": circles})
-        .where(_jaccard(common, size, F.greatest("least", common)) >= copies.threshold)
-        .withColumn("outside", F.col("label") != F.col("main"))
-        .select("pivot", "node", "label", "size", "outside")
-    )
-
-
-def _seats_across_blocks(members: DataFrame, texts: DataFrame, copies: NearCopies) -> DataFrame:
-    """A grid of blocks per circle: outsiders fill its rows, and all members its columns."""
-    members = materialize(members, "linkable")
-    grids = members.groupBy("pivot").agg(
-        _blocks(F.col("outside"), copies).alias("rows"),
-        _blocks(F.lit(True), copies).alias("columns"),
-    )
-    row, column = (F.pmod(F.xxhash64("node"), count) for count in ("rows", "columns"))
-    down = F.transform(_all("rows"), lambda other: other * F.col("columns") + column)
-    across = F.transform(_all("columns"), lambda other: row * F.col("columns") + other)
-    blocks = F.when(F.col("outside"), F.array_union(down, across)).otherwise(down)
-    return (
-        join_lookups(members, {"pivot": grids.where("rows > 0")})
-        .join(texts, "node")
-        .select("pivot", F.explode(blocks).alias("block"), "label", "text")
-    )
-
-
-def _blocks(counted: Column, copies: NearCopies) -> Column:
-    """Aggregate: how many blocks the members fill for which ``counted`` holds."""
-    load = F.sum(F.when(counted, F.greatest("size", F.lit(_MIN_LOAD))))
-    return F.ceil(load / copies.block_shingles)
-
-
-def _all(count: str) -> Column:
-    return F.sequence(F.lit(0), F.col(count) - 1)
-
-
 def _labelled(nodes: DataFrame, roots: DataFrame) -> DataFrame:
     """Add each node's ``label``, the root of its class."""
     joined = nodes.join(roots.toDF("node", "label"), "node", "left")
