@@ -6,12 +6,13 @@ The ids are those of encoding the whole text, at a fraction of the time and memo
 """
 
 import os
-from itertools import batched, chain, pairwise
+from itertools import batched, chain
 from pathlib import Path
 from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
@@ -19,10 +20,8 @@ from tokenizers import Tokenizer
 from tillbook.llm.batches import binary_array, offsets_of, ranges, starts_of, string_bytes
 
 ID_TYPE = np.dtype("<u4")
-SLICE_BYTES = 2 << 20
 
-# What a worker may spend on remembered words, and what each costs besides its bytes and ids.
-_MAX_REMEMBERED_BYTES, _ENTRY_BYTES = 96 << 20, 120
+_MAX_REMEMBERED_BYTES = 40 << 20
 _WORDS_PER_CALL = 256
 # In UTF-8, every white space character starts with one of these bytes.
 _WHITE_SPACE_STARTS = (*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3)
@@ -53,8 +52,7 @@ class Encoder:
         self._starts_word = np.ones(256, bool)
         self._starts_word[list(_WHITE_SPACE_STARTS)] = False
         self._starts_word[[token.content.encode()[0] for token in added.values()]] = False
-        self._known: dict[bytes, bytes] = {}
-        self._known_bytes = 0
+        self._memory = _WordMemory()
         by_words, _ = self._encode_by_words(pa.array([_PROBE]))
         self._is_wordwise = np.array_equal(by_words, self._encode_each([_PROBE])[0])
 
@@ -84,11 +82,10 @@ class Encoder:
         is_cut[text_offsets] = True
         cuts = np.flatnonzero(is_cut)
         words = binary_array(content, cuts).dictionary_encode()
-        encoded = self._look_up(words.dictionary.to_numpy(zero_copy_only=False))
-        lengths = np.fromiter(map(len, encoded), np.int64, len(encoded)) // ID_TYPE.itemsize
+        starts, lengths = self._look_up(words.dictionary.to_numpy(zero_copy_only=False))
         places = words.indices.to_numpy()
-        starts, lengths = starts_of(lengths)[places], lengths[places]
-        ids = np.frombuffer(b"".join(encoded), ID_TYPE)[ranges(starts, lengths)]
+        starts, lengths = starts[places], lengths[places]
+        ids = self._memory.ids[ranges(starts, lengths)]
         return ids, np.diff(offsets_of(lengths)[np.searchsorted(cuts, text_offsets)])
 
     def _word_boundaries(self, content: np.ndarray) -> np.ndarray:
@@ -100,28 +97,19 @@ class Encoder:
         is_cut[at[(here == ord("\n")) & starts_word & _IS_STOP[before]] + 1] = True
         return is_cut
 
-    def _look_up(self, words: np.ndarray) -> list[bytes]:
-        """The serialized ids of each of some distinct words, encoding those that are new."""
-        encoded = list(map(self._known.get, words))
-        unknown = [at for at, ids in enumerate(encoded) if ids is None]
-        for places in batched(unknown, _WORDS_PER_CALL):
-            new = words[list(places)]
-            ids, lengths = self._encode_together(list(map(bytes.decode, new)))
-            serialized, offsets = ids.tobytes(), (offsets_of(lengths) * ID_TYPE.itemsize).tolist()
-            for at, word, (start, end) in zip(places, new, pairwise(offsets)):
-                encoded[at] = self._known[word] = serialized[start:end]
-            self._known_bytes += sum(map(len, new)) + len(serialized) + len(new) * _ENTRY_BYTES
-        if self._known_bytes > _MAX_REMEMBERED_BYTES:
-            self._forget_newest()
-        return encoded
-
-    def _forget_newest(self) -> None:
-        """Make room. The words that came last are the rarest, since common ones come early."""
-        while self._known_bytes > _MAX_REMEMBERED_BYTES * 0.75:
-            word, ids = self._known.popitem()
-            self._known_bytes -= len(word) + len(ids) + _ENTRY_BYTES
-
-    def _encode_together(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    def _look_up(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where the ids of each of some distinct words lie in the memory, adding new ones."""
+        self._memory.shrink_to(_MAX_REMEMBERED_BYTES)
+        keys = np.frombuffer(b"".join(map(xxhash.xxh3_128_digest, words)), np.uint64).reshape(-1, 2)
+        starts, lengths = self._memory.find(keys)
+        new = np.flatnonzero(starts < 0)
+        if len(new):
+            calls = batched(map(bytes.decode, words[new]), _WORDS_PER_CALL)
+            ids, lengths[new] = map(np.concatenate, zip(*map(self._encode_together, calls)))
+            starts[new] = self._memory.add(keys[new], ids, lengths[new])
+        return starts, lengths
+
+    def _encode_together(self, words: tuple[str, ...]) -> tuple[np.ndarray, np.ndarray]:
         """``_encode_each`` in one call, with a special token between the words to part them."""
         if self._separator:
             text, separator_id = self._separator
@@ -129,7 +117,7 @@ class Encoder:
             ends = np.flatnonzero(ids == separator_id)
             if len(ends) == len(words):
                 return ids[ids != separator_id], np.diff(ends, prepend=-1) - 1
-        return self._encode_each(words)
+        return self._encode_each(list(words))
 
     def _encode_each(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
@@ -137,6 +125,42 @@ class Encoder:
         return np.fromiter(chain(*ids), ID_TYPE), np.fromiter(map(len, ids), np.int64)
 
 
+class _WordMemory:
+    """The ids of words by their 128-bit hashes, in arrays a quarter of the size of a dict."""
+
+    def __init__(self):
+        self.ids = np.empty(0, ID_TYPE)
+        # A last entry that no hash exceeds gives every search a place to land.
+        self._high, self._low = np.full((2, 1), np.iinfo(np.uint64).max, np.uint64)
+        self._start, self._length = np.array([[-1], [0]], np.int32)
+
+    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where each word's ``ids`` start, -1 if it is unknown, and how many there are."""
+        ascending, at = np.argsort(keys[:, 0]), np.empty(len(keys), np.int64)
+        at[ascending] = np.searchsorted(self._high, keys[ascending, 0])
+        is_known = (self._high[at] == keys[:, 0]) & (self._low[at] == keys[:, 1])
+        return np.where(is_known, self._start[at], -1), self._length[at]
+
+    def add(self, keys: np.ndarray, ids: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """Remember new words, and return where their ``ids`` start."""
+        starts, ascending = len(self.ids) + starts_of(lengths), np.argsort(keys[:, 0])
+        at = np.searchsorted(self._high, keys[ascending, 0])
+        self._high = np.insert(self._high, at, keys[ascending, 0])
+        self._low = np.insert(self._low, at, keys[ascending, 1])
+        self._start = np.insert(self._start, at, starts[ascending])
+        self._length = np.insert(self._length, at, lengths[ascending])
+        self.ids = np.concatenate([self.ids, ids])
+        return starts
+
+    def shrink_to(self, max_bytes: int) -> None:
+        """If need be, forget the latest words: they are the rarest, as common ones come early."""
+        entries = self._high, self._low, self._start, self._length
+        if sum(array.nbytes for array in (*entries, self.ids)) > max_bytes:
+            self.ids = self.ids[: len(self.ids) * 3 // 4]
+            stays = self._start + self._length < len(self.ids)
+            self._high, self._low, self._start, self._length = (array[stays] for array in entries)
+
+
 class _WithItsCode:
     """Unpickles as the wrapped object. A broadcast would send only the name of that one's class."""
 
