@@ -1,6 +1,6 @@
-"""Helpers for working on Arrow batches of texts inside a task."""
+"""Handing texts to Python in Arrow batches of bounded size, and working on them there."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -8,6 +8,15 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+BATCH_BYTES = 2 << 20
+
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+Batches = Iterator[pa.RecordBatch]
 
 
 class Words(NamedTuple):
@@ -18,9 +27,27 @@ class Words(NamedTuple):
     vocabulary: pa.Array
 
 
-def slices(
-    batches: Iterable[pa.RecordBatch], column: str, max_bytes: int
-) -> Iterator[pa.RecordBatch]:
+def map_batches(
+    rows: DataFrame, column: str, function: Callable[[Batches], Batches], schema: StructType | str
+) -> DataFrame:
+    """``mapInArrow`` over batches that hold about ``BATCH_BYTES`` of a non-null ``column``."""
+    _prefer_small_batches(rows.sparkSession)
+    return rows.mapInArrow(lambda batches: function(slices(batches, column, BATCH_BYTES)), schema)
+
+
+def map_texts(text: Column, function: Callable[[pa.Array], pa.Array], result_type: str) -> Column:
+    """Apply ``function`` to about ``BATCH_BYTES`` of texts at a time. Null is the empty text."""
+    _prefer_small_batches(SparkSession.active())
+
+    @F.arrow_udf(result_type)
+    def of_texts(texts: pa.Array) -> pa.Array:
+        parts = slices([pa.record_batch({"text": texts})], "text", BATCH_BYTES)
+        return pa.concat_arrays([function(part["text"]) for part in parts])
+
+    return of_texts(F.coalesce(text, F.lit("")))
+
+
+def slices(batches: Iterable[pa.RecordBatch], column: str, max_bytes: int) -> Batches:
     """The same rows, in batches whose ``column`` holds at most ``max_bytes`` and one more value."""
     for batch in batches:
         sizes = pc.binary_length(batch[column]).to_numpy()
@@ -83,3 +110,13 @@ def ranges(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
     """``range(start, start + length)`` for each start and length, one after the other."""
     offsets = offsets_of(lengths)
     return np.repeat(starts - offsets[:-1], lengths) + np.arange(offsets[-1])
+
+
+def _prefer_small_batches(spark: SparkSession) -> None:
+    """Lower Spark's own batch size, unless the session has chosen one.
+
+    A task holds several copies of a batch outside the JVM's heap. The setting has to stay, since it
+    is read only when the result is computed.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)

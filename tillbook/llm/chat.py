@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tillbook.llm.batches import slices
+from tillbook.llm.batches import BATCH_BYTES, Batches, map_batches
 from tillbook.llm.documents import sieve, whole_text
 
 START, END, LINE_BREAK = "<|im_start|>", "<|im_end|>\n", "<|nl|>"
@@ -32,7 +32,7 @@ TURNS_PER_STRETCH = 1024
 _CONTROL = re.compile(r"<(?=\|\w+\|>)")
 _CONTROL_OR_ESCAPED = re.compile(r"<(?=\\*\|\w+\|>)")
 _ESCAPED = re.compile(r"<\\(?=\\*\|\w+\|>)")
-_BATCH_BYTES, _AUDIT_BYTES = 4 << 20, 256
+_AUDIT_BYTES = 256
 
 _PARTS = pa.schema(
     {
@@ -86,8 +86,8 @@ def format_conversations(
     turn is never cut, other columns are ignored, and an empty table gives no rows.
     """
 
-    def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, int]]:
-        by_stretch = groupby(_rows(batches, "text"), itemgetter("conv_id", "stretch"))
+    def parts(in_order: Iterator[dict]) -> Iterator[tuple[dict, int]]:
+        by_stretch = groupby(in_order, itemgetter("conv_id", "stretch"))
         for (conv_id, stretch), rows in by_stretch:
             source = (Turn(row["role"], row["text"]) for row in rows)
             sized = ((turn, len(START + turn.role + END) + len(turn.text)) for turn in source)
@@ -103,7 +103,7 @@ def format_conversations(
         .repartition("conv_id", "stretch")
         .sortWithinPartitions("conv_id", "stretch", "turn", "role", "text")
     )
-    return _map_rows(in_order, parts, _PARTS)
+    return _map_rows(in_order, "text", parts, _PARTS)
 
 
 def audit_conversations(parts: DataFrame) -> DataFrame:
@@ -116,7 +116,7 @@ def audit_conversations(parts: DataFrame) -> DataFrame:
     """
     in_order = parts.select(_PARTS.names).repartition("conv_id")
     in_order = in_order.sortWithinPartitions("conv_id", F.asc_nulls_last("stretch"), "part")
-    return _map_rows(in_order, _audits, _AUDITS)
+    return _map_rows(in_order, "formatted", _audits, _AUDITS)
 
 
 def format_and_audit(turns: DataFrame) -> DataFrame:
@@ -126,7 +126,7 @@ def format_and_audit(turns: DataFrame) -> DataFrame:
     """
     later_turns = turns.where(~_stretch(TURNS_PER_STRETCH).eqNullSafe(0))
     spread, whole = map(format_conversations, sieve(turns, later_turns, "conv_id"))
-    return audit_conversations(spread).union(_map_rows(whole, _audits, _AUDITS))
+    return audit_conversations(spread).union(_map_rows(whole, "formatted", _audits, _AUDITS))
 
 
 def render(turns: list[Turn], trained_role: str) -> tuple[str, list[tuple[int, int]]]:
@@ -169,9 +169,9 @@ def _stretch(turns_per_stretch: int) -> Column:
     return F.call_function("div", F.col("turn"), F.lit(turns_per_stretch))
 
 
-def _audits(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, int]]:
+def _audits(parts: Iterator[dict]) -> Iterator[tuple[dict, int]]:
     """The audit of each conversation, from parts that come in order."""
-    for conv_id, rows in groupby(_rows(batches, "formatted"), itemgetter("conv_id")):
+    for conv_id, rows in groupby(parts, itemgetter("conv_id")):
         all_turns, loss = hashlib.sha256(), hashlib.sha256()
         n_turns = loss_chars = n_chars = 0
         for formatted, spans in map(itemgetter("formatted", "loss_spans"), rows):
@@ -208,11 +208,6 @@ def _marked(written: Turn) -> str:
     return f"{START}{written.role}\n{written.text}{END}"
 
 
-def _rows(batches: Iterator[pa.RecordBatch], text_column: str) -> Iterator[dict]:
-    for batch in slices(batches, text_column, _BATCH_BYTES):
-        yield from batch.to_pylist()
-
-
 def _runs[T](sized: Iterable[tuple[T, int]], limit: int) -> Iterator[list[T]]:
     """Consecutive items, in lists that end as soon as their sizes reach the limit."""
     run, total = [], 0
@@ -226,11 +221,12 @@ def _runs[T](sized: Iterable[tuple[T, int]], limit: int) -> Iterator[list[T]]:
         yield run
 
 
-def _map_rows(rows: DataFrame, sized_rows: Callable, schema: pa.Schema) -> DataFrame:
-    """``mapInArrow`` for a function that yields rows with their sizes, in bounded batches."""
+def _map_rows(rows: DataFrame, text: str, function: Callable, schema: pa.Schema) -> DataFrame:
+    """Apply a function from rows to rows with their sizes, passing both in bounded batches."""
 
-    def in_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for run in _runs(sized_rows(batches), _BATCH_BYTES):
+    def in_batches(batches: Batches) -> Batches:
+        sized = function(row for batch in batches for row in batch.to_pylist())
+        for run in _runs(sized, BATCH_BYTES):
             yield pa.RecordBatch.from_pylist(run, schema)
 
-    return rows.mapInArrow(in_batches, from_arrow_schema(schema))
+    return map_batches(rows, text, in_batches, from_arrow_schema(schema))

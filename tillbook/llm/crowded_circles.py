@@ -12,17 +12,15 @@ spare s of them, any partner holds one of its s + 1 rarest (prefix filtering).
 The outsiders that remain meet the holders of those shingles, again in blocks of bounded size.
 """
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.llm.bag_minhash import shingle_bags
-from tillbook.llm.batches import offsets_of, slices
+from tillbook.llm.batches import Batches, map_batches, offsets_of
 from tillbook.llm.documents import sieve
-from tillbook.llm.near_copies import SLICE_BYTES, NearCopies, blocks_needed, verify
+from tillbook.llm.near_copies import NearCopies, blocks_needed, verify
 from tillbook.operators.joins import join_lookups
 from tillbook.storage.workspace import materialize
 
@@ -49,14 +47,15 @@ def links_across_blocks(crowd: DataFrame, texts: DataFrame, copies: NearCopies)
 
 
 def _bags(texts: DataFrame, copies: NearCopies) -> DataFrame:
-    def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text", SLICE_BYTES):
+    def shingle(batches: Batches) -> Batches:
+        for batch in batches:
             bags = shingle_bags(batch["text"], copies.shingle_words)
             elements = bags.occurrences().view(np.int64)
             sets = pa.ListArray.from_arrays(offsets_of(bags.sizes), elements)
             yield batch.drop_columns("text").append_column("shingles", sets)
 
-    return texts.mapInArrow(shingle, f"{texts.drop('text').schema.toDDL()}, shingles array<long>")
+    schema = f"{texts.drop('text').schema.toDDL()}, shingles array<long>"
+    return map_batches(texts, "text", shingle, schema)
 
 
 def _held(bags: DataFrame) -> DataFrame:

@@ -5,7 +5,6 @@ and endings let a cue cover the inflections and compounds of a word, in any lang
 spaces.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from string import punctuation
 from typing import NamedTuple
@@ -18,7 +17,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm.batches import (
+    BATCH_BYTES,
+    Batches,
     hash_strings,
+    map_batches,
     mix,
     offsets_of,
     slices,
@@ -26,8 +28,6 @@ from tillbook.llm.batches import (
     string_bytes,
 )
 
-SLICE_BYTES = 2 << 20
-
 _AFFIX_BYTES = (4, 5, 6, 7, 8)
 _PUNCTUATION = punctuation + "¡¿«»‘’“”„…–—"
 _NO_FEATURE = 0
@@ -95,16 +95,16 @@ def find_cues(
 def cue_counts(texts: DataFrame, cues: np.ndarray) -> DataFrame:
     """Per non-null ``text``: its ``n_words``, the numbers of its ``cues`` and their ``counts``."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Batches) -> Batches:
         index = pd.Index(cues)
-        for batch in slices(batches, "text", SLICE_BYTES):
+        for batch in batches:
             n_words, text, *flat = count_cues(batch["text"], index)
             offsets = offsets_of(np.bincount(text, minlength=len(batch)))
             lists = (pa.ListArray.from_arrays(offsets, values.astype(np.int32)) for values in flat)
             yield pa.record_batch([n_words, *lists], ["n_words", "cues", "counts"])
 
     schema = "n_words long, cues array<int>, counts array<int>"
-    return texts.select("text").mapInArrow(count, schema)
+    return map_batches(texts.select("text"), "text", count, schema)
 
 
 def count_cues(texts: pa.Array, cues: pd.Index) -> CueCounts:
@@ -138,8 +138,8 @@ def _features(vocabulary: pa.Array) -> np.ndarray:
 def _candidates(examples: DataFrame, most: int) -> pd.DataFrame:
     """The ``texts`` and ``uses`` of shared features. ``_NO_FEATURE`` counts all words."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text", SLICE_BYTES // 4):
+    def count(batches: Batches) -> Batches:
+        for batch in slices(batches, "text", BATCH_BYTES // 4):
             words = split_words(batch["text"])
             of_words = np.pad(_features(words.vocabulary), [(0, 0), (1, 0)])
             numbers, features = pd.factorize(of_words.ravel())
@@ -149,8 +149,8 @@ def _candidates(examples: DataFrame, most: int) -> pd.DataFrame:
             uses = np.where(features == _NO_FEATURE, len(text), np.bincount(numbers.ravel()))
             yield pa.record_batch({"feature": features, "texts": texts, "uses": uses})
 
-    counts = examples.mapInArrow(count, "feature long, texts long, uses long").groupBy("feature")
-    counts = counts.agg(F.sum("texts").alias("texts"), F.sum("uses").alias("uses"))
+    counts = map_batches(examples, "text", count, "feature long, texts long, uses long")
+    counts = counts.groupBy("feature").agg(*(F.sum(it).alias(it) for it in ("texts", "uses")))
     shared = counts.where("texts > 1").orderBy(F.desc("texts"), F.desc("uses"), "feature")
     return shared.limit(most).toArrow().to_pandas().set_index("feature")
 
@@ -159,10 +159,10 @@ def _uses(corpus: DataFrame, features: np.ndarray) -> pd.Series:
     """How many words of the corpus have each feature. Each task sends its totals once."""
     wanted = corpus.sparkSession.sparkContext.broadcast(features)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(batches: Batches) -> Batches:
         index = pd.Index(wanted.value)
         uses, n_words = np.zeros(len(index), np.int64), 0
-        for batch in slices(batches, "text", SLICE_BYTES):
+        for batch in batches:
             words = split_words(batch["text"])
             of_words = _features(words.vocabulary)
             places = index.get_indexer(of_words.ravel())
@@ -172,6 +172,6 @@ def _uses(corpus: DataFrame, features: np.ndarray) -> pd.Series:
         uses[index.get_loc(_NO_FEATURE)] = n_words
         yield pa.record_batch({"feature": wanted.value[uses > 0], "uses": uses[uses > 0]})
 
-    counts = corpus.select("text").mapInArrow(count, "feature long, uses long")
+    counts = map_batches(corpus.select("text"), "text", count, "feature long, uses long")
     totals = counts.groupBy("feature").agg(F.sum("uses").alias("uses"))
     return totals.toArrow().to_pandas().set_index("feature").uses

@@ -18,15 +18,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.llm.batches import slices
+from tillbook.llm.batches import map_texts
 from tillbook.llm.documents import lowest_hashes, whole_text
 from tillbook.llm.dom import FEATURES, Page
 from tillbook.llm.tree_model import Forest, Potentials, fit, marginals
 from tillbook.session import shuffle_partitions
 from tillbook.storage.workspace import materialize
 
-_SLICE_BYTES = 1 << 20
-
 # Where training starts: log-odds of content per feature, and how much a child gains by agreeing
 # with its parent, for an element and for a block of text.
 _START_WEIGHTS = {
@@ -143,12 +141,9 @@ def node_labels(page: Page, text: str) -> np.ndarray:
 
 
 def _per_page(html: Column, extract: Callable[[list[Page]], Iterator[str]]) -> Column:
-    """Apply a function from parsed pages to their texts, to a bounded amount of HTML at a time."""
+    """Apply a function from parsed pages to their texts."""
 
-    @F.arrow_udf("string")
-    def page_text(sources: pa.Array) -> pa.Array:
-        parts = slices([pa.record_batch({"html": sources})], "html", _SLICE_BYTES)
-        parsed = (list(map(Page, part["html"].to_pylist())) for part in parts)
-        return pa.array((text for pages in parsed for text in extract(pages)), pa.string())
+    def texts(sources: pa.Array) -> pa.Array:
+        return pa.array(extract(list(map(Page, sources.to_pylist()))), pa.string())
 
-    return page_text(F.coalesce(html, F.lit("")))
+    return map_texts(html, texts, "string")

@@ -11,8 +11,6 @@ from pyspark.sql import functions as F
 from tillbook.llm.bag_minhash import Bags, shingle_bags
 from tillbook.llm.batches import ranges, starts_of
 
-SLICE_BYTES = 1 << 20
-
 # A text counts as at least this many shingles towards a block, which bounds a block's texts too.
 _MIN_LOAD = 128
 

@@ -11,18 +11,16 @@ a class is a connected component of such links. No step lists the pairs of a buc
 4. In a circle of several blocks, ``crowded_circles`` finds the links that this has left open.
 """
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.llm.bag_minhash import band_keys, shingle_bags, signatures
-from tillbook.llm.batches import slices
+from tillbook.llm.batches import Batches, map_batches
 from tillbook.llm.crowded_circles import links_across_blocks
 from tillbook.llm.documents import digest, document_key, keepers_only, sieve, whole_text
-from tillbook.llm.near_copies import SLICE_BYTES, NearCopies, blocks_needed, verify
+from tillbook.llm.near_copies import NearCopies, blocks_needed, verify
 from tillbook.operators.components import smallest_connected
 from tillbook.operators.joins import join_lookups
 from tillbook.storage.workspace import materialize
@@ -72,8 +70,8 @@ def _classified(docs: DataFrame, copies: NearCopies) -> DataFrame:
 
 
 def _sketches(docs: DataFrame, copies: NearCopies) -> DataFrame:
-    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text", SLICE_BYTES):
+    def sketch(batches: Batches) -> Batches:
+        for batch in batches:
             bags = shingle_bags(batch["text"], copies.shingle_words)
             keys = band_keys(signatures(bags, copies.bands * copies.band_rows), copies.bands)
             offsets = np.arange(len(keys) + 1) * copies.bands
@@ -83,7 +81,8 @@ def _sketches(docs: DataFrame, copies: NearCopies) -> DataFrame:
     text = whole_text()
     texts = docs.select("doc_id", document_key(), digest(text).alias("digest"), text.alias("text"))
     schema = f"{texts.drop('text').schema.toDDL()}, size long, buckets array<long>"
-    return texts.mapInArrow(sketch, schema).withColumn("number", F.monotonically_increasing_id())
+    sketches = map_batches(texts, "text", sketch, schema)
+    return sketches.withColumn("number", F.monotonically_increasing_id())
 
 
 def _components(docs: DataFrame, nodes: DataFrame, copies: NearCopies) -> DataFrame:

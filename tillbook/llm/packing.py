@@ -16,9 +16,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.llm.batches import binary_array, offsets_of, ranges, slices
+from tillbook.llm.batches import Batches, binary_array, map_batches, offsets_of, ranges
 from tillbook.llm.documents import whole_text
-from tillbook.llm.tokens import SLICE_BYTES, Encoder
+from tillbook.llm.tokens import Encoder
 from tillbook.session import shuffle_partitions
 from tillbook.storage.workspace import materialize
 
@@ -32,8 +32,8 @@ def cut_pieces(docs: DataFrame, tokenizer: str, *, end_id: int, capacity: int) -
     """
     encoder = Encoder(tokenizer, end_id).on_workers(docs.sparkSession)
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text", SLICE_BYTES):
+    def cut(batches: Batches) -> Batches:
+        for batch in batches:
             ids, counts = encoder.value.encode(batch["text"])
             n_pieces = -(-counts // capacity)
             row, piece = np.repeat(np.arange(len(batch)), n_pieces), ranges(0, n_pieces)
@@ -49,7 +49,8 @@ def cut_pieces(docs: DataFrame, tokenizer: str, *, end_id: int, capacity: int) -
             )
 
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
-    return texts.mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
+    schema = "doc_id long, piece int, start long, length long, ids binary"
+    return map_batches(texts, "text", cut, schema)
 
 
 def pack(pieces: DataFrame, *, capacity: int, pieces_per_shard: int = 65_536) -> DataFrame:

@@ -15,7 +15,6 @@ commits is ever read, so a lost executor leaves at most an unused file behind.
 import hashlib
 import json
 import uuid
-from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import chain, pairwise
 
@@ -26,9 +25,16 @@ import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillbook.llm.batches import binary_array, offsets_of, slices, starts_of, string_bytes
+from tillbook.llm.batches import (
+    Batches,
+    binary_array,
+    map_batches,
+    offsets_of,
+    starts_of,
+    string_bytes,
+)
 from tillbook.llm.documents import whole_text
-from tillbook.llm.tokens import ID_TYPE, SLICE_BYTES, Encoder
+from tillbook.llm.tokens import ID_TYPE, Encoder
 from tillbook.session import partitions_for, shuffle_partitions
 from tillbook.storage.filesystem import Folder
 from tillbook.storage.workspace import materialize
@@ -104,7 +110,7 @@ def read_token_store(spark: SparkSession, path: str, where: Column | str = "true
     if hashlib.sha256(dictionary).hexdigest() != manifest["dictionary_sha256"]:
         raise ValueError(f"the dictionary in {path} is not the one the store was written with")
 
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def read(batches: Batches) -> Batches:
         files, root = _file_system(uri)
         unpack = zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict(dictionary)).decompress
         for run in chain.from_iterable(map(_adjacent_frames, batches)):
@@ -169,10 +175,10 @@ def _sorted_frames(
     shares = [(number + 1) / n_shards for number in range(n_shards)]
     bounds = np.array(texts.approxQuantile("doc_id", shares, 0.1 / n_shards)[:-1])
 
-    def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def compress(batches: Batches) -> Batches:
         shared = zstandard.ZstdCompressionDict(dictionary)
         compressor = zstandard.ZstdCompressor(level, shared, write_checksum=True)
-        for batch in slices(batches, "text", SLICE_BYTES):
+        for batch in batches:
             documents = _serialized(on_worker.value, batch["text"], id_type)
             ids = batch["doc_id"].cast(pa.float64(), safe=False).fill_null(-np.inf).to_numpy()
             yield pa.record_batch(
@@ -185,7 +191,7 @@ def _sorted_frames(
             )
 
     return (
-        texts.mapInArrow(compress, "doc_id long, n_tokens long, frame binary, number int")
+        map_batches(texts, "text", compress, "doc_id long, n_tokens long, frame binary, number int")
         .repartitionById(n_shards, F.col("number"))
         .sortWithinPartitions("doc_id", "frame")
     )
@@ -194,7 +200,7 @@ def _sorted_frames(
 def _write_shards(frames: DataFrame, uri: str) -> DataFrame:
     """Write each partition as a shard. The index entries count ``start`` within their shard."""
 
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def write(batches: Batches) -> Batches:
         first = next(batches, None)
         if first is None:
             return
@@ -230,7 +236,7 @@ def _count_from_first_shard(entries: DataFrame) -> DataFrame:
     return shifted.withColumn("start", F.col("start") + F.col("before")).select(entries.columns)
 
 
-def _adjacent_frames(entries: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+def _adjacent_frames(entries: pa.RecordBatch) -> Batches:
     """Cut index entries into runs that one read of bounded size serves."""
     shard = entries["shard"].dictionary_encode().indices.to_numpy()
     start, size = entries["byte_offset"].to_numpy(), entries["n_bytes"].to_numpy()

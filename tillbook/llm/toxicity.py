@@ -10,7 +10,6 @@ against the examples, on the counts of their cues, and the classifiers are avera
 """
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,8 +18,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.llm.batches import slices
-from tillbook.llm.cues import SLICE_BYTES, CueCounts, CueSearch, count_cues, cue_counts, find_cues
+from tillbook.llm.batches import map_texts
+from tillbook.llm.cues import CueCounts, CueSearch, count_cues, cue_counts, find_cues
 from tillbook.llm.documents import lowest_hashes, whole_text
 from tillbook.session import shuffle_partitions
 from tillbook.storage.workspace import materialize
@@ -56,16 +55,10 @@ class ToxicityModel:
     def score(self, text: Column) -> Column:
         """From 0 to 1, higher for a text more likely toxic. A null text scores as the empty one."""
 
-        @F.arrow_udf("double")
-        def toxicity(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            cues = pd.Index(self.cues)
-            for texts in arrays:
-                parts = slices([pa.record_batch({"text": texts})], "text", SLICE_BYTES)
-                inputs = (_Inputs(count_cues(part["text"], cues)) for part in parts)
-                scores = [some.scores(self.weights) for some in inputs]
-                yield pa.array(np.concatenate([[], *scores]))
+        def scores(texts: pa.Array) -> pa.Array:
+            return pa.array(_Inputs(count_cues(texts, pd.Index(self.cues))).scores(self.weights))
 
-        return toxicity(F.coalesce(text, F.lit("")))
+        return map_texts(text, scores, "double")
 
 
 def train_toxicity(
