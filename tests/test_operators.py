@@ -38,6 +38,16 @@ def test_hot_keys_are_spread_over_the_tasks(spark, no_broadcast, no_coalescing,
     assert largest_share(joins.join_lookups(skewed, {"key": lookup}, "left")) < 1 / 4
 
 
+def test_known_counts_spread_hot_keys_without_a_sample(
+    no_broadcast, no_coalescing, skewed, monkeypatch
+):
+    monkeypatch.delattr(joins, "hot_keys")
+    counts = skewed.dropna().groupBy("key").count()
+    joined = joins.join_counts(skewed, counts, "key")
+    assert Counter(joined.collect()) == Counter(skewed.join(counts, "key").collect())
+    assert largest_share(joined) < 1 / 4
+
+
 def test_identical_stored_rows_are_spread_by_their_file_position(
     spark, no_broadcast, no_coalescing, skewed, tmp_path
 ):

@@ -45,14 +45,22 @@ def join_lookups(
     The result is that of chained ``DataFrame.join`` calls. If both sides of a join are too large to
     broadcast, the key columns of ``facts`` are sampled right away.
     """
-    if how not in _KEEPS_FACTS_ONLY:
-        raise ValueError(f"the join must be one of {_KEEPS_FACTS_ONLY}, not {how!r}")
-    hot = hot_keys(facts, *_shuffled(facts, lookups))
-    for key, lookup in lookups.items():
-        salt = Salt(key, hot[key])
-        facts = salt.spread(facts, *lookups).join(salt.copy(lookup), [key, *salt.columns], how)
-        facts = facts.drop(*salt.columns)
-    return facts
+    return _join_salted(facts, lookups, hot_keys(facts, *_shuffled(facts, lookups)), how)
+
+
+def join_counts(facts: DataFrame, counts: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Like ``join_lookups``, for one stored lookup that has each key's ``count`` of facts.
+
+    The hot keys are read off those counts, so the facts are not scanned for a sample.
+    """
+    hot = {}
+    if _shuffled(facts, {key: counts}):
+        (total,) = counts.agg(F.sum("count")).first()
+        hot_from = (total or 0) / (2 * shuffle_partitions(facts.sparkSession))
+        large = counts.where(F.col("count") >= max(hot_from, MIN_SAMPLED_ROWS / SAMPLE_FRACTION))
+        commonest = large.orderBy(F.desc("count")).select(key, "count").take(MAX_HOT_KEYS)
+        hot = {value: _parts_for(count, hot_from) for value, count in commonest}
+    return _join_salted(facts, {key: counts}, {key: hot}, how)
 
 
 def join_lists(facts: DataFrame, lists: Mapping[str, DataFrame]) -> DataFrame:
@@ -114,7 +122,7 @@ def hot_keys(rows: DataFrame, *keys: str) -> defaultdict[str, dict]:
     for row in counts[1:]:
         key, count = row["_column"], row["_rows"]
         if count >= max(hot_from, MIN_SAMPLED_ROWS):
-            hot[key][row[key]] = 4 ** math.ceil(math.log(4 * count / hot_from, 4))
+            hot[key][row[key]] = _parts_for(count, hot_from)
     return hot
 
 
@@ -158,6 +166,22 @@ class Salt:
         return F.coalesce(*cases, F.lit(1))
 
 
+def _parts_for(count: int, hot_from: float) -> int:
+    return 4 ** math.ceil(math.log(4 * count / hot_from, 4))
+
+
+def _join_salted(
+    facts: DataFrame, lookups: Mapping[str, DataFrame], hot: Mapping[str, Mapping], how: str
+) -> DataFrame:
+    if how not in _KEEPS_FACTS_ONLY:
+        raise ValueError(f"the join must be one of {_KEEPS_FACTS_ONLY}, not {how!r}")
+    for key, lookup in lookups.items():
+        salt = Salt(key, hot[key])
+        facts = salt.spread(facts, *lookups).join(salt.copy(lookup), [key, *salt.columns], how)
+        facts = facts.drop(*salt.columns)
+    return facts
+
+
 def _shuffled(facts: DataFrame, lookups: Mapping[str, DataFrame]) -> list[str]:
     """The keys on which skew can matter. It cannot among few facts, such as a stream's batch."""
     large = [key for key, lookup in lookups.items() if not fits_broadcast(lookup)]
