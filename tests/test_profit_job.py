@@ -142,7 +142,8 @@ def test_the_whole_job_can_infer_types_without_changing_a_report(spark, small_fi
 def test_all_refused_files_can_be_read_after_the_command(spark, small_files, tmp_path, caplog):
     as_folder(tmp_path, "orders", {f"cut-off-{n}.json": "[" for n in range(149)})
     assert command(spark, *report_arguments(small_files), "--refused", tmp_path / "refused") == 0
-    kept = re.search(rf"refused from {small_files.orders} are listed in (.*)", caplog.text)[1]
+    logged = "\n".join(caplog.messages)
+    kept = re.search(rf"refused from {small_files.orders} are listed in (.*)", logged)[1]
     assert spark.read.parquet(kept).count() == spark.table("refused_orders").count() == 150
     assert Table(spark, f"{tmp_path}/refused").read().count() == 152
 
