@@ -123,6 +123,15 @@ def test_labels_teach_what_the_untrained_model_gets_wrong(spark):
     assert extract(spark, sources, train_extractor(labelled)) == texts
 
 
+def test_all_layouts_are_learned_from_nothing_but_labels(spark):
+    pages = [page(layout, seed) for seed in range(15) for layout in LAYOUTS.values()]
+    labelled = spark.createDataFrame(pages[:40], "html string, text string")
+    nothing = Potentials(*map(np.zeros_like, UNTRAINED))
+    model = train_extractor(labelled, PageTraining(penalty=0.01, steps=100), nothing)
+    sources, texts = map(list, zip(*pages[40:]))
+    assert extract(spark, sources, model) == texts
+
+
 def test_odd_and_broken_pages(spark, sample_model):
     long = prose("long", 150_000)
     cases = {

@@ -98,16 +98,18 @@ def self_labelled(pages: DataFrame, most: int = PageTraining.max_pages) -> DataF
     return labelled.where(F.col("text") != "")
 
 
-def train_extractor(labelled: DataFrame, training: PageTraining = PageTraining()) -> Potentials:
+def train_extractor(
+    labelled: DataFrame, training: PageTraining = PageTraining(), start: Potentials = UNTRAINED
+) -> Potentials:
     """Learn from pages with their ``html`` and their main ``text``, one block per line.
 
-    Null counts as empty, and repeated pages count once. Without pages the result is ``UNTRAINED``.
+    Null counts as empty, and repeated pages count once. Without pages the result is ``start``.
     """
     pages = labelled.select(*(whole_text(name).alias(name) for name in ("html", "text")))
     sample = materialize(lowest_hashes(pages, "html", training.max_pages), "training-pages")
     (n_bytes,) = sample.agg(F.sum(F.octet_length("html"))).first()
     if not n_bytes:
-        return UNTRAINED
+        return start
 
     def fit_shard(shard: pa.Table) -> pa.Table:
         trees, labels = [], []
@@ -116,7 +118,7 @@ def train_extractor(labelled: DataFrame, training: PageTraining = PageTraining()
             trees += [page.tree(), page.tree(trust_markup=False)]
             labels += 2 * [node_labels(page, row["text"])]
         forest, truth = Forest.joined(trees), np.concatenate(labels)
-        fitted = fit(forest, truth, UNTRAINED, penalty=training.penalty, steps=training.steps)
+        fitted = fit(forest, truth, start, penalty=training.penalty, steps=training.steps)
         weights = np.append(fitted.node, fitted.edge)
         return pa.table({"place": range(len(weights)), "weight": weights})
 
@@ -130,7 +132,7 @@ def train_extractor(labelled: DataFrame, training: PageTraining = PageTraining()
         .avg("weight")
     )
     node, edge = np.split([weight for _, weight in sorted(averaged.collect())], [len(FEATURES)])
-    return Potentials(node, edge.reshape(UNTRAINED.edge.shape))
+    return Potentials(node, edge.reshape(start.edge.shape))
 
 
 def node_labels(page: Page, text: str) -> np.ndarray:
