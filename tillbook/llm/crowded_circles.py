@@ -21,7 +21,7 @@ from tillbook.llm.bag_minhash import shingle_bags
 from tillbook.llm.batches import Batches, map_batches, offsets_of
 from tillbook.llm.documents import sieve
 from tillbook.llm.near_copies import NearCopies, blocks_needed, verify
-from tillbook.operators.joins import join_lookups
+from tillbook.operators.joins import join_counts, join_lookups
 from tillbook.storage.workspace import materialize
 
 # Keeps a rounding error from raising a required overlap to the next whole number.
@@ -35,10 +35,10 @@ def links_across_blocks(crowd: DataFrame, texts: DataFrame, copies: NearCopies)
     crowded circle, and ``texts`` each ``node`` with its ``text``.
     """
     bags = materialize(_bags(crowd.drop("pivot").distinct().join(texts, "node"), copies), "bags")
-    several_classes = F.min("label") < F.max("label")
-    common = _held(bags).groupBy("shingle").agg(F.when(several_classes, F.count("*")).alias("uses"))
+    count_if_common = F.when(F.min("label") < F.max("label"), F.count("*"))
+    common = _held(bags).groupBy("shingle").agg(count_if_common.alias("count"))
     common = materialize(common.dropna(), "common-shingles")
-    counts = join_lookups(_held(bags), {"shingle": common}).groupBy("node").count()
+    counts = join_counts(_held(bags), common, "shingle").groupBy("node").count()
     linkable = materialize(_linkable(crowd.join(counts, "node"), copies.threshold), "linkable")
     if linkable.where("spare >= 0").isEmpty():
         return crowd.select("node", "label").toDF("Node", "Root").limit(0)
@@ -88,9 +88,9 @@ def _rare_circles(bags: DataFrame, common: DataFrame) -> DataFrame:
 
     The shingles with one first asker share a circle, so a passage does not make one per shingle.
     """
-    rarity = F.row_number().over(Window.partitionBy("node").orderBy("uses", "shingle"))
+    rarity = F.row_number().over(Window.partitionBy("node").orderBy("count", "shingle"))
     asked = join_lookups(_held(bags.where("spare >= 0")), {"shingle": common})
-    asked = asked.withColumn("asks", rarity <= F.col("spare") + 1).where("asks").drop("uses")
+    asked = asked.withColumn("asks", rarity <= F.col("spare") + 1).where("asks").drop("count")
     asked = materialize(asked, "asked-shingles")
     pivots = materialize(
         asked.groupBy("shingle").agg(F.min("node").alias("pivot")), "rare-shingles"

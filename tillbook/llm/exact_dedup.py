@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm.documents import document_key, keepers_only, sieve, whole_text
-from tillbook.operators.joins import join_lookups
+from tillbook.operators.joins import join_counts, join_lookups
 from tillbook.storage.workspace import materialize
 
 
@@ -65,7 +65,7 @@ def _groups(docs: DataFrame, copies: ExactCopies) -> tuple[DataFrame, DataFrame]
     """The verdicts on the rows that their hash proves unique, and on all others."""
     hashes = materialize(_hashed(docs, copies).drop("key", "content"), "hashes")
     repeated = materialize(hashes.groupBy("hash").count().where("count > 1"), "repeated-hashes")
-    ids = join_lookups(hashes, {"hash": repeated}, "left_semi").select("doc_id").distinct()
+    ids = join_counts(hashes, repeated, "hash", "left_semi").select("doc_id").distinct()
     ids = materialize(ids, "member-ids")
     is_member = F.col("doc_id").eqNullSafe(F.col("member"))
     likely, _ = sieve(docs.select("doc_id", "text"), ids, "doc_id")

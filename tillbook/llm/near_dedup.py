@@ -22,7 +22,7 @@ from tillbook.llm.crowded_circles import links_across_blocks
 from tillbook.llm.documents import digest, document_key, keepers_only, sieve, whole_text
 from tillbook.llm.near_copies import NearCopies, blocks_needed, verify
 from tillbook.operators.components import smallest_connected
-from tillbook.operators.joins import join_lookups
+from tillbook.operators.joins import join_counts, join_lookups
 from tillbook.storage.workspace import materialize
 
 
@@ -112,7 +112,7 @@ def _circles(nodes: DataFrame, copies: NearCopies) -> DataFrame:
     """
     placed = nodes.select("node", "size", F.explode("buckets").alias("bucket"))
     shared = materialize(placed.groupBy("bucket").count().where("count > 1"), "buckets")
-    members = join_lookups(sieve(placed, shared, "bucket")[0], {"bucket": shared})
+    members = join_counts(sieve(placed, shared, "bucket")[0], shared, "bucket")
     members = members.withColumn("company", F.sum("count").over(Window.partitionBy("node")))
     members = materialize(members.drop("count"), "members")
     pivot = F.max(F.struct("company", "node"))["node"]
