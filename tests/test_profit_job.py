@@ -103,6 +103,15 @@ def test_reports_come_by_descending_profit(spark, small_dir, name):
     assert_is_report(getattr(queries, table_name(name))(spark, small_dir), name)
 
 
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_a_huge_profit_is_reported_right(spark, tmp_path, ansi):
+    session, shop = spark.newSession(), small_shop()
+    session.conf.set("spark.sql.ansi.enabled", ansi)
+    shop["order_lines"] = [shop["order_lines"][0] | {"profit": 1e17}] * 2
+    for job in queries.profit_aggregate, queries.profit_by_year:
+        assert job(session, write_shop(tmp_path / job.__name__, **shop)).first()[-1] == 2e17
+
+
 def test_an_empty_report_is_warned_of(spark, empty_dir, caplog):
     queries.profit_by_year(spark, empty_dir)
     assert "not_empty failed for profit_by_year" in caplog.text

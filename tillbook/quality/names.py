@@ -1,6 +1,6 @@
 """The customer reports group by name: where does that merge people, and where does it split one?"""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.text import plain_name
@@ -10,6 +10,8 @@ from tillbook.plans.counted import account_totals
 from tillbook.session import partitions_for
 from tillbook.storage.workspace import materialize
 
+_SHORT_LETTERS = 64
+
 
 def shared_names(lines: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """For each name that several ordering ids carry, the profit of each id and of them all."""
@@ -46,12 +48,34 @@ def similar_names(customers: DataFrame) -> DataFrame:
         .select(
             F.least("LeftName", "RightName").alias("NameA"),
             F.greatest("LeftName", "RightName").alias("NameB"),
-            F.levenshtein("LeftForm", "RightForm", threshold=1).alias("Distance"),
+            _distance("LeftForm", "RightForm").alias("Distance"),
         )
         .where(F.col("Distance") >= 0)
     )
 
 
+def _distance(one: str, other: str) -> Column:
+    """The edit distance of two texts if it is 0 or 1, else -1.
+
+    Spark's own takes quadratic time, so long texts first lose the halves in which they agree.
+    """
+
+    def halved(pair: Column, _: Column) -> Column:
+        half = F.shiftright(F.length(pair[0]), 1)
+        ends = F.transform(pair, lambda text: F.substr(text, half + 1))
+        starts = F.transform(pair, lambda text: F.left(text, F.length(text) - half))
+        return (
+            F.when(F.left(pair[0], half) == F.left(pair[1], half), ends)
+            .when(F.right(pair[0], half) == F.right(pair[1], half), starts)
+            .otherwise(pair)
+        )
+
+    halvings = F.array_repeat(F.lit(0), F.log2(F.length(one) / _SHORT_LETTERS).cast("int"))
+    return F.aggregate(
+        halvings, F.array(one, other), halved, lambda pair: F.levenshtein(pair[0], pair[1], 1)
+    )
+
+
 def _one_edit_apart(spellings: DataFrame) -> DataFrame:
     """``LeftId`` and ``RightId`` of the forms that share a pattern."""
     patterns = materialize(_patterns(spellings), "name-patterns")
@@ -69,7 +93,7 @@ def _patterns(spellings: DataFrame) -> DataFrame:
     from two running XORs, and no pattern is ever spelt out. A collision can only add a candidate,
     which the caller's exact distance then rejects.
     """
-    forms = spellings.select("Id", "Form").repartition("Id").distinct()
+    forms = spellings.select("Id", F.hash("Form").alias("Check"), "Form").repartition("Id")
     # A closing mark gives the gap after the last letter a row of its own.
     letters = F.posexplode(F.split(F.concat("Form", F.lit("$")), "")).alias("At", "Letter")
     form = Window.partitionBy("Id", "Check").orderBy("At")
@@ -83,7 +107,7 @@ def _patterns(spellings: DataFrame) -> DataFrame:
     replaced = F.expr("InPlace ^ xxhash64(Letter, At) ^ xxhash64('*', At)")
     inserted = F.expr("AllMoved ^ MovedBack ^ xxhash64('*', At)")
     return (
-        forms.withColumn("Check", F.hash("Form"))
+        forms.distinct()
         .select("Id", "Check", letters)
         .withColumns(hashes)
         .select("Id", F.explode(F.array(replaced, inserted)).alias("Pattern"))
