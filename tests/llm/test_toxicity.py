@@ -12,7 +12,7 @@ from tests.llm.corpus import documents, odd_rows, prose, with_clashing_columns,
 from tests.shops import read_table
 from tillbook.llm.cues import CueCounts
 from tillbook.llm.queries import toxicity_scores
-from tillbook.llm.toxicity import Training, drop_toxic, fit, train_toxicity
+from tillbook.llm.toxicity import ToxicityModel, Training, drop_toxic, fit, train_toxicity
 
 
 def insulting(seed: int) -> str:
@@ -20,13 +20,22 @@ def insulting(seed: int) -> str:
     return f"{prose(seed, 40)} zorgh{endings[seed % 6]}, {prose(-seed, 9)} Blixt!"
 
 
-@pytest.fixture(scope="module")
-def model(spark):
-    """Trained in several blocks, from 40 of the 200 toxic texts among 1,000."""
+def train(spark, partitions: int) -> ToxicityModel:
+    """In several blocks, from 40 of 200 toxic texts among 1,500, of which a third are one text."""
     rows = [(n, insulting(n) if n % 5 == 0 else prose(n, 50)) for n in range(1000)]
-    confirmed = with_clashing_columns(documents(spark, [*rows[:300:5], rows[0], (None, None)]))
+    confirmed = documents(spark, [*rows[:300:5], rows[0], (None, None)], partitions)
+    unlabelled = documents(spark, rows + rows[1:2] * 490 + odd_rows(), partitions)
     training = Training(max_examples=40, block_rows=400)
-    return train_toxicity(confirmed, documents(spark, rows + odd_rows()), 0.2, training)
+    return train_toxicity(with_clashing_columns(confirmed), unlabelled, 2 / 15, training)
+
+
+@pytest.fixture(scope="module")
+def model(spark) -> ToxicityModel:
+    return train(spark, partitions=3)
+
+
+def test_the_model_does_not_depend_on_the_layout_of_its_input(spark, model):
+    assert train(spark, partitions=7).weights == pytest.approx(model.weights, rel=1e-9)
 
 
 def test_held_out_documents_are_judged_right(spark, large_dir):
@@ -86,7 +95,7 @@ def test_the_estimated_risk_on_clean_text_is_not_driven_below_zero():
         return CueCounts.from_table(pa.table({"n_words": [0] * len(cues)} | lists))
 
     toxic, unlabelled = counts([[n] for n in range(20)]), counts([[]] * 200)
-    weights = fit(toxic, unlabelled, 0.3, np.ones(20), Training())
+    weights = fit(toxic, unlabelled, np.ones(200), 0.3, np.ones(20), Training())
     on_toxic = np.mean(1 / (1 + np.exp(-weights[:20] * np.log(4) - weights[-1])))
     assert 1 / (1 + np.exp(-weights[-1])) - 0.3 * on_toxic == pytest.approx(0, abs=0.02)
 

@@ -5,7 +5,7 @@ confirm what is toxic, but nobody confirms the rest. With the class prior p, the
 is the risk on unlabelled text less p times that on toxic text. That estimate is kept from going
 below zero, which is how a model would otherwise learn its examples by heart.
 
-All unlabelled text is dealt into blocks at random. A task trains one linear classifier per block
+All unlabelled text is dealt into blocks by hash. A task trains one linear classifier per block
 against the examples, on the counts of their cues, and the classifiers are averaged.
 """
 
@@ -78,19 +78,17 @@ def train_toxicity(
     cues, purity = find_cues(examples, unlabelled, prior, training.cues)
     if not len(cues):
         return ToxicityModel(cues, np.array([0, _logit(prior)]))
-    confirmed = spark.sparkContext.broadcast(cue_counts(examples, cues).toArrow())
+    confirmed = cue_counts(examples, cues).withColumn("order", F.xxhash64("*"))
+    confirmed = spark.sparkContext.broadcast(confirmed.toArrow().sort_by("order"))
 
     def fit_block(block: pa.Table) -> pa.Table:
-        counts = map(CueCounts.from_table, (confirmed.value, block.sort_by("number")))
-        weights = fit(*counts, prior, purity, training)
+        block = block.sort_by("order")
+        counts = map(CueCounts.from_table, (confirmed.value, block))
+        weights = fit(*counts, block["copies"].to_numpy(), prior, purity, training)
         return pa.table({"input": range(len(weights)), "weight": weights})
 
-    rows = cue_counts(unlabelled, cues).withColumn("number", F.monotonically_increasing_id())
-    rows = materialize(rows, "cue-counts")
-    n_blocks = math.ceil(rows.count() / training.block_rows)
     averaged = (
-        rows.withColumn("block", F.pmod(F.xxhash64("number"), n_blocks).cast("int"))
-        .repartitionById(min(n_blocks, shuffle_partitions(spark)), F.col("block"))
+        _in_blocks(cue_counts(unlabelled, cues), training.block_rows)
         .groupBy("block")
         .applyInArrow(fit_block, "input long, weight double")
         .groupBy("input")
@@ -109,13 +107,19 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float) -> DataF
 
 
 def fit(
-    toxic: CueCounts, unlabelled: CueCounts, prior: float, purity: np.ndarray, training: Training
+    toxic: CueCounts,
+    unlabelled: CueCounts,
+    copies: np.ndarray,
+    prior: float,
+    purity: np.ndarray,
+    training: Training,
 ) -> np.ndarray:
     """The weights that minimise the non-negative risk under the sigmoid loss, found by Adam.
 
     Whenever the estimated risk on clean text is negative, the step raises it back instead. A cue's
     weight is its squared ``purity`` times a strength that all cues learn together, plus a penalised
-    part of its own. A cue can only speak for toxicity, and length only against it.
+    part of its own. A cue can only speak for toxicity, and length only against it. Each unlabelled
+    row stands for so many ``copies``.
     """
     positive, mixed, share = _Inputs(toxic), _Inputs(unlabelled), np.append(purity**2, [0, 0])
     learned = np.append(np.zeros(len(purity) + 1), [_logit(prior), _FIRST_STRENGTH])
@@ -123,7 +127,7 @@ def fit(
     momentum, scale = np.zeros_like(learned), np.zeros_like(learned)
     for step in range(1, training.steps + 1):
         on_toxic, toxic_slope = positive.mean_score(own + strength * share)
-        on_mixed, mixed_slope = mixed.mean_score(own + strength * share)
+        on_mixed, mixed_slope = mixed.mean_score(own + strength * share, copies)
         clean_risk, clean_slope = on_mixed - prior * on_toxic, mixed_slope - prior * toxic_slope
         slope = clean_slope - prior * toxic_slope if clean_risk >= 0 else -clean_slope
         gradient = np.append(slope, slope @ share)
@@ -136,6 +140,22 @@ def fit(
     return own + strength * share
 
 
+def _in_blocks(counts: DataFrame, block_rows: int) -> DataFrame:
+    """Deal rows into blocks that are each a fair sample, whatever the layout of the input.
+
+    Equal rows are merged first, and their ``copies`` shared out evenly over the blocks.
+    """
+    distinct = materialize(counts.groupBy(counts.columns).count(), "cue-counts")
+    n_blocks = math.ceil(distinct.agg(F.sum("count")).first()[0] / block_rows)
+    order, n_shares = F.xxhash64(*counts.columns), F.least("count", F.lit(n_blocks))
+    block = ((F.pmod(order, n_blocks) + F.col("share")) % n_blocks).cast("int")
+    return (
+        distinct.withColumn("share", F.explode(F.sequence(F.lit(1), n_shares)))
+        .withColumns({"order": order, "block": block, "copies": F.col("count") / n_shares})
+        .repartitionById(min(n_blocks, shuffle_partitions(counts.sparkSession)), F.col("block"))
+    )
+
+
 def _logit(probability: float) -> float:
     return math.log(probability / (1 - probability))
 
@@ -151,9 +171,12 @@ class _Inputs:
         from_cues = np.bincount(self._text, self._count * weights[self._cue], len(self._length))
         return 0.5 + 0.5 * np.tanh((from_cues + weights[-2] * self._length + weights[-1]) / 2)
 
-    def mean_score(self, weights: np.ndarray) -> tuple[float, np.ndarray]:
+    def mean_score(
+        self, weights: np.ndarray, copies: np.ndarray | None = None
+    ) -> tuple[float, np.ndarray]:
         """The mean score, the sigmoid loss of calling the texts clean, and its gradient."""
         scores = self.scores(weights)
-        slopes = scores * (1 - scores) / len(scores)
+        parts = scores / len(scores) if copies is None else scores * copies / copies.sum()
+        slopes = parts * (1 - scores)
         of_cues = np.bincount(self._cue, self._count * slopes[self._text], len(weights) - 2)
-        return scores.mean(), np.append(of_cues, [(slopes * self._length).sum(), slopes.sum()])
+        return parts.sum(), np.append(of_cues, [(slopes * self._length).sum(), slopes.sum()])
