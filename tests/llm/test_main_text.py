@@ -141,6 +141,8 @@ def test_odd_and_broken_pages(spark, sample_model):
         "Just text.": "Just text.",
         "<article><p>a&amp;b &lt;i&gt;\n &#233;&nbsp; <b>bo</b>ld": "a&b <i> é bold",
         "<article><h1><a href=/>T</a></h1><p>See<p><a href=/>this</a></article>": "T\nSee\nthis",
+        "<article>1 < 2 &#" + "9" * 5000 + "; cut" + "<a " * 100_000: "1 < 2 \ufffd cut",
+        "<article>open" + "<!-- a>" * 100_000: "open",
         "<article><p>again<p>again": "again\nagain",
         "<article>a<span hidden>b<i>c</i></span><!-- d --><![e]></i></div>f<p hidden>g": "af",
         f"<article><p>{long}</p></article>": long,

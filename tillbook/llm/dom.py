@@ -46,6 +46,7 @@ _FURNITURE_WORDS = frozenset(
 )
 _ARTICLE_WORDS = frozenset("article content main post entry story body text".split())
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+_TAG_START, _OVERSIZED_NUMBER = re.compile("<[a-zA-Z/!?]"), re.compile("&#[0-9]{64,}")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 # An element is a list of links if it has so many blocks and so much of its text is in links.
@@ -212,8 +213,7 @@ class _TreeBuilder(HTMLParser):
         self._unread_tag, self._unread_open = None, Counter()
 
     def build(self, html: str) -> list[Node]:
-        # The standard parser rejects unknown marked sections, which browsers take for comments.
-        self.feed(html.replace("<![", "<!-["))
+        self.feed(_mended(html))
         self.close()
         self._end_block()
         return self._nodes
@@ -291,5 +291,16 @@ class _TreeBuilder(HTMLParser):
         self._pieces, self._link_chars = [], 0
 
 
+def _mended(html: str) -> str:
+    """Do as browsers do where the standard parser would fail, leak markup or take quadratic time.
+
+    A tag or comment that the page ends in is dropped, a marked section is a comment, and an
+    oversized character reference is the replacement character.
+    """
+    if cut_off := _TAG_START.search(html, html.rfind(">") + 1):
+        html = html[: cut_off.start()]
+    return _OVERSIZED_NUMBER.sub("&#xFFFD", html.replace("<![", "<!-[")) + "<!-- -->"
+
+
 def _is_hidden(attributes: dict[str, str | None]) -> bool:
     return "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style") or ""))
