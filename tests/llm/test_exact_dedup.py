@@ -70,3 +70,9 @@ def test_dropping_leaves_one_whole_row_of_each_text(spark):
     assert kept.columns == docs.columns and kept.exceptAll(docs).isEmpty()
     expected = set(odd_rows()) - {(2, ""), (None, None)}
     assert in_order(kept.select("doc_id", "text")) == in_order(expected)
+
+
+def test_one_id_on_two_spellings_leaves_one_row(spark):
+    docs = documents(spark, [(1, "copy"), (1, "Copy"), (2, "COPY")])
+    (kept,) = drop_exact_duplicates(docs, ExactCopies(fold_ascii_case=True)).collect()
+    assert kept.doc_id == 1

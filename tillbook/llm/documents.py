@@ -73,6 +73,6 @@ def keepers_only(docs: DataFrame, grouped: DataFrame) -> DataFrame:
         members.select(F.struct("*").alias("row"), document_key())
         .withColumn("place", place)
         .where("place = 1")
-        .join(grouped.where(~F.col("kept")).select("key"), "key", "left_anti")
+        .join(grouped.where(~F.col("kept")).select("key").distinct(), "key", "left_anti")
     )
     return others.union(keepers.select("row.*"))

@@ -57,8 +57,11 @@ def exact_duplicates(docs: DataFrame, copies: ExactCopies = ExactCopies()) -> Da
 def drop_exact_duplicates(docs: DataFrame, copies: ExactCopies = ExactCopies()) -> DataFrame:
     """``docs`` with exactly one row left of each text, even where whole rows repeat."""
     _, compared = _groups(docs, copies)
-    grouped = compared.where("group_size > 1").select("doc_id", "key", "kept")
-    return keepers_only(docs, materialize(grouped, "copies"))
+    grouped = materialize(compared.where("group_size > 1").distinct(), "copies")
+    # The id that stays may itself be on several spellings of the text.
+    keepers = grouped.where("kept").groupBy("text_sha256", "keep_id").agg(F.min("key").alias("key"))
+    settled = grouped.select("doc_id", "key").join(keepers, "key", "left")
+    return keepers_only(docs, settled.withColumn("kept", F.isnotnull("text_sha256")))
 
 
 def _groups(docs: DataFrame, copies: ExactCopies) -> tuple[DataFrame, DataFrame]:
