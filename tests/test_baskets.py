@@ -44,3 +44,10 @@ def test_an_order_of_the_whole_catalogue_is_never_paired(spark):
     baskets = Baskets.of(everything.union(small).toDF("OrderID", "ProductID"))
     assert in_order(baskets.frequent_pairs()) == [("7", "8", 3, 3, 3, 1.0)]
     assert in_order(baskets.neighbour_counts().groupBy("Neighbours").count()) == [(size - 1, size)]
+
+
+def test_repeated_orders_of_the_whole_catalogue_are_not_paired_for_neighbours(spark):
+    size = 100_000
+    lines = spark.range(5 * size).select(F.expr(f"id div {size}"), F.col("id") % size)
+    neighbours = Baskets.of(lines.toDF("OrderID", "ProductID")).neighbour_counts()
+    assert in_order(neighbours.groupBy("Neighbours").count()) == [(size - 1, size)]

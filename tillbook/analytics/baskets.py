@@ -83,11 +83,14 @@ class Baskets:
         """Each product that shares a basket with others, and its number of such ``Neighbours``.
 
         They are the rest of its largest basket, and those it meets elsewhere that are not in there.
+        So a basket whose products all have the same largest one adds nothing, and is left out.
         """
         largest = self._largest_baskets(1).select("ProductID", F.inline("Largest"))
         largest = materialize(largest.toDF("ProductID", "HomeSize", "Home"), "largest-baskets")
         members = join_lookups(self._shared(), {"ProductID": largest})
         members = materialize(members.select("OrderID", "ProductID", "Home"), "basket-members")
+        homes = members.groupBy("OrderID").agg((F.min("Home") < F.max("Home")).alias("Mixed"))
+        members = materialize(join_lookups(members, {"OrderID": homes.where("Mixed")}), "visitors")
         met = count_meetings(members, "OrderID", "ProductID", F.col("OrderID") != F.col("Home"))
         at_home = self._shared().select("OrderID", "ProductID").toDF("Home", "B")
         elsewhere = met.join(largest.withColumnRenamed("ProductID", "A"), "A")
