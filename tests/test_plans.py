@@ -73,6 +73,10 @@ def test_the_preview_joins_only_a_slice_of_each_table(spark, large_dir, no_broad
         assert "Exchange hash" not in part._jdf.queryExecution().executedPlan().toString()
 
 
+def test_offers_are_not_broadcast_however_few_the_customers_they_come_from(plan_of):
+    assert "BroadcastExchange" not in operators(plan_of("product_recommendations"))
+
+
 @pytest.mark.parametrize("job", ["report_top20", "top_products_per_category"])
 def test_top_lists_are_cut_short_before_their_shuffle(plan_of, job):
     assert re.search(r"row_number\(\), \d+, Partial", plan_of(job))

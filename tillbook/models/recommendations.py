@@ -11,7 +11,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.operators.joins import join_lookups, repeated_join
+from tillbook.operators.joins import join_exploded, repeated_join
 from tillbook.operators.ordering import count_up_to, row_numbers
 from tillbook.storage.workspace import materialize
 
@@ -42,8 +42,8 @@ def recommend(lines: DataFrame, cutoff: date, places: int = 10) -> DataFrame:
     offers = count_up_to(customers, depth, "Rank").select("CustomerID", entry)
     ranking = Window.partitionBy("CustomerID").orderBy("Entry")
     return (
-        join_lookups(offers, {"Entry": _charts(products)})
-        .join(bought, ["CustomerID", "ProductID"], "left_anti")
+        join_exploded(offers, _charts(products), "Entry")
+        .join(bought.hint("merge"), ["CustomerID", "ProductID"], "left_anti")
         .select("CustomerID", F.row_number().over(ranking).alias("Place"), "ProductID")
         .where(F.col("Place") <= places)
     )

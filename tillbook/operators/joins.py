@@ -63,6 +63,15 @@ def join_counts(facts: DataFrame, counts: DataFrame, key: str, how: str = "inner
     return _join_salted(facts, {key: counts}, {key: hot}, how)
 
 
+def join_exploded(facts: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+    """Like an inner ``join_lookups``, for one lookup and facts that were exploded from fewer rows.
+
+    Spark takes such facts to be as small as the rows they came from, and would gather them all in
+    one process to broadcast them. So no size estimate is trusted here, and both sides are shuffled.
+    """
+    return _join_salted(facts, {key: lookup.hint("merge")}, hot_keys(facts, key), "inner")
+
+
 def join_lists(facts: DataFrame, lists: Mapping[str, DataFrame]) -> DataFrame:
     """Like an inner ``join_lookups``, for tables that may repeat a key any number of times.
 
