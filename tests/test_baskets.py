@@ -4,11 +4,12 @@ import random
 import re
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_matches_sql, in_order
 from tests.shops import line, write_shop
-from tillbook.analytics import queries
+from tillbook.analytics import centrality, queries
 from tillbook.analytics.baskets import Baskets
 from tillbook.sources.delivered import Shop
 
@@ -25,6 +26,25 @@ def basket_dir(tmp_path_factory) -> str:
     return write_shop(tmp_path_factory.mktemp("baskets"), order_lines=lines)
 
 
+def random_baskets(spark, count: int, size: int, catalogue: int) -> Baskets:
+    order, item = F.expr(f"id div {size}"), F.pmod(F.xxhash64("id"), catalogue)
+    return Baskets.of(spark.range(count * size).select(order, item).toDF("OrderID", "ProductID"))
+
+
+def largest_shuffle(rows: DataFrame) -> int:
+    """Compute the rows, and tell the most that one shuffle moved, except to fill a cache."""
+
+    def largest_from(step) -> int:
+        name, children = step.nodeName(), step.children()
+        if name.endswith("QueryStage"):
+            return largest_from(step.plan())
+        own = step.metrics().apply("shuffleRecordsWritten").value() if name == "Exchange" else 0
+        return max([own, *(largest_from(children.apply(i)) for i in range(children.size()))])
+
+    rows.collect()
+    return largest_from(rows._jdf.queryExecution().executedPlan().executedPlan())
+
+
 @pytest.mark.parametrize("job", [queries.product_pair_affinity, queries.product_copurchase_rank])
 def test_a_hundred_large_overlapping_baskets_give_exact_results(spark, basket_dir, job):
     assert_matches_sql(job, spark, basket_dir)
@@ -51,3 +71,21 @@ def test_repeated_orders_of_the_whole_catalogue_are_not_paired_for_neighbours(sp
     lines = spark.range(5 * size).select(F.expr(f"id div {size}"), F.col("id") % size)
     neighbours = Baskets.of(lines.toDF("OrderID", "ProductID")).neighbour_counts()
     assert in_order(neighbours.groupBy("Neighbours").count()) == [(size - 1, size)]
+
+
+def test_neighbours_are_counted_without_shuffling_their_pairs(spark, no_broadcast):
+    baskets = random_baskets(spark, count=400, size=100, catalogue=4000)
+    assert largest_shuffle(baskets.neighbour_counts()) <= 400 * 100
+
+
+def test_an_iteration_shuffles_by_products_rather_than_baskets(spark, monkeypatch):
+    store, shuffled = centrality.materialize, []
+
+    def watch(rows: DataFrame, purpose: str) -> DataFrame:
+        if purpose == "rank-scores":
+            shuffled.append(largest_shuffle(rows))
+        return store(rows, purpose)
+
+    monkeypatch.setattr(centrality, "materialize", watch)
+    centrality.copurchase_rank(random_baskets(spark, count=20_000, size=3, catalogue=50), 2)
+    assert max(shuffled) <= 1000

@@ -1,9 +1,9 @@
 """What is ordered together.
 
-A basket is the set of products on one order. Most hold a handful, but one order id may cover the
-whole catalogue, and listing its pairs would swamp any cluster. So every product stays away from its
-own largest baskets when pairs are formed (prefix filtering), and what it shares there is looked up
-afterwards. The other pairs are counted in the task that forms them. Results are exact.
+A basket is the set of products on one order. Most hold a handful, and their pairs are counted in
+the task that forms them. But a bulk order may cover the whole catalogue, and listing its pairs
+would swamp any cluster. So every product stays away from its own largest bulk baskets when pairs
+are formed (prefix filtering), and what it shares there is looked up afterwards. Results are exact.
 """
 
 import math
@@ -11,25 +11,34 @@ from dataclasses import dataclass
 from fractions import Fraction
 
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.functions.money import ratio
 from tillbook.operators.joins import join_lookups
-from tillbook.operators.pairs import count_meetings
+from tillbook.operators.ordering import row_numbers
+from tillbook.operators.pairs import BLOCK_SIZE, count_meetings, count_pairs
 from tillbook.storage.workspace import materialize
 
+BULK_ABOVE = BLOCK_SIZE
+
+# A product's number tells in how many bulk baskets it is, up to this many or more.
+_MANY = 3
+
 
 @dataclass(frozen=True)
 class Baskets:
     """The baskets of some order lines.
 
-    ``items`` has ``OrderID``, ``ProductID`` and the basket's ``Size``. ``products`` has each
-    product's number of ``Orders``, the ``SharedOrders`` in which it is not alone, and its
-    ``Companions``: the other items of its baskets, repeats included.
+    ``products`` has each ``ProductID`` with its ``Product`` number, its ``Orders``, the
+    ``SharedOrders`` in which it is not alone, and its ``Companions``: the other items of its
+    baskets, repeats included. ``sizes`` has each ``Basket`` number and its ``Size``. ``items`` has
+    ``Basket``, ``Size`` and ``Product`` for the baskets of several products, and ``bulk`` repeats
+    those of the bulk baskets.
     """
 
     items: DataFrame
+    bulk: DataFrame
     products: DataFrame
     sizes: DataFrame
 
@@ -37,82 +46,99 @@ class Baskets:
     def of(cls, lines: DataFrame) -> "Baskets":
         """Collect the baskets."""
         items = materialize(lines.select("OrderID", "ProductID").dropna().distinct(), "baskets")
-        sizes = materialize(items.groupBy("OrderID").agg(F.count("*").alias("Size")), "sizes")
-        items = materialize(join_lookups(items, {"OrderID": sizes}), "basket-items")
-        products = items.groupBy("ProductID").agg(
-            F.count("*").alias("Orders"),
-            F.count_if(F.col("Size") > 1).alias("SharedOrders"),
-            F.sum(F.col("Size") - 1).alias("Companions"),
-        )
-        return cls(items, materialize(products, "basket-products"), sizes)
+        sizes = items.groupBy("OrderID").agg(F.count("*").alias("Size"))
+        sizes = materialize(sizes.withColumn("Basket", F.monotonically_increasing_id()), "sizes")
+        items = materialize(join_lookups(items, {"OrderID": sizes}).drop("OrderID"), "sized-items")
+        products = materialize(_numbered_products(items), "basket-products")
+        numbers = {"ProductID": products.select("ProductID", "Product")}
+        items = join_lookups(items.where(F.col("Size") > 1), numbers).drop("ProductID")
+        items = materialize(items, "basket-items")
+        bulk = materialize(items.where(F.col("Size") > BULK_ABOVE), "bulk-items")
+        return cls(items, bulk, products, sizes)
 
     def frequent_pairs(self, min_together: int = 3) -> DataFrame:
         """The pairs of products that share at least ``min_together`` baskets, with their lift.
 
-        Such a pair still meets after each product has left its ``min_together - 1`` largest
+        Such a pair still meets after each product has left its ``min_together - 1`` largest bulk
         baskets. Any shared basket in which it does not meet was left by the product whose last left
         basket is the smaller, so only that product's are looked up.
         """
         left = self._largest_baskets(min_together - 1)
         frequent = self.products.where(F.col("SharedOrders") >= min_together)
-        frequent = materialize(frequent.join(left, "ProductID", "left"), "frequent-products")
-        stays = ~F.coalesce(F.array_contains("Largest.OrderID", F.col("OrderID")), F.lit(False))
-        members = join_lookups(self._shared(), {"ProductID": frequent}).where(stays)
-        members = materialize(members.select("OrderID", "ProductID"), "basket-members")
-        met = count_meetings(members, "OrderID", "ProductID", F.lit(True)).where("A < B")
-        details = frequent.select("ProductID", "Orders", "Largest")
-        pairs = met.join(details.toDF("A", "OrdersA", "OfA"), "A")
-        pairs = pairs.join(details.toDF("B", "OrdersB", "OfB"), "B")
+        frequent = materialize(frequent.join(left, "Product", "left"), "frequent-products")
+        stays = ~F.coalesce(F.array_contains("Largest.Basket", F.col("Basket")), F.lit(False))
+        staying = join_lookups(self.bulk, {"Product": frequent}).where(stays)
+        staying = materialize(staying.select(*self.items.columns), "basket-members")
+        met = count_pairs(self._ordinary().union(staying), "Basket", "Product", F.col("Size"))
+        # Spark underrates the number of pairs, and without the hint might broadcast them.
+        details = frequent.select("Product", F.struct("ProductID", "Orders"), "Largest")
+        pairs = met.join(details.toDF("A", "AboutA", "OfA").hint("merge"), "A")
+        pairs = pairs.join(details.toDF("B", "AboutB", "OfB").hint("merge"), "B")
         a_left_more = F.array_min("OfA") < F.array_min("OfB")
-        baskets = F.when(a_left_more, F.col("OfA.OrderID")).otherwise(F.col("OfB.OrderID"))
+        baskets = F.when(a_left_more, F.col("OfA.Basket")).otherwise(F.col("OfB.Basket"))
         other = F.when(a_left_more, F.col("B")).otherwise(F.col("A"))
         for place in range(min_together - 1):
-            asked = pairs.withColumns({"OrderID": baskets[place], "ProductID": other})
-            answered = asked.join(self._shared(), ["OrderID", "ProductID"], "left")
+            asked = pairs.withColumns({"Basket": F.get(baskets, place), "Product": other})
+            answered = asked.join(self.bulk, ["Basket", "Product"], "left")
             found = F.isnotnull("Size").cast("int")
             pairs = answered.withColumn("Groups", F.col("Groups") + found).drop("Size")
+        a, b = F.least("AboutA", "AboutB"), F.greatest("AboutA", "AboutB")
         lift = ratio(
-            F.col("Groups") * float(self.sizes.count()),
-            F.col("OrdersA").cast("double") * F.col("OrdersB"),
+            F.col("Groups") * float(self.sizes.count()), a["Orders"].cast("double") * b["Orders"]
+        )
+        return (
+            pairs.where(F.col("Groups") >= min_together)
+            .select(a["ProductID"], b["ProductID"], "Groups", a["Orders"], b["Orders"], lift)
+            .toDF("ProductA", "ProductB", "Together", "OrdersA", "OrdersB", "Lift")
         )
-        counted = pairs.where(F.col("Groups") >= min_together)
-        counted = counted.select("A", "B", "Groups", "OrdersA", "OrdersB", lift)
-        return counted.toDF("ProductA", "ProductB", "Together", "OrdersA", "OrdersB", "Lift")
 
     def neighbour_counts(self) -> DataFrame:
         """Each product that shares a basket with others, and its number of such ``Neighbours``.
 
+        Two products that cannot share a bulk basket are counted in the task that pairs them.
+        """
+        met = count_pairs(self._ordinary(), "Basket", "Product", F.col("Size"))
+        settled = met.where(_most_bulk_baskets_shared() == 0)
+        both_ends = settled.select(F.explode(F.array("A", "B")), F.lit(1))
+        found = self._bulk_neighbours().union(both_ends)
+        counts = found.groupBy("Product").agg(F.sum("Found").alias("Neighbours"))
+        return counts.join(self.products.hint("merge"), "Product").select("ProductID", "Neighbours")
+
+    def _bulk_neighbours(self) -> DataFrame:
+        """Among the products of bulk baskets, the neighbours ``Found`` for each, to be added up.
+
         They are the rest of its largest basket, and those it meets elsewhere that are not in there.
         So a basket whose products all have the same largest one adds nothing, and is left out.
         """
-        largest = self._largest_baskets(1).select("ProductID", F.inline("Largest"))
-        largest = materialize(largest.toDF("ProductID", "HomeSize", "Home"), "largest-baskets")
-        members = join_lookups(self._shared(), {"ProductID": largest})
-        members = materialize(members.select("OrderID", "ProductID", "Home"), "basket-members")
-        homes = members.groupBy("OrderID").agg((F.min("Home") < F.max("Home")).alias("Mixed"))
-        members = materialize(join_lookups(members, {"OrderID": homes.where("Mixed")}), "visitors")
-        met = count_meetings(members, "OrderID", "ProductID", F.col("OrderID") != F.col("Home"))
-        at_home = self._shared().select("OrderID", "ProductID").toDF("Home", "B")
-        elsewhere = met.join(largest.withColumnRenamed("ProductID", "A"), "A")
+        largest = self._largest_baskets(1).select("Product", F.inline("Largest"))
+        largest = materialize(largest.toDF("Product", "HomeSize", "Home"), "largest-baskets")
+        found = largest.select("Product", (F.col("HomeSize") - 1).alias("Found"))
+        if largest.isEmpty():
+            return found
+        members = join_lookups(self.items, {"Product": largest})
+        members = materialize(members.select("Basket", "Product", "Home"), "basket-members")
+        homes = members.groupBy("Basket").agg((F.min("Home") < F.max("Home")).alias("Mixed"))
+        members = materialize(join_lookups(members, {"Basket": homes.where("Mixed")}), "visitors")
+        met = count_meetings(members, "Basket", "Product", F.col("Basket") != F.col("Home"))
+        at_home = self.bulk.select("Basket", "Product").toDF("Home", "B")
+        elsewhere = met.join(largest.withColumnRenamed("Product", "A"), "A")
         elsewhere = elsewhere.join(at_home, ["Home", "B"], "left_anti").select("A", F.lit(1))
-        found = largest.select("ProductID", (F.col("HomeSize") - 1).alias("Found")).union(elsewhere)
-        return found.groupBy("ProductID").agg(F.sum("Found").alias("Neighbours"))
+        return found.union(elsewhere)
 
-    def _shared(self) -> DataFrame:
-        return self.items.where(F.col("Size") > 1)
+    def _ordinary(self) -> DataFrame:
+        return self.items.where(F.col("Size") <= BULK_ABOVE)
 
     def _largest_baskets(self, count: int) -> DataFrame:
-        """Per product, the ``Size`` and ``OrderID`` of so many of its ``Largest`` baskets.
+        """Per product, the ``Size`` and ``Basket`` of so many of its ``Largest`` bulk baskets.
 
         Spark cuts each task's list short before the shuffle, so a best seller weighs on no task.
         """
-        ranking = Window.partitionBy("ProductID").orderBy(F.desc("Size"), F.desc("OrderID"))
+        ranking = Window.partitionBy("Product").orderBy(F.desc("Size"), F.desc("Basket"))
         return (
-            self._shared()
-            .withColumn("Place", F.row_number().over(ranking))
+            self.bulk.withColumn("Place", F.row_number().over(ranking))
             .where(F.col("Place") <= count)
-            .groupBy("ProductID")
-            .agg(F.sort_array(F.collect_list(F.struct("Size", "OrderID"))).alias("Largest"))
+            .groupBy("Product")
+            .agg(F.sort_array(F.collect_list(F.struct("Size", "Basket"))).alias("Largest"))
         )
 
 
@@ -143,3 +169,22 @@ def frequent_subcategories(
         F.col("freq").alias("Baskets"),
         ratio(F.col("freq"), F.lit(count)).alias("Support"),
     )
+
+
+def _numbered_products(items: DataFrame) -> DataFrame:
+    """Each product's counts and its number, an int if that suffices, as ints join faster."""
+    products = items.groupBy("ProductID").agg(
+        F.count("*").alias("Orders"),
+        F.count_if(F.col("Size") > 1).alias("SharedOrders"),
+        F.count_if(F.col("Size") > BULK_ABOVE).alias("BulkOrders"),
+        F.sum(F.col("Size") - 1).alias("Companions"),
+    )
+    products = row_numbers(products, [F.asc("ProductID")], "Product")
+    number = F.col("Product") * (_MANY + 1) + F.least("BulkOrders", F.lit(_MANY))
+    fits_int = (products.count() + 1) * (_MANY + 1) <= 2**31
+    return products.withColumn("Product", number.cast("int" if fits_int else "bigint"))
+
+
+def _most_bulk_baskets_shared() -> Column:
+    """How many bulk baskets products ``A`` and ``B`` can share; ``_MANY`` sets no bound."""
+    return F.least(F.col("A") % (_MANY + 1), F.col("B") % (_MANY + 1))

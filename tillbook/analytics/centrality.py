@@ -1,54 +1,77 @@
-"""PageRank in the network of products that are ordered together, without building its edges.
+"""PageRank in the network of products that are ordered together.
 
 Two products are linked once for each basket they share, and a product gives an equal part of its
-score along each link. So if every product puts one such gift into the pot of each of its baskets,
-what it receives is the sum of its pots, less its own gifts. An iteration is then two passes over
-the basket items, however large a basket is.
+score along each link. The links of small baskets are listed once and stay where they are, so that
+an iteration moves only a few numbers per product.
+
+A larger basket has too many links for that. If each of its products puts one gift into its pot,
+what a product receives is the sum of its pots, less its own gifts. That takes two passes over the
+items of those baskets, however large they are.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.analytics.baskets import Baskets
-from tillbook.operators.joins import join_lookups, repeated_join
+from tillbook.operators.joins import repeated_join, repeated_link_join
 from tillbook.storage.workspace import materialize
 
 DAMPING = 0.85
 
+_POT_ABOVE = 32
+
 
 def copurchase_rank(baskets: Baskets, iterations: int = 20) -> DataFrame:
     """``Neighbours`` and ``Score`` of each linked product. Scores start equal and add up to 1."""
     linked = baskets.products.where(F.col("Companions") > 0)
-    nodes = materialize(linked.withColumn("Node", F.monotonically_increasing_id()), "rank-nodes")
-    even_share = 1 / max(nodes.count(), 1)
-    members = _memberships(baskets, nodes)
-
-    pot = F.sum(F.col("Score") / F.col("Companions")).alias("Pot")
-    received = F.sum(F.col("Pot") * F.col("Times"))
-    score = ((1 - DAMPING) * even_share + DAMPING * received).alias("Score")
-    scores = nodes.select("Node", F.lit(even_share).alias("Score"))
-    with repeated_join(members, "Node") as by_node, repeated_join(members, "Basket") as by_basket:
+    nodes, count = linked.select("Product", "Companions"), linked.count()
+    even_share = 1 / max(count, 1)
+    members = _memberships(baskets)
+
+    score = ((1 - DAMPING) * even_share + DAMPING * F.sum("Gift")).alias("Score")
+    companions = F.max("Companions").alias("Companions")
+    scores = nodes.withColumn("Score", F.lit(even_share))
+    with (
+        repeated_link_join(_links(baskets), "Product", "Taker", count) as along_links,
+        repeated_join(members, "Product") as by_product,
+        repeated_join(members, "Basket") as by_basket,
+    ):
         for _ in range(iterations):
-            pots = by_node(scores).groupBy("Basket").agg(pot)
-            scores = materialize(by_basket(pots).groupBy("Node").agg(score), "rank-scores")
+            gifts = scores.select("Product", (F.col("Score") / F.col("Companions")).alias("Gift"))
+            direct = along_links(gifts).select(F.col("Taker").alias("Product"), "Gift")
+            pots = by_product(gifts).groupBy("Basket").agg(F.sum("Gift").alias("Pot"))
+            pooled = by_basket(pots).select("Product", F.col("Pot") * F.col("Times"))
+            received = direct.union(pooled).unionByName(nodes, allowMissingColumns=True)
+            scores = materialize(received.groupBy("Product").agg(score, companions), "rank-scores")
     return (
-        nodes.join(scores, "Node")
-        .join(baskets.neighbour_counts(), "ProductID")
+        linked.join(scores.hint("merge"), "Product")
+        .join(baskets.neighbour_counts().hint("merge"), "ProductID")
         .select("ProductID", "Neighbours", "Score")
     )
 
 
-def _memberships(baskets: Baskets, nodes: DataFrame) -> DataFrame:
-    """Which node is in which basket, both by number, and how many ``Times`` it receives that pot.
+def _links(baskets: Baskets) -> DataFrame:
+    """A ``Product`` and the ``Taker`` of its gift, once for each small basket that they share."""
+    small = baskets.items.where(F.col("Size") <= _POT_ABOVE)
+    return (
+        small.repartition("Basket")
+        .groupBy("Basket")
+        .agg(F.collect_list("Product").alias("Products"))
+        .select("Products", F.explode("Products").alias("Product"))
+        .select("Product", F.explode("Products").alias("Taker"))
+        .where(F.col("Product") != F.col("Taker"))
+    )
+
+
+def _memberships(baskets: Baskets) -> DataFrame:
+    """Which product is in which of the larger baskets, and how many ``Times`` it receives that pot.
 
-    It receives each real pot once. Each node also has a private basket, whose pot is just its own
-    gift, and receives that minus once for each real one. This takes its own gifts back out without
+    It receives each real pot once. It also has a private basket, whose pot is just its own gift,
+    and receives that minus once for each real one. This takes its own gifts back out without
     joining the scores a second time.
     """
-    shared = baskets.sizes.where(F.col("Size") > 1)
-    numbers = shared.select("OrderID", F.monotonically_increasing_id().alias("Basket"))
-    lookups = {"OrderID": materialize(numbers, "rank-baskets"), "ProductID": nodes}
-    real = join_lookups(baskets.items, lookups).withColumn("Times", F.lit(1))
-    private = nodes.withColumns({"Basket": -1 - F.col("Node"), "Times": -F.col("SharedOrders")})
-    columns = "Basket", "Node", "Companions", "Times"
+    real = baskets.items.where(F.col("Size") > _POT_ABOVE).withColumn("Times", F.lit(1))
+    private = real.groupBy("Product").agg((-F.count("*")).alias("Times"))
+    private = private.withColumn("Basket", -1 - F.col("Product"))
+    columns = "Basket", "Product", "Times"
     return materialize(real.select(*columns).union(private.select(*columns)), "rank-members")

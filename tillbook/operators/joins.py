@@ -25,6 +25,8 @@ MAX_HOT_KEYS = 1000
 
 FILE_POSITION = "_file_position"
 
+_KEYS_PER_BLOCK = 2_000_000
+
 _KEEPS_FACTS_ONLY = ("inner", "left", "left_semi", "left_anti")
 
 
@@ -106,6 +108,33 @@ def repeated_join(facts: DataFrame, key: str) -> Iterator[Callable[[DataFrame],
         placed.unpersist()
 
 
+@contextmanager
+def repeated_link_join(
+    links: DataFrame, key: str, target: str, key_count: int
+) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Like ``repeated_join``, for links whose joined rows are then aggregated by their ``target``.
+
+    The links are cached in a square grid, in rows by key and columns by target, with about one cell
+    per core. A key is sent to the cells of one row, and a target's partial results come from those
+    of one column. So a pass shuffles twice the side of the grid per key, however many the links.
+    """
+    cores = links.sparkSession.sparkContext.defaultParallelism
+    side = math.ceil(max(math.sqrt(cores), key_count / _KEYS_PER_BLOCK))
+    first_in_row = F.pmod(F.hash(key), side) * side
+    placed = links.withColumn("_cell", first_in_row + F.pmod(F.hash(target), side))
+    placed = placed.repartitionById(side * side, "_cell").persist()
+
+    def join(lookup: DataFrame) -> DataFrame:
+        row = F.explode(F.sequence(first_in_row, first_in_row + (side - 1)))
+        copies = lookup.withColumn("_cell", row).repartitionById(side * side, "_cell")
+        return placed.join(copies.hint("shuffle_hash"), ["_cell", key]).drop("_cell")
+
+    try:
+        yield join
+    finally:
+        placed.unpersist()
+
+
 def hot_keys(rows: DataFrame, *keys: str) -> defaultdict[str, dict]:
     """Per key column, the values (null too) that alone would fill half a shuffle partition or more.
 

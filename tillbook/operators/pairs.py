@@ -11,6 +11,7 @@ from tillbook.session import shuffle_partitions
 BLOCK_SIZE = 256
 
 _CELLS_PER_PARTITION = 4
+_PAIRS_PER_TASK = 1_000_000
 
 
 def pairs_within(members: DataFrame, group: str, item: str, group_size: Column) -> DataFrame:
@@ -22,19 +23,7 @@ def pairs_within(members: DataFrame, group: str, item: str, group_size: Column)
     output is still quadratic in the group: callers keep out the groups they need not expand.
     """
     blocks = F.greatest(F.ceil(group_size / BLOCK_SIZE), F.lit(1))
-    placed = members.select(
-        group,
-        item,
-        F.pmod(F.xxhash64(item), blocks).alias("_own"),
-        F.explode(F.sequence(F.lit(0), blocks - 1)).alias("_other"),
-    )
-    own, other = F.col("_own"), F.col("_other")
-    meetings = placed.groupBy(
-        group, F.least(own, other).alias("_low"), F.greatest(own, other).alias("_high")
-    ).agg(
-        F.collect_list(F.when(own <= other, F.col(item))).alias("_lows"),
-        F.collect_list(F.when(own > other, F.col(item))).alias("_highs"),
-    )
+    meetings = _block_meetings(members, group, item, blocks)
     one_block = F.col("_low") == F.col("_high")
     partners = F.when(one_block, F.col("_lows")).otherwise(F.col("_highs"))
     return (
@@ -45,6 +34,37 @@ def pairs_within(members: DataFrame, group: str, item: str, group_size: Column)
     )
 
 
+def count_pairs(members: DataFrame, group: str, item: str, group_size: Column) -> DataFrame:
+    """``A``, ``B`` and the number of ``Groups`` that hold both, with ``A`` before ``B``.
+
+    Items are hashed into blocks, and each two blocks form a cell. A group sends one row, with its
+    items of those blocks, to each cell in which it has a pair. Pairs are formed and counted there,
+    in as many tasks as their number calls for. ``group_size`` is as in ``pairs_within``.
+    """
+    size = F.coalesce(group_size, F.lit(1))
+    (expected,) = members.agg(F.sum((size - 1) / 2)).first()
+    needed = math.ceil((expected or 0) / _PAIRS_PER_TASK)
+    partitions = max(needed, shuffle_partitions(members.sparkSession))
+    blocks = F.lit(math.isqrt(2 * _CELLS_PER_PARTITION * partitions))
+    small = _small_block_meetings(members.where(size <= BLOCK_SIZE), group, item, blocks)
+    large = _block_meetings(members.where(size > BLOCK_SIZE), group, item, blocks).drop(group)
+    one_block = F.col("_cell") % (blocks + 1) == 0
+    partners = F.when(one_block, F.col("_as")).otherwise(F.col("_bs"))
+    return (
+        small.unionByName(large)
+        .select(F.col("_low") * blocks + F.col("_high"), "_lows", "_highs")
+        .toDF("_cell", "_as", "_bs")
+        .repartition(partitions, "_cell")
+        .withColumn("_x", F.explode("_as"))
+        .withColumn("_y", F.explode(partners))
+        .where(~one_block | (F.col("_x") < F.col("_y")))
+        .select("_cell", F.least("_x", "_y").alias("A"), F.greatest("_x", "_y").alias("B"))
+        .groupBy("_cell", "A", "B")
+        .agg(F.count("*").alias("Groups"))
+        .drop("_cell")
+    )
+
+
 def count_meetings(members: DataFrame, group: str, item: str, hosts: Column) -> DataFrame:
     """``A``, ``B`` and the number of ``Groups`` in which ``A`` is a host and ``B`` another member.
 
@@ -83,3 +103,47 @@ def count_meetings(members: DataFrame, group: str, item: str, hosts: Column) ->
         .agg(F.count("*").alias("Groups"))
         .drop("_cell")
     )
+
+
+def _block_meetings(members: DataFrame, group: str, item: str, blocks: Column) -> DataFrame:
+    """Per group and two blocks, ``_low`` and ``_high``, its items ``_lows`` and ``_highs`` there.
+
+    Where a block meets itself, all its items are ``_lows``.
+    """
+    placed = members.select(
+        group,
+        item,
+        F.pmod(F.xxhash64(item), blocks).alias("_own"),
+        F.explode(F.sequence(F.lit(0), blocks - 1)).alias("_other"),
+    )
+    own, other = F.col("_own"), F.col("_other")
+    return placed.groupBy(
+        group, F.least(own, other).alias("_low"), F.greatest(own, other).alias("_high")
+    ).agg(
+        F.collect_list(F.when(own <= other, F.col(item))).alias("_lows"),
+        F.collect_list(F.when(own > other, F.col(item))).alias("_highs"),
+    )
+
+
+def _small_block_meetings(members: DataFrame, group: str, item: str, blocks: Column) -> DataFrame:
+    """The ``_block_meetings`` that hold a pair, for groups small enough to be cut up in one row."""
+
+    def block_of(member: Column) -> Column:
+        return F.pmod(F.xxhash64(member), blocks)
+
+    def part(block: Column) -> Column:
+        return F.struct(block, F.filter("_items", lambda member: block_of(member) == block))
+
+    parts = F.transform(F.array_distinct(F.transform("_items", block_of)), part)
+    low, high = F.col("_low"), F.col("_high")
+    return (
+        members.repartition(group)
+        .groupBy(group)
+        .agg(F.collect_list(item).alias("_items"))
+        .select(parts.alias("_parts"))
+        # A plain inline would add a filter for empty arrays, which computes the parts again.
+        .select("_parts", F.inline_outer("_parts").alias("_low", "_lows"))
+        .select("_low", "_lows", F.inline_outer("_parts").alias("_high", "_highs"))
+        .where((low < high) | ((low == high) & (F.size("_lows") > 1)))
+        .withColumn("_highs", F.when(low < high, F.col("_highs")))
+    )
