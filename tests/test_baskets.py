@@ -2,6 +2,8 @@
 
 import random
 import re
+from collections import Counter
+from itertools import combinations
 
 import pytest
 from pyspark.sql import DataFrame
@@ -89,3 +91,20 @@ def test_an_iteration_shuffles_by_products_rather_than_baskets(spark, monkeypatc
     monkeypatch.setattr(centrality, "materialize", watch)
     centrality.copurchase_rank(random_baskets(spark, count=20_000, size=3, catalogue=50), 2)
     assert max(shuffled) <= 1000
+
+
+def test_rare_pairs_are_dropped_without_being_shuffled(spark, no_broadcast):
+    baskets = random_baskets(spark, count=400, size=100, catalogue=4000)
+    assert largest_shuffle(baskets.frequent_pairs()) <= 400 * 100
+
+
+@pytest.mark.parametrize("min_together", [3, 6])
+def test_pairs_that_need_their_bulk_baskets_to_be_frequent_are_kept(spark, min_together):
+    rng = random.Random(6)
+    orders = [rng.sample(range(500), size) for size in [300] * 6 + [40] * 100]
+    together = Counter(pair for order in orders for pair in combinations(sorted(order), 2))
+    expected = [(*pair, count) for pair, count in together.items() if count >= min_together]
+    lines = [(number, item) for number, order in enumerate(orders) for item in order]
+    baskets = Baskets.of(spark.createDataFrame(lines, "OrderID int, ProductID int"))
+    pairs = baskets.frequent_pairs(min_together).select("ProductA", "ProductB", "Together")
+    assert in_order(pairs) == sorted(expected)

@@ -70,6 +70,9 @@ class Baskets:
         staying = join_lookups(self.bulk, {"Product": frequent}).where(stays)
         staying = materialize(staying.select(*self.items.columns), "basket-members")
         met = count_pairs(self._ordinary().union(staying), "Basket", "Product", F.col("Size"))
+        # Nearly all pairs end in the task that counted them, as no lookup could make them frequent.
+        missed = _most_bulk_baskets_shared()
+        met = met.where((F.col("Groups") + missed >= min_together) | (missed == _MANY))
         # Spark underrates the number of pairs, and without the hint might broadcast them.
         details = frequent.select("Product", F.struct("ProductID", "Orders"), "Largest")
         pairs = met.join(details.toDF("A", "AboutA", "OfA").hint("merge"), "A")
