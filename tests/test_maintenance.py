@@ -20,6 +20,19 @@ def test_lines_without_a_row_id_are_set_aside(spark, odd_dir, tmp_path):
     assert in_order(set_aside) == in_order(lines.where(F.isnull("row_id"))) != []
 
 
+@pytest.mark.parametrize("repeats", [1, 400_000])
+def test_latest_lines_are_picked_in_portions_however_few_the_partitions(spark, tmp_path, repeats):
+    session, count = spark.newSession(), 1_200_000
+    session.conf.set("spark.sql.shuffle.partitions", "1")
+    row_id = F.when(F.col("id") < repeats, 0).otherwise(F.col("id"))
+    lines = session.range(count).select(row_id, "id").toDF("row_id", "received_at")
+    latest, _ = keep_latest_deliveries(lines, str(tmp_path))
+    assert in_order(latest.where("row_id = 0 OR deliveries > 1")) == [(0, repeats - 1, repeats)]
+    by_task = [rows for _, rows in latest.groupBy(F.input_file_name()).count().collect()]
+    assert sum(by_task) == count - repeats + 1
+    assert max(by_task) <= 500_000
+
+
 @pytest.mark.parametrize(
     "job",
     [

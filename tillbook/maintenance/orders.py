@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.operators.joins import join_lookups
-from tillbook.operators.picks import greatest_row
+from tillbook.operators.picks import greatest_row, greatest_row_in_portions
 from tillbook.schemas import ORDER_COLUMNS
 from tillbook.session import fits_broadcast
 from tillbook.storage.table import Table
@@ -25,7 +25,7 @@ def keep_latest_deliveries(order_lines: DataFrame, folder: str) -> tuple[DataFra
     latest, set_aside = Table(spark, f"{folder}/latest"), Table(spark, f"{folder}/without_row_id")
     numbered = order_lines.where(F.isnotnull("row_id"))
     deliveries = F.count("*").alias("deliveries")
-    latest.replace(greatest_row(numbered, ["row_id"], ["received_at"], deliveries))
+    latest.replace(greatest_row_in_portions(numbered, "row_id", ["received_at"], deliveries))
     set_aside.replace(order_lines.where(F.isnull("row_id")))
     return latest.read(), set_aside.read()
 

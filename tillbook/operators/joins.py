@@ -135,12 +135,12 @@ def repeated_link_join(
         placed.unpersist()
 
 
-def hot_keys(rows: DataFrame, *keys: str) -> defaultdict[str, dict]:
+def hot_keys(rows: DataFrame, *keys: str, partitions: int | None = None) -> defaultdict[str, dict]:
     """Per key column, the values (null too) that alone would fill half a shuffle partition or more.
 
     Each comes with the number of parts to split it into, a power of four that leaves each part well
     below a partition. All this is judged from one sample and only steers how work is spread, never
-    what a join returns.
+    what a join returns. ``partitions`` is the session's number unless given.
     """
     hot = defaultdict(dict)
     if not keys:
@@ -156,7 +156,7 @@ def hot_keys(rows: DataFrame, *keys: str) -> defaultdict[str, dict]:
         .take(1 + MAX_HOT_KEYS * len(keys))
     )
     sampled = counts[0]["_rows"] if counts else 0
-    hot_from = sampled / (2 * shuffle_partitions(rows.sparkSession))
+    hot_from = sampled / (2 * (partitions or shuffle_partitions(rows.sparkSession)))
     for row in counts[1:]:
         key, count = row["_column"], row["_rows"]
         if count >= max(hot_from, MIN_SAMPLED_ROWS):

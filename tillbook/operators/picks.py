@@ -4,11 +4,17 @@ These are aggregates rather than ranking windows: every task reduces its own row
 with a billion rows sends one row per task through the shuffle.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillbook.operators.joins import Salt, hot_keys
+from tillbook.session import partitions_for
+
+_ROWS_PER_TASK = 500_000
+
 
 def greatest_row(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], *measures: Column
@@ -24,6 +30,28 @@ def greatest_row(
     return picked.select(*columns, *picked.columns[len(keys) + 1 :])
 
 
+def greatest_row_in_portions(
+    rows: DataFrame, key: str, order: Sequence[str], *measures: Column
+) -> DataFrame:
+    """Like ``greatest_row``, for a large table in which most keys come only once.
+
+    To reduce its rows a task must sort them all, which gains nothing before the shuffle here. So
+    the rows are counted right away, and dealt into portions of a fixed size before any is sorted.
+    A hot key is spread over several portions, and only its picks are shuffled once more.
+    """
+    portions = max(math.ceil(rows.count() / _ROWS_PER_TASK), partitions_for(rows))
+    salt = Salt(key, hot_keys(rows, key, partitions=portions)[key])
+    if not salt.hot:
+        return greatest_row(rows.repartition(portions, key), [key], order, *measures)
+    named = [value for value in salt.hot if value is not None]
+    is_hot = F.when(F.isnull(key), None in salt.hot).otherwise(F.col(key).isin(named))
+    usual = rows.where(~is_hot).repartition(portions, key)
+    hot = salt.spread(rows.where(is_hot), *order).repartition(portions, key, salt.name)
+    return greatest_row(usual, [key], order, *measures).union(
+        greatest_row(hot.drop(salt.name), [key], order, *measures)
+    )
+
+
 def first_row(rows: DataFrame, key: str) -> DataFrame:
     """Per non-null key, the row that sorts first by its other columns, nulls last."""
     others = [name for name in rows.columns if name != key]
