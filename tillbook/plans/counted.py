profit_cube_country_segment: join the narrower list first

Symptom: The cube shuffled 430 MB for 0.08 GB of input.
Evidence: Lines took country and segment through the product join (104 MB), which also scattered each order's lines, so 3.7 million partial groups (140 MB) were shuffled after it.
Fix: counted_details joins first the list that adds fewer columns. The cube now meets its customers last, where the lines of an order and of a customer collapse inside the task. Nothing more is broadcast.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 595 -> 468 s, shuffle 2.50 -> 1.55 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.50 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 709 -> 608 MB; at 6 GB of input CPU 3971 -> 2448 s, shuffle 30.14 -> 16.52 GB, spill 0.85 -> 0.00 GB, read 3.52 -> 3.52 GB, longest task 87 -> 15 s, peak JVM execution memory of a task 1174 -> 573 MB; with hot keys, at 1 GB of input CPU 1215 -> 604 s, shuffle 2.87 -> 1.65 GB, spill 0.43 -> 0.00 GB, read 0.49 -> 0.49 GB, longest task 47 -> 15 s, peak JVM execution memory of a task 973 -> 642 MB.

@@ -27,8 +27,10 @@ def counted_details(
         "CustomerID": _different_rows(customers, "Customer", *details),
         "ProductID": _different_rows(products, "Product", *details),
     }
-    copies = F.col("CustomerRows") * F.col("ProductRows")
-    return join_lists(lines, lists).withColumn("Copies", copies)
+    # What the first list adds is shuffled with every line for the second join.
+    narrower_first = sorted(lists, key=lambda key: len(lists[key].columns))
+    enriched = join_lists(lines, {key: lists[key] for key in narrower_first})
+    return enriched.withColumn("Copies", F.col("CustomerRows") * F.col("ProductRows"))
 
 
 def account_totals(
