@@ -1,13 +1,16 @@
 """What the profit jobs send between tasks once the customer and product lists are large."""
 
+import random
 from collections.abc import Iterator
 from typing import NamedTuple
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tests.comparison import assert_matches_sql
+from tests.comparison import assert_matches_sql, in_order
 from tests.shops import customer, line, product, write_shop
+from tillbook.analytics.breakdowns import market_cube
 from tillbook.analytics.queries import profit_cube_country_segment
 
 pytestmark = pytest.mark.usefixtures("no_broadcast", "no_coalescing")
@@ -101,3 +104,25 @@ def test_the_cube_shuffles_lines_without_their_customer_details(spark, regular_d
     carried = carried_by_lines(profit_cube_country_segment(spark, regular_dir))
     assert "Profit" in carried
     assert not carried & {"Country", "Segment"}
+
+
+def test_the_cube_shuffles_an_id_once_per_cell_and_not_per_subset(spark, regular_dir):
+    sent = shuffles(profit_cube_country_segment(spark, regular_dir))
+    orders = customer_cells = CUSTOMERS * len(YEARS)
+    assert max(rows for columns, rows in sent if "Segment" in columns) <= orders + customer_cells
+
+
+@pytest.mark.parametrize("axes", ["a", "abc", "abcd"])
+def test_ids_that_span_many_cells_are_counted_as_by_a_plain_cube(spark, axes):
+    rng = random.Random(5)
+    ids = [None, *map(str, range(30))]
+    rows = [
+        (rng.choice(ids), rng.choice(ids[1:]), *rng.choices([None, 0, 1], k=4), 1.0, 1)
+        for _ in range(400)
+    ]
+    columns = "OrderID string, CustomerID string, a int, b int, c int, d int"
+    lines = spark.createDataFrame(rows, f"{columns}, Profit double, Copies bigint")
+    plain = lines.cube(*axes).agg(
+        F.count_distinct("OrderID"), F.count_distinct("CustomerID"), F.count("*")
+    )
+    assert in_order(market_cube(lines, list(axes)).drop("GroupedBy")) == in_order(plain)

profit_cube_country_segment: count distinct ids where their cells meet

Symptom: The cube still shuffled 322 MB for 0.08 GB of input.
Evidence: Customers who order in several years span several cells. Such ids were shuffled again (7 MB) and then once per subset of the axes, 1.8 million rows and 43 MB.
Fix: The task that holds an id's cells marks the first of them in each group. The marks add up like profit, so the two last shuffles of ids are gone and the counts stay exact.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 595 -> 468 s, shuffle 2.50 -> 1.55 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.50 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 709 -> 608 MB; at 6 GB of input CPU 3971 -> 2448 s, shuffle 30.14 -> 16.52 GB, spill 0.85 -> 0.00 GB, read 3.52 -> 3.52 GB, longest task 87 -> 15 s, peak JVM execution memory of a task 1174 -> 573 MB; with hot keys, at 1 GB of input CPU 1215 -> 604 s, shuffle 2.87 -> 1.65 GB, spill 0.43 -> 0.00 GB, read 0.49 -> 0.49 GB, longest task 47 -> 15 s, peak JVM execution memory of a task 973 -> 642 MB.

@@ -1,6 +1,7 @@
 """Profit cut by hierarchy, market, year and discount, and lead times by ship mode."""
 
 from collections.abc import Sequence
+from itertools import permutations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from tillbook.functions.money import cents, line_totals, ratio, sums, total
 from tillbook.functions.parsing import day_first_date
 from tillbook.plans.stages import with_year
+from tillbook.session import partitions_for
 
 # Each band and the greatest discount in it. Anything deeper is 'high'.
 DISCOUNT_BANDS = {"none": 0.0, "low": 0.2, "medium": 0.4}
@@ -30,9 +32,8 @@ def subtotals(enriched: DataFrame, levels: Sequence[str]) -> DataFrame:
 def market_cube(enriched: DataFrame, axes: Sequence[str]) -> DataFrame:
     """Exact distinct ``Orders`` and ``Customers``, and ``Profit``, for every subset of the axes.
 
-    A plain cube would shuffle each id once per subset. But an id that lies in a single cell, as
-    nearly every order does, counts as 1 in all of that cell's roll-ups, and such counts add up
-    inside the tasks. Only ids that span several cells are carried along and counted distinctly.
+    A plain cube would shuffle each id once per subset. Here the cells of an id meet in one task,
+    and in each group the id is counted for the first of them only. Such counts add up like profit.
     """
     ids = F.stack(
         F.lit(2),
@@ -44,16 +45,18 @@ def market_cube(enriched: DataFrame, axes: Sequence[str]) -> DataFrame:
         .where(F.isnotnull("Id"))
         .groupBy(*axes, "IsOrder", "Id")
         .agg(total("Profit", times="Copies").alias("Profit"))
-        .withColumn("Cells", F.count("*").over(Window.partitionBy("IsOrder", "Id")))
     )
-    alone = F.col("Cells") == 1
-    cells = placed.groupBy(*axes, "IsOrder", F.when(~alone, F.col("Id")).alias("SpanningId")).agg(
-        F.count_if(alone).alias("Alone"), *sums("Profit")
+    marked, marks = _mark_first_cells(placed, ["Id", "IsOrder"], axes)
+    cells = marked.groupBy(*axes, "IsOrder").agg(
+        *(F.count_if(mark).alias(mark) for mark in marks.values()), *sums("Profit")
     )
 
     def distinct_ids(kind: Column) -> Column:
-        in_one_cell = F.sum(F.when(kind, F.col("Alone")).otherwise(0))
-        return in_one_cell + F.count_distinct(F.when(kind, F.col("SpanningId")))
+        counts = (
+            F.when(F.grouping_id() == subset, F.sum(F.when(kind, F.col(mark)).otherwise(0)))
+            for subset, mark in marks.items()
+        )
+        return F.coalesce(*counts)
 
     grouped_by = F.concat_ws(",", *(F.when(F.grouping(axis) == 0, axis) for axis in axes))
     return (
@@ -137,3 +140,28 @@ def lead_times(order_lines: DataFrame) -> DataFrame:
             F.max(days).alias("MaxDays"),
         )
     )
+
+
+def _mark_first_cells(
+    placed: DataFrame, ids: Sequence[str], axes: Sequence[str]
+) -> tuple[DataFrame, dict[int, str]]:
+    """For each subset of the axes, add whether a row is the first of its id in its group.
+
+    ``placed`` has one row per id and cell, so even a hot id has no more rows than there are cells.
+    Also returns the names of the new columns, by the ``grouping_id`` of their subsets.
+    """
+    marks = {0: "_first_0"}
+    marked = placed.repartition(partitions_for(placed), *ids)
+    # One sort serves every subset that its order begins with. Three axes need only their rotations.
+    rotations = [(*axes[start:], *axes[:start]) for start in range(len(axes))]
+    for order in (*rotations, *permutations(axes)):
+        cells_of_id = Window.partitionBy(*ids).orderBy(*order)
+        is_first, new = F.row_number().over(cells_of_id) == 1, {}
+        for place, axis in enumerate(order):
+            subset = sum(1 << bit for bit, name in enumerate(axes[::-1]) if name in order[place:])
+            if subset not in marks:
+                marks[subset] = f"_first_{subset}"
+                new[marks[subset]] = is_first
+            is_first |= ~F.lag(axis).over(cells_of_id).eqNullSafe(F.col(axis))
+        marked = marked.withColumns(new)
+    return marked.withColumn(marks[0], F.lit(True)), marks
