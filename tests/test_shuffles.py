@@ -8,10 +8,12 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.comparison import assert_matches_sql, in_order
+from tests.comparison import assert_matches_sql, in_order, largest_share
 from tests.shops import customer, line, product, write_shop
 from tillbook.analytics.breakdowns import market_cube
 from tillbook.analytics.queries import profit_cube_country_segment
+from tillbook.operators.joins import FILE_POSITION
+from tillbook.plans.queries import enriched_orders, profit_aggregate, report_top20
 
 pytestmark = pytest.mark.usefixtures("no_broadcast", "no_coalescing")
 
@@ -95,7 +97,7 @@ def tangled_dir(tmp_path_factory) -> str:
     )
 
 
-@pytest.mark.parametrize("job", [profit_cube_country_segment])
+@pytest.mark.parametrize("job", [profit_cube_country_segment, enriched_orders, report_top20])
 def test_null_and_repeated_ids_come_through_the_shuffles(spark, tangled_dir, job):
     assert_matches_sql(job, spark, tangled_dir)
 
@@ -126,3 +128,21 @@ def test_ids_that_span_many_cells_are_counted_as_by_a_plain_cube(spark, axes):
         F.count_distinct("OrderID"), F.count_distinct("CustomerID"), F.count("*")
     )
     assert in_order(market_cube(lines, list(axes)).drop("GroupedBy")) == in_order(plain)
+
+
+def test_lines_are_added_up_in_the_task_that_names_their_customer(spark, regular_dir):
+    groups = profit_aggregate(spark, regular_dir).count()
+    sent = shuffles(report_top20(spark, regular_dir))
+    assert max(rows for columns, rows in sent if "CustomerName" in columns) == groups < LINES
+
+
+def test_identical_lines_are_spread_without_shuffling_their_file_position(spark, tmp_path):
+    shop = write_shop(
+        tmp_path,
+        order_lines=[line()] * LINES,
+        customer_rows=[customer("C1", "Ann")],
+        product_rows=[product("P1", "Home", "Lamps")],
+    )
+    carried = carried_by_lines(enriched_orders(spark, shop))
+    assert "Profit" in carried and FILE_POSITION not in carried
+    assert largest_share(enriched_orders(spark, shop)) < 1 / 3

@@ -81,11 +81,16 @@ def join_lists(facts: DataFrame, lists: Mapping[str, DataFrame]) -> DataFrame:
     """
     shuffled = _shuffled(facts, lists)
     hot = hot_keys(facts, *shuffled)
+    fact_salts = {key: Salt(key, hot[key], f"_fact_salt_{key}") for key in lists}
+    if FILE_POSITION in facts.columns:
+        # A salt is mostly 0 and compresses to next to nothing, unlike the position it comes from.
+        for salt in fact_salts.values():
+            facts = salt.spread(facts, *lists)
     for key, listed in lists.items():
-        ours = Salt(key, hot[key], "_fact_salt")
+        ours = fact_salts[key]
         theirs = Salt(key, hot_keys(listed, key)[key] if key in shuffled else {}, "_list_salt")
         salts = [*ours.columns, *theirs.columns]
-        left = theirs.copy(ours.spread(facts, *lists))
+        left = theirs.copy(facts if ours.name in facts.columns else ours.spread(facts, *lists))
         right = ours.copy(theirs.spread(listed, *listed.columns))
         facts = left.join(right, [key, *salts]).drop(*salts)
     return facts

@@ -17,6 +17,7 @@ from tillbook.schemas import (
     REQUIRED_PRODUCT_HEADERS,
     with_reporting_names,
 )
+from tillbook.session import fits_broadcast
 
 STAGES = (
     "raw_orders",
@@ -64,7 +65,10 @@ def with_details(lines: DataFrame, customers: DataFrame, products: DataFrame) ->
     Lines without a match vanish and repeated ids multiply them. ``tillbook.quality`` measures both.
     What needs only totals of these lines is better off with ``tillbook.plans.counted``.
     """
-    return join_lists(lines, {"CustomerID": customers, "ProductID": products})
+    if fits_broadcast(products):
+        return join_lists(lines, {"CustomerID": customers, "ProductID": products})
+    # The last shuffle gathers each customer's lines, so that tasks can add them up by name.
+    return join_lists(lines, {"ProductID": products, "CustomerID": customers})
 
 
 def enrich_orders(
