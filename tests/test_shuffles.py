@@ -13,7 +13,8 @@ from tests.shops import customer, line, product, write_shop
 from tillbook.analytics.breakdowns import market_cube
 from tillbook.analytics.queries import profit_cube_country_segment
 from tillbook.operators.joins import FILE_POSITION
-from tillbook.plans.queries import enriched_orders, profit_aggregate, report_top20
+from tillbook.plans.queries import enriched_orders, profit_aggregate, report_top20, stage_row_counts
+from tillbook.plans.reports import REPORTS, report_totals, stacked_reports
 
 pytestmark = pytest.mark.usefixtures("no_broadcast", "no_coalescing")
 
@@ -97,7 +98,9 @@ def tangled_dir(tmp_path_factory) -> str:
     )
 
 
-@pytest.mark.parametrize("job", [profit_cube_country_segment, enriched_orders, report_top20])
+@pytest.mark.parametrize(
+    "job", [profit_cube_country_segment, enriched_orders, report_top20, stage_row_counts]
+)
 def test_null_and_repeated_ids_come_through_the_shuffles(spark, tangled_dir, job):
     assert_matches_sql(job, spark, tangled_dir)
 
@@ -146,3 +149,24 @@ def test_identical_lines_are_spread_without_shuffling_their_file_position(spark,
     carried = carried_by_lines(enriched_orders(spark, shop))
     assert "Profit" in carried and FILE_POSITION not in carried
     assert largest_share(enriched_orders(spark, shop)) < 1 / 3
+
+
+def test_the_reports_shuffle_each_row_of_the_aggregate_only_once(spark):
+    names, labels = 500, 8
+    aggregate = spark.range(0, names * labels, numPartitions=labels).selectExpr(
+        "2023 AS Year",
+        "'Home' AS Category",
+        f"string(id DIV {names}) AS SubCategory",
+        f"string(id % {names}) AS CustomerName",
+        "id AS TotalProfit",
+    )
+    sent = sum(shuffle.rows for shuffle in shuffles(stacked_reports(aggregate)))
+    assert sent < 1.25 * names * labels
+
+
+@pytest.mark.parametrize("report", REPORTS)
+def test_stacked_reports_keep_null_groups_apart(spark, tangled_dir, report):
+    aggregate = spark.createDataFrame(profit_aggregate(spark, tangled_dir).toArrow())
+    stacked = stacked_reports(aggregate).where(F.col("Report") == report)
+    expected = in_order(report_totals(aggregate, report))
+    assert in_order(stacked.select(*REPORTS[report], "Profit")) == expected

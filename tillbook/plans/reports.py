report_top20: add the coarser reports up from the finer ones

Symptom: The top rows of the reports still shuffled 252 MB for 0.08 GB of input.
Evidence: Every row of the aggregate was grouped once by customer and once by customer and year. A name's rows lie in many tasks, so 1.52 million rows (46 MB) left an aggregate of under 1.2 million.
Fix: Only the reports by year and category and by customer and year are grouped from the aggregate. The reports by year and by customer are sums over their rows, in the same pass.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 542 -> 515 s, shuffle 1.77 -> 1.49 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.43 GB, longest task 17 -> 14 s, peak JVM execution memory of a task 675 -> 675 MB; at 6 GB of input CPU 2540 -> 2188 s, shuffle 22.88 -> 14.63 GB, spill 0.00 -> 0.00 GB, read 3.12 -> 3.12 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 605 -> 505 MB; with hot keys, at 1 GB of input CPU 443 -> 455 s, shuffle 1.66 -> 1.43 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.43 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 642 -> 642 MB.

@@ -51,14 +51,31 @@ def highest_first(totals: DataFrame) -> DataFrame:
 def stacked_reports(aggregate: DataFrame, *measures: Column) -> DataFrame:
     """All reports from one pass over the aggregate, told apart by ``Report``, in no order.
 
-    Columns by which a report does not group are null. ``Profit`` is exact.
+    Columns by which a report does not group are null. ``Profit`` is exact. Only the two finer
+    reports are shuffled out of the aggregate. 'year' and 'customer' are added up from their rows,
+    so further ``measures`` must be sums or counts.
     """
-    name = F.coalesce(
-        *(F.when(F.grouping_id() == _grouping_id(keys), report) for report, keys in REPORTS.items())
+    finer_keys = [REPORTS["year_category"], REPORTS["customer_year"]]
+    finer = aggregate.groupingSets(finer_keys, *_REPORT_COLUMNS).agg(
+        _profit(), *measures, (F.grouping("CustomerName") == 0).alias("ByCustomer")
     )
-    groups = aggregate.groupingSets(list(REPORTS.values()), *_REPORT_COLUMNS)
-    stacked = groups.agg(_profit(), *measures, name.alias("Report"))
-    return stacked.select("Report", *stacked.columns[:-1])
+    totals, by_customer = finer.columns[len(_REPORT_COLUMNS) : -1], F.col("ByCustomer")
+    parts = Window.partitionBy("CustomerName", by_customer, "TotalYear").orderBy("Year", "Category")
+    all_parts = parts.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    summed = finer.withColumn("TotalYear", F.when(~by_customer, F.col("Year"))).withColumns(
+        {"IsFirst": F.row_number().over(parts) == 1}
+        | {f"Total{name}": F.sum(name).over(all_parts) for name in totals}
+    )
+    # Each row stays in its own report, and the first part of a total also gives that total's row.
+    own_report = F.when(by_customer, "customer_year").otherwise("year_category")
+    total_report = F.when(F.col("IsFirst"), F.when(by_customer, "customer").otherwise("year"))
+    rows = F.stack(
+        F.lit(2),
+        *(own_report, "Year", "Category", "CustomerName", *totals),
+        *(total_report, "TotalYear", F.lit(None), "CustomerName"),
+        *(f"Total{name}" for name in totals),
+    )
+    return summed.select(rows.alias("Report", *_REPORT_COLUMNS, *totals)).dropna(subset="Report")
 
 
 def top_rows(aggregate: DataFrame, rows: int = PREVIEW_ROWS) -> DataFrame:
@@ -78,8 +95,3 @@ def top_rows(aggregate: DataFrame, rows: int = PREVIEW_ROWS) -> DataFrame:
 def _profit() -> Column:
     # The cast does nothing to exact totals, and lets the named table with its doubles be used too.
     return F.sum(F.col("TotalProfit").cast(MONEY)).alias("Profit")
-
-
-def _grouping_id(keys: tuple[str, ...]) -> int:
-    """Spark's number for a grouping set: a bit for each column left out, the last one lowest."""
-    return sum(1 << bit for bit, name in enumerate(reversed(_REPORT_COLUMNS)) if name not in keys)
