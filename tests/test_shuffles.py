@@ -13,7 +13,13 @@ from tests.shops import customer, line, product, write_shop
 from tillbook.analytics.breakdowns import market_cube
 from tillbook.analytics.queries import profit_cube_country_segment
 from tillbook.operators.joins import FILE_POSITION
-from tillbook.plans.queries import enriched_orders, profit_aggregate, report_top20, stage_row_counts
+from tillbook.plans.queries import (
+    enriched_orders,
+    profit_aggregate,
+    profit_by_year,
+    report_top20,
+    stage_row_counts,
+)
 from tillbook.plans.reports import REPORTS, report_totals, stacked_reports
 
 pytestmark = pytest.mark.usefixtures("no_broadcast", "no_coalescing")
@@ -99,7 +105,8 @@ def tangled_dir(tmp_path_factory) -> str:
 
 
 @pytest.mark.parametrize(
-    "job", [profit_cube_country_segment, enriched_orders, report_top20, stage_row_counts]
+    "job",
+    [profit_cube_country_segment, enriched_orders, report_top20, stage_row_counts, profit_by_year],
 )
 def test_null_and_repeated_ids_come_through_the_shuffles(spark, tangled_dir, job):
     assert_matches_sql(job, spark, tangled_dir)
@@ -170,3 +177,11 @@ def test_stacked_reports_keep_null_groups_apart(spark, tangled_dir, report):
     stacked = stacked_reports(aggregate).where(F.col("Report") == report)
     expected = in_order(report_totals(aggregate, report))
     assert in_order(stacked.select(*REPORTS[report], "Profit")) == expected
+
+
+@pytest.mark.parametrize("job", [profit_by_year, profit_cube_country_segment])
+def test_yearly_totals_shuffle_no_dates(spark, regular_dir, monkeypatch, job):
+    # A report that is not stored keeps its whole plan.
+    monkeypatch.setattr("tillbook.plans.job.materialize", lambda rows, _: rows)
+    carried = carried_by_lines(job(spark, regular_dir))
+    assert "Profit" in carried and "OrderDate" not in carried

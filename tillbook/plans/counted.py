profit_by_year: take the year from the date before the joins

Symptom: The yearly report shuffled 206 MB for 0.08 GB of input.
Evidence: Every line took its whole order date through both joins (70 and 75 MB), although the aggregate needs only the year, which compresses better.
Fix: The enriched orders get their year before the joins, so Spark drops the date wherever only the year is used. The named tables keep their columns, and the report still comes from the whole aggregate of the enriched orders.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 422 -> 398 s, shuffle 1.28 -> 1.15 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.43 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 675 -> 675 MB; at 6 GB of input CPU 1829 -> 1754 s, shuffle 18.66 -> 12.31 GB, spill 0.00 -> 0.00 GB, read 3.12 -> 3.12 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 605 -> 505 MB; with hot keys, at 1 GB of input CPU 360 -> 404 s, shuffle 1.22 -> 1.12 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.43 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 642 -> 642 MB.

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.money import line_totals
 from tillbook.operators.joins import join_lists
-from tillbook.plans.stages import AGGREGATE_KEYS, with_year
+from tillbook.plans.stages import AGGREGATE_KEYS, with_order_year, with_year
 from tillbook.session import fits_broadcast
 from tillbook.storage.workspace import materialize
 
@@ -29,7 +29,7 @@ def counted_details(
     }
     # What the first list adds is shuffled with every line for the second join.
     narrower_first = sorted(lists, key=lambda key: len(lists[key].columns))
-    enriched = join_lists(lines, {key: lists[key] for key in narrower_first})
+    enriched = join_lists(with_order_year(lines), {key: lists[key] for key in narrower_first})
     return enriched.withColumn("Copies", F.col("CustomerRows") * F.col("ProductRows"))
 
 

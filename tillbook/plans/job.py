@@ -62,8 +62,8 @@ def run_job(
     """
     reset(spark)
     loads = register_files(spark, orders, customers, products, infer_types=infer_types)
-    build_enriched(loads["orders"].positioned_records())
-    aggregate = build_aggregate(spark, store=True, counted=counted)
+    enriched = build_enriched(loads["orders"].positioned_records())
+    aggregate = build_aggregate(spark, enriched, store=True, counted=counted)
     checks = run_checks(spark)
     log_failures(*checks)
     return JobResult(file_accounts(loads), aggregate, checks)
@@ -75,35 +75,43 @@ def reset(spark: SparkSession, *, stored: bool = False) -> None:
     drop(spark, [*map(table_name, REPORTS), *stages.STAGES])
 
 
-def build_enriched(raw_orders: DataFrame) -> None:
+def build_enriched(raw_orders: DataFrame) -> DataFrame:
     """Register the three enriched stages, from the orders and the session's other raw tables.
 
     The orders are passed in because they may carry a file position, which the named table hides.
+    Returns ``enriched_orders`` with its ``ORDER_YEAR``, which is hidden likewise.
     """
     spark = raw_orders.sparkSession
     catalog.register(stages.enrich_customers(spark.table("raw_customers")), "enriched_customers")
     catalog.register(stages.enrich_products(spark.table("raw_products")), "enriched_products")
     lists = map(spark.table, ["enriched_customers", "enriched_products"])
-    catalog.register(stages.enrich_orders(raw_orders, *lists), "enriched_orders")
+    enriched = stages.enrich_orders(raw_orders, *lists, stages.ORDER_YEAR)
+    catalog.register(enriched.drop(stages.ORDER_YEAR), "enriched_orders")
+    return enriched
 
 
 def build_aggregate(
-    spark: SparkSession, *, store: bool = False, counted: bool = False
+    spark: SparkSession,
+    enriched: DataFrame | None = None,
+    *,
+    store: bool = False,
+    counted: bool = False,
 ) -> DataFrame:
     """Register ``profit_aggregate`` and the four reports over it.
 
     Returns the aggregate with exact totals and each group's ``Lines``.
 
     The stages are views, so every report would run the joins again; ``store`` computes the
-    aggregate once for several reports to share. It is built from ``enriched_orders``. Where ids
-    repeat so often that those are too many to go through, ``counted`` gives the same totals by
-    counting the repeats.
+    aggregate once for several reports to share. It is built from ``enriched_orders``, which
+    shuffles less if passed in as ``build_enriched`` returns it. Where ids repeat so often that its
+    rows are too many to go through, ``counted`` gives the same totals by counting the repeats.
     """
     if counted:
         lists = map(spark.table, ["enriched_customers", "enriched_products"])
         aggregate = aggregate_lines(with_reporting_names(spark.table("raw_orders")), *lists)
     else:
-        aggregate = stages.aggregate_profit(spark.table("enriched_orders"))
+        enriched = spark.table("enriched_orders") if enriched is None else enriched
+        aggregate = stages.aggregate_profit(enriched)
     if store:
         aggregate = materialize(aggregate, "profit-aggregate")
     catalog.register(aggregate.drop("Lines"), "profit_aggregate")

@@ -170,5 +170,5 @@ def _build(
     spark: SparkSession, data_dir: str, *, store_aggregate: bool = False, counted: bool = False
 ) -> DataFrame:
     """Register the stages and reports, and return ``profit_aggregate`` with its exact totals."""
-    job.build_enriched(register_shop(Shop(spark, data_dir)))
-    return job.build_aggregate(spark, store=store_aggregate, counted=counted)
+    enriched = job.build_enriched(register_shop(Shop(spark, data_dir)))
+    return job.build_aggregate(spark, enriched, store=store_aggregate, counted=counted)

@@ -45,6 +45,9 @@ ENRICHED_COLUMNS = (
 # The columns by which profit_aggregate is grouped.
 AGGREGATE_KEYS = ("Year", "Category", "SubCategory", "CustomerName")
 
+# The year of the order date, taken before the joins so that yearly totals need not shuffle dates.
+ORDER_YEAR = "_order_year"
+
 # The numbers of order lines that a preview tries before it turns to the whole table.
 _PREVIEW_SLICES = (1024, 65_536)
 
@@ -74,9 +77,13 @@ def with_details(lines: DataFrame, customers: DataFrame, products: DataFrame) ->
 def enrich_orders(
     orders: DataFrame, customers: DataFrame, products: DataFrame, *extra_columns: str
 ) -> DataFrame:
-    """Typed order lines with their customer and product details and their profit in cents."""
+    """Typed order lines with their customer and product details and their profit in cents.
+
+    ``extra_columns`` are further columns of the orders to pass on, or ``ORDER_YEAR``.
+    """
     lines = with_reporting_names(orders).withColumn("Profit", rounded("Profit"))
-    return with_details(lines, customers, products).select(*ENRICHED_COLUMNS, *extra_columns)
+    enriched = with_details(with_order_year(lines), customers, products)
+    return enriched.select(*ENRICHED_COLUMNS, *extra_columns)
 
 
 def preview_enriched(
@@ -100,9 +107,17 @@ def preview_enriched(
     return enrich_orders(orders, customers, products).limit(rows)
 
 
+def with_order_year(lines: DataFrame) -> DataFrame:
+    """Add ``ORDER_YEAR`` to dated lines ahead of their joins, for ``with_year`` to use later."""
+    if "OrderDate" not in lines.columns:
+        return lines
+    return lines.withColumn(ORDER_YEAR, F.year("OrderDate"))
+
+
 def with_year(lines: DataFrame) -> DataFrame:
     """Add the ``Year`` under which a line is reported: that of its order date, if it has one."""
-    return lines.withColumn("Year", F.year("OrderDate"))
+    year = F.col(ORDER_YEAR) if ORDER_YEAR in lines.columns else F.year("OrderDate")
+    return lines.withColumn("Year", year)
 
 
 def aggregate_profit(enriched: DataFrame) -> DataFrame:
