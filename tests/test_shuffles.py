@@ -5,6 +5,7 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +13,7 @@ from tests.comparison import assert_matches_sql, in_order, largest_share
 from tests.shops import customer, line, product, write_shop
 from tillbook.analytics.breakdowns import market_cube
 from tillbook.analytics.queries import profit_cube_country_segment
+from tillbook.functions.money import cents, total
 from tillbook.operators.joins import FILE_POSITION
 from tillbook.plans.queries import (
     enriched_orders,
@@ -31,6 +33,7 @@ LINES = CUSTOMERS * PRODUCTS * len(YEARS)
 class Shuffle(NamedTuple):
     columns: list[str]
     rows: int
+    size: int
 
 
 def shuffles(result: DataFrame) -> list[Shuffle]:
@@ -38,8 +41,8 @@ def shuffles(result: DataFrame) -> list[Shuffle]:
 
     def below(node) -> Iterator[Shuffle]:
         if node.nodeName() == "Exchange":
-            written = node.metrics().apply("shuffleRecordsWritten").value()
-            yield Shuffle(list(node.schema().fieldNames()), written)
+            written = map(node.metrics().apply, ["shuffleRecordsWritten", "shuffleBytesWritten"])
+            yield Shuffle(list(node.schema().fieldNames()), *(metric.value() for metric in written))
         if node.nodeName().endswith("QueryStage"):
             yield from below(node.plan())
         for place in range(node.children().size()):
@@ -121,7 +124,7 @@ def test_the_cube_shuffles_lines_without_their_customer_details(spark, regular_d
 def test_the_cube_shuffles_an_id_once_per_cell_and_not_per_subset(spark, regular_dir):
     sent = shuffles(profit_cube_country_segment(spark, regular_dir))
     orders = customer_cells = CUSTOMERS * len(YEARS)
-    assert max(rows for columns, rows in sent if "Segment" in columns) <= orders + customer_cells
+    assert max(each.rows for each in sent if "Segment" in each.columns) <= orders + customer_cells
 
 
 @pytest.mark.parametrize("axes", ["a", "abc", "abcd"])
@@ -143,7 +146,7 @@ def test_ids_that_span_many_cells_are_counted_as_by_a_plain_cube(spark, axes):
 def test_lines_are_added_up_in_the_task_that_names_their_customer(spark, regular_dir):
     groups = profit_aggregate(spark, regular_dir).count()
     sent = shuffles(report_top20(spark, regular_dir))
-    assert max(rows for columns, rows in sent if "CustomerName" in columns) == groups < LINES
+    assert max(each.rows for each in sent if "CustomerName" in each.columns) == groups < LINES
 
 
 def test_identical_lines_are_spread_without_shuffling_their_file_position(spark, tmp_path):
@@ -185,3 +188,19 @@ def test_yearly_totals_shuffle_no_dates(spark, regular_dir, monkeypatch, job):
     monkeypatch.setattr("tillbook.plans.job.materialize", lambda rows, _: rows)
     carried = carried_by_lines(job(spark, regular_dir))
     assert "Profit" in carried and "OrderDate" not in carried
+
+
+def test_the_overflow_guard_adds_little_to_the_shuffle_of_ordinary_totals(spark):
+    lines = spark.range(0, 60_000, numPartitions=2).selectExpr("id", "hash(id) / 1e6 AS Profit")
+    groups = lines.groupBy(F.expr("id DIV 3"))
+    (guarded,) = shuffles(groups.agg(total("Profit")))
+    (unguarded,) = shuffles(groups.agg(F.sum(cents("Profit"))))
+    assert guarded.size < 1.15 * unguarded.size
+
+
+@pytest.mark.parametrize(("profit", "copies"), [(1e27, 1), (1e9 - 1, 10**18)])
+def test_amounts_that_are_too_large_only_together_still_fail(spark, profit, copies):
+    rows = [(profit, copies)] * 1001 + [(0.5, 1), (None, 1)]
+    lines = spark.createDataFrame(rows, "Profit double, Copies bigint")
+    with pytest.raises(PySparkException, match="too large to add exactly"):
+        lines.agg(total("Profit", times="Copies")).collect()

profit_by_year: keep everyday amounts out of the overflow guard

Symptom: The yearly report still shuffled 199 MB for 0.08 GB of input.
Evidence: The 1.19 million partial totals of the aggregate took 55 MB. Each carried a second, floating-point sum that hardly compresses and only serves to notice totals of 1e30.
Fix: That guard now adds up only amounts of a billion or more, since 2**63 smaller ones stay under a hundredth of the limit. Every amount still counts in the total itself, and totals that are too large still fail the job.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 422 -> 398 s, shuffle 1.28 -> 1.15 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.43 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 675 -> 675 MB; at 6 GB of input CPU 1829 -> 1754 s, shuffle 18.66 -> 12.31 GB, spill 0.00 -> 0.00 GB, read 3.12 -> 3.12 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 605 -> 505 MB; with hot keys, at 1 GB of input CPU 360 -> 404 s, shuffle 1.22 -> 1.12 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.43 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 642 -> 642 MB.

@@ -18,6 +18,9 @@ MONEY = "decimal(38, 2)"
 
 _EXACT_BELOW = 1e30
 
+# Even 2**63 smaller amounts come to less than a hundredth of that limit.
+_HARMLESS_BELOW = 10**9
+
 # Below this, a half cent has at most 15 digits, so exactly one double is written like it.
 _HALF_CENTS_DISTINCT_BELOW = 10**12
 
@@ -40,8 +43,10 @@ def total(amount: str, where: str = "true", times: str = "1") -> Column:
     """
     counted = _cents(amount) if times == "1" else f"{_cents(amount)} * {times}"
     exact = F.expr(f"CAST(sum(if({where}, {counted}, NULL)) * 0.01BD AS {MONEY})")
-    # Outside ANSI mode, a decimal that overflows would turn null and be skipped.
-    too_large = F.expr(f"sum(if({where}, abs({amount}) * {times}, NULL))") >= _EXACT_BELOW
+    # Outside ANSI mode, a decimal that overflows would turn null and be skipped. The guard passes
+    # over harmless amounts, so that most groups shuffle a null for it instead of a second sum.
+    size = F.expr(f"if({where}, abs({amount}) * {times}, NULL)")
+    too_large = F.sum(F.when(size >= _HARMLESS_BELOW, size)) >= _EXACT_BELOW
     return F.when(too_large, F.raise_error("amounts are too large to add exactly")).otherwise(exact)
 
 
